@@ -26,6 +26,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_text(text: str) -> str:
+    """SQL for a constant text. Written in hexadecimal, none of its characters needs escaping."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
@@ -53,22 +58,3 @@ def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column]
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     maps = constant(buckets, f"array<map<string,{value_type}>>")
     return lambda key: maps[F.crc32(key) % len(buckets)][key]
-
-
-def tally(values: ColumnOrName) -> Column:
-    """An array's distinct values in ascending order, as ``struct<value, count>``; it holds no nulls."""
-
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i))
-        return bind(
-            F.array_compact(ends),
-            lambda last: F.transform(
-                last,
-                lambda end, i: F.struct(
-                    ordered[end].alias("value"),
-                    (end - F.coalesce(F.get(last, i - 1), F.lit(-1))).alias("count"),
-                ),
-            ),
-        )
-
-    return bind(F.sort_array(values), runs)

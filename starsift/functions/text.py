@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import ColumnOrName, bind, column
+from starsift.functions.expressions import ColumnOrName, bind, column, constant
 
 # Unicode white space and the separators U+001C to U+001F. Spark's trim() and \s cover far less.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
@@ -15,9 +15,8 @@ PUNCTUATION = rf"[^{WORD_CHARACTERS}{WHITE_SPACE}]"
 # Two English words written as one; the second begins after the third letter.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
-# Both patterns open with a one-character test that spares most positions the alternatives after it.
+# The opening test passes over the commonest characters, with which neither alternative begins.
 _NOISE = rf"(?![a-gi-vx-z ])(?:{LINK}|{PUNCTUATION})"
-_WORD = rf"(?=[cglw])(?=(?:{'|'.join(FUSED_WORDS)})(?![{WORD_CHARACTERS}]))...|[{WORD_CHARACTERS}]{{3,}}"
 
 
 def has_text(text: ColumnOrName) -> Column:
@@ -38,7 +37,17 @@ def strip_noise(lowered: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The lower-cased words of three or more characters, in order, without links and punctuation."""
-    return F.regexp_extract_all(strip_noise(lowercase(text)), F.lit(_WORD), 0)
+    fused = constant(FUSED_WORDS, "array<string>")
+
+    def extract(plain: Column) -> Column:
+        return F.regexp_extract_all(plain, F.lit(f"[{WORD_CHARACTERS}]{{3,}}"), 0)
+
+    def unfuse(found: Column) -> Column:
+        opening = f"(?<![^ ])(?=(?:{'|'.join(FUSED_WORDS)})(?![^ ]))..."
+        parted = extract(F.regexp_replace(F.array_join(found, " "), opening, "$0 "))
+        return F.when(F.arrays_overlap(found, fused), parted).otherwise(found)
+
+    return bind(extract(strip_noise(lowercase(text))), unfuse)
 
 
 def letter_runs(text: ColumnOrName) -> Column:
@@ -56,11 +65,11 @@ def with_phrases(tokens: ColumnOrName) -> Column:
 
     def extend(singles: Column) -> Column:
         followers = F.slice(singles, 2, F.size(singles))
-        return F.concat(singles, F.transform(followers, lambda word, i: F.concat_ws(" ", singles[i], word)))
+        return F.concat(singles, F.transform(followers, lambda word, i: F.concat(singles[i], F.lit(" "), word)))
 
     return bind(tokens, extend)
 
 
-def terms(tokens: ColumnOrName) -> Column:
-    """The words and two-word phrases that can be keywords, repeats included; single letters are skipped."""
-    return with_phrases(F.filter(tokens, lambda token: F.length(token) > 1))
+def term_tokens(tokens: ColumnOrName) -> Column:
+    """The tokens that keywords are made of: all but single characters, which a lemma can be."""
+    return F.filter(tokens, lambda token: F.length(token) > 1)

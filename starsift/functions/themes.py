@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.functions.expressions import ColumnOrName, bind, column, constant
+from starsift.functions.expressions import ColumnOrName, column, constant, sql_text
 from starsift.functions.ratings import is_low_rating
 
 ACCESS_THEME = "Account Access Issues"
@@ -70,18 +70,13 @@ class ThemeRules:
         """A theme's place in the rules, from 1."""
         return F.array_position(constant(self.names, "array<string>"), column(theme))
 
-    def themes(self, text: ColumnOrName) -> Column:
-        """The text's themes in rule order; empty, never null, without any."""
-        rules = self.as_column()
-
-        def matching(lowered: Column) -> Column:
-            return F.filter(rules, lambda rule: F.exists(rule["keywords"], lambda k: lowered.contains(k)))
-
-        return bind(F.lower(text), matching)["theme"]
-
-    def mentions(self, text: ColumnOrName, theme: str) -> Column:
-        """Whether the text has this theme; never null."""
-        return F.size(self.only(theme).themes(text)) > 0
+    def themes_in(self, lowered: str) -> Column:
+        """The themes of the lower-cased text in this column, in rule order; empty, never null, without any."""
+        parts = ["CAST(array() AS ARRAY<STRING>)"]
+        for theme, listed in self.keywords.items():
+            found = " OR ".join(f"contains(`{lowered}`, {sql_text(keyword)})" for keyword in listed)
+            parts.append(f"IF({found or 'false'}, array({sql_text(theme)}), array())")
+        return F.expr(f"concat({', '.join(parts)})")
 
 
 # The standard themes of banking-app reviews, in label order, with their keywords.
@@ -98,7 +93,7 @@ BANKING_THEMES = ThemeRules(
 
 def theme_label(themes: ColumnOrName) -> Column:
     """The stored form of a theme list: the names joined with commas, or ``General/Other``."""
-    return bind(themes, lambda names: F.when(F.size(names) > 0, F.array_join(names, ", ")).otherwise(NO_THEME))
+    return F.when(F.size(themes) > 0, F.array_join(themes, ", ")).otherwise(NO_THEME)
 
 
 def label_themes(label: ColumnOrName) -> Column:
@@ -109,5 +104,6 @@ def label_themes(label: ColumnOrName) -> Column:
 
 def is_speed_complaint(text: ColumnOrName, rating: ColumnOrName) -> Column:
     """Whether a review has three stars or fewer and mentions a speed phrase in any case; never null."""
-    about_speed = column(text).rlike("(?iu)" + "|".join(SPEED_PHRASES))
+    initials = "".join(sorted({phrase[0] for phrase in SPEED_PHRASES}))
+    about_speed = column(text).rlike(f"(?i)(?=[{initials}])(?:{'|'.join(SPEED_PHRASES)})")
     return F.coalesce(is_low_rating(rating) & about_speed, F.lit(False))

@@ -4,21 +4,19 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, named
-from starsift.models.vectors import dense_sums, inner_products, with_features
-from starsift.operators.tfidf import Vocabulary
-from starsift.sources.sizes import spread
+from starsift.models.vectors import dense_sums, inner_products
+from starsift.operators.tfidf import Vocabulary, cells
+from starsift.sources.scratch import cached, materialize
 
 # A division counts as settled once no more than this share of reviews is nearer to another mean.
 MAX_UNSETTLED = 0.01
-_MAX_REFINEMENTS = 100
-_SAME_POINT = 1e-12
-_SUMMARY_TYPE = (
-    "array<struct<cluster_id:int,reviews:bigint,leading_terms:array<string>,mean:map<string,double>>>"
-)
+# Squared distances below this are floating-point noise.
+_NOISE = 1e-12
+_SUMMARY_TYPE = "array<struct<cluster_id:int,reviews:bigint,leading_terms:array<string>,mean:map<string,double>>>"
 
 
 @dataclass(frozen=True)
@@ -29,62 +27,89 @@ class Clustering:
     clusters: DataFrame
 
 
+@dataclass
+class _Cluster:
+    labels: list[int]
+    size: int
+    mean: np.ndarray
+
+
 def cluster_reviews(vectorized: DataFrame, vocabulary: Vocabulary, k: int = 8, seed: int = 0) -> Clustering:
     """Divide the reviews with a vector into ``k`` non-empty clusters, or one per distinct vector if fewer.
 
     MLlib's k-means does the search. It may stop early or leave a cluster empty, so its result is
-    checked against the true means and refined until it is settled and complete. Clusters are numbered
-    by their first review.
+    checked against the true means and refined until it is settled and complete. Each refinement lowers
+    the sum of squared distances, so this ends. Clusters are numbered by their first review.
     """
-    # Rounding makes vectors that differ only by floating-point noise the same point.
-    rounded = "transform(vector, cell -> struct(cell.index, rint(cell.weight * 1e12) / 1e12 AS weight)) AS vector"
-    stored = with_features(
-        vectorized.selectExpr("review_id", "bank", rounded), "vector.index", "vector.weight", len(vocabulary)
-    )
-    points = spread(stored.where("size(vector) > 0"), "review_id")
-    centres = [] if points.isEmpty() else KMeans(k=k, seed=seed, maxIter=30, tol=0.005).fit(points).clusterCenters()
-
-    for _ in range(_MAX_REFINEMENTS):
-        members, sizes, means = _assign(points, centres, len(vocabulary))
-        unsettled, farthest = members.agg(
-            F.count_if(F.expr(f"squared > array_min(squares) + {_SAME_POINT}")),
-            F.max(F.struct("squared", "review_id", "vector")),
+    stored = materialize(vectorized.select("review_id", "bank", "features"), "vectors")
+    points = stored.where(F.size(cells("features")) > 0)
+    labelled = _k_means(points, k, seed)
+    while True:
+        clusters = _clusters(labelled, len(vocabulary))
+        members = materialize(_measure(labelled, clusters), "members")
+        unsettled, farthest = members.selectExpr(
+            f"count_if(squared > nearest_squared + {_NOISE})",
+            f"max(struct(squared, review_id)) FILTER (WHERE squared > {_NOISE})",
         ).first()
-        centres = list(means)
-        if len(means) < k and farthest and farthest.squared > _SAME_POINT:
-            centres.append(np.zeros(len(vocabulary)))
-            for index, weight in farthest.vector:
-                centres[-1][index] = weight
-        elif unsettled <= MAX_UNSETTLED * sum(sizes):
+        if len(clusters) < k and farthest:
+            founder = points.where(F.col("review_id") == farthest.review_id).first().features.toArray()
+            members = _measure(labelled, [*clusters, _Cluster([], 0, founder)])
+        elif unsettled <= MAX_UNSETTLED * sum(cluster.size for cluster in clusters):
             break
+        labelled = points.join(members.selectExpr("review_id", "nearest AS label"), "review_id")
 
-    summaries = [_describe(number, *cluster, vocabulary) for number, cluster in enumerate(zip(sizes, means))]
+    summaries = [_describe(number, cluster, vocabulary) for number, cluster in enumerate(clusters)]
     return Clustering(
         members.selectExpr("review_id", "bank", "cluster_id", "sqrt(greatest(squared, 0)) AS distance"),
         vectorized.sparkSession.tvf.inline(constant(summaries, _SUMMARY_TYPE)),
     )
 
 
-def _assign(points: DataFrame, centres: list[np.ndarray], width: int) -> tuple[DataFrame, list[int], list[np.ndarray]]:
-    """Give each point its nearest centre; also return the sizes and means of the clusters that result."""
-    nearest = points.withColumn("squares", _squared_distances(centres)).withColumn(
-        "centre", F.expr("string(array_position(squares, array_min(squares)))")
+def _k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add a ``label``. MLlib fails unless it starts from k different points, so it draws among the distinct ones."""
+    with cached(points.groupBy("features").agg(F.count("*").alias("copies"))) as distinct:
+        k = min(k, distinct.count())
+        if k < 2:
+            return points.withColumn("label", F.lit(0))
+        search = KMeans(k=k, initMode="random", weightCol="copies", tol=0.01, seed=seed, predictionCol="label")
+        return search.fit(distinct).transform(points)
+
+
+def _clusters(labelled: DataFrame, width: int) -> list[_Cluster]:
+    """The non-empty clusters in order of their first review; labels with one mean form one cluster."""
+    sums = dense_sums(labelled, "label", width)
+    sizes = labelled.groupBy("label").agg(*named(first="min(review_id)", size="count(*)")).collect()
+    clusters: list[_Cluster] = []
+    for label, _, size in sorted(sizes, key=lambda row: row.first):
+        mean = sums[label] / size
+        twin = next((cluster for cluster in clusters if np.allclose(cluster.mean, mean, 0, _NOISE)), None)
+        if twin:
+            twin.labels.append(label)
+            twin.size += size
+        else:
+            clusters.append(_Cluster([label], size, mean))
+    return clusters
+
+
+def _measure(labelled: DataFrame, clusters: list[_Cluster]) -> DataFrame:
+    """Each review's cluster and the nearest one, with the squared distances from its unit vector to their means."""
+    numbers = {label: number for number, cluster in enumerate(clusters) for label in cluster.labels}
+    numbered = labelled.withColumn("cluster_id", constant(numbers, "map<string,int>")[F.expr("string(label)")])
+    squares = (f"1 - 2 * products[{n}] + {float(c.mean @ c.mean)!r}D" for n, c in enumerate(clusters))
+    keep = ["review_id", "bank", "cluster_id"]
+    return (
+        inner_products(numbered, keep, [cluster.mean for cluster in clusters])
+        .selectExpr(*keep, f"CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>) AS squares")
+        .selectExpr(
+            *keep,
+            "squares[cluster_id] AS squared",
+            "int(array_position(squares, array_min(squares))) AS nearest",
+            "array_min(squares) AS nearest_squared",
+        )
     )
-    used = nearest.groupBy("centre").agg(*named(first="min(review_id)", size="count(*)")).collect()
-    used.sort(key=lambda cluster: cluster.first)
-    sums = dense_sums(nearest, "centre", width)
-    means = [sums[cluster.centre] / cluster.size for cluster in used]
-    numbers = constant({cluster.centre: number for number, cluster in enumerate(used)}, "map<string,int>")
-    members = nearest.withColumns({"cluster_id": numbers[F.col("centre")], "squares": _squared_distances(means)})
-    return members.withColumn("squared", F.expr("squares[cluster_id]")), [cluster.size for cluster in used], means
-
-
-def _squared_distances(centres: list[np.ndarray]) -> Column:
-    """From a review's unit vector to each centre."""
-    lengths = constant([float(centre @ centre) for centre in centres], "array<double>")
-    return F.zip_with(inner_products("vector", centres), lengths, lambda product, length: 1 - 2 * product + length)
 
 
-def _describe(number: int, size: int, mean: np.ndarray, vocabulary: Vocabulary, leading: int = 10) -> dict:
-    weights = {vocabulary.terms[index]: float(mean[index]) for index in np.argsort(-mean, kind="stable") if mean[index]}
-    return {"cluster_id": number, "reviews": size, "leading_terms": list(weights)[:leading], "mean": weights}
+def _describe(number: int, cluster: _Cluster, vocabulary: Vocabulary, leading: int = 10) -> dict:
+    heaviest_first = np.argsort(-cluster.mean, kind="stable")[: np.count_nonzero(cluster.mean)]
+    mean = {vocabulary.terms[index]: float(cluster.mean[index]) for index in heaviest_first}
+    return {"cluster_id": number, "reviews": cluster.size, "leading_terms": list(mean)[:leading], "mean": mean}

@@ -80,13 +80,13 @@ class ModelScorer:
     def score(self, reviews: DataFrame) -> DataFrame:
         @F.pandas_udf(schemas.VERDICT)
         def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            return map(self._judge, batches)
+            return map(self._verdicts, batches)
 
         # Marking the call as non-deterministic keeps Spark from copying it into later filters.
-        judged = reviews.withColumn("_verdict", verdicts.asNondeterministic()("review"))
-        return judged.drop(*schemas.VERDICT.names).select("*", "_verdict.*").drop("_verdict")
+        scored = reviews.withColumn("_verdict", verdicts.asNondeterministic()("review"))
+        return scored.drop(*schemas.VERDICT.names).select("*", "_verdict.*").drop("_verdict")
 
-    def _judge(self, texts: pd.Series) -> pd.DataFrame:
+    def _verdicts(self, texts: pd.Series) -> pd.DataFrame:
         distinct = sorted(set(texts.dropna()), key=lambda text: (len(text), text))
         verdicts = {None: (None, None)}
         for start in range(0, len(distinct), self.batch_size):

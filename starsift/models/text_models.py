@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -9,10 +11,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError
 from starsift.functions.ratings import is_valid_rating
 from starsift.functions.text import with_phrases, words_and_symbols
 
+log = logging.getLogger(__name__)
+
 
 class SentimentClassifier:
     """Naive Bayes on words and phrases, which learns another model's labels in a single pass."""
@@ -36,12 +39,13 @@ class SentimentClassifier:
         return cls(NaiveBayesModel.load(path))
 
     def save(self, path: str) -> None:
+        """Save to a new folder; an earlier model, which may be in use, is never replaced."""
         self._model.save(path)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``positive_probability``."""
-        judged = self._model.transform(self._features(reviews, self._model.numFeatures))
-        return judged.withColumn("positive_probability", vector_to_array(F.col("probability"))[1]).select(
+        predicted = self._model.transform(self._features(reviews, self._model.numFeatures))
+        return predicted.withColumn("positive_probability", vector_to_array(F.col("probability"))[1]).select(
             *reviews.columns,
             F.expr("IF(positive_probability >= 0.5, 'POSITIVE', 'NEGATIVE') AS predicted_label"),
             "positive_probability",
@@ -74,7 +78,8 @@ class RatingPredictor:
     def fit(cls, reviews: DataFrame, features: int = 2**16, penalty: float = 0.5, passes: int = 12) -> RatingPredictor:
         examples = reviews.where(cls.has_target()).select("review", "rating")
         if examples.isEmpty():
-            raise InputError("There are no rated reviews to learn from")
+            log.warning("There are no rated reviews to learn from, so every prediction is three stars")
+            examples = reviews.sparkSession.range(1).selectExpr("'' AS review", "3 AS rating")
         regression = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=penalty, maxIter=passes)
         return cls(regression.fit(cls._features(examples, features)))
 
@@ -83,12 +88,13 @@ class RatingPredictor:
         return cls(LinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
+        """Save to a new folder; an earlier model, which may be in use, is never replaced."""
         self._model.save(path)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, between one and five stars."""
-        judged = self._model.transform(self._features(reviews, self._model.numFeatures))
-        return judged.select(*reviews.columns, F.expr("least(greatest(prediction, 1), 5) AS predicted_rating"))
+        predicted = self._model.transform(self._features(reviews, self._model.numFeatures))
+        return predicted.select(*reviews.columns, F.expr("least(greatest(prediction, 1), 5) AS predicted_rating"))
 
     @staticmethod
     def _features(reviews: DataFrame, features: int) -> DataFrame:

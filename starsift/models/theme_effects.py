@@ -1,7 +1,5 @@
 """How many stars a mention of each theme adds or costs, per bank."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,44 +10,39 @@ from starsift.operators.themes import theme_pair_totals
 
 _ZERO_TOLERANCE = 1e-9
 
+# Gauss-Jordan elimination of the rows in `equations`. They are positive definite, so no pivot is zero.
+_SOLUTION = """
+    aggregate(
+        sequence(0, size(equations) - 1),
+        equations,
+        (m, k) -> transform(m, (line, i) -> zip_with(line, m[k], (x, y) ->
+                      IF(i = k, x / m[k][k], x - line[k] * y / m[k][k]))),
+        m -> transform(m, line -> element_at(line, -1)))"""
+
 
 def theme_effects(tagged: DataFrame, rules: ThemeRules, penalty: float = 1.0) -> DataFrame:
     """A ridge regression of rating on theme indicators for every bank; the intercept is not penalised.
 
-    Spark sums the normal equations, so a bank of any size reaches the solver as one small matrix.
+    The normal equations are sums, so a bank of any size comes down to one row with a small matrix.
     """
-    size = len(rules.names) + 1
-
-    @F.pandas_udf("array<double>")
-    def solve(banks: pd.Series) -> pd.Series:
-        return banks.map(lambda cells: _ridge(cells, size, penalty))
-
     cells = theme_pair_totals(tagged.where(is_valid_rating("rating")), rules, "bank", reviews="1", stars="rating")
-    fits = cells.groupBy("bank").agg(
-        *named(
-            cells="collect_list(struct(a, b, reviews, stars))",
-            mentions="map_from_entries(collect_list(IF(a = 0, struct(b, reviews), NULL)))",
-        )
-    )
-    themes = F.posexplode(constant(rules.names, "array<string>")).alias("i", "theme")
+    positions = f"sequence(0, {len(rules.names)})"
+    equations = f"""
+        transform({positions}, i -> array_append(
+            transform({positions}, j -> coalesce(sums[array(least(i, j), greatest(i, j))].reviews, 0)
+                                        + IF(i = j AND i > 0, {penalty!r}D, 0)),
+            double(coalesce(sums[array(0, i)].stars, 0))))"""
     return (
-        fits.withColumn("fit", solve("cells"))
-        .select("bank", "mentions", "fit", themes)
+        cells.groupBy("bank")
+        .agg(*named(sums="map_from_entries(collect_list(struct(array(a, b), struct(reviews, stars))))"))
+        .withColumn("equations", F.expr(equations))
+        .withColumn("fit", F.expr(_SOLUTION))
+        .select("*", F.posexplode(constant(rules.names, "array<string>")).alias("i", "theme"))
         .selectExpr(
             "bank",
             "theme",
-            "coalesce(mentions[i + 1], 0) AS mentions",
+            "coalesce(sums[array(0, i + 1)].reviews, 0) AS mentions",
             f"IF(abs(fit[i + 1]) <= {_ZERO_TOLERANCE}, 0, fit[i + 1]) AS coefficient",
             "fit[0] AS intercept",
         )
     )
-
-
-def _ridge(cells: list[dict], size: int, penalty: float) -> np.ndarray:
-    """The intercept, followed by one coefficient per theme."""
-    gram, stars = np.zeros((size, size)), np.zeros(size)
-    for cell in cells:
-        gram[cell["a"], cell["b"]] = gram[cell["b"], cell["a"]] = cell["reviews"]
-        if cell["a"] == 0:
-            stars[cell["b"]] = cell["stars"]
-    return np.linalg.solve(gram + np.diag([0] + [penalty] * (size - 1)), stars)

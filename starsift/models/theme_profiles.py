@@ -4,11 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant, each
+from starsift.functions.expressions import constant
 from starsift.functions.themes import ThemeRules
 from starsift.models.vectors import dense_sums, inner_products
 from starsift.operators.relational import where_once
 from starsift.operators.tfidf import Vocabulary
+from starsift.operators.themes import mentions, tag, untagged
 from starsift.operators.tokens import Tokenizer
 
 
@@ -18,20 +19,16 @@ def suggest_themes(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer)
     Ties go by rule order. A review that shares no term with any theme gets no suggestion.
     """
     vocabulary = Vocabulary.fit(tokenizer.tokenize(reviews))
-    tagged = reviews.withColumn("themes", rules.themes("review"))
-
-    def vectors(condition: str) -> DataFrame:
-        return vocabulary.vectorize(tokenizer.tokenize(where_once(tagged, F.expr(condition))))
-
-    sums = dense_sums(vectors("size(themes) > 0").withColumn("theme", each("themes")), "theme", len(vocabulary))
+    tagged = where_once(tag(reviews, rules), F.size("themes") > 0)
+    sums = dense_sums(mentions(vocabulary.vectorize(tokenizer.tokenize(tagged))), "theme", len(vocabulary))
     names = [theme for theme in rules.names if theme in sums]
     profiles = [sums[theme] / np.linalg.norm(sums[theme]) for theme in names]
 
-    nearest = """array_min(transform(cosines, (cosine, i) ->
-                     struct(-round(cosine, 6), i, names[i] AS theme, cosine AS similarity)))"""
-    compared = vectors("size(themes) = 0").withColumns(
-        {"cosines": inner_products("vector", profiles), "names": constant(names, "array<string>")}
-    )
-    return compared.selectExpr("review_id", "bank", f"IF(array_max(cosines) > 0, {nearest}, NULL) AS best").selectExpr(
-        "review_id", "bank", "best.theme AS suggested_theme", "best.similarity"
+    candidates = vocabulary.vectorize(tokenizer.tokenize(untagged(reviews, rules)))
+    nearest = "array_min(transform(products, (cosine, i) -> struct(-round(cosine, 6), i AS i))).i"
+    return (
+        inner_products(candidates, ["review_id", "bank"], profiles)
+        .withColumn("best", F.expr(f"IF(array_max(products) > 0, {nearest}, NULL)"))
+        .withColumn("suggested_theme", constant(names, "array<string>")[F.col("best")])
+        .selectExpr("review_id", "bank", "suggested_theme", "products[best] AS similarity")
     )

@@ -8,15 +8,12 @@ from pyspark.sql.types import ArrayType
 
 from starsift import schemas
 from starsift.functions.expressions import constant, named
-from starsift.functions.text import terms
 from starsift.functions.themes import ThemeRules
-from starsift.models.vectors import with_features
-from starsift.operators.relational import where_once
-from starsift.operators.tfidf import Vocabulary
+from starsift.operators.tfidf import Vocabulary, cells
+from starsift.operators.themes import untagged
 from starsift.operators.tokens import Tokenizer
 from starsift.sources.files import no_rows
 from starsift.sources.scratch import materialize
-from starsift.sources.sizes import spread
 
 TOPIC_SHARES = schemas.record(
     bank=schemas.STRING,
@@ -42,16 +39,15 @@ def discover_topics(
     ``reviews`` counts those in which it is the heaviest. Reviews without a vocabulary term say nothing
     about topics and are left out. The online fit learns from mini-batches, two passes' worth in all.
     """
-    untagged = where_once(reviews, F.size(rules.themes("review")) == 0)
-    tokenized = materialize(tokenizer.tokenize(untagged).select("review_id", "bank", "tokens"), "untagged")
+    tokenized = tokenizer.tokenize(untagged(reviews, rules))
     vocabulary = Vocabulary.fit(tokenized)
     if not len(vocabulary):
         return no_rows(reviews.sparkSession, TOPIC_SHARES)
-    counted = tokenized.select("review_id", "bank", vocabulary.counts(terms("tokens")).alias("counts"))
-    stored = with_features(counted, "counts.value", "counts.count", len(vocabulary))
-    documents = spread(stored.where("size(counts) > 0"), "review_id")
+    counted = materialize(vocabulary.count(tokenized).selectExpr("bank", "counts AS features"), "untagged")
+    documents = counted.where(F.size(cells("features")) > 0)
 
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=min(1.0, 2 / steps), learningOffset=2.0, seed=seed).fit(documents)
+    lda = LDA(k=topics, maxIter=steps, subsamplingRate=min(1.0, 2 / steps), learningOffset=2.0, seed=seed)
+    model = lda.fit(documents)
     described = sorted(model.describeTopics(leading_terms).collect())
     names = [[vocabulary.terms[index] for index in topic.termIndices] for topic in described]
 

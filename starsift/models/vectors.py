@@ -1,16 +1,13 @@
-"""Review vectors against a few dense ones, such as theme profiles or cluster centres."""
+"""Review vectors against a few dense ones, such as theme profiles or cluster means."""
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 
 import numpy as np
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift import schemas
-from starsift.functions.expressions import bind, constant
-from starsift.operators.tfidf import dot, sum_vectors
-from starsift.sources.scratch import materialize
+from starsift.functions.expressions import constant
+from starsift.operators.tfidf import cells, sum_vectors
 
 
 def dense_sums(vectorized: DataFrame, group: str, width: int) -> dict[Hashable, np.ndarray]:
@@ -21,19 +18,9 @@ def dense_sums(vectorized: DataFrame, group: str, width: int) -> dict[Hashable,
     return sums
 
 
-def inner_products(vector: str, dense: list[np.ndarray]) -> Column:
-    """A review's inner product with each of the dense vectors."""
-    rows = constant([row.tolist() for row in dense], "array<array<double>>")
-    return bind(vector, lambda cells: F.transform(rows, lambda row: dot(cells, row)))
-
-
-def with_features(rows: DataFrame, indices: str, values: str, width: int) -> DataFrame:
-    """Store the rows for an iterative fit, adding sparse MLlib vectors as ``features``.
-
-    ``indices`` (ascending) and ``values`` are SQL for two arrays. The vectors are written in MLlib's
-    Parquet layout and read back as its type, which spares every row a trip through Python.
-    """
-    vector = f"""struct(tinyint(0) AS type, {width:d} AS size, {indices} AS indices,
-                        CAST({values} AS ARRAY<DOUBLE>) AS values) AS features"""
-    typed = schemas.record(rows.schema, features=VectorUDT())
-    return materialize(rows.selectExpr("*", vector), "features", typed)
+def inner_products(vectorized: DataFrame, keep: Sequence[str], dense: Sequence[np.ndarray]) -> DataFrame:
+    """Per review, which the ``keep`` columns identify: its ``products`` with each of the dense vectors."""
+    rows = constant([row.tolist() for row in dense], "array<array<double>>").alias("dense")
+    sums = (f"coalesce(sum(weight * dense[{number}][index]), 0)" for number in range(len(dense)))
+    matrix = vectorized.select(*keep, F.inline_outer(cells("features"))).select("*", rows)
+    return matrix.groupBy(*keep).agg(F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>) AS products"))

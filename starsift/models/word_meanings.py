@@ -12,6 +12,7 @@ from starsift.functions.expressions import named
 from starsift.functions.themes import ThemeRules
 from starsift.operators.ranking import top_per_group
 from starsift.operators.relational import lookup
+from starsift.operators.themes import untagged
 from starsift.operators.tokens import Tokenizer
 from starsift.sources.scratch import materialize, sized
 
@@ -28,10 +29,10 @@ _IS_MISSPELLING = """
 def word_vectors(tokenized: DataFrame, window: int = 2) -> tuple[DataFrame, DataFrame]:
     """Sparse word vectors (``word``, ``context``, ``weight``), and each word's ``occurrences``."""
     # The empty context counts the word itself.
-    around = f"""transform(sequence(-{window:d}, {window:d}), step -> IF(step = 0, '', get(tokens, i + step)))"""
+    around = ", ".join(f"get(tokens, i + {step})" if step else "''" for step in range(-window, window + 1))
     pairs = (
         tokenized.selectExpr("tokens", "posexplode(concat(tokens)) AS (i, word)")
-        .selectExpr("word", f"explode({around}) AS context")
+        .selectExpr("word", f"explode(array({around})) AS context")
         .where("context IS NOT NULL")
         .groupBy("word", "context")
         .agg(F.count("*").alias("n"))
@@ -78,7 +79,7 @@ def propose_keywords(
         .agg(*named(product="sum(weight * pull)"))
     )
     compared = (
-        products.join(words.where(F.size(rules.themes("word")) == 0), "word")
+        products.join(untagged(words, rules, text="word"), "word")
         .selectExpr("*", "round(product / norm, 6) AS similarity", f"{_IS_MISSPELLING} AS misspelt")
         .where(f"misspelt OR occurrences >= {min_occurrences:d}")
     )

@@ -85,10 +85,10 @@ def dropped_reviews(raw: DataFrame) -> DataFrame:
     rows = raw.select("ingest_seq", "bank", F.unhex(review_key()).alias("digest"), fault.alias("fault"))
     reviews = rows.groupBy("digest").agg(*named(first_seq="min(ingest_seq)", copies="count(*)"))
     repeated = reviews.where("copies > 1").drop("copies")
-    judged = lookup(rows, repeated, "digest", spread_by="ingest_seq", how="left").selectExpr(
+    explained = lookup(rows, repeated, "digest", spread_by="ingest_seq", how="left").selectExpr(
         "ingest_seq",
         "bank",
         "IF(first_seq < ingest_seq, 'duplicate', fault) AS reason",
         "nullif(first_seq, ingest_seq) AS first_seq",
     )
-    return judged.where("reason IS NOT NULL")
+    return explained.where("reason IS NOT NULL")

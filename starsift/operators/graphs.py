@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
 from starsift.operators.relational import lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, sized
 from starsift.sources.sizes import fits_broadcast
 
 _HUB_PARTS = 32
@@ -29,18 +29,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         strength="sum(weight)",
         parts=f"bit_or(shiftleft(1L, pmod(hash(neighbour, 1), {parts})))",
     )
-    message = named(
-        neighbour="node",
-        share="rank / strength",
-        part=f"explode(filter(sequence(0, {parts - 1}), part -> bit_get(parts, part) = 1))",
-    )
+    message = named(neighbour="node", share="rank / strength", parts="parts", part=f"explode(sequence(0, {parts - 1}))")
     updated = ((1 - damping) / nodes + damping * F.expr("sum(share * weight)")).alias("rank")
 
     ranks = links.groupBy("node").agg(*shape, F.lit(1 / nodes).alias("rank"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CUT == 0:
             ranks = materialize(ranks, "ranks")
-        ranks = ranks.select(*message).join(links, ["neighbour", "part"]).groupBy("node").agg(*shape, updated)
+        sent = ranks.select(*message).where("bit_get(parts, part) = 1")
+        ranks = sent.join(links, ["neighbour", "part"]).groupBy("node").agg(*shape, updated)
     return ranks.drop("parts")
 
 
@@ -68,6 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("component", "later"), "component", spread_by="node", how="left")
-        components = materialize(followed.selectExpr("node", "coalesce(later, component) AS component"), "merge")
+        later = sized(components, "merge").toDF("component", "later")
+        followed = lookup(merge, later, "component", spread_by="node", how="left")
+        components = followed.selectExpr("node", "coalesce(later, component) AS component")
     return components

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import bind, constant, each, named
+from starsift.functions.expressions import constant, named
 from starsift.functions.ratings import mean_valid_rating
 from starsift.functions.themes import ACCESS_THEME, RELIABILITY_THEME, ThemeRules, is_speed_complaint
 from starsift.operators.ranking import top_per_group
+from starsift.operators.relational import where_once
 from starsift.operators.sentiment import negative_reviews
-from starsift.operators.themes import mentions
+from starsift.operators.themes import mentions, tag
 from starsift.operators.tokens import Tokenizer
 
 ALL_BANKS = "All banks"
@@ -32,10 +33,9 @@ def speed_complaints(reviews: DataFrame) -> DataFrame:
 
 def pain_points(analyzed: DataFrame, min_themes: int = 2, top_themes: int = 8) -> DataFrame:
     """Each bank's mentions of the most mentioned themes, in Negative reviews with ``min_themes`` or more."""
-    counted = bind("themes", lambda themes: F.when(F.size(themes) >= min_themes, themes))
     return (
         negative_reviews(analyzed)
-        .select(F.explode(counted).alias("theme"), "bank")
+        .selectExpr(f"explode(IF(size(themes) >= {min_themes:d}, themes, NULL)) AS theme", "bank")
         .groupBy("theme", "bank")
         .agg(F.count("*").alias("mentions"))
         .selectExpr("*", "sum(mentions) OVER (PARTITION BY theme) AS theme_total")
@@ -51,9 +51,10 @@ def scorecard(classified: DataFrame, rules: ThemeRules) -> DataFrame:
         "positive_pct": F.col("final_sentiment") == "Positive",
         "negative_pct": negative,
         "slow_complaint_pct": is_speed_complaint("review", "rating"),
-        "bug_complaint_pct": negative & rules.mentions("review", RELIABILITY_THEME),
+        "bug_complaint_pct": negative & (F.size("themes") > 0),
     }
-    flagged = classified.select("bank", "rating", *(flag.alias(name) for name, flag in shares.items()))
+    tagged = tag(classified, rules.only(RELIABILITY_THEME))
+    flagged = tagged.select("bank", "rating", *(flag.alias(name) for name, flag in shares.items()))
     banks = flagged.groupBy("bank").agg(
         F.count("*").alias("reviews"),
         mean_valid_rating("rating").alias("avg_rating"),
@@ -129,11 +130,9 @@ def repeated_complaints(
     per_theme: int = 100,
 ) -> DataFrame:
     """The complaints that recur most within these themes, once case, punctuation and stop words are gone."""
-    raised = negative_reviews(classified).withColumn("theme", each(rules.only(*themes).themes("review")))
-    worded = tokenizer.tokenize(raised).withColumn(
-        "complaint", F.explode(F.array_remove(F.array("processed_review"), ""))
-    )
-    groups = worded.groupBy("theme", "complaint").agg(
+    raised = mentions(tag(negative_reviews(classified), rules.only(*themes)))
+    worded = where_once(tokenizer.tokenize(raised), F.col("processed_review") != "")
+    groups = worded.groupBy("theme", F.col("processed_review").alias("complaint")).agg(
         *named(reviews="count(*)", bank_count="count(DISTINCT bank)", example_review_id="min(review_id)")
     )
     order = [F.desc("reviews"), "complaint"]

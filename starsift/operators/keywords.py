@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_start
-from starsift.functions.expressions import bind
-from starsift.functions.text import terms
 from starsift.functions.themes import NO_THEME
 from starsift.operators.ranking import top_of_small_groups, top_per_group
 from starsift.operators.relational import lookup
-from starsift.operators.tfidf import ANY_TERM, Vocabulary, sum_vectors
+from starsift.operators.tfidf import ANY_TERM, Vocabulary, sum_vectors, term_counts
 from starsift.sources.scratch import materialize, sized
 
 KEYWORDS_PER_GROUP = 15
@@ -66,15 +64,14 @@ def emerging_keywords(
 
 
 def _largest_first(score: str) -> list[Column]:
-    # Rounding hides the last digits, which depend on the order in which tasks add up.
-    return [F.round(score, 6).desc(), F.asc("term")]
+    # Only six decimals count, as later ones depend on the order in which tasks add up.
+    return [F.expr(f"floor({score} * 1e6 + 0.5D)").desc(), F.asc("term")]
 
 
 def _reviews_per_term(tokenized: DataFrame, group: str) -> DataFrame:
     """Per group and term, without a vocabulary limit: the reviews that hold it."""
-    held = bind(terms("tokens"), lambda t: F.when(F.size(t) > 0, F.array_append(F.array_distinct(t), ANY_TERM)))
-    cells = tokenized.select(group, F.explode(held).alias("term"))
-    return cells.groupBy(group, "term").agg(F.count("*").alias("reviews"))
+    held = term_counts(tokenized, [group], with_any_term=True).where("occurrences > 0")
+    return held.groupBy(group, "term").agg(F.count("*").alias("reviews"))
 
 
 def _rank_against_baseline(

@@ -29,7 +29,7 @@ FAULTS = {
 }
 
 
-def judge_registry(registry: DataFrame) -> DataFrame:
+def screen_registry(registry: DataFrame) -> DataFrame:
     """Add the ``reason`` for which an entry cannot become a bank; of entries with one app the first can."""
     too_long = f"""CASE WHEN length(bank) > {MAX_BANK_NAME} THEN 'bank_name_too_long'
                         WHEN length(app_id) > {MAX_APP_NAME} THEN 'app_name_too_long' END"""
@@ -40,9 +40,9 @@ def judge_registry(registry: DataFrame) -> DataFrame:
     return entries
 
 
-def bank_dimension(judged_registry: DataFrame) -> DataFrame:
+def bank_dimension(screened_registry: DataFrame) -> DataFrame:
     """The accepted entries as banks, numbered from 1 in registry order."""
-    return judged_registry.where("reason IS NULL").selectExpr(
+    return screened_registry.where("reason IS NULL").selectExpr(
         "bigint(row_number() OVER (ORDER BY entry_id)) AS bank_id", "bank AS bank_name", "app_id AS app_name"
     )
 
@@ -148,13 +148,18 @@ def id_collisions(staged: DataFrame, banks: DataFrame, stored: DataFrame) -> Dat
     return compared.where("differences != ''")
 
 
-def bank_totals(facts: DataFrame, banks: DataFrame) -> DataFrame:
-    """Per bank with reviews: their number, the sum of their ratings and its mean to two decimals."""
-    by_id = facts.groupBy("bank_id").agg(*named(review_count="count(*)", rating_sum="sum(rating)"))
-    return add_totals(by_id.join(banks, "bank_id"))
+def totals_by_bank_id(facts: DataFrame) -> DataFrame:
+    """The number of each bank's reviews and the sum of their ratings, in or out of bounds."""
+    banked = facts.where("bank_id IS NOT NULL")
+    return banked.groupBy("bank_id").agg(*named(review_count="count(*)", rating_sum="sum(rating)"))
 
 
-def add_totals(parts: DataFrame) -> DataFrame:
-    """Sum partial ``review_count`` and ``rating_sum`` per ``bank_name``; banks left with none drop out."""
-    totals = parts.groupBy("bank_name").agg(*named(review_count="sum(review_count)", rating_sum="sum(rating_sum)"))
-    return totals.where("review_count != 0").withColumn("avg_rating", rounded_mean("rating_sum", "review_count"))
+def name_totals(totals: DataFrame, banks: DataFrame) -> DataFrame:
+    """The totals of the known banks by name, with the mean rating to two decimals."""
+    mean = rounded_mean("rating_sum", "review_count").alias("avg_rating")
+    return totals.join(banks, "bank_id").select("bank_name", "review_count", "rating_sum", mean)
+
+
+def verification(facts: DataFrame, banks: DataFrame) -> DataFrame:
+    """Per bank with reviews: their number and their mean rating."""
+    return name_totals(totals_by_bank_id(facts), banks).drop("rating_sum")

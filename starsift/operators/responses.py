@@ -11,8 +11,8 @@ from starsift.functions.expressions import bind, named
 from starsift.operators.feed import STORE, Locale
 from starsift.operators.relational import lookup
 
-# Fields are read as variants, so that one of the wrong JSON type spoils neither its record nor the body.
-RECORD_SCHEMA = "struct<content:variant,score:variant,at:variant>"
+# Variants keep their JSON type, so a field of the wrong one is noticed without spoiling its record.
+RECORD_SCHEMA = "struct<content:variant,score:variant,at:string>"
 OUTCOMES = ("failed", "corrupt", "empty", "filled")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -88,5 +88,5 @@ def _typed(record: Column) -> Column:
     return F.struct(
         field("content", "STRING", "string").alias("review_text"),
         field("score", "BIGINT", "int").alias("rating"),
-        bind(field("at", "STRING", "string"), parse_instant).alias("posted_at"),
+        parse_instant(record["at"]).alias("posted_at"),
     )

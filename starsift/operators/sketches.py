@@ -1,18 +1,14 @@
 """Estimates with bounded error, from summaries of a fixed size, for when exact figures cost too much."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_start, utc_day
 from starsift.functions.expressions import named
-from starsift.functions.text import terms
-from starsift.operators.tfidf import ANY_TERM
+from starsift.operators.tfidf import term_occurrences
+
+# How many tasks merge the sketches of the input partitions before one task merges theirs.
+_MERGE_TASKS = 64
 
 
 def approx_quartiles(classified: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -51,39 +47,25 @@ def approx_distinct_reviews(feed: DataFrame, log2_registers: int = 15) -> DataFr
     )
 
 
-def approx_frequent_terms(tokenized: DataFrame, one_in: int = 1000, counters: int = 10_000) -> DataFrame:
+def approx_frequent_terms(tokenized: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every term that makes up one in ``one_in`` of all T occurrences, and perhaps some slightly rarer.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` terms, so neither memory nor the
-    shuffle grows with the vocabulary. A count is too low by at most ``T / counters``, never too high.
+    Each task keeps a frequent-items sketch of a fixed size, so neither memory nor the shuffle grows
+    with the vocabulary. A count is never too low, and too high by less than ``T / (7 * one_in)``.
     """
-    if counters < 2 * one_in:
-        raise ValueError("counters must be at least twice one_in")
-    summaries = tokenized.select(terms("tokens")).mapInArrow(
-        partial(_summarise_terms, counters=counters), "term string, occurrences bigint"
+    tracked = 20 * one_in
+    sketches = (
+        term_occurrences(tokenized)
+        .withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("merger")
+        .agg(*named(sketch=f"approx_top_k_accumulate(term, {tracked:d})", seen="count(*)"))
     )
-    merged = summaries.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
-    # No more than 2 * one_in terms can pass the threshold, so the limit loses none of them.
-    leaders = merged.orderBy(F.desc("occurrences"), "term").limit(2 * one_in + 1)
-    return (
-        leaders.selectExpr("*", "max(occurrences) OVER () AS total_occurrences")
-        .where(f"occurrences >= total_occurrences / {one_in:d} - total_occurrences / {counters:d}")
-        .where(F.col("term") != ANY_TERM)
+    # Combining no sketches at all is an error, which grouping by a constant avoids.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {tracked:d})", total_occurrences="sum(seen)")
     )
-
-
-def _summarise_terms(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """One task's summary, followed by its exact total under the pseudo-term."""
-    schema = pa.schema({"term": pa.string(), "occurrences": pa.int64()})
-    summary, total = schema.empty_table(), 0
-    for batch in batches:
-        seen = batch.column(0).flatten()
-        total += len(seen)
-        both = pa.concat_tables([summary, pa.table(pc.value_counts(seen).flatten(), schema=schema)])
-        added = both.group_by("term", use_threads=False).aggregate([("occurrences", "sum")])
-        counts = added["occurrences_sum"].to_numpy()
-        if len(counts) > counters:
-            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-        summary = pa.table([added["term"], counts], schema=schema).filter(counts > 0)
-    yield from summary.to_batches()
-    yield pa.record_batch([[ANY_TERM], [total]], schema=schema)
+    # Fewer than 2 * one_in terms can reach the threshold, so none of them is missing from the list.
+    leaders = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {2 * one_in:d})) AS (term, occurrences)", "total_occurrences"
+    )
+    return leaders.where(f"occurrences >= total_occurrences / {one_in:d}")

@@ -1,4 +1,4 @@
-"""Term counts and TF-IDF weights.
+"""Term counts and TF-IDF weights. A term is a token of two or more characters, or two such neighbours.
 
 Terms are counted and weighed inside each review's row, so the review-by-term matrix is never
 shuffled. Only per-term totals are, after a map-side aggregation.
@@ -8,25 +8,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.functions.expressions import ColumnOrName, bind, column, constant, dictionary, named, tally
-from starsift.functions.text import terms
+from starsift.functions.expressions import ColumnOrName, column, constant, named
+from starsift.functions.text import term_tokens, with_phrases
 
 VOCABULARY_SIZE = 1000
-# A vocabulary travels inside the query plan.
+# A vocabulary is sent to every task.
 MAX_VOCABULARY_SIZE = 200_000
-# A pseudo-term that is added to every review, so that the pass which counts terms also counts reviews.
+# A pseudo-term that every review holds, so that the pass which counts terms also counts reviews.
 ANY_TERM = ""
 
 
-def term_counts(tokenized: DataFrame) -> DataFrame:
-    """Per review and distinct term: its number of ``words`` and its ``occurrences``."""
-    return tokenized.select("review_id", F.inline(tally(terms("tokens")))).selectExpr(
-        "review_id", "value AS term", "IF(contains(value, ' '), 2, 1) AS words", "bigint(count) AS occurrences"
+def term_occurrences(tokenized: DataFrame) -> DataFrame:
+    """One row per occurrence of a ``term``."""
+    return (
+        tokenized.select(term_tokens("tokens").alias("tokens"))
+        .selectExpr("tokens", "posexplode_outer(tokens) AS (i, token)")
+        .selectExpr("explode(array(token, concat(token, ' ', get(tokens, i + 1)))) AS term")
+        .where("term IS NOT NULL")
+    )
+
+
+def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: bool = False) -> DataFrame:
+    """One row per review and distinct ``term``, with its ``occurrences`` and the review's ``keep`` columns.
+
+    ``with_any_term`` adds ``ANY_TERM`` for every review with a token, occurring once per one-word term.
+
+    Sorting a review's pairs of token and next token puts equal words side by side, and equal phrases
+    too; the last of each run reports its length. Unlike array lambdas, all of this is compiled.
+    """
+
+    def run_length(field: str) -> str:
+        return f"""CASE WHEN pair{field} = get(pairs, i + 1){field} THEN NULL
+                        WHEN pair{field} = get(pairs, i - 1){field}
+                             THEN i + 2 - array_position(pairs{field}, pair{field})
+                        ELSE 1L END"""
+
+    counts = [f"pair.token, {run_length('.token')}", f"concat(pair.token, ' ', pair.next), {run_length('')}"]
+    if with_any_term:
+        counts.append(f"'{ANY_TERM}', IF(has_tokens AND coalesce(i, 0) = 0, bigint(size(pairs)), NULL)")
+    pairs = "CAST(arrays_zip(kept, slice(kept, 2, size(kept))) AS ARRAY<STRUCT<token: STRING, next: STRING>>)"
+    return (
+        tokenized.select(*keep, "tokens", term_tokens("tokens").alias("kept"))
+        .selectExpr(*keep, "size(tokens) > 0 AS has_tokens", f"sort_array({pairs}) AS pairs")
+        .selectExpr("*", "posexplode_outer(pairs) AS (i, pair)")
+        .selectExpr(*keep, f"stack({len(counts)}, {', '.join(counts)}) AS (term, occurrences)")
+        .where("term IS NOT NULL AND occurrences IS NOT NULL")
     )
 
 
@@ -34,13 +68,12 @@ def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFra
     """The ``size`` terms with most occurrences, ties in code point order, with their ``idf``.
 
     ``idf`` is ``ln((1 + N) / (1 + reviews with the term)) + 1``, where N counts the reviews that have
-    a token. MLlib's IDF lacks the final ``+ 1`` and its vocabulary has no tie-break.
+    a token. MLlib's own fit would lack the final ``+ 1`` and the tie-break.
     """
-    counted = bind("tokens", lambda tokens: F.when(F.size(tokens) > 0, F.array_append(terms(tokens), ANY_TERM)))
     totals = (
-        tokenized.select(F.inline(tally(counted)))
-        .groupBy(F.col("value").alias("term"))
-        .agg(*named(occurrences="sum(count)", review_count="count(*)"))
+        term_counts(tokenized, with_any_term=True)
+        .groupBy("term")
+        .agg(*named(occurrences="sum(occurrences)", review_count="count(*)"))
     )
     top = totals.orderBy(F.col("term") != ANY_TERM, F.desc("occurrences"), "term").limit(size + 1)
     return (
@@ -58,10 +91,7 @@ def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFra
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Fitted terms in code point order, with their inverse document frequencies.
-
-    A review's vector is an ``array<struct<index, weight>>`` of unit length, by ascending term index.
-    """
+    """Fitted terms in code point order, with their inverse document frequencies."""
 
     terms: Sequence[str]
     idf: Sequence[float]
@@ -84,57 +114,53 @@ class Vocabulary:
     def term_at(self, index: ColumnOrName) -> Column:
         return constant(list(self.terms), "array<string>")[column(index)]
 
-    def counts(self, review_terms: ColumnOrName) -> Column:
-        """The known ones among a review's terms, as ``struct<value, count>`` with the index for value."""
-        index_of = dictionary({term: index for index, term in enumerate(self.terms)}, "int")
-        return tally(F.array_compact(F.transform(review_terms, index_of)))
-
-    def vector(self, review_terms: ColumnOrName) -> Column:
-        """A review's TF-IDF vector; empty without a known term."""
-        idf = constant(list(self.idf), "array<double>")
-
-        def raw(term: Column) -> Column:
-            return term["count"] * idf[term["value"]]
-
-        def unit_vector(counts: Column) -> Column:
-            length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda total, term: total + F.pow(raw(term), 2)))
-            return bind(
-                length,
-                lambda norm: F.transform(
-                    counts, lambda term: F.struct(term["value"].alias("index"), (raw(term) / norm).alias("weight"))
-                ),
-            )
-
-        return bind(self.counts(review_terms), unit_vector)
+    def count(self, tokenized: DataFrame) -> DataFrame:
+        """Add all of a review's ``terms``, and the ``counts`` of the known ones as an MLlib vector."""
+        return self._counter.transform(tokenized.withColumn("terms", with_phrases(term_tokens("tokens"))))
 
     def vectorize(self, tokenized: DataFrame) -> DataFrame:
-        """Add each review's ``vector``."""
-        return tokenized.withColumn("vector", self.vector(terms("tokens")))
+        """Also add ``features``: the TF-IDF weights, of unit length or, without a known term, empty."""
+        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [1.0]), inputCol="counts", outputCol="_raw")
+        scale = Normalizer(inputCol="_raw", outputCol="features")
+        return scale.transform(weigh.transform(self.count(tokenized))).drop("_raw")
 
     def weights(self, tokenized: DataFrame) -> DataFrame:
         """The sparse matrix in long form: ``review_id``, ``term`` and ``weight``."""
-        cells = tokenized.select("review_id", F.inline(self.vector(terms("tokens"))))
-        return cells.select("review_id", self.term_at("index").alias("term"), "weight")
+        matrix = self.vectorize(tokenized).select("review_id", F.inline(cells("features")))
+        return matrix.select("review_id", self.term_at("index").alias("term"), "weight")
 
     def coverage(self, tokenized: DataFrame) -> DataFrame:
         """Per review: its distinct terms in and outside the vocabulary, and the heaviest known one."""
-        reviews = tokenized.withColumn("terms", terms("tokens")).withColumn("vector", self.vector("terms"))
-        counted = reviews.selectExpr(
-            "review_id",
-            "size(vector) AS known_terms",
-            "size(array_distinct(terms)) - size(vector) AS unknown_terms",
-            "array_min(transform(vector, cell -> struct(-round(cell.weight, 6), cell AS cell))).cell AS top",
+        counted = (
+            self.vectorize(tokenized)
+            .withColumn("cells", cells("features"))
+            .selectExpr(
+                "review_id",
+                "size(cells) AS known_terms",
+                "size(array_distinct(terms)) - size(cells) AS unknown_terms",
+                "array_min(transform(cells, cell -> struct(-round(cell.weight, 6), cell AS cell))).cell AS top",
+            )
         )
         top = {"top_term": self.term_at("top.index"), "top_weight": F.col("top.weight")}
         return counted.withColumns(top).drop("top")
 
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # from_vocabulary() would make two calls to the JVM for every term. An empty vocabulary, which
+        # MLlib refuses, arrives as the pseudo-term and matches nothing.
+        jvm = SparkSession.active()._jvm
+        terms = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(self.terms))
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return counter.setInputCol("terms").setOutputCol("counts")
+
 
-def dot(vector: ColumnOrName, dense: Column) -> Column:
-    """The inner product of a review's vector and an array with one number per term."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, cell: total + cell["weight"] * dense[cell["index"]])
+def cells(vector: ColumnOrName) -> Column:
+    """A sparse MLlib vector as ``array<struct<index, weight>>``."""
+    parts = F.unwrap_udt(vector)
+    return F.arrays_zip(parts["indices"].alias("index"), parts["values"].alias("weight"))
 
 
 def sum_vectors(vectorized: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and term ``index``: the summed weights as ``score``, and the ``reviews`` with the term."""
-    cells = vectorized.select(*by, F.inline_outer("vector")).where("index IS NOT NULL")
-    return cells.groupBy(*by, "index").agg(*named(score="sum(weight)", reviews="count(*)"))
+    matrix = vectorized.select(*by, F.inline(cells("features")))
+    return matrix.groupBy(*by, "index").agg(*named(score="sum(weight)", reviews="count(*)"))

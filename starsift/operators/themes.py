@@ -9,11 +9,18 @@ from starsift import schemas
 from starsift.functions.expressions import bind, constant, each, named
 from starsift.functions.ratings import rounded_share
 from starsift.functions.themes import ThemeRules, theme_label
+from starsift.operators.relational import where_once
 
 
 def tag(reviews: DataFrame, rules: ThemeRules, text: str = "review") -> DataFrame:
     """Add the list of ``themes`` and its stored label, ``identified_theme``."""
-    return reviews.withColumn("themes", rules.themes(text)).withColumn("identified_theme", theme_label("themes"))
+    tagged = reviews.withColumn("_lowered", F.lower(text)).withColumn("themes", rules.themes_in("_lowered"))
+    return tagged.drop("_lowered").withColumn("identified_theme", theme_label("themes"))
+
+
+def untagged(reviews: DataFrame, rules: ThemeRules, text: str = "review") -> DataFrame:
+    """Only the rows that no rule matches."""
+    return where_once(tag(reviews, rules, text), F.size("themes") == 0).select(*reviews.columns)
 
 
 def mentions(tagged: DataFrame) -> DataFrame:

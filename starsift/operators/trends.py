@@ -9,7 +9,7 @@ from starsift.functions.ratings import is_low_rating, mean_valid_rating
 from starsift.functions.themes import RELIABILITY_THEME, ThemeRules
 from starsift.operators.feed import latest_versions
 from starsift.operators.sentiment import negative_reviews
-from starsift.operators.themes import mentions
+from starsift.operators.themes import mentions, tag
 
 BURST_GAP_MINUTES = 60
 
@@ -64,8 +64,9 @@ def complaint_spikes(analyzed: DataFrame, days: int = 28, factor: int = 4, min_c
 
 def version_reliability(feed: DataFrame, rules: ThemeRules) -> DataFrame:
     """Per app version: its share of low-rating reliability complaints, beside the previous version's."""
-    # Texts are judged before edits are resolved, so that only a flag is shuffled.
-    flagged = feed.withColumn("bug", is_low_rating("score") & rules.mentions("content", RELIABILITY_THEME))
+    # Texts are tagged before edits are resolved, so that only a flag is shuffled.
+    tagged = tag(feed, rules.only(RELIABILITY_THEME), text="content")
+    flagged = tagged.withColumn("bug", is_low_rating("score") & (F.size("themes") > 0))
     versions = (
         latest_versions(flagged, ["app_id", "app_version", "bug"])
         .where("app_version IS NOT NULL AND posted_at IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import named, tally
+from starsift.functions.expressions import named
 from starsift.operators.graphs import connected_components, page_rank
 from starsift.operators.relational import lookup
 from starsift.operators.word_lists import WordList
@@ -13,11 +13,12 @@ from starsift.sources.scratch import materialize, sized
 
 def word_centrality(tokenized: DataFrame, iterations: int = 20) -> DataFrame:
     """TextRank: the PageRank of words, linked as often as they stand next to each other."""
-    neighbours = tokenized.selectExpr(
-        """inline(transform(slice(tokens, 2, size(tokens)),
-                            (word, i) -> struct(least(word, tokens[i]) AS a, greatest(word, tokens[i]) AS b)))"""
+    edges = (
+        tokenized.selectExpr("tokens", "posexplode(slice(tokens, 2, size(tokens))) AS (i, word)")
+        .where("word != tokens[i]")
+        .groupBy(*named(a="least(word, tokens[i])", b="greatest(word, tokens[i])"))
+        .agg(F.count("*").alias("weight"))
     )
-    edges = neighbours.where("a != b").groupBy("a", "b").agg(F.count("*").alias("weight"))
     return page_rank(edges, iterations).withColumnsRenamed({"node": "word", "rank": "centrality"})
 
 
@@ -86,11 +87,8 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     pairs = (
         baskets.selectExpr("reviews", "filter(words, word -> word.reach >= length) AS words")
         .selectExpr("*", "posexplode(concat(words)) AS (i, x)")
-        .selectExpr(
-            "reviews",
-            "x",
-            f"explode(filter(slice(words, i + 2, size(words)), y -> y.reviews <= {one_in:d} * x.reviews)) AS y",
-        )
+        .selectExpr("reviews", "x", "explode(slice(words, i + 2, size(words))) AS y")
+        .where(f"y.reviews <= {one_in:d} * x.reviews")
     )
     proposals = pairs.groupBy(
         *named(

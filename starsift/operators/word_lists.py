@@ -27,38 +27,34 @@ class WordList:
             entries = {row.word: row.asDict(recursive=True)["value"] for row in head}
             self._find = dictionary(entries, self._table.schema["value"].dataType.simpleString())
 
-    def keep(self, rows: DataFrame, name: str, entry: Callable[[Column], Column] = lambda w: w) -> DataFrame:
-        """Keep those words of the array column ``name`` whose ``entry(word)`` is listed."""
-        return self._filter(rows, name, entry, F.isnotnull)
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Keep only the listed words in the array column ``name``, in order and with their repeats."""
+        return self._filter(rows, name, F.isnotnull)
 
     def remove(self, rows: DataFrame, name: str) -> DataFrame:
-        """Remove the listed words from the array column ``name``; order and repeats are kept."""
-        return self._filter(rows, name, lambda word: word, F.isnull)
+        """Remove the listed words from the array column ``name``."""
+        return self._filter(rows, name, F.isnull)
 
     def replace(self, rows: DataFrame, name: str, default: Callable[[Column], Column]) -> DataFrame:
         """Replace each word of the array column ``name`` by its value, or else by ``default(word)``."""
         if self._find:
             return rows.withColumn(name, F.transform(name, lambda w: F.coalesce(self._find(w), default(w))))
         values = F.transform(name, lambda pair: F.coalesce(pair["value"], default(pair["word"])))
-        return self._with_values(rows, name, lambda word: word).withColumn(name, values)
+        return self._with_values(rows, name).withColumn(name, values)
 
-    def _filter(
-        self, rows: DataFrame, name: str, entry: Callable[[Column], Column], test: Callable[[Column], Column]
-    ) -> DataFrame:
+    def _filter(self, rows: DataFrame, name: str, test: Callable[[Column], Column]) -> DataFrame:
         if self._find:
-            return rows.withColumn(name, F.filter(name, lambda word: test(self._find(entry(word)))))
+            return rows.withColumn(name, F.filter(name, lambda word: test(self._find(word))))
         kept = F.filter(name, lambda pair: test(pair["value"]))["word"]
-        return self._with_values(rows, name, entry).withColumn(name, kept)
+        return self._with_values(rows, name).withColumn(name, kept)
 
-    def _with_values(self, rows: DataFrame, name: str, entry: Callable[[Column], Column]) -> DataFrame:
+    def _with_values(self, rows: DataFrame, name: str) -> DataFrame:
         """Turn the array's words into ``struct<word, value>`` by a join."""
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "word-arrays")
-        words = numbered.select("*", F.posexplode(name).alias("_at", "_word")).select(
-            "_row", "_at", "_word", entry(F.col("_word")).alias("word")
-        )
+        words = numbered.select("_row", F.posexplode(name).alias("_at", "word"))
         valued = lookup(words, self._table.dropDuplicates(["word"]), "word", spread_by="_row", how="left")
         arrays = valued.groupBy("_row").agg(
-            F.expr("sort_array(collect_list(struct(_at, _word AS word, value))) AS _pairs")
+            F.expr("sort_array(collect_list(struct(_at, word, value))) AS _pairs")
         )
         restored = numbered.join(arrays, "_row", "left").withColumn(name, F.expr("coalesce(_pairs, array())"))
         return restored.drop("_row", "_pairs")

@@ -2,10 +2,13 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import each
+from starsift.operators.relational import lookup
 from starsift.operators.word_lists import WordList
 from starsift.sources.scratch import materialize
 from starsift.sources.sizes import spread
@@ -34,25 +37,22 @@ def frequent_word_sets(
     total = baskets.agg(F.sum("reviews")).first()[0] or 1
     needed = max(min_reviews, math.ceil(total * min_support))
 
-    # A frequent set that a basket holds, with those of the basket's later words that may extend it.
-    growing = baskets.selectExpr("string(NULL) AS prefix", "words", "reviews")
-    found = None
-    for size in range(1, max_size + 1):
-        counts = (
-            growing.selectExpr("prefix", "explode(concat(words)) AS word", "reviews")
-            .groupBy(F.concat_ws(" ", "prefix", "word").alias("word_set"))
-            .agg(F.sum("reviews").alias("reviews"))
+    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
+        tried = rows.select(*keys, each("words").alias("word"), "reviews")
+        return tried.groupBy(*keys, "word").agg(F.sum("reviews").alias("reviews")).where(f"reviews >= {needed}")
+
+    # Each row is a frequent set that a basket holds, with the basket's later words that can extend it.
+    growing = WordList(frequent(baskets)).keep(baskets, "words").selectExpr("*", "string(NULL) AS prefix")
+    levels = []
+    for size in range(2, max_size + 1):
+        growing = growing.selectExpr("*", "posexplode(concat(words)) AS (i, word)").selectExpr(
+            "basket", "reviews", "concat_ws(' ', prefix, word) AS prefix", "slice(words, i + 2, size(words)) AS words"
         )
-        frequent = materialize(counts.where(f"reviews >= {needed}"), "word-sets")
-        level = frequent.selectExpr("word_set", f"{size} AS set_size", "reviews", f"reviews / {total} AS support")
-        found = level if found is None else found.union(level)
-        if size < max_size:
-            viable = WordList(frequent.selectExpr("word_set AS word")).keep(
-                growing, "words", entry=lambda word: F.concat_ws(" ", "prefix", word)
-            )
-            growing = viable.selectExpr(
-                "reviews",
-                """inline(transform(words, (word, i) -> struct(
-                       concat_ws(' ', prefix, word) AS prefix, slice(words, i + 2, size(words)) AS words)))""",
-            )
-    return found.where("set_size >= 2")
+        level = materialize(frequent(growing, "prefix").withColumn("set_size", F.lit(size)), "word-sets")
+        levels.append(level)
+        followers = level.groupBy("prefix").agg(F.sort_array(F.collect_list("word")).alias("followers"))
+        growing = lookup(growing, followers, "prefix", spread_by="basket")
+        growing = growing.withColumn("words", F.array_intersect("followers", "words"))
+    return reduce(DataFrame.union, levels).selectExpr(
+        "concat_ws(' ', prefix, word) AS word_set", "set_size", "reviews", f"reviews / {total} AS support"
+    )

@@ -1 +1 @@
-"""Batch jobs: each reads its inputs, applies operators and saves the results. All can be run again."""
+"""Batch jobs: each reads its inputs, applies operators and saves the results."""

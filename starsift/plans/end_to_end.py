@@ -97,8 +97,8 @@ class FullRun:
         write_rows(check_reviews(self.spark, self._path(CLEANED_REVIEWS)), self._path("quality_checks"))
 
     def _analyze(self) -> None:
-        cleaned = self._path(CLEANED_REVIEWS)
-        analyze(self.spark, cleaned, self.output_dir, self.scorer, self.rules, self.tokenizer, self.threshold, "parquet")
+        settings = self.scorer, self.rules, self.tokenizer, self.threshold
+        analyze(self.spark, self._path(CLEANED_REVIEWS), self.output_dir, *settings, file_format="parquet")
 
     def _load(self) -> None:
         warehouse = self.warehouse()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.functions.expressions import named
 from starsift.operators import cleaning, feed, loading
 from starsift.plans.concurrency import together
 from starsift.plans.warehouse import Warehouse
@@ -40,9 +41,7 @@ class CurrentReviews:
         strays = records.where("store_review_id IS NULL").join(self.unidentified(), "ingest_seq", "left_anti")
         together(
             self._spark,
-            lambda: self._table.merge(
-                versions, ["store_review_id"], lambda stored, new: feed.merge_versions(stored.unionByName(new))
-            ),
+            lambda: self._table.merge(versions, ["store_review_id"], self._combine),
             lambda: strays.write.parquet(self._unidentified_path, mode="append"),
         )
 
@@ -53,6 +52,11 @@ class CurrentReviews:
         """The feed records that had no store id."""
         return read_if_present(self._spark, self._unidentified_path, schemas.REVIEW_FEED)
 
+    @staticmethod
+    def _combine(stored: DataFrame, versions: DataFrame) -> DataFrame:
+        # Fetches mostly return recent reviews. Filed by age, the old ones stop being rewritten.
+        return feed.merge_versions(stored.unionByName(versions)).repartitionByRange("ingest_seq")
+
 
 class BankTotals:
     """Each bank's review count and mean rating, kept current without reading the whole fact table."""
@@ -66,17 +70,16 @@ class BankTotals:
 
         The totals are committed together with the fact version that they cover, so no load counts twice.
         """
-        facts, banks = self._warehouse.reviews, self._warehouse.banks.read()
-        added, retired = facts.changes_since(int(self._table.last_batch or 0))
-        taken_off = loading.bank_totals(retired, banks).selectExpr(
-            "bank_name", "-review_count", "-rating_sum", "avg_rating"
-        )
-        self._table.merge(
-            loading.bank_totals(added, banks).union(taken_off),
-            ["bank_name"],
-            lambda stored, changes: loading.add_totals(stored.unionByName(changes)),
-            batch=str(facts.version),
-        )
+        facts = self._warehouse.reviews
+        added, retired = map(loading.totals_by_bank_id, facts.changes_since(int(self._table.last_batch or 0)))
+        changes = added.union(retired.selectExpr("bank_id", "-review_count", "-rating_sum"))
+        self._table.merge(changes, ["bank_id"], self._add, batch=str(facts.version))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The stored totals under the banks' names, with their mean ratings."""
+        return loading.name_totals(self._table.read(), self._warehouse.banks.read())
+
+    @staticmethod
+    def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = named(review_count="sum(review_count)", rating_sum="sum(rating_sum)")
+        return stored.unionByName(changes).groupBy("bank_id").agg(*sums).where("review_count != 0")

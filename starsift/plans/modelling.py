@@ -44,7 +44,9 @@ def score_reviews(reviews: DataFrame, scorer: Scorer, path: str, rows_per_commit
     return read_if_present(spark, path, schemas.SENTIMENT_SCORES)
 
 
-def split_by_date(reviews: DataFrame, cutoff: datetime.date, usable: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def split_by_date(
+    reviews: DataFrame, cutoff: datetime.date, usable: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The ``usable`` reviews dated before ``cutoff``, to learn from, and all others, undated ones included."""
     early = F.col("review_date") < cutoff
     learn = F.coalesce(early if usable is None else early & usable, F.lit(False))
@@ -77,7 +79,7 @@ def learn_ratings(reviews: DataFrame, cutoff: datetime.date, output_dir: str) ->
     training, others = split_by_date(reviews.where("review IS NOT NULL"), cutoff, RatingPredictor.has_target())
     RatingPredictor.fit(training).save(f"{output_dir}/model")
     predicted = RatingPredictor.load(f"{output_dir}/model").predict(others)
-    mean = training.agg(F.avg("rating")).first()[0]
+    mean = training.agg(F.avg("rating")).first()[0] or 3.0
     return _evaluate(
         predicted.select("review_id", "rating", "predicted_rating"),
         RatingPredictor.has_target(),

@@ -27,8 +27,19 @@ class Warehouse:
         self.spark, self.path = spark, path
         self.banks = StoredTable(spark, f"{path}/banks", schemas.BANKS)
         self.reviews = StoredTable(spark, f"{path}/reviews", schemas.FACTS)
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", schemas.REFUSED_REVIEWS)
-        self.load_counts = BatchLog(spark, f"{path}/load_counts", schemas.LOAD_COUNTS)
+
+    @property
+    def quarantine(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self._loads_path}/quarantine", schemas.REFUSED_REVIEWS)
+
+    @property
+    def load_counts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self._loads_path}/counts", schemas.LOAD_COUNTS)
+
+    @property
+    def _loads_path(self) -> str:
+        # A replaced warehouse starts without the records of earlier loads.
+        return f"{self.path}/loads-{self.banks.version}"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Warehouse:
@@ -45,7 +56,7 @@ class Warehouse:
 
     def create(self, registry: DataFrame) -> DataFrame:
         """Start afresh with the registry's banks. Returns, and saves, the refused entries with their reason."""
-        entries = loading.judge_registry(registry)
+        entries = loading.screen_registry(registry)
         _, refused = together(
             self.spark,
             lambda: self.replace(loading.bank_dimension(entries)),
@@ -79,7 +90,7 @@ class Warehouse:
 
     def verify(self) -> DataFrame:
         """The number of reviews and the mean rating of each bank."""
-        return loading.bank_totals(self.reviews.read(), self.banks.read()).drop("rating_sum")
+        return loading.verification(self.reviews.read(), self.banks.read())
 
 
 @dataclass(frozen=True)

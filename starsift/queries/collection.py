@@ -40,7 +40,8 @@ INGEST_FETCH_RESPONSES_SQL = rf"""
     SELECT bank, response_id, record_no,
            if(json_type(e, '$.content') = 'VARCHAR', e ->> 'content', NULL) AS review_text,
            if(json_type(e, '$.score') IN ('BIGINT', 'UBIGINT'), try_cast(e ->> 'score' AS INT), NULL) AS rating,
-           try_cast(CASE WHEN (e ->> 'at') ~ '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?'
+           try_cast(CASE WHEN regexp_full_match(e ->> 'at',
+                                                '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?')
                          THEN rpad(e ->> 'at', greatest(length(e ->> 'at'), 20)::INT, 'Z') END
                     AS TIMESTAMPTZ) AS posted_at,
            'Google Play' AS source

@@ -33,7 +33,8 @@ REVIEW_TOKENS_SQL = f"""
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and two-word phrase occurs in each review."""
-    return tfidf.term_counts(Tables(spark, data_dir).tokenized())
+    counts = tfidf.term_counts(Tables(spark, data_dir).tokenized(), ["review_id"])
+    return counts.selectExpr("review_id", "term", "IF(contains(term, ' '), 2, 1) AS words", "occurrences")
 
 
 REVIEW_TERM_COUNTS_SQL = f"WITH {sql.TERMS} SELECT * FROM terms"

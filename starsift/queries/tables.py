@@ -40,10 +40,10 @@ class Tables:
     """The tables at ``<data_dir>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self._data_dir = spark, data_dir
+        self.spark, self.data_dir = spark, data_dir
 
     def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

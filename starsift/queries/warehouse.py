@@ -28,8 +28,8 @@ _OUTCOMES = r"""
         SELECT s.*, bank_id,
                concat_ws(',', if(review_id ISNULL, 'review_id', NULL), if(review ISNULL, 'review', NULL),
                          if(try_cast(trunc(rating) AS INT) ISNULL, 'rating', NULL),
-                         if(review_date ~ '\d{4}-\d\d-\d\d' AND try_cast(review_date AS DATE) >= '0001-01-01',
-                            NULL, 'review_date'),
+                         if(regexp_full_match(review_date, '\d{4}-\d\d-\d\d')
+                            AND try_cast(review_date AS DATE) >= '0001-01-01', NULL, 'review_date'),
                          if(length(sentiment_label) > 50, 'sentiment_label', NULL),
                          if(abs(sentiment_score) >= 9.99995 AND NOT isnan(sentiment_score), 'sentiment_score', NULL),
                          if(length(source) <= 50, NULL, 'source')) AS faults
@@ -80,7 +80,7 @@ LOAD_WAREHOUSE_SQL = f"""
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored reviews and their mean rating, per bank."""
     tables = Tables(spark, data_dir)
-    return loading.bank_totals(tables.read("warehouse_reviews"), tables.read("banks")).drop("rating_sum")
+    return loading.verification(tables.read("warehouse_reviews"), tables.read("banks"))
 
 
 VERIFY_WAREHOUSE_SQL = f"""

@@ -127,6 +127,4 @@ DERIVED_FACT_COLUMNS = ("normalized_sentiment", "final_sentiment", "identified_t
 BASE_FACTS = T.StructType([field for field in FACTS if field.name not in DERIVED_FACT_COLUMNS])
 REFUSED_REVIEWS = record(STAGED_REVIEWS, outcome=STRING, reasons=STRING)
 LOAD_COUNTS = record(staged=BIGINT, inserted=BIGINT, conflicting=BIGINT, rejected=BIGINT, unknown_bank=BIGINT)
-BANK_TOTALS = record(
-    bank_name=STRING, review_count=BIGINT, rating_sum=BIGINT, avg_rating=T.DecimalType(12, 2)
-)
+BANK_TOTALS = record(bank_id=BIGINT, review_count=BIGINT, rating_sum=BIGINT)

@@ -17,6 +17,7 @@ FORMATS = ("parquet", "csv", "json")
 # RFC 4180 quoting, and no trimming: Spark's defaults use backslashes and lose outer spaces.
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -60,6 +61,8 @@ def read_rows(spark: SparkSession, paths: str | Sequence[str], schema: StructTyp
         return read_csv(spark, paths, schema)
     if ".json" in names[0]:
         return spark.read.options(timeZone="UTC", mode="FAILFAST").json(paths, schema)
+    # Spark would read a column that the files lack as all null.
+    _require_columns(paths, schema.names, spark.read.parquet(paths).columns)
     return spark.read.schema(schema).parquet(paths)
 
 
@@ -81,9 +84,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         field.name if field.name in header else _HEADER_ALIASES.get(field.name, field.name): field
         for field in schema
     }
-    missing = [field.name for name, field in declared.items() if name not in header]
-    if missing:
-        raise InputError(f"The header of {path} lacks the columns {missing}; it has {header}")
+    _require_columns(path, schema.names, [declared[name].name if name in declared else name for name in header])
     layout = schemas.record(
         **{name: declared[name].dataType if name in declared else schemas.STRING for name in header}
     )
@@ -134,6 +135,12 @@ class BatchLog:
         return self.read().where(F.col("batch") != str(batch)).drop("batch")
 
 
+def _require_columns(path: str, declared: Sequence[str], found: Sequence[str]) -> None:
+    missing = [name for name in declared if name not in found]
+    if missing:
+        raise InputError(f"{path} lacks the columns {missing}; it has {found}")
+
+
 def _data_names(spark: SparkSession, path: str) -> list[str]:
     folder = Folder(spark, path)
     if not folder.exists():

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from starsift.errors import OutputError
 from starsift.sources.filesystem import Folder
@@ -36,7 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a table that lasts until the application ends, and return its scan.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
@@ -45,7 +44,7 @@ def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -
     path = new_folder(spark, label)
     Folder(spark, path).create_for_this_run()
     rows.write.parquet(path, mode="append")
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def sized(rows: DataFrame, label: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_CORE = 16 * 2**20
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 64 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,7 +19,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores before costly work on its texts; ``key`` is a unique column.
 
-    A few small files give Spark too few splits. A large input has plenty and is not shuffled.
+    A few small or unsplittable files give Spark too few tasks. Any other input is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if estimated_bytes(scan) < cores * _BYTES_PER_CORE else scan
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _MIN_TASK_BYTES)
+    return scan.repartition(tasks, key) if tasks > 1 and 2 * scan.rdd.getNumPartitions() <= tasks else scan

@@ -7,6 +7,7 @@ before that leaves the previous version whole. One job at a time may write to a
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,23 +67,19 @@ class StoredTable:
     ) -> None:
         """Upsert by non-null ``keys``, rewriting only the files that hold one of the updated keys.
 
-        ``combine(stored, updates)`` gives the new content of those files; by default an update
-        replaces the stored rows of its key. A second attempt at the last ``batch`` is skipped.
+        ``combine(stored, updates)`` gives the new content of those files; by default each update
+        replaces the stored row of its key. A second attempt at the last ``batch`` is skipped.
         """
         if batch and batch == self.last_batch:
             return
-        keys = list(keys)
+        combine = combine or partial(_replace_by_key, keys)
+        if len(self.files) <= 1:
+            self._commit(combine(self.read(), updates), [], batch or self.last_batch)
+            return
         with cached(updates):
-            updated = updates.select(*keys).distinct()
-            touched = self.files
-            if len(touched) > 1:
-                touched = self._files_of(self.read_located().join(updated, keys, "left_semi"))
-            stored = self._scan(touched)
-            if combine:
-                merged = combine(stored, updates)
-            else:
-                merged = stored.join(updated, keys, "left_anti").unionByName(updates)
-            self._commit(merged, self._others(touched), batch or self.last_batch)
+            updated = self.read_located().join(updates.select(*keys).distinct(), list(keys), "left_semi")
+            touched = self._files_of(updated)
+            self._commit(combine(self._scan(touched), updates), self._others(touched), batch or self.last_batch)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to remove."""
@@ -112,3 +109,10 @@ class StoredTable:
         files = [*kept, *(f"{folder}/{name}" for name in names if name.startswith("part-"))]
         self._journal.write(self.version + 1, {"files": files, "last_batch": batch})
         self.version, self.files, self.last_batch = self.version + 1, files, batch
+
+
+def _replace_by_key(keys: Sequence[str], stored: DataFrame, updates: DataFrame) -> DataFrame:
+    versions = stored.selectExpr(*keys, "struct(*) AS old").join(
+        updates.select(*keys, F.struct(*stored.columns).alias("new")), list(keys), "full"
+    )
+    return versions.selectExpr("coalesce(new, old) AS current").select("current.*")
