@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from starsift.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables, settings_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +36,14 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Registry, banks, rules and word lists, but no reviews."""
+    return write_tables(tmp_path_factory.mktemp("empty"), settings_tables())

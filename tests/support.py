@@ -4,8 +4,10 @@ import datetime
 import math
 import sys
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
+import pytest
 
 from starsift.queries import catalog
 from starsift.queries.tables import SCHEMAS
@@ -76,6 +78,24 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method, after=False):
+    """Expect the block to stop just before, or just after, its first call of a method."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _close(ours, theirs):
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(ours) and math.isnan(theirs))
