@@ -16,6 +16,7 @@ from starsift.models.scorers import LexiconScorer, ModelScorer, Scorer
 from starsift.models.text_models import SentimentClassifier
 from starsift.models.transformer import TransformerModel
 from starsift.operators.feed import REVIEWS_PER_APP, Locale
+from starsift.operators.loading import constraint_checks
 from starsift.operators.quality import MIN_REVIEWS
 from starsift.operators.tokens import Tokenizer, default_stop_words
 from starsift.plans import analyze, check, collect, maintenance, modelling, publish, report, warehouse
@@ -84,10 +85,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def check_quality(spark: SparkSession, args: Namespace) -> int:
     """Check cleaned reviews; the exit status is 1 if any check fails."""
-    results = check.check_reviews(spark, args.input, args.min_rows).collect()
-    for name, observed, passed in results:
-        print(f"{'ok    ' if passed else 'FAILED'} {name}: {observed}")
-    return 0 if all(result.passed for result in results) else 1
+    return _print_checks(check.check_reviews(spark, args.input, args.min_rows))
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -116,9 +114,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     loaded.verification.show(_SHOWN_ROWS, truncate=False)
 
 
-def verify(spark: SparkSession, args: Namespace) -> None:
-    """Show each bank's review count and mean rating."""
-    Warehouse.open(spark, args.warehouse).verify().orderBy("bank_name").show(_SHOWN_ROWS, truncate=False)
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Show each bank's review count and mean rating; the exit status is 1 if a constraint is broken."""
+    stored = Warehouse.open(spark, args.warehouse)
+    stored.verify().orderBy("bank_name").show(_SHOWN_ROWS, truncate=False)
+    return _print_checks(constraint_checks(stored.reviews.read(), stored.banks.read()))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -152,11 +152,16 @@ def write_report(spark: SparkSession, args: Namespace) -> None:
     report.report(spark, args.input, args.output, rules, args.summary, args.format)
 
 
+def write_outline(spark: SparkSession, args: Namespace) -> None:
+    """Write the report's text from the analyzed reviews."""
+    report.write_outline(report.read_analyzed(spark, args.input), _rules(spark, args), args.output)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run all four stages, or resume them after a stop."""
     FullRun(
         spark,
-        feed_path=args.feed,
+        feed_paths=args.feed,
         output_dir=args.output,
         registry=_registry(spark, args),
         scorer=_scorer(spark, args),
@@ -226,6 +231,7 @@ def build_parser() -> ArgumentParser:
     add("archive", archive, "--warehouse --output")
     add("publish", publish_warehouse, "--warehouse --url --properties")
     add("report", write_report, "--input --output --rules --summary --format")
+    add("outline", write_outline, "--input --output --rules")
     streams = add("stream", stream, f"--input --output --every --max-files --registry --rules {SCORER} {LOCALE}")
     streams.add_argument("job", choices=STREAM_JOBS)
     queries = add("query", query, "")
@@ -249,6 +255,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _print_checks(checks: DataFrame) -> int:
+    results = checks.collect()
+    for name, observed, passed in results:
+        print(f"{'ok    ' if passed else 'FAILED'} {name}: {observed}")
+    return 0 if all(result.passed for result in results) else 1
+
+
 def _locale(args: Namespace) -> Locale:
     return Locale(args.lang, args.country)
 

@@ -30,6 +30,11 @@ def lowercase(text: ColumnOrName) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
+def letters_and_digits(text: ColumnOrName) -> Column:
+    """The lower-cased text without spacing and punctuation, for comparing names loosely."""
+    return F.regexp_replace(lowercase(text), r"[^\p{L}\p{N}]", "")
+
+
 def strip_noise(lowered: ColumnOrName) -> Column:
     """Delete links, mentions, hashtags and punctuation. Nothing takes their place: ``a,b`` gives ``ab``."""
     return F.regexp_replace(lowered, _NOISE, "")

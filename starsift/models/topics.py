@@ -4,60 +4,51 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from starsift import schemas
 from starsift.functions.expressions import constant, named
 from starsift.functions.themes import ThemeRules
 from starsift.operators.tfidf import Vocabulary, cells
 from starsift.operators.themes import untagged
 from starsift.operators.tokens import Tokenizer
-from starsift.sources.files import no_rows
 from starsift.sources.scratch import materialize
 
-TOPIC_SHARES = schemas.record(
-    bank=schemas.STRING,
-    topic_id=schemas.INT,
-    leading_terms=ArrayType(schemas.STRING),
-    reviews=schemas.BIGINT,
-    share_pct=schemas.DOUBLE,
-)
+LEADING_TERMS = 10
+# The online fit takes this many mini-batches, which together make this many passes over the reviews.
+_STEPS, _PASSES = 20, 3
 
 
 def discover_topics(
-    reviews: DataFrame,
-    rules: ThemeRules,
-    tokenizer: Tokenizer,
-    topics: int = 8,
-    leading_terms: int = 10,
-    steps: int = 20,
-    seed: int = 0,
+    reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, topics: int = 10, min_words: int = 3, seed: int = 0
 ) -> DataFrame:
     """Fit an LDA model to the untagged reviews and return one row per bank and topic.
 
-    ``share_pct`` is the topic's mean weight in the bank's untagged reviews and adds up to 100 per bank;
-    ``reviews`` counts those in which it is the heaviest. Reviews without a vocabulary term say nothing
-    about topics and are left out. The online fit learns from mini-batches, two passes' worth in all.
+    ``reviews`` counts the bank's untagged reviews in which the topic is the heaviest, and ``share_pct``
+    is its part of all their weight. Reviews with fewer than ``min_words`` known words, such as "great",
+    are about nothing in particular; they get a row with a null topic, so a bank's shares add up to 100.
     """
     tokenized = tokenizer.tokenize(untagged(reviews, rules))
-    vocabulary = Vocabulary.fit(tokenized)
-    if not len(vocabulary):
-        return no_rows(reviews.sparkSession, TOPIC_SHARES)
+    vocabulary = Vocabulary.fit(tokenized, phrases=False)
     counted = materialize(vocabulary.count(tokenized).selectExpr("bank", "counts AS features"), "untagged")
-    documents = counted.where(F.size(cells("features")) > 0)
-
-    lda = LDA(k=topics, maxIter=steps, subsamplingRate=min(1.0, 2 / steps), learningOffset=2.0, seed=seed)
-    model = lda.fit(documents)
-    described = sorted(model.describeTopics(leading_terms).collect())
-    names = [[vocabulary.terms[index] for index in topic.termIndices] for topic in described]
-
-    mixtures = model.transform(documents).select("bank", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    shares = (
-        mixtures.selectExpr(
-            "bank", "array_position(mix, array_max(mix)) - 1 AS heaviest", "posexplode_outer(mix) AS (topic_id, weight)"
+    is_wordy = F.size(cells("features")) >= min_words
+    documents = counted.where(is_wordy)
+
+    names: list[list[str]] = []
+    weights = counted.where(~is_wordy).selectExpr("bank", "int(NULL) AS topic_id", "1D AS weight", "true AS heaviest")
+    if not documents.isEmpty():
+        lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_PASSES / _STEPS, learningOffset=2.0, seed=seed)
+        model = lda.fit(documents)
+        described = sorted(model.describeTopics(LEADING_TERMS).collect())
+        names = [[vocabulary.terms[index] for index in topic.termIndices] for topic in described]
+        weights = weights.union(
+            model.transform(documents)
+            .withColumn("mix", vector_to_array(F.col("topicDistribution")))
+            .selectExpr("bank", "mix", "posexplode_outer(mix) AS (topic_id, weight)")
+            .selectExpr("bank", "topic_id", "weight", "topic_id + 1 = array_position(mix, array_max(mix))")
         )
-        .groupBy("bank", "topic_id")
-        .agg(*named(reviews="count_if(topic_id = heaviest)", share_pct="avg(weight) * 100"))
+    return (
+        weights.groupBy("bank", "topic_id")
+        .agg(*named(reviews="count_if(heaviest)", weight="sum(weight)"))
+        .withColumn("leading_terms", constant(names, "array<array<string>>")[F.col("topic_id")])
+        .withColumn("share_pct", F.expr("weight / sum(weight) OVER (PARTITION BY bank) * 100"))
+        .select("bank", "topic_id", "leading_terms", "reviews", "share_pct")
     )
-    labelled = shares.withColumn("leading_terms", constant(names, "array<array<string>>")[F.col("topic_id")])
-    return labelled.select(*TOPIC_SHARES.names)

@@ -19,9 +19,13 @@ from starsift.sources.scratch import materialize, sized
 # Damps the pull of rare context words.
 CONTEXT_SMOOTHING = 0.75
 
-# One slip of the finger, or two letters swapped, in a word much rarer than the one that was meant.
-_IS_MISSPELLING = """
-    length(seed) >= 4 AND occurrences * 5 <= seed_occurrences AND (
+# A word this many times rarer than a keyword may be its misspelling, but is too rare for a synonym.
+RARITY = 10
+MIN_SYNONYM_SIMILARITY = 0.15
+
+# One slip of the finger, or two letters swapped.
+_SPELT_ALIKE = """
+    length(seed) >= 4 AND (
         levenshtein(word, seed, 1) = 1
         OR levenshtein(word, seed, 2) = 2 AND sort_array(split(word, '')) = sort_array(split(seed, '')))"""
 
@@ -51,46 +55,51 @@ def word_vectors(tokenized: DataFrame, window: int = 2) -> tuple[DataFrame, Data
     return materialize(vectors, "word-vectors"), words.drop("contexts")
 
 
-def propose_keywords(
-    reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, per_keyword: int = 5, min_occurrences: int = 5
-) -> DataFrame:
+def propose_keywords(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, per_keyword: int = 10) -> DataFrame:
     """The likeliest misspellings and synonyms of each keyword, among the words that no rule matches yet.
 
-    A word is proposed once, for the keyword that it resembles most. Misspellings are ranked by how
-    often they occur; synonyms, which need ``min_occurrences``, by the cosine of their vectors.
+    A word is proposed once, for the keyword that it resembles most; a phrase stands by its last word.
+    Misspellings are ranked by how often they occur, synonyms by the cosine of their vectors.
     """
     vectors, words = word_vectors(tokenizer.tokenize(reviews))
     words = words.join(vectors.groupBy("word").agg(*named(norm="sqrt(sum(weight * weight))")), "word")
     words = materialize(words, "words")
 
-    keywords = reviews.sparkSession.tvf.inline(rules.as_column()).selectExpr("theme", "explode(keywords) AS keyword")
-    seeds = (
-        tokenizer.tokenize(keywords, "keyword")
-        .selectExpr("theme", "keyword", "try_element_at(tokens, -1) AS word")
-        .join(words, "word")
-        .join(vectors, "word")
-        .selectExpr(
-            "context", "theme", "keyword", "word AS seed", "occurrences AS seed_occurrences", "weight / norm AS pull"
-        )
-    )
     products = (
-        lookup(vectors, sized(seeds, "seeds"), "context", spread_by="word")
+        lookup(vectors, _keyword_vectors(rules, tokenizer, vectors, words), "context", spread_by="word")
         .groupBy("word", "theme", "keyword", "seed", "seed_occurrences")
         .agg(*named(product="sum(weight * pull)"))
     )
     compared = (
-        products.join(untagged(words, rules, text="word"), "word")
-        .selectExpr("*", "round(product / norm, 6) AS similarity", f"{_IS_MISSPELLING} AS misspelt")
-        .where(f"misspelt OR occurrences >= {min_occurrences:d}")
+        products.where("NOT array_contains(split(keyword, ' '), word)")
+        .join(untagged(words, rules, text="word"), "word")
+        .withColumn("similarity", F.expr("rint(product / norm * 1e6) / 1e6"))
+        .withColumn("rare", F.expr(f"occurrences * {RARITY} <= seed_occurrences"))
+        .where(f"IF(rare, {_SPELT_ALIKE}, similarity >= {MIN_SYNONYM_SIMILARITY})")
     )
-    best = compared.groupBy("word", "occurrences").agg(*named(best="max(struct(misspelt, similarity, theme, keyword))"))
+    best = compared.groupBy("word", "occurrences").agg(*named(best="max(struct(similarity, rare, theme, keyword))"))
     proposals = best.selectExpr(
         "best.theme",
         "best.keyword",
-        "IF(best.misspelt, 'misspelling', 'synonym') AS kind",
-        "word AS proposal",
+        "IF(best.rare, 'misspelling', 'synonym') AS kind",
+        "IF(best.rare, regexp_replace(best.keyword, '[^ ]+$', '') || word, word) AS proposal",
         "best.similarity",
         "occurrences",
     )
     order = [F.expr("IF(kind = 'synonym', similarity, occurrences)").desc(), "proposal"]
     return top_per_group(proposals, ["theme", "keyword", "kind"], order, per_keyword, "proposal_rank")
+
+
+def _keyword_vectors(rules: ThemeRules, tokenizer: Tokenizer, vectors: DataFrame, words: DataFrame) -> DataFrame:
+    """Per keyword and ``context``: the ``pull`` of the unit vector of its last word, the ``seed``."""
+    keywords = words.sparkSession.tvf.inline(rules.as_column()).selectExpr("theme", "explode(keywords) AS keyword")
+    seeds = (
+        tokenizer.tokenize(keywords, "keyword")
+        .selectExpr("theme", "keyword", "try_element_at(tokens, -1) AS word")
+        .join(words, "word")
+        .join(vectors, "word")
+        .selectExpr(
+            "context", "theme", "keyword", "word AS seed", "occurrences AS seed_occurrences", "weight / norm AS pull"
+        )
+    )
+    return sized(seeds, "seeds")

@@ -3,6 +3,8 @@
 Parquet enforces no constraint, so each one is a check that gives refused rows a reason.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starsift import schemas
 from starsift.functions.dates import parse_day
 from starsift.functions.expressions import named
 from starsift.functions.ratings import rounded_mean
+from starsift.functions.text import letters_and_digits
 from starsift.operators.relational import lookup
 
 # The longest texts that the two tables hold, in code points.
@@ -148,6 +151,45 @@ def id_collisions(staged: DataFrame, banks: DataFrame, stored: DataFrame) -> Dat
     return compared.where("differences != ''")
 
 
+def unknown_banks(staged: DataFrame, banks: DataFrame) -> DataFrame:
+    """The staged bank names that the dimension lacks, with their rows and the bank that is probably meant.
+
+    Names match if they differ only in case, spacing and punctuation. Only a sole match is suggested.
+    """
+    names = staged.groupBy("bank").agg(F.count("*").alias("staged"))
+    unknown = names.join(banks, F.col("bank") == F.col("bank_name"), "left_anti")
+    matches = banks.groupBy(letters_and_digits("bank_name").alias("spelling")).agg(
+        *named(
+            suggested_bank_id="IF(count(*) = 1, min(bank_id), NULL)",
+            suggested_bank_name="IF(count(*) = 1, min(bank_name), NULL)",
+        )
+    )
+    return unknown.withColumn("spelling", letters_and_digits("bank")).join(matches, "spelling", "left").drop("spelling")
+
+
+def constraint_checks(facts: DataFrame, banks: DataFrame) -> DataFrame:
+    """One row per constraint of the two tables, with the number of stored rows that break it."""
+    on_banks = banks.select(
+        *named(
+            unique_bank_id="count(*) - count(DISTINCT bank_id)",
+            unique_bank_name="count(*) - count(DISTINCT bank_name)",
+            unique_app_name="count(*) - count(DISTINCT app_name)",
+            name_lengths=f"count_if(length(bank_name) > {MAX_BANK_NAME} OR length(app_name) > {MAX_APP_NAME})",
+        )
+    )
+    on_facts = facts.select(
+        *named(
+            unique_review_id="count(*) - count(DISTINCT review_id)",
+            required_values="count(*) - count(review_text, rating, review_date, source)",
+            label_lengths=f"count_if(length(sentiment_label) > {MAX_LABEL} OR length(source) > {MAX_LABEL})",
+        )
+    )
+    orphans = totals_by_bank_id(facts).join(banks, "bank_id", "left_anti")
+    on_both = orphans.select(*named(known_bank_id="coalesce(sum(review_count), 0)"))
+    checks = (counts.unpivot([], None, "constraint_name", "violations") for counts in (on_banks, on_facts, on_both))
+    return reduce(DataFrame.union, checks).selectExpr("*", "violations = 0 AS passed")
+
+
 def totals_by_bank_id(facts: DataFrame) -> DataFrame:
     """The number of each bank's reviews and the sum of their ratings, in or out of bounds."""
     banked = facts.where("bank_id IS NOT NULL")

@@ -64,17 +64,16 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
     )
 
 
-def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: bool = True) -> DataFrame:
     """The ``size`` terms with most occurrences, ties in code point order, with their ``idf``.
 
     ``idf`` is ``ln((1 + N) / (1 + reviews with the term)) + 1``, where N counts the reviews that have
     a token. MLlib's own fit would lack the final ``+ 1`` and the tie-break.
     """
-    totals = (
-        term_counts(tokenized, with_any_term=True)
-        .groupBy("term")
-        .agg(*named(occurrences="sum(occurrences)", review_count="count(*)"))
-    )
+    counts = term_counts(tokenized, with_any_term=True)
+    if not phrases:
+        counts = counts.where("NOT contains(term, ' ')")
+    totals = counts.groupBy("term").agg(*named(occurrences="sum(occurrences)", review_count="count(*)"))
     top = totals.orderBy(F.col("term") != ANY_TERM, F.desc("occurrences"), "term").limit(size + 1)
     return (
         top.selectExpr("*", "max(review_count) OVER () AS reviews")
@@ -97,8 +96,8 @@ class Vocabulary:
     idf: Sequence[float]
 
     @classmethod
-    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-        return cls.from_table(fit_vocabulary(tokenized, size))
+    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: bool = True) -> Vocabulary:
+        return cls.from_table(fit_vocabulary(tokenized, size, phrases))
 
     @classmethod
     def from_table(cls, fitted: DataFrame) -> Vocabulary:

@@ -1,6 +1,7 @@
 """All four stages, from the landed feed to the warehouse and the report, with restarts."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ class FullRun:
     """
 
     spark: SparkSession
-    feed_path: str
+    feed_paths: str | Sequence[str]
     output_dir: str
     registry: DataFrame
     scorer: Scorer
@@ -92,7 +93,7 @@ class FullRun:
 
     def _collect(self) -> None:
         collect_and_clean(
-            self.spark, self.feed_path, self.registry, self.output_dir, self.locale, self.per_app, "parquet"
+            self.spark, self.feed_paths, self.registry, self.output_dir, self.locale, self.per_app, "parquet"
         )
         write_rows(check_reviews(self.spark, self._path(CLEANED_REVIEWS)), self._path("quality_checks"))
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.functions.themes import ThemeRules, label_themes
 from starsift.operators import boxplot, insights, sentiment, themes
+from starsift.operators.outline import outline
 from starsift.plans.concurrency import together
 from starsift.sources.files import no_rows, read_rows, save_rows, write_rows
+from starsift.sources.scratch import materialize
 from starsift.sources.summary_csv import read_summary_csv
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,13 @@ TABLES = {
 }
 
 
+def read_analyzed(spark: SparkSession, path: str, rules: ThemeRules | None = None) -> DataFrame:
+    """The output of stage two or, given ``rules``, scored reviews that are classed and tagged here."""
+    if rules is None:
+        return read_rows(spark, path, schemas.ANALYZED_REVIEWS).withColumn("themes", label_themes("identified_theme"))
+    return themes.tag(sentiment.classify(read_rows(spark, path, schemas.SCORED_REVIEWS)), rules)
+
+
 def report(
     spark: SparkSession,
     reviews_path: str,
@@ -35,16 +44,11 @@ def report(
 ) -> DataFrame:
     """Overwrite the report's tables and return all their figures in one long table.
 
-    Without ``rules`` the input is the output of stage two; with them, scored reviews are classed and
-    tagged here. Empty input writes nothing. A summary CSV, if there is one, is added as an appendix.
+    ``rules`` are those of ``read_analyzed``. Empty input writes nothing. A summary CSV, if there is
+    one, is added as an appendix.
     """
-    if rules is None:
-        reviews = read_rows(spark, reviews_path, schemas.ANALYZED_REVIEWS)
-        analyzed = reviews.withColumn("themes", label_themes("identified_theme"))
-    else:
-        reviews = read_rows(spark, reviews_path, schemas.SCORED_REVIEWS)
-        analyzed = themes.tag(sentiment.classify(reviews), rules)
-    if reviews.isEmpty():
+    analyzed = read_analyzed(spark, reviews_path, rules)
+    if analyzed.isEmpty():
         log.warning("There are no reviews in %s, so no report is written", reviews_path)
         return no_rows(spark, FIGURES)
 
@@ -56,3 +60,11 @@ def report(
         appendix = themes.summary_entries(read_summary_csv(spark, summary_path))
         write_rows(appendix, f"{output_dir}/themes_and_keywords", file_format)
     return insights.report_figures(*tables)
+
+
+def write_outline(analyzed: DataFrame, rules: ThemeRules, path: str) -> DataFrame:
+    """Save the report's text as one Markdown file in the folder ``path``, and return its numbered lines."""
+    lines = outline(insights.speed_complaints(analyzed), insights.leading_themes(analyzed, rules))
+    lines = materialize(lines, "outline")
+    write_rows(lines.coalesce(1).sortWithinPartitions("line_no").select("line"), path, "text")
+    return lines

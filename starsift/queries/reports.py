@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import insights
 from starsift.operators.sentiment import classify
 from starsift.plans.end_to_end import FullRun
-from starsift.plans.report import report
+from starsift.plans.report import report, write_outline
 from starsift.queries import shared_sql as sql
 from starsift.queries.sentiment import BOXES, SHARES
 from starsift.queries.tables import Tables
@@ -71,7 +71,7 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     run = FullRun(
         spark,
-        feed_path=tables.path("review_feed"),
+        feed_paths=tables.path("review_feed"),
         output_dir=new_folder(spark, "run"),
         registry=tables.read("app_registry"),
         banks=tables.read("banks"),
@@ -132,6 +132,29 @@ DRIVERS_AND_PAIN_POINTS_SQL = f"""
          LEFT JOIN (FROM leaders WHERE final_sentiment = 'Negative') pain USING (bank)"""
 
 
+def report_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's text, saved as Markdown: the headline figure and a section for each bank."""
+    tables = Tables(spark, data_dir)
+    return write_outline(tables.analyzed(), tables.rules, new_folder(spark, "outline"))
+
+
+REPORT_OUTLINE_SQL = f"""
+    WITH slow AS ({SLOW_COMPLAINTS_BY_BANK_SQL}),
+    sections AS (
+        SELECT DISTINCT 0 AS place,
+               ['# Customer experience report', '',
+                total_complaints || ' reviews with three stars or fewer complain about speed.'] AS lines
+        FROM slow
+        UNION ALL
+        SELECT row_number() OVER (ORDER BY complaints DESC, bank),
+               ['', '## ' || bank, '', '- Speed complaints: ' || complaints,
+                '- Most praised: ' || coalesce(printf('%s (%d)', driver_theme, driver_reviews), 'no theme'),
+                '- Main pain point: ' || coalesce(printf('%s (%d)', pain_theme, pain_reviews), 'no theme')]
+        FROM slow JOIN ({DRIVERS_AND_PAIN_POINTS_SQL}) USING (bank))
+    SELECT (row_number() OVER (ORDER BY place, i))::INT AS line_no, line
+    FROM (SELECT place, generate_subscripts(lines, 1) AS i, unnest(lines) AS line FROM sections)"""
+
+
 def theme_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which themes a bank draws more or fewer complaints than all other banks, and how surely."""
     tables = Tables(spark, data_dir)

@@ -131,6 +131,41 @@ WAREHOUSE_ID_COLLISIONS_SQL = f"""
     FROM outcomes s JOIN warehouse_reviews w USING (review_id) WHERE outcome = 'conflict' AND differences != ''"""
 
 
+def match_unknown_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank names for which a load would refuse staged reviews, and the known bank that each resembles."""
+    tables = Tables(spark, data_dir)
+    return loading.unknown_banks(tables.read("staged_reviews"), tables.read("banks"))
+
+
+MATCH_UNKNOWN_BANKS_SQL = r"""
+    SELECT bank, staged, if(count(*) = 1, min(bank_id), NULL) AS suggested_bank_id,
+           if(count(*) = 1, min(bank_name), NULL) AS suggested_bank_name
+    FROM (SELECT bank, count(*) AS staged FROM staged_reviews GROUP BY bank)
+         LEFT JOIN banks ON regexp_extract_all(lower(bank), '[\pL\pN]')
+                            = regexp_extract_all(lower(bank_name), '[\pL\pN]')
+    WHERE bank NOT IN (SELECT bank_name FROM banks) GROUP BY bank, staged"""
+
+
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys, required values and lengths that a database would enforce, checked on the stored tables."""
+    tables = Tables(spark, data_dir)
+    return loading.constraint_checks(tables.read("warehouse_reviews"), tables.read("banks"))
+
+
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = """
+    SELECT *, violations = 0 AS passed FROM (
+        SELECT 'unique_bank_id' AS constraint_name, count(*) - count(DISTINCT bank_id) AS violations FROM banks
+        UNION ALL SELECT 'unique_bank_name', count(*) - count(DISTINCT bank_name) FROM banks
+        UNION ALL SELECT 'unique_app_name', count(*) - count(DISTINCT app_name) FROM banks
+        UNION ALL SELECT 'name_lengths', count(*) FROM banks WHERE length(bank_name) > 100 OR length(app_name) > 255
+        UNION ALL SELECT 'unique_review_id', count(*) - count(DISTINCT review_id) FROM warehouse_reviews
+        UNION ALL SELECT 'required_values', count(*) FROM warehouse_reviews
+                  WHERE review_text ISNULL OR rating ISNULL OR review_date ISNULL OR source ISNULL
+        UNION ALL SELECT 'label_lengths', count(*) FROM warehouse_reviews
+                  WHERE length(sentiment_label) > 50 OR length(source) > 50
+        UNION ALL SELECT 'known_bank_id', count(bank_id) FROM warehouse_reviews ANTI JOIN banks USING (bank_id))"""
+
+
 def refresh_bank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-bank totals, brought up to date after each of the successive loads of the staged reviews."""
     tables = Tables(spark, data_dir)
@@ -216,7 +251,7 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     url = spark.conf.get(DATABASE_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = Database(spark, url) if url else Database.embedded(spark, new_folder(spark, "database"))
     for _ in range(2):
         publish(database, tables.read("banks"), tables.read("warehouse_reviews"))
     return published_reviews(database).select(

@@ -3,8 +3,9 @@
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,29 +17,28 @@ FORMATS = ("parquet", "csv", "json")
 
 # RFC 4180 quoting, and no trimming: Spark's defaults use backslashes and lose outer spaces.
 _CSV_DIALECT = {
+    "header": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
 }
-_MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# A file with line breaks inside its cells is read by one task, so files are kept short.
-_CSV_ROWS_PER_FILE = 1_000_000
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_STRICT = {"timeZone": "UTC", "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
-    "parquet": {},
-    "json": {"timeZone": "UTC", "timestampFormat": _MICROSECOND_TIME},
-    "csv": {
-        **_CSV_DIALECT,
-        "header": True,
-        "lineSep": "\n",
-        "timestampFormat": _MICROSECOND_TIME,
-        "maxRecordsPerFile": _CSV_ROWS_PER_FILE,
-    },
+    # A file with line breaks inside its cells is read by one task, so files are kept short.
+    "csv": {**_CSV_DIALECT, **_EXACT_TIMES, "maxRecordsPerFile": 1_000_000},
+    "json": _EXACT_TIMES,
+}
+_READ_OPTIONS = {
+    # Spark reads "" as null too, unless null goes by some text that no cell holds.
+    "csv": {**_CSV_DIALECT, **_STRICT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex},
+    "json": _STRICT,
 }
 # Other header names under which a declared column is accepted.
 _HEADER_ALIASES = {"review_date": "date", "posted_at": "date"}
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)|\w+=.*")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,20 +50,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_rows(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """Read files or folders as one table. File endings decide the format; the default is Parquet."""
     if not isinstance(paths, str):
-        first, *others = (read_rows(spark, path, schema) for path in paths)
-        for other in others:
-            first = first.unionByName(other)
-        return first
+        return reduce(DataFrame.unionByName, (read_rows(spark, path, schema) for path in paths))
     names = _data_names(spark, paths)
     if not names:
         return no_rows(spark, schema)
     if ".csv" in names[0]:
         return read_csv(spark, paths, schema)
     if ".json" in names[0]:
-        return spark.read.options(timeZone="UTC", mode="FAILFAST").json(paths, schema)
+        return _reader(spark, schema, "json").load(paths)
     # Spark would read a column that the files lack as all null.
     _require_columns(paths, schema.names, spark.read.parquet(paths).columns)
-    return spark.read.schema(schema).parquet(paths)
+    return _reader(spark, schema, "parquet").load(paths)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,26 +70,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not _data_names(spark, path):
         return no_rows(spark, schema)
-    # Spark reads "" as null too, unless null goes by some text that no cell holds.
-    options = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
-    first_line = spark.read.text(path, lineSep="\n").head()
-    if first_line is None:
-        raise InputError(f"{path} has no header")
-    header = [name.strip('"') for name in first_line.value.strip("\ufeff\r").split(",")]
-
-    declared = {
-        field.name if field.name in header else _HEADER_ALIASES.get(field.name, field.name): field
-        for field in schema
-    }
-    _require_columns(path, schema.names, [declared[name].name if name in declared else name for name in header])
-    layout = schemas.record(
-        **{name: declared[name].dataType if name in declared else schemas.STRING for name in header}
-    )
-    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    rows = spark.read.options(**options).csv(
-        path, layout, header=True, enforceSchema=False, lineSep=line_end, mode="FAILFAST"
-    )
-    return rows.select(*declared).toDF(*schema.names)
+    first = spark.read.text(path, lineSep="\n").head()
+    header = [name.strip('"') for name in first.value.strip("\ufeff\r").split(",")] if first else []
+    aliases = {alias: name for name, alias in _HEADER_ALIASES.items() if name in schema.names and name not in header}
+    columns = [aliases.get(name, name) for name in header]
+    _require_columns(path, schema.names, columns)
+
+    types = {field.name: field.dataType for field in schema}
+    layout = schemas.record(**{written: types.get(name, schemas.STRING) for written, name in zip(header, columns)})
+    line_end = "\r\n" if first.value.endswith("\r") else "\n"
+    return _reader(spark, layout, "csv").load(path, lineSep=line_end).toDF(*columns).select(*schema.names)
 
 
 def write_rows(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -100,13 +87,13 @@ def write_rows(rows: DataFrame, path: str, file_format: str = "parquet") -> None
     foreign = [name for name in Folder(rows.sparkSession, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise OutputError(f"{path} is not overwritten, because it holds other files, such as {foreign[0]}")
-    rows.write.save(path, format=file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
+    rows.write.save(path, format=file_format, mode="overwrite", **_WRITE_OPTIONS.get(file_format, {}))
 
 
 def save_rows(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Overwrite a data set and return its scan, so that later steps do not compute it again."""
     write_rows(rows, path, file_format)
-    return read_rows(rows.sparkSession, path, rows.schema)
+    return _reader(rows.sparkSession, rows.schema, file_format).load(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -135,6 +122,10 @@ class BatchLog:
         return self.read().where(F.col("batch") != str(batch)).drop("batch")
 
 
+def _reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFrameReader:
+    return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS.get(file_format, {}))
+
+
 def _require_columns(path: str, declared: Sequence[str], found: Sequence[str]) -> None:
     missing = [name for name in declared if name not in found]
     if missing:

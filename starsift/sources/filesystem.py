@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._hadoop("fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +26,10 @@ class Folder:
         """The sorted names directly inside; none if the folder is absent, its own if it is a file."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        # The paths cross over from the JVM as one text, not with several calls per file.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._new_path(self._root, name))
@@ -53,6 +57,9 @@ class Folder:
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
 
 class Journal:
     """Numbered JSON entries in a folder, the last of which is the current state."""

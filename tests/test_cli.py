@@ -18,11 +18,14 @@ def test_the_four_stages_chain_through_csv(spark, starsift, tmp_path):
         "create-warehouse --registry {data}/app_registry.parquet --warehouse {out}/warehouse",
         "load --input {out}/analyzed_reviews --warehouse {out}/warehouse",
         "report --input {out}/analyzed_reviews --output {out}/report --summary {out}/no_summary_here",
+        "outline --input {out}/analyzed_reviews --output {out}/outline",
+        "verify --warehouse {out}/warehouse",
     ):
         assert starsift(line) == 0
     facts = Warehouse.open(spark, str(tmp_path / "warehouse")).reviews.read()
     assert 50 < facts.where("identified_theme IS NOT NULL").count() <= 100
     assert spark.read.csv(str(tmp_path / "report" / "speed_complaints"), header=True).count() == 4
+    assert next((tmp_path / "outline").glob("part-*")).read_text().startswith("# Customer experience report\n")
 
 
 def test_the_quality_gate_sets_the_exit_status(starsift, tmp_path, capsys):

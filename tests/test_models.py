@@ -113,16 +113,16 @@ def test_planted_topics_are_found(spark, tokenizer):
     chance = random.Random(6)
     planted = {"A": "fee charge price costly rate".split(), "B": "dark mode colour font theme".split()}
     rows = [{"bank": bank, "review": " ".join(chance.sample(planted[bank], 4))} for bank in "AB" * 150]
-    ignored = [{"bank": "C", "review": "login fee"}, {"bank": "C", "review": "👍"}, {"bank": "C"}]
-    reviews = table(spark, schemas.CLEANED_REVIEWS, rows + ignored)
-    shares = discover_topics(reviews, BANKING_THEMES, tokenizer, topics=2, leading_terms=5)
-    main = values(shares.where("share_pct > 80"), "bank", "reviews", F.sort_array("leading_terms"))
-    assert main == [(bank, 150, sorted(words)) for bank, words in planted.items()]
+    others = [{"bank": "C", "review": "login fee price rate"}, {"bank": "C", "review": "fee 👍"}, {"bank": "C"}]
+    shares = discover_topics(table(spark, schemas.CLEANED_REVIEWS, rows + others), BANKING_THEMES, tokenizer, topics=2)
+    main = values(shares.where("share_pct > 80"), "bank", "reviews", F.sort_array(F.slice("leading_terms", 1, 5)))
+    assert main == [*((bank, 150, sorted(words)) for bank, words in planted.items()), ("C", 2, None)]
 
 
-def test_topic_shares_add_up_per_bank(spark, odd_dir):
-    banks = models.discover_review_topics(spark, odd_dir).groupBy("bank").agg(F.count("*"), F.sum("share_pct"))
-    assert [row[1:] for row in values(banks)] == [(8, pytest.approx(100))] * 6
+def test_topics_account_for_every_untagged_review(spark, odd_dir):
+    banks = models.discover_review_topics(spark, odd_dir).groupBy("bank").agg(F.sum("reviews"), F.sum("share_pct"))
+    untagged = Tables(spark, odd_dir).analyzed().where("size(themes) = 0").groupBy("bank").count()
+    assert values(banks) == [(*row, pytest.approx(100)) for row in values(untagged)]
 
 
 def test_planted_synonyms_and_misspellings_are_proposed(spark, tokenizer):
@@ -136,12 +136,15 @@ def test_planted_synonyms_and_misspellings_are_proposed(spark, tokenizer):
         "money transfer arrived late": 40,
         "money payment arrived late": 10,
         "lovely green colours": 40,
+        "rude call center staff": 20,
+        "rude call cneter staff": 2,
         None: 1,
     }
     reviews = table(spark, schemas.CLEANED_REVIEWS, [{"review": text} for text, n in counts.items() for _ in range(n)])
-    rules = ThemeRules({"Access": ("password", "never seen"), "Payments": ("transfer",)})
-    proposals = propose_keywords(reviews, rules, tokenizer).where("kind = 'misspelling' OR proposal_rank = 1")
+    rules = ThemeRules({"Access": ("password", "never seen"), "Other": ("transfer", "call center")})
+    proposals = propose_keywords(reviews, rules, tokenizer).where("similarity > 0.9")
     assert values(proposals, "keyword", "kind", "proposal_rank", "proposal") == [
+        ("call center", "misspelling", 1, "call cneter"),
         ("password", "misspelling", 1, "pasword"),
         ("password", "misspelling", 2, "passwrod"),
         ("password", "synonym", 1, "passcode"),
