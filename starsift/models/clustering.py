@@ -6,17 +6,21 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from starsift.functions.expressions import constant, named
 from starsift.models.vectors import dense_sums, inner_products
 from starsift.operators.tfidf import Vocabulary, cells
+from starsift.schemas import BIGINT, DOUBLE, INT, STRING, record
+from starsift.sources.files import constant_rows
 from starsift.sources.scratch import cached, materialize
 
 # A division counts as settled once no more than this share of reviews is nearer to another mean.
 MAX_UNSETTLED = 0.01
 # Squared distances below this are floating-point noise.
 _NOISE = 1e-12
-_SUMMARY_TYPE = "array<struct<cluster_id:int,reviews:bigint,leading_terms:array<string>,mean:map<string,double>>>"
+
+CLUSTERS = record(cluster_id=INT, reviews=BIGINT, leading_terms=ArrayType(STRING), mean=MapType(STRING, DOUBLE))
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ def cluster_reviews(vectorized: DataFrame, vocabulary: Vocabulary, k: int = 8, s
     summaries = [_describe(number, cluster, vocabulary) for number, cluster in enumerate(clusters)]
     return Clustering(
         members.selectExpr("review_id", "bank", "cluster_id", "sqrt(greatest(squared, 0)) AS distance"),
-        vectorized.sparkSession.tvf.inline(constant(summaries, _SUMMARY_TYPE)),
+        constant_rows(vectorized.sparkSession, summaries, CLUSTERS),
     )
 
 

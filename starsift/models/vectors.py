@@ -20,7 +20,7 @@ def dense_sums(vectorized: DataFrame, group: str, width: int) -> dict[Hashable,
 
 def inner_products(vectorized: DataFrame, keep: Sequence[str], dense: Sequence[np.ndarray]) -> DataFrame:
     """Per review, which the ``keep`` columns identify: its ``products`` with each of the dense vectors."""
-    rows = constant([row.tolist() for row in dense], "array<array<double>>").alias("dense")
-    sums = (f"coalesce(sum(weight * dense[{number}][index]), 0)" for number in range(len(dense)))
-    matrix = vectorized.select(*keep, F.inline_outer(cells("features"))).select("*", rows)
-    return matrix.groupBy(*keep).agg(F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>) AS products"))
+    index, weight = F.col("index"), F.col("weight")
+    sums = (F.sum(weight * constant(row.tolist(), "array<double>")[index]) for row in dense)
+    matrix = vectorized.select(*keep, F.inline_outer(cells("features")))
+    return matrix.groupBy(*keep).agg(F.array(*map(F.zeroifnull, sums)).cast("array<double>").alias("products"))

@@ -5,10 +5,10 @@ A word's meaning is its vector of positive pointwise mutual information with the
 answer on every run, and holds no vocabulary in one process.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import named
+from starsift.functions.expressions import constant, named
 from starsift.functions.themes import ThemeRules
 from starsift.operators.ranking import top_per_group
 from starsift.operators.relational import lookup
@@ -23,11 +23,13 @@ CONTEXT_SMOOTHING = 0.75
 RARITY = 10
 MIN_SYNONYM_SIMILARITY = 0.15
 
-# One slip of the finger, or two letters swapped.
-_SPELT_ALIKE = """
-    length(seed) >= 4 AND (
-        levenshtein(word, seed, 1) = 1
-        OR levenshtein(word, seed, 2) = 2 AND sort_array(split(word, '')) = sort_array(split(seed, '')))"""
+# Whether `word` is worth comparing with `seed`. A rare one must be one slip of the finger away,
+# or have two letters swapped.
+_IS_CANDIDATE = f"""
+    occurrences * {RARITY} > seed.occurrences
+    OR length(seed.word) >= 4 AND CASE levenshtein(word, seed.word, 2)
+        WHEN 1 THEN true
+        WHEN 2 THEN sort_array(split(word, '')) = sort_array(split(seed.word, '')) END"""
 
 
 def word_vectors(tokenized: DataFrame, window: int = 2) -> tuple[DataFrame, DataFrame]:
@@ -65,17 +67,23 @@ def propose_keywords(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer
     words = words.join(vectors.groupBy("word").agg(*named(norm="sqrt(sum(weight * weight))")), "word")
     words = materialize(words, "words")
 
-    products = (
-        lookup(vectors, _keyword_vectors(rules, tokenizer, vectors, words), "context", spread_by="word")
-        .groupBy("word", "theme", "keyword", "seed", "seed_occurrences")
-        .agg(*named(product="sum(weight * pull)"))
+    candidates = (
+        untagged(words, rules, text="word")
+        .withColumn("seeds", _seeds(rules, tokenizer, words))
+        .selectExpr("word", "occurrences", "norm", f"explode(filter(seeds, seed -> {_IS_CANDIDATE})) AS seed")
+        .where("NOT array_contains(split(seed.keyword, ' '), word)")
+        .selectExpr(
+            "word",
+            "occurrences",
+            "seed.theme",
+            "seed.keyword",
+            "seed.word AS seed",
+            "norm * seed.norm AS norms",
+            f"occurrences * {RARITY} <= seed.occurrences AS rare",
+        )
     )
-    compared = (
-        products.where("NOT array_contains(split(keyword, ' '), word)")
-        .join(untagged(words, rules, text="word"), "word")
-        .withColumn("similarity", F.expr("rint(product / norm * 1e6) / 1e6"))
-        .withColumn("rare", F.expr(f"occurrences * {RARITY} <= seed_occurrences"))
-        .where(f"IF(rare, {_SPELT_ALIKE}, similarity >= {MIN_SYNONYM_SIMILARITY})")
+    compared = _with_similarity(materialize(candidates, "candidates"), vectors).where(
+        f"rare OR similarity >= {MIN_SYNONYM_SIMILARITY}"
     )
     best = compared.groupBy("word", "occurrences").agg(*named(best="max(struct(similarity, rare, theme, keyword))"))
     proposals = best.selectExpr(
@@ -90,16 +98,17 @@ def propose_keywords(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer
     return top_per_group(proposals, ["theme", "keyword", "kind"], order, per_keyword, "proposal_rank")
 
 
-def _keyword_vectors(rules: ThemeRules, tokenizer: Tokenizer, vectors: DataFrame, words: DataFrame) -> DataFrame:
-    """Per keyword and ``context``: the ``pull`` of the unit vector of its last word, the ``seed``."""
+def _seeds(rules: ThemeRules, tokenizer: Tokenizer, words: DataFrame) -> Column:
+    """A constant array of the keywords whose last word occurs, each with that word's row of ``words``."""
     keywords = words.sparkSession.tvf.inline(rules.as_column()).selectExpr("theme", "explode(keywords) AS keyword")
-    seeds = (
-        tokenizer.tokenize(keywords, "keyword")
-        .selectExpr("theme", "keyword", "try_element_at(tokens, -1) AS word")
-        .join(words, "word")
-        .join(vectors, "word")
-        .selectExpr(
-            "context", "theme", "keyword", "word AS seed", "occurrences AS seed_occurrences", "weight / norm AS pull"
-        )
-    )
-    return sized(seeds, "seeds")
+    tokenized = tokenizer.tokenize(keywords, "keyword")
+    seeds = tokenized.selectExpr("theme", "keyword", "try_element_at(tokens, -1) AS word").join(words, "word")
+    return constant([seed.asDict() for seed in seeds.collect()], f"array<{seeds.schema.simpleString()}>")
+
+
+def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the cosine of ``word`` and ``seed``; pairs without a common context drop out."""
+    pulls = vectors.toDF("seed", "context", "pull").join(candidates.select("seed").distinct(), "seed")
+    cells = lookup(vectors, candidates, "word", spread_by="context")
+    shared = lookup(cells, sized(pulls, "seed-vectors"), ["seed", "context"], spread_by="word")
+    return shared.groupBy(*candidates.columns).agg(*named(similarity="round(sum(weight * pull) / norms, 6)"))

@@ -1,7 +1,7 @@
 """Exact box-plot statistics of signed sentiment per star rating.
 
 Spark's exact ``percentile`` holds all of a group's distinct values in one task, and there are only
-five ratings. Here the distinct values are range-partitioned instead. The slices' sizes tell which
+five ratings. Here the distinct values are sorted into slices instead. The slices' sizes tell which
 few slices hold a quartile, and only those are ranked.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import named
 from starsift.operators.relational import lookup
 from starsift.sources.scratch import materialize, sized
+from starsift.sources.sizes import estimated_bytes
 
 # How far the fences lie outside the box, in interquartile ranges.
 WHISKER_REACH = 1.5
@@ -24,10 +25,7 @@ def box_stats(classified: DataFrame) -> DataFrame:
 
     A whisker is the most extreme value within its fence, but never inside the box.
     """
-    counted = _plotted(classified).groupBy("rating", F.col("normalized_sentiment").alias("value"))
-    sliced = counted.agg(F.count("*").alias("reviews")).repartitionByRange("rating", "value")
-    values = materialize(sliced.withColumn("slice", F.spark_partition_id()), "sentiment-values")
-
+    values = _sliced_values(classified)
     boxed = lookup(values, _quartiles(values), "rating", spread_by="value").selectExpr(
         "*",
         f"value < q1 - {WHISKER_REACH} * (q3 - q1) AS below",
@@ -59,6 +57,15 @@ def _plotted(classified: DataFrame) -> DataFrame:
     return classified.where("rating IS NOT NULL AND normalized_sentiment IS NOT NULL")
 
 
+def _sliced_values(classified: DataFrame) -> DataFrame:
+    """Each rating's distinct values with their ``reviews``, cut in ascending order into numbered slices."""
+    counted = _plotted(classified).groupBy("rating", F.col("normalized_sentiment").alias("value"))
+    ordered = counted.agg(F.count("*").alias("reviews")).orderBy("rating", "value")
+    # With about the square root of the input's size in each, slices are neither large nor many.
+    length = 2 ** min(estimated_bytes(classified).bit_length() // 2, 23)
+    return materialize(ordered.selectExpr("*", f"monotonically_increasing_id() DIV {length} AS slice"), "values")
+
+
 def _quartiles(values: DataFrame) -> DataFrame:
     slices = values.groupBy("rating", "slice").agg(F.sum("reviews").alias("reviews"))
     wanted = (

@@ -12,6 +12,7 @@ from starsift.functions.text import has_text
 from starsift.operators.feed import REVIEWS_PER_APP
 from starsift.operators.ranking import number_rows
 from starsift.operators.relational import lookup, within_range_of
+from starsift.sources.scratch import materialize
 
 # Rows equal in these columns, nulls included, are copies of one review. The time is compared in full.
 IDENTITY = ("posted_at", "bank", "rating", "review_text")
@@ -82,7 +83,8 @@ def cleaning_kpis(raw: DataFrame, registry: DataFrame, per_app: int = REVIEWS_PE
 def dropped_reviews(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, with the ``reason`` and, for a copy, the row it repeats."""
     fault = F.when(F.isnull("review_text"), "null_text").when(~has_text("review_text"), "blank_text")
-    rows = raw.select("ingest_seq", "bank", F.unhex(review_key()).alias("digest"), fault.alias("fault"))
+    digest = F.unhex(review_key()).alias("digest")
+    rows = materialize(raw.select("ingest_seq", "bank", digest, fault.alias("fault")), "digests")
     reviews = rows.groupBy("digest").agg(*named(first_seq="min(ingest_seq)", copies="count(*)"))
     repeated = reviews.where("copies > 1").drop("copies")
     explained = lookup(rows, repeated, "digest", spread_by="ingest_seq", how="left").selectExpr(

@@ -1,7 +1,4 @@
-"""The figures of the customer-experience report.
-
-Windows without a partition appear only over per-bank aggregates.
-"""
+"""The figures of the customer-experience report."""
 
 from collections.abc import Sequence
 
@@ -11,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import constant, named
 from starsift.functions.ratings import mean_valid_rating
 from starsift.functions.themes import ACCESS_THEME, RELIABILITY_THEME, ThemeRules, is_speed_complaint
-from starsift.operators.ranking import top_per_group
+from starsift.operators.ranking import number_rows, top_per_group, top_rows
 from starsift.operators.relational import where_once
 from starsift.operators.sentiment import negative_reviews
 from starsift.operators.themes import mentions, tag
@@ -28,20 +25,21 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
 def speed_complaints(reviews: DataFrame) -> DataFrame:
     """Low-rating complaints about speed per bank, 0 included, beside the total of all banks."""
     complaints = F.count_if(is_speed_complaint("review", "rating")).alias("complaints")
-    return reviews.groupBy("bank").agg(complaints).selectExpr("*", "sum(complaints) OVER () AS total_complaints")
+    banks = reviews.groupBy("bank").agg(complaints)
+    return banks.withColumn("total_complaints", banks.agg(F.sum("complaints")).scalar())
 
 
 def pain_points(analyzed: DataFrame, min_themes: int = 2, top_themes: int = 8) -> DataFrame:
     """Each bank's mentions of the most mentioned themes, in Negative reviews with ``min_themes`` or more."""
-    return (
+    counts = (
         negative_reviews(analyzed)
         .selectExpr(f"explode(IF(size(themes) >= {min_themes:d}, themes, NULL)) AS theme", "bank")
+        .where("theme IS NOT NULL")
         .groupBy("theme", "bank")
         .agg(F.count("*").alias("mentions"))
-        .selectExpr("*", "sum(mentions) OVER (PARTITION BY theme) AS theme_total")
-        .selectExpr("*", "dense_rank() OVER (ORDER BY theme_total DESC, theme) AS theme_rank")
-        .where(f"theme_rank <= {top_themes:d}")
     )
+    totals = counts.groupBy("theme").agg(F.sum("mentions").alias("theme_total"))
+    return counts.join(top_rows(totals, ["-theme_total", "theme"], top_themes, "theme_rank"), "theme")
 
 
 def scorecard(classified: DataFrame, rules: ThemeRules) -> DataFrame:
@@ -60,9 +58,9 @@ def scorecard(classified: DataFrame, rules: ThemeRules) -> DataFrame:
         mean_valid_rating("rating").alias("avg_rating"),
         *named(**{name: f"count_if({name}) / count(*) * 100" for name in shares}),
     )
-    return banks.selectExpr(
-        "*", "IF(avg_rating IS NULL, NULL, rank() OVER (ORDER BY avg_rating DESC NULLS LAST)) AS rating_rank"
-    )
+    placed = number_rows(banks, [F.desc_nulls_last("avg_rating"), "bank"], "place", start=1)
+    shared_place = "int(min(place) OVER (PARTITION BY avg_rating))"
+    return placed.selectExpr(*banks.columns, f"IF(avg_rating IS NULL, NULL, {shared_place}) AS rating_rank")
 
 
 def leading_themes(analyzed: DataFrame, rules: ThemeRules) -> DataFrame:

@@ -13,6 +13,7 @@ from starsift.functions.dates import parse_day
 from starsift.functions.expressions import named
 from starsift.functions.ratings import rounded_mean
 from starsift.functions.text import letters_and_digits
+from starsift.operators.ranking import number_rows
 from starsift.operators.relational import lookup
 
 # The longest texts that the two tables hold, in code points.
@@ -45,9 +46,8 @@ def screen_registry(registry: DataFrame) -> DataFrame:
 
 def bank_dimension(screened_registry: DataFrame) -> DataFrame:
     """The accepted entries as banks, numbered from 1 in registry order."""
-    return screened_registry.where("reason IS NULL").selectExpr(
-        "bigint(row_number() OVER (ORDER BY entry_id)) AS bank_id", "bank AS bank_name", "app_id AS app_name"
-    )
+    accepted = number_rows(screened_registry.where("reason IS NULL"), ["entry_id"], "bank_id", start=1)
+    return accepted.selectExpr("bank_id", "bank AS bank_name", "app_id AS app_name")
 
 
 def stage(analyzed: DataFrame) -> DataFrame:
@@ -63,10 +63,9 @@ def stage(analyzed: DataFrame) -> DataFrame:
 
 def validate(staged: DataFrame, banks: DataFrame) -> DataFrame:
     """Add ``bank_id``, the parsed ``review_day``, the failing columns as ``reasons``, and ``loadable``."""
-    dimension = banks.selectExpr("bank_name AS bank", "bank_id")
     failing = ", ".join(f"IF({fault}, '{name}', NULL)" for name, fault in FAULTS.items())
     return (
-        lookup(staged, dimension, "bank", spread_by="arrival_seq", how="left")
+        lookup(staged, _ids_by_name(banks), "bank", spread_by="arrival_seq", how="left")
         .withColumn("review_day", parse_day("review_date"))
         .selectExpr("*", f"IF(bank_id IS NULL, NULL, nullif(concat_ws(',', {failing}), '')) AS reasons")
         .selectExpr("*", "bank_id IS NOT NULL AND reasons IS NULL AS loadable")
@@ -128,7 +127,7 @@ def load_audit(staged: DataFrame, banks: DataFrame, stored: DataFrame) -> DataFr
     """Per bank name, staged or in the dimension: rows by outcome, and stored rows before and after."""
     loads = decide_outcomes(staged, banks, stored).groupBy("bank").agg(*outcome_counts())
     held = stored.groupBy("bank_id").agg(F.count("*").alias("stored_before"))
-    known = banks.selectExpr("bank_id", "bank_name AS bank").join(held, "bank_id", "left")
+    known = _ids_by_name(banks).join(held, "bank_id", "left")
     counts = [*schemas.LOAD_COUNTS.names, "stored_before"]
     audit = loads.join(known, "bank", "full").fillna(0, counts)
     return audit.selectExpr("bank", "bank_id", *counts, "stored_before + inserted AS stored_after")
@@ -196,12 +195,23 @@ def totals_by_bank_id(facts: DataFrame) -> DataFrame:
     return banked.groupBy("bank_id").agg(*named(review_count="count(*)", rating_sum="sum(rating)"))
 
 
+def add_totals(parts: DataFrame, key: str) -> DataFrame:
+    """Sum partial totals per ``key``; a bank that is left without reviews drops out."""
+    sums = named(review_count="sum(review_count)", rating_sum="sum(rating_sum)")
+    return parts.groupBy(key).agg(*sums).where("review_count != 0")
+
+
 def name_totals(totals: DataFrame, banks: DataFrame) -> DataFrame:
     """The totals of the known banks by name, with the mean rating to two decimals."""
-    mean = rounded_mean("rating_sum", "review_count").alias("avg_rating")
-    return totals.join(banks, "bank_id").select("bank_name", "review_count", "rating_sum", mean)
+    by_name = add_totals(totals.join(banks, "bank_id"), "bank_name")
+    return by_name.withColumn("avg_rating", rounded_mean("rating_sum", "review_count"))
 
 
 def verification(facts: DataFrame, banks: DataFrame) -> DataFrame:
     """Per bank with reviews: their number and their mean rating."""
     return name_totals(totals_by_bank_id(facts), banks).drop("rating_sum")
+
+
+def _ids_by_name(banks: DataFrame) -> DataFrame:
+    """One id per name, so that a dimension which lists a name twice doubles no review."""
+    return banks.groupBy("bank_name").agg(F.min("bank_id")).toDF("bank", "bank_id")

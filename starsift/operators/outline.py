@@ -1,6 +1,9 @@
 """The written part of the report, as lines of Markdown."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.operators.ranking import number_rows
 
 
 def outline(complaints: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -19,9 +22,7 @@ def outline(complaints: DataFrame, leaders: DataFrame) -> DataFrame:
         '- Speed complaints: ' || complaints,
         '- Most praised: ' || coalesce(driver_theme || ' (' || driver_reviews || ')', 'no theme'),
         '- Main pain point: ' || coalesce(pain_theme || ' (' || pain_reviews || ')', 'no theme'))"""
-    return (
-        complaints.join(leaders, "bank")
-        .selectExpr("*", "row_number() OVER (ORDER BY complaints DESC, bank) AS place")
-        .selectExpr("place", f"posexplode(concat(IF(place = 1, {headline}, array()), {section})) AS (i, line)")
-        .selectExpr("row_number() OVER (ORDER BY place, i) AS line_no", "line")
-    )
+    banks = number_rows(complaints.join(leaders, "bank"), [F.desc("complaints"), "bank"], "place")
+    first = banks.where("place = 0").selectExpr("0 AS above", f"posexplode({headline}) AS (i, line)")
+    rest = banks.selectExpr(f"size({headline}) + place * size({section})", f"posexplode({section})")
+    return first.union(rest).selectExpr("int(above + i + 1) AS line_no", "line")

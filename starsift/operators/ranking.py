@@ -30,8 +30,15 @@ def top_per_group(
     return top_of_small_groups(nominees, group, order, limit, rank)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows 0 to n - 1 by ``order``, which must leave no ties.
+def top_rows(rows: DataFrame, ascending: Sequence[str], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows of a whole table by these SQL expressions, numbered from 1 in ``rank``."""
+    first = rows.orderBy(*map(F.expr, ascending)).limit(limit)
+    listed = first.selectExpr(f"sort_array(collect_list(struct({', '.join(ascending)}, struct(*) AS row))).row AS rows")
+    return listed.selectExpr("posexplode(rows) AS (i, row)").selectExpr("row.*", f"i + 1 AS {rank}")
+
+
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
+    """Number all rows from ``start``, without gaps, by ``order``, which must leave no ties.
 
     The rows are sorted into slices and counted within each; a slice's offset is the size of those
     before it. The sorted rows are stored first, as Spark would cut other slices on a second pass.
@@ -41,7 +48,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     )
     placed = materialize(placed, "numbered")
     slices = sorted(placed.groupBy("_slice").agg(F.min("_tick"), F.count("*")).collect())
-    shifts, before = [0] * (slices[-1][0] + 1 if slices else 0), 0
+    shifts, before = [0] * (slices[-1][0] + 1 if slices else 0), start
     for number, first_tick, size in slices:
         shifts[number] = before - first_tick
         before += size

@@ -46,9 +46,12 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
     """
 
     def run_length(field: str) -> str:
+        # A run's beginning is sought just behind it, unless the run is long: huge reviews stay cheap.
+        start = f"IF(pair{field} = get(pairs, i - 64){field}, 0, greatest(i - 64, 0))"
+        behind = f"slice(pairs, {start} + 1, i - {start} + 1){field}"
         return f"""CASE WHEN pair{field} = get(pairs, i + 1){field} THEN NULL
                         WHEN pair{field} = get(pairs, i - 1){field}
-                             THEN i + 2 - array_position(pairs{field}, pair{field})
+                             THEN i - {start} + 2 - array_position({behind}, pair{field})
                         ELSE 1L END"""
 
     counts = [f"pair.token, {run_length('.token')}", f"concat(pair.token, ' ', pair.next), {run_length('')}"]
@@ -74,16 +77,18 @@ def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: b
     if not phrases:
         counts = counts.where("NOT contains(term, ' ')")
     totals = counts.groupBy("term").agg(*named(occurrences="sum(occurrences)", review_count="count(*)"))
-    top = totals.orderBy(F.col("term") != ANY_TERM, F.desc("occurrences"), "term").limit(size + 1)
+    # No term occurs more often than the pseudo-term, so that comes first and brings N along.
+    top = totals.orderBy(F.desc("occurrences"), "term").limit(size + 1)
     return (
-        top.selectExpr("*", "max(review_count) OVER () AS reviews")
-        .where(F.col("term") != ANY_TERM)
+        top.selectExpr("sort_array(collect_list(struct(-occurrences, term, occurrences, review_count))) AS top")
+        .selectExpr("get(top, 0).review_count AS reviews", "posexplode(top) AS (term_rank, entry)")
+        .where("term_rank > 0")
         .selectExpr(
-            "term",
-            "row_number() OVER (ORDER BY occurrences DESC, term) AS term_rank",
-            "occurrences",
-            "review_count",
-            "ln((1 + reviews) / (1 + review_count)) + 1 AS idf",
+            "entry.term",
+            "term_rank",
+            "entry.occurrences",
+            "entry.review_count",
+            "ln((1 + reviews) / (1 + entry.review_count)) + 1 AS idf",
         )
     )
 

@@ -5,10 +5,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.functions.expressions import bind, constant, each, named
 from starsift.functions.ratings import rounded_share
 from starsift.functions.themes import ThemeRules, theme_label
+from starsift.operators.ranking import number_rows
 from starsift.operators.relational import where_once
 
 
@@ -49,13 +49,10 @@ def themes_summary(tagged: DataFrame, keywords: DataFrame) -> DataFrame:
     lists = keywords.groupBy("bank").agg(
         *named(top_keywords="sort_array(collect_list(struct(keyword_rank, term))).term")
     )
-    banks = shares.join(lists, "bank", "left").withColumns(
-        {
-            "bank_order": F.expr("row_number() OVER (ORDER BY first_review_id)"),
-            "top_keywords": F.expr("coalesce(top_keywords, array())"),
-        }
+    banks = number_rows(shares.join(lists, "bank", "left"), ["first_review_id"], "place", start=1)
+    return banks.selectExpr(
+        "bank", "int(place) AS bank_order", "theme_distribution", "coalesce(top_keywords, array()) AS top_keywords"
     )
-    return banks.select(*schemas.THEMES_SUMMARY.names)
 
 
 def summary_entries(summary: DataFrame) -> DataFrame:

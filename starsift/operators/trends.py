@@ -34,10 +34,12 @@ def monthly_trend(classified: DataFrame) -> DataFrame:
 
 def rolling_rating(facts: DataFrame, banks: DataFrame, days: int = 30) -> DataFrame:
     """Per bank and day with reviews: the mean rating of the last ``days`` days and of all days so far."""
+    by_id = facts.groupBy("bank_id", "review_date").agg(*named(day_reviews="count(*)", stars="sum(rating)"))
     daily = (
-        facts.groupBy("bank_id", "review_date")
-        .agg(*named(day_reviews="count(*)", stars="sum(rating)"))
-        .join(banks, "bank_id")
+        by_id.join(banks, "bank_id")
+        .repartition("bank_name")
+        .groupBy("bank_name", "review_date")
+        .agg(*named(day_reviews="sum(day_reviews)", stars="sum(stars)"))
     )
     so_far = "PARTITION BY bank_name ORDER BY unix_date(review_date)"
     recent = f"{so_far} RANGE BETWEEN {days - 1:d} PRECEDING AND CURRENT ROW"

@@ -26,7 +26,7 @@ def word_groups(tokenized: DataFrame, min_shared: int = 3, one_in: int = 5) -> D
     """Groups of words connected by links, each named after its first word.
 
     Two words are linked if at least ``min_shared`` reviews hold both, and at least one in ``one_in``
-    of the reviews that hold either. The result is exact, although most pairs are never formed.
+    of the reviews that hold either. The result is exact for reviews of any length.
     """
     baskets = word_baskets(tokenized).withColumn("length", F.size("words"))
     words = materialize(_word_profiles(baskets, min_shared, one_in), "words")
@@ -82,7 +82,8 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     baskets = materialize(described.withColumn("words", rarest_first), "baskets")
 
     def is_link(shared: str) -> str:
-        return f"{shared} >= {min_shared:d} AND ({shared}) * {one_in + 1:d} >= either_or_both"
+        # The reviews that hold either word are the sum of both counts, less the shared ones.
+        return f"{shared} >= {min_shared:d} AND ({shared}) * {one_in + 1:d} >= sum_of_counts"
 
     pairs = (
         baskets.selectExpr("reviews", "filter(words, word -> word.reach >= length) AS words")
@@ -95,7 +96,7 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
             a="IF(x.reach <= y.reach, x.node, y.node)",
             b="IF(x.reach <= y.reach, y.node, x.node)",
             unseen="IF(x.reach <= y.reach, x.beyond, y.beyond)",
-            either_or_both="x.reviews + y.reviews",
+            sum_of_counts="x.reviews + y.reviews",
         )
     ).agg(F.sum("reviews").alias("seen"))
     candidates = materialize(proposals.where(is_link("seen + unseen")), "candidates")

@@ -35,12 +35,8 @@ def ingest_responses(
     """Save the raw reviews in the store's answers and return them; failed and corrupt answers are set aside."""
     landed = read_rows(spark, responses_path, schemas.FETCH_RESPONSES)
     with cached(responses.parse_responses(responses.distinct_responses(landed, locale))) as parsed:
-        raw, _ = together(
-            spark,
-            lambda: save_rows(responses.extract_reviews(parsed, registry), f"{output_dir}/{RAW_REVIEWS}"),
-            lambda: write_rows(responses.refused_responses(parsed), f"{output_dir}/{REFUSED_RESPONSES}"),
-        )
-    return raw
+        write_rows(responses.refused_responses(parsed), f"{output_dir}/{REFUSED_RESPONSES}")
+        return save_rows(responses.extract_reviews(parsed, registry), f"{output_dir}/{RAW_REVIEWS}")
 
 
 def collect_and_clean(

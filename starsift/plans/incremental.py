@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.functions.expressions import named
 from starsift.operators import cleaning, feed, loading
 from starsift.plans.concurrency import together
 from starsift.plans.warehouse import Warehouse
@@ -81,5 +80,4 @@ class BankTotals:
 
     @staticmethod
     def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = named(review_count="sum(review_count)", rating_sum="sum(rating_sum)")
-        return stored.unionByName(changes).groupBy("bank_id").agg(*sums).where("review_count != 0")
+        return loading.add_totals(stored.unionByName(changes), "bank_id")

@@ -11,7 +11,6 @@ from starsift.operators import boxplot, insights, sentiment, themes
 from starsift.operators.outline import outline
 from starsift.plans.concurrency import together
 from starsift.sources.files import no_rows, read_rows, save_rows, write_rows
-from starsift.sources.scratch import materialize
 from starsift.sources.summary_csv import read_summary_csv
 
 log = logging.getLogger(__name__)
@@ -65,6 +64,5 @@ def report(
 def write_outline(analyzed: DataFrame, rules: ThemeRules, path: str) -> DataFrame:
     """Save the report's text as one Markdown file in the folder ``path``, and return its numbered lines."""
     lines = outline(insights.speed_complaints(analyzed), insights.leading_themes(analyzed, rules))
-    lines = materialize(lines, "outline")
     write_rows(lines.coalesce(1).sortWithinPartitions("line_no").select("line"), path, "text")
     return lines

@@ -13,7 +13,7 @@ from starsift.functions.themes import ThemeRules
 from starsift.operators import loading, sentiment, themes
 from starsift.operators.relational import within_range_of
 from starsift.plans.concurrency import together
-from starsift.sources.files import BatchLog, no_rows, read_rows, save_rows
+from starsift.sources.files import BatchLog, constant_rows, no_rows, read_rows, save_rows
 from starsift.sources.scratch import cached
 from starsift.sources.stored_table import StoredTable
 
@@ -64,9 +64,11 @@ class Warehouse:
         )
         return refused
 
-    def load(self, staged: DataFrame, name: str | None = None) -> dict[str, int]:
+    def load(self, staged: DataFrame, rules: ThemeRules | None = None, name: str | None = None) -> dict[str, int]:
         """Append the staged rows that are valid and new, quarantine the bad ones, and count the outcomes.
 
+        With ``rules``, the new rows are classed and tagged; otherwise they keep what analysis they bring.
+
         The facts are committed last, in one step. A load that stopped earlier therefore meets the same
         table when it is run again under the same ``name``, and rewrites its records alike. One that got
         through is not repeated. Without a name, a load is named after the version that it creates.
@@ -75,16 +77,19 @@ class Warehouse:
         if banks.isEmpty():
             raise InputError(f"The warehouse at {self.path} has no banks; create it first")
         name = name or f"version-{self.reviews.version + 1}"
-        if self.reviews.last_batch != name:
-            stored = within_range_of(self.reviews.read().select("review_id"), staged, "review_id")
-            with cached(loading.decide_outcomes(staged, banks, stored)) as outcomes:
-                together(
-                    self.spark,
-                    lambda: self.quarantine.write(loading.refused_rows(outcomes), name),
-                    lambda: self.load_counts.write(outcomes.agg(*loading.outcome_counts()), name),
-                )
-                self.reviews.append(loading.new_facts(outcomes), name)
-        counts = self.load_counts.read_batch(name).first().asDict()
+        if self.reviews.last_batch == name:
+            return self.load_counts.read_batch(name).first().asDict()
+
+        stored = within_range_of(self.reviews.read().select("review_id"), staged, "review_id")
+        with cached(loading.decide_outcomes(staged, banks, stored)) as outcomes:
+            counts = outcomes.agg(*loading.outcome_counts()).first().asDict()
+            together(
+                self.spark,
+                lambda: self.quarantine.write(loading.refused_rows(outcomes), name),
+                lambda: self.load_counts.write(constant_rows(self.spark, [counts], schemas.LOAD_COUNTS), name),
+            )
+            analyzed = themes.tag(sentiment.classify(outcomes), rules) if rules else outcomes
+            self.reviews.append(loading.new_facts(analyzed), name)
         log.info("Load %s: %s", name, counts)
         return counts
 
@@ -104,7 +109,7 @@ class LoadReport:
 def load_staged(warehouse: Warehouse, staged_path: str, rules: ThemeRules) -> LoadReport:
     """Class and tag staged reviews, load them and verify the result."""
     staged = read_rows(warehouse.spark, staged_path, schemas.STAGED_REVIEWS)
-    return _load_and_verify(warehouse, themes.tag(sentiment.classify(staged), rules))
+    return _load_and_verify(warehouse, staged, rules)
 
 
 def load_analyzed(warehouse: Warehouse, analyzed_path: str) -> LoadReport:
@@ -113,6 +118,6 @@ def load_analyzed(warehouse: Warehouse, analyzed_path: str) -> LoadReport:
     return _load_and_verify(warehouse, loading.stage(analyzed))
 
 
-def _load_and_verify(warehouse: Warehouse, staged: DataFrame) -> LoadReport:
-    counts = warehouse.load(staged)
+def _load_and_verify(warehouse: Warehouse, staged: DataFrame, rules: ThemeRules | None = None) -> LoadReport:
+    counts = warehouse.load(staged, rules)
     return LoadReport(counts, save_rows(warehouse.verify(), f"{warehouse.path}/verification"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.errors import InputError, MissingInputError, OutputError
+from starsift.functions.expressions import constant
 from starsift.sources.filesystem import Folder
 
 FORMATS = ("parquet", "csv", "json")
@@ -43,8 +44,12 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with these columns, which the optimizer knows to be empty."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).where("false").selectExpr(*columns)
+    return constant_rows(spark, [], schema).limit(0)
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows of plain values as a table. Unlike ``createDataFrame``, it needs no Python workers."""
+    return spark.tvf.inline(constant(rows, f"array<{schema.simpleString()}>"))
 
 
 def read_rows(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:

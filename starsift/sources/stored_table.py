@@ -102,9 +102,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kept: Sequence[str], batch: str | None) -> None:
         folder = f"data-{self.version + 1}-{uuid.uuid4().hex[:12]}"
         present = set(rows.columns)
-        rows.select(*(name for name in self.schema.names if name in present)).write.parquet(
-            f"{self.path}/{folder}"
-        )
+        rows.select(*(name for name in self.schema.names if name in present)).write.parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         files = [*kept, *(f"{folder}/{name}" for name in names if name.startswith("part-"))]
         self._journal.write(self.version + 1, {"files": files, "last_batch": batch})

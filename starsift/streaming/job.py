@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starsift.errors import MissingInputError
+from starsift.sources.filesystem import Folder
+
 
 class StreamJob(ABC):
     """Follows a folder of Parquet files, keeping its tables and its checkpoint under ``output_dir``."""
@@ -32,6 +35,8 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start or resume. The job looks for files ``every`` so often, or else ends once it has caught up."""
+        if not Folder(self.spark, landing_dir).exists():
+            raise MissingInputError(f"Landing folder {landing_dir} does not exist")
         reader = self.spark.readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

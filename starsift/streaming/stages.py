@@ -7,7 +7,7 @@ from starsift.functions.dates import utc_day
 from starsift.functions.text import has_text
 from starsift.functions.themes import ThemeRules, is_speed_complaint
 from starsift.models.scorers import Scorer
-from starsift.operators import feed, responses, sentiment, themes
+from starsift.operators import feed, responses
 from starsift.operators.feed import Locale
 from starsift.operators.relational import within_range_of
 from starsift.plans.analyze import enrich
@@ -21,6 +21,7 @@ from starsift.streaming.job import StreamJob
 ANALYZED_RECORDS = schemas.record(
     bank=schemas.STRING,
     ingest_seq=schemas.BIGINT,
+    review=schemas.STRING,
     rating=schemas.INT,
     review_date=schemas.DATE,
     normalized_sentiment=schemas.DOUBLE,
@@ -46,12 +47,12 @@ class ResponseIngestion(StreamJob):
         seen = within_range_of(self._seen.read_others(batch_id), batch, "response_id")
         unseen = responses.distinct_responses(batch, self._locale).join(seen, "response_id", "left_anti")
         with cached(responses.parse_responses(unseen)) as parsed:
+            self.reviews.write(responses.extract_reviews(parsed, self._registry), batch_id)
             together(
                 self.spark,
-                lambda: self.reviews.write(responses.extract_reviews(parsed, self._registry), batch_id),
                 lambda: self.quarantine.write(responses.refused_responses(parsed), batch_id),
+                lambda: self._seen.write(parsed, batch_id),
             )
-            self._seen.write(parsed, batch_id)
 
     def result(self) -> DataFrame:
         return self.reviews.read().drop("batch")
@@ -90,8 +91,7 @@ class FeedAnalysis(StreamJob):
         super().__init__(spark, output_dir)
         self._registry, self._scorer, self._rules, self._locale = registry, scorer, rules, locale
         self.analyzed = BatchLog(spark, f"{output_dir}/analyzed_records", ANALYZED_RECORDS)
-        with_text = schemas.record(ANALYZED_RECORDS, review=schemas.STRING)
-        self.complaints = BatchLog(spark, f"{output_dir}/speed_complaints", with_text)
+        self.complaints = BatchLog(spark, f"{output_dir}/speed_complaints", ANALYZED_RECORDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(self._locale.matches() & has_text("content"))
@@ -101,15 +101,11 @@ class FeedAnalysis(StreamJob):
         records = enrich(raw.withColumnRenamed("review_text", "review"), self._scorer, self._rules).withColumns(
             {"review_date": utc_day("posted_at"), "slow_complaint": is_speed_complaint("review", "rating")}
         )
-        with cached(records.select(*ANALYZED_RECORDS.names, "review")) as analyzed:
-            together(
-                self.spark,
-                lambda: self.analyzed.write(analyzed, batch_id),
-                lambda: self.complaints.write(analyzed.where("slow_complaint"), batch_id),
-            )
+        self.analyzed.write(records, batch_id)
+        self.complaints.write(self.analyzed.read_batch(batch_id).where("slow_complaint"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.analyzed.read().drop("batch")
+        return self.analyzed.read().drop("review", "batch")
 
 
 class WarehouseLoading(StreamJob):
@@ -122,7 +118,7 @@ class WarehouseLoading(StreamJob):
         self._warehouse, self._rules, self._name = warehouse, rules, name
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._warehouse.load(themes.tag(sentiment.classify(batch), self._rules), f"{self._name}-{batch_id}")
+        self._warehouse.load(batch, self._rules, name=f"{self._name}-{batch_id}")
 
     def result(self) -> DataFrame:
         return self._warehouse.reviews.read()

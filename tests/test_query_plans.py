@@ -27,7 +27,6 @@ def test_per_review_results_need_no_shuffle_and_no_python(plan, name):
     "name",
     [
         "theme_mentions",
-        "pain_points",
         "complaint_spikes",
         "theme_cooccurrence",
         "representative_complaints",
@@ -40,6 +39,14 @@ def test_a_text_is_processed_once(plan, name):
     assert plan(name).count("lower(") == 1
 
 
+@pytest.mark.parametrize("name", ["slow_complaints_by_bank", "pain_points"])
+def test_totals_reuse_the_counts_instead_of_scanning_again(spark, odd_dir, capsys, name):
+    result = catalog()[name](spark, odd_dir)
+    result.collect()
+    result.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_columns_and_filters_reach_the_scan(plan):
     assert "ReadSchema: struct<rating:int,bank:string>" in plan("rating_distribution")
     assert re.search(r"PushedFilters: .*EqualTo\(lang,en\)", plan("fetch_outcomes_by_bank"))
