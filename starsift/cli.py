@@ -143,7 +143,8 @@ def publish_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Copy the banks and reviews that a relational database lacks into it."""
     source = Warehouse.open(spark, args.warehouse)
     database = Database(spark, args.url, read_properties(args.properties) if args.properties else None)
-    publish.publish(database, source.banks.read(), source.reviews.read())
+    refused = publish.publish(database, source.banks.read(), source.reviews.read()).refused
+    print(f"{refused.count()} reviews were refused for naming an unknown bank")
 
 
 def write_report(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,6 @@
 """A pretrained transformer as a batch model for ``ModelScorer``. Needs onnxruntime and tokenizers."""
 
 import json
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +19,15 @@ class TransformerModel:
         self._folder = Path(folder)
         self._max_tokens = max_tokens
         self._windows_per_call = windows_per_call
+        self._labels = self._tokenizer = self._session = None
+
+    def __reduce__(self) -> tuple:
+        """Only the settings travel to a task."""
+        return type(self), (str(self._folder), self._max_tokens, self._windows_per_call)
 
     def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
+        if self._session is None:
+            self._load()
         windows = [
             (owner, window.ids)
             for owner, encoding in enumerate(map(self._tokenizer.encode, texts))
@@ -45,25 +51,17 @@ class TransformerModel:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    @cached_property
-    def _labels(self) -> list[str]:
-        names = json.loads((self._folder / "config.json").read_text())["id2label"]
-        return [names[str(index)].upper() for index in range(len(names))]
-
-    @cached_property
-    def _tokenizer(self):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(str(self._folder / "tokenizer.json"))
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(self._max_tokens)
-        return tokenizer
-
-    @cached_property
-    def _session(self):
+    def _load(self) -> None:
         import onnxruntime
+        from tokenizers import Tokenizer
 
+        names = json.loads((self._folder / "config.json").read_text())["id2label"]
+        self._labels = [names[str(index)].upper() for index in range(len(names))]
+        self._tokenizer = Tokenizer.from_file(str(self._folder / "tokenizer.json"))
+        self._tokenizer.no_padding()
+        # What is cut off comes back as further windows, in ``overflowing``.
+        self._tokenizer.enable_truncation(self._max_tokens)
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._folder / "model.onnx", options, ["CPUExecutionProvider"])
+        self._session = onnxruntime.InferenceSession(self._folder / "model.onnx", options, ["CPUExecutionProvider"])

@@ -50,7 +50,7 @@ def word_vectors(tokenized: DataFrame, window: int = 2) -> tuple[DataFrame, Data
     words = materialize(words, "words")
     mass = words.agg(F.sum(F.pow("contexts", CONTEXT_SMOOTHING))).first()[0] or 1.0
 
-    shares = words.selectExpr("word AS context", f"pow(contexts, {CONTEXT_SMOOTHING}) / {mass!r} AS chance")
+    shares = words.selectExpr("word AS context", f"pow(contexts, {CONTEXT_SMOOTHING}) / {mass!r}D AS chance")
     cells = lookup(pairs.where("context != ''"), words.select("word", "contexts"), "word", spread_by="context")
     cells = lookup(cells, shares, "context", spread_by="word")
     vectors = cells.selectExpr("word", "context", "ln(n / contexts / chance) AS weight").where("weight > 0")

@@ -8,7 +8,8 @@ from starsift.operators.relational import lookup
 from starsift.sources.scratch import materialize, sized
 from starsift.sources.sizes import fits_broadcast
 
-_HUB_PARTS = 32
+# A node keeps the set of its parts in the bits of one bigint.
+_HUB_PARTS = 64
 _ITERATIONS_PER_CUT = 7
 
 

@@ -9,6 +9,7 @@ from starsift.functions.ratings import is_valid_rating
 from starsift.functions.text import has_text
 from starsift.operators.cleaning import first_copies
 from starsift.operators.feed import REVIEWS_PER_APP
+from starsift.operators.relational import lookup
 
 # The fewest cleaned reviews worth analysing, and the columns that none of them may lack.
 MIN_REVIEWS = 1200
@@ -65,7 +66,7 @@ def feed_quality_by_day(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """
     apps = registry.selectExpr("app_id", "true AS registered").distinct()
     return (
-        feed.join(apps, "app_id", "left")
+        lookup(feed, apps, "app_id", spread_by="ingest_seq", how="left")
         .groupBy(utc_day("fetched_at").alias("fetch_date"))
         .agg(
             F.count("*").alias("records"),

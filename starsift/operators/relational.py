@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.sources.sizes import fits_broadcast
 
 SALTS = 1024
+STREAM_SALTS = 64
 
 
 def lookup(
@@ -17,12 +18,17 @@ def lookup(
 
     A table within the broadcast threshold is broadcast. Otherwise each key's rows are split by a hash
     of the many-valued column ``spread_by``, and a table row is copied only to the splits that need it.
+    A stream cannot tell which those are, so it gets fewer splits and the whole table in each.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    needed = salted.select(*keys, "_salt").distinct().join(table, keys)
+    salts = STREAM_SALTS if rows.isStreaming else SALTS
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    if rows.isStreaming:
+        needed = table.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    else:
+        needed = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(needed, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -101,11 +101,12 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     ).agg(F.sum("reviews").alias("seen"))
     candidates = materialize(proposals.where(is_link("seen + unseen")), "candidates")
 
-    beyond_reach = baskets.selectExpr("basket", "reviews", "explode(filter(words, w -> w.reach < length).node) AS a")
-    held = baskets.selectExpr("basket", "explode(words.node) AS b")
+    beyond_reach = baskets.selectExpr("*", "words.node AS held").selectExpr(
+        "basket", "reviews", "held", "explode(filter(words, word -> word.reach < length).node) AS a"
+    )
     confirmed = (
         lookup(beyond_reach, candidates.select("a", "b"), "a", spread_by="basket")
-        .join(held, ["basket", "b"], "left_semi")
+        .where("array_contains(held, b)")
         .groupBy("a", "b")
         .agg(F.sum("reviews").alias("found"))
     )

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift import schemas
 from starsift.operators import cleaning, feed, quality, responses, sketches
 from starsift.plans import collect
 from starsift.plans.check import check_reviews
 from starsift.plans.incremental import CleanedReviews, CurrentReviews
 from starsift.queries import shared_sql as sql
 from starsift.queries.tables import Tables
-from starsift.sources.files import save_rows
+from starsift.sources.files import read_csv, write_rows
 from starsift.sources.scratch import new_folder
 
 _RESPONSES = """
@@ -170,7 +171,9 @@ DATA_QUALITY_GATE_SQL = """
 
 def review_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reviews, exported to CSV and imported again without loss."""
-    return save_rows(Tables(spark, data_dir).texts("raw_reviews"), new_folder(spark, "raw-csv"), "csv")
+    path = new_folder(spark, "raw-csv")
+    write_rows(Tables(spark, data_dir).texts("raw_reviews"), path, "csv")
+    return read_csv(spark, path, schemas.RAW_REVIEWS)
 
 
 REVIEW_CSV_ROUND_TRIP_SQL = "SELECT * FROM raw_reviews"

@@ -1,9 +1,11 @@
-"""Decisions that depend on how large a table is, taken without running a job."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Less input than this is not worth a task of its own.
+# Less input than the first is not worth a task; with more than the second per core, splits abound.
 _MIN_TASK_BYTES = 64 * 2**10
+_PLENTY_BYTES = 256 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,7 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores before costly work on its texts; ``key`` is a unique column.
 
-    A few small or unsplittable files give Spark too few tasks. Any other input is not shuffled.
+    A few small files, or a few large row groups, would leave most cores idle. Other input is not shuffled.
     """
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _MIN_TASK_BYTES)
-    return scan.repartition(tasks, key) if tasks > 1 and 2 * scan.rdd.getNumPartitions() <= tasks else scan
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks < 2 or size > tasks * _PLENTY_BYTES:
+        return scan
+    busy = scan.rdd.getNumPartitions()
+    if 2 * busy > tasks >= 2 * len(scan.inputFiles()):
+        # A split of a Parquet file has rows only if a row group falls into it. This reads only footers.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(tasks, key) if 2 * busy <= tasks else scan

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from starsift.sources.files import no_rows
 from starsift.sources.filesystem import Folder, Journal
 from starsift.sources.scratch import cached
+from starsift.sources.sizes import fits_broadcast
 
 FILE_COLUMN = "_file"
 
@@ -65,7 +66,7 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch: str | None = None,
     ) -> None:
-        """Upsert by non-null ``keys``, rewriting only the files that hold one of the updated keys.
+        """Upsert by non-null ``keys``. Of a large table, only the files that hold an updated key are rewritten.
 
         ``combine(stored, updates)`` gives the new content of those files; by default each update
         replaces the stored row of its key. A second attempt at the last ``batch`` is skipped.
@@ -73,8 +74,9 @@ class StoredTable:
         if batch and batch == self.last_batch:
             return
         combine = combine or partial(_replace_by_key, keys)
-        if len(self.files) <= 1:
-            self._commit(combine(self.read(), updates), [], batch or self.last_batch)
+        stored = self.read()
+        if len(self.files) <= 1 or fits_broadcast(stored):
+            self._commit(combine(stored, updates), [], batch or self.last_batch)
             return
         with cached(updates):
             updated = self.read_located().join(updates.select(*keys).distinct(), list(keys), "left_semi")

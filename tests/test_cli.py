@@ -20,6 +20,9 @@ def test_the_four_stages_chain_through_csv(spark, starsift, tmp_path):
         "report --input {out}/analyzed_reviews --output {out}/report --summary {out}/no_summary_here",
         "outline --input {out}/analyzed_reviews --output {out}/outline",
         "verify --warehouse {out}/warehouse",
+        "retag --warehouse {out}/warehouse --rules {data}/theme_rules.parquet",
+        "backfill --warehouse {out}/warehouse",
+        "archive --warehouse {out}/warehouse --output {out}/archive",
     ):
         assert starsift(line) == 0
     facts = Warehouse.open(spark, str(tmp_path / "warehouse")).reviews.read()
@@ -28,6 +31,27 @@ def test_the_four_stages_chain_through_csv(spark, starsift, tmp_path):
     assert next((tmp_path / "outline").glob("part-*")).read_text().startswith("# Customer experience report\n")
 
 
+@pytest.mark.parametrize(
+    "line, saved",
+    [
+        ("ingest --input {data}/fetch_responses.parquet --registry {data}/app_registry.parquet", "raw_reviews"),
+        ("clean --input {data}/raw_reviews.parquet --format parquet", "cleaned_reviews"),
+        ("score --input {data}/scored_reviews.parquet --lexicon {data}/sentiment_lexicon.parquet", ""),
+    ],
+)
+def test_a_single_job_saves_its_rows(spark, starsift, tmp_path, line, saved):
+    assert starsift(line + " --output {out}/result") == 0
+    assert spark.read.parquet(str(tmp_path / "result" / saved)).count() > 100
+
+
+def test_a_stream_works_off_its_folder_in_bounded_batches(spark, starsift, odd_dir, tmp_path):
+    line = "stream speed-alerts --input {out}/landing --output {out}/alerts --max-files 1"
+    assert starsift(line) == 2
+    spark.read.parquet(f"{odd_dir}/raw_reviews.parquet").repartition(2).write.parquet(str(tmp_path / "landing"))
+    assert starsift(line) == 0
+    assert len(list((tmp_path / "alerts" / "events").iterdir())) == 2
+
+
 def test_the_quality_gate_sets_the_exit_status(starsift, tmp_path, capsys):
     (tmp_path / "good.csv").write_text("review_id,review,rating,review_date,source,bank\n0,N/A,5,2024-03-01,s,A\n")
     assert starsift("check --input {out}/good.csv --min-rows 1") == 0

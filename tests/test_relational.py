@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from starsift.operators.boxplot import box_stats
 from starsift.operators.graphs import connected_components
 from starsift.operators.ranking import consecutive_slices, number_rows, top_per_group
 from starsift.operators.relational import lookup, within_range_of
+from starsift.sources.sizes import spread
 from tests.support import settings, values
 
 
@@ -31,6 +34,17 @@ def test_a_hot_key_is_joined_by_all_tasks(spark):
     assert max(Counter(task for *_, task in found).values()) < 9000 / 4
 
 
+@pytest.mark.parametrize("row_groups, shuffled", [(1, True), (200, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, row_groups, shuffled):
+    if spark.sparkContext.defaultParallelism < 2:
+        pytest.skip("needs several cores")
+    path = str(tmp_path / "ids.parquet")
+    pq.write_table(pa.table({"id": np.arange(200_000)}), path, row_group_size=200_000 // row_groups)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        scan = spark.read.parquet(path)
+        assert (spread(scan, "id") is not scan) == shuffled
+
+
 def test_a_batch_meets_only_its_range_and_nulls(spark):
     stored = spark.createDataFrame([(1,), (5,), (7,), (9,), (None,)], "day int")
     assert values(within_range_of(stored, stored.where("day IN (5, 7)"), "day")) == [(None,), (5,), (7,)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.errors import OutputError
 from starsift.sources.stored_table import StoredTable
-from tests.support import values
+from tests.support import settings, values
 
 PAIRS = schemas.record(key=schemas.BIGINT, value=schemas.STRING)
 
@@ -29,14 +29,16 @@ def test_a_reader_keeps_the_version_that_it_opened(reopen, rows):
     assert len(reopen().obsolete_folders()) == 1
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(reopen, rows):
+@pytest.mark.parametrize("large", [True, False])
+def test_an_upsert_spares_the_other_files_of_a_large_table(spark, reopen, rows, large):
     stored = reopen()
     stored.append(rows((1, "a"), (2, "b")))
     untouched = set(stored.files)
     stored.append(rows((3, "c"), (4, "d")))
-    stored.merge(rows((3, None), (5, "e")), ["key"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if large else {}):
+        stored.merge(rows((3, None), (5, "e")), ["key"])
     assert values(reopen().read()) == [(1, "a"), (2, "b"), (3, None), (4, "d"), (5, "e")]
-    assert untouched < set(stored.files)
+    assert (untouched < set(stored.files)) == large
 
 
 def test_a_batch_is_merged_once(reopen, rows):
