@@ -1,5 +1,7 @@
 """From review text to words and terms."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,16 @@ from starsift.functions.expressions import ColumnOrName, bind, column, constant
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 # Letters and numbers of any script, and the underscore. The leading range is only a shortcut.
 WORD_CHARACTERS = r"a-z\p{L}\p{N}_"
-# A web address, mention or hashtag, through to the next white space.
-LINK = rf"(?:http|www|@|#)[^{WHITE_SPACE}]+"
-PUNCTUATION = rf"[^{WORD_CHARACTERS}{WHITE_SPACE}]"
+# How a web address, a mention or a hashtag begins. It runs on to the next white space.
+LINK_OPENERS = ("http", "www", "@", "#")
 # Two English words written as one; the second begins after the third letter.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
-# The opening test passes over the commonest characters, with which neither alternative begins.
-_NOISE = rf"(?![a-gi-vx-z ])(?:{LINK}|{PUNCTUATION})"
+_LINK = rf"(?:{'|'.join(LINK_OPENERS)})[^{WHITE_SPACE}]+"
+_PUNCTUATION = rf"[^{WORD_CHARACTERS}{WHITE_SPACE}]"
+# Most characters can begin neither, and ruling them out first makes the search faster.
+_ORDINARY = "".join(sorted(set(ascii_lowercase + " ") - {opener[0] for opener in LINK_OPENERS}))
+_NOISE = rf"(?![{_ORDINARY}])(?:{_LINK}|{_PUNCTUATION})"
 
 
 def has_text(text: ColumnOrName) -> Column:

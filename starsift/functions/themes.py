@@ -104,6 +104,7 @@ def label_themes(label: ColumnOrName) -> Column:
 
 def is_speed_complaint(text: ColumnOrName, rating: ColumnOrName) -> Column:
     """Whether a review has three stars or fewer and mentions a speed phrase in any case; never null."""
+    # Testing the first letter spares most positions the list of phrases.
     initials = "".join(sorted({phrase[0] for phrase in SPEED_PHRASES}))
     about_speed = column(text).rlike(f"(?i)(?=[{initials}])(?:{'|'.join(SPEED_PHRASES)})")
     return F.coalesce(is_low_rating(rating) & about_speed, F.lit(False))

@@ -44,17 +44,7 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
     Sorting a review's pairs of token and next token puts equal words side by side, and equal phrases
     too; the last of each run reports its length. Unlike array lambdas, all of this is compiled.
     """
-
-    def run_length(field: str) -> str:
-        # A run's beginning is sought just behind it, unless the run is long: huge reviews stay cheap.
-        start = f"IF(pair{field} = get(pairs, i - 64){field}, 0, greatest(i - 64, 0))"
-        behind = f"slice(pairs, {start} + 1, i - {start} + 1){field}"
-        return f"""CASE WHEN pair{field} = get(pairs, i + 1){field} THEN NULL
-                        WHEN pair{field} = get(pairs, i - 1){field}
-                             THEN i - {start} + 2 - array_position({behind}, pair{field})
-                        ELSE 1L END"""
-
-    counts = [f"pair.token, {run_length('.token')}", f"concat(pair.token, ' ', pair.next), {run_length('')}"]
+    counts = [f"pair.token, {_run_length('.token')}", f"concat(pair.token, ' ', pair.next), {_run_length('')}"]
     if with_any_term:
         counts.append(f"'{ANY_TERM}', IF(has_tokens AND coalesce(i, 0) = 0, bigint(size(pairs)), NULL)")
     pairs = "CAST(arrays_zip(kept, slice(kept, 2, size(kept))) AS ARRAY<STRUCT<token: STRING, next: STRING>>)"
@@ -67,6 +57,17 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
     )
 
 
+def _run_length(field: str, nearby: int = 64) -> str:
+    """SQL for how many sorted ``pairs`` share a field with the one at ``i``; null unless that is their last."""
+    # A run's beginning is sought only nearby, unless the run is longer, so that huge reviews stay cheap.
+    start = f"IF(pair{field} = get(pairs, i - {nearby}){field}, 0, greatest(i - {nearby}, 0))"
+    behind = f"slice(pairs, {start} + 1, i - {start} + 1){field}"
+    return f"""CASE WHEN pair{field} = get(pairs, i + 1){field} THEN NULL
+                    WHEN pair{field} = get(pairs, i - 1){field}
+                         THEN i - {start} + 2 - array_position({behind}, pair{field})
+                    ELSE 1L END"""
+
+
 def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: bool = True) -> DataFrame:
     """The ``size`` terms with most occurrences, ties in code point order, with their ``idf``.
 

@@ -6,7 +6,7 @@ from starsift import schemas
 from starsift.operators import cleaning, feed, loading
 from starsift.plans.concurrency import together
 from starsift.plans.warehouse import Warehouse
-from starsift.sources.files import read_if_present
+from starsift.sources.files import BatchLog
 from starsift.sources.stored_table import StoredTable
 
 
@@ -17,21 +17,22 @@ class CleanedReviews:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._table = BatchLog(spark, path, schemas.KEYED_REVIEWS)
 
     def add(self, raw: DataFrame) -> None:
         """Append the reviews that the table lacks. A stopped append is completed by the next one."""
-        cleaning.unseen_reviews(raw, self.read()).write.parquet(self._path, mode="append")
+        self._table.append(cleaning.unseen_reviews(raw, self.read()))
 
     def read(self) -> DataFrame:
-        return read_if_present(self._spark, self._path, schemas.KEYED_REVIEWS)
+        return self._table.rows()
 
 
 class CurrentReviews:
     """The latest version of every store review, whatever the order in which fetches land."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._unidentified_path = spark, f"{path}/unidentified"
+        self._spark = spark
+        self._unidentified = BatchLog(spark, f"{path}/unidentified", schemas.REVIEW_FEED)
         self._table = StoredTable(spark, f"{path}/current", schemas.CURRENT_REVIEWS)
 
     def merge(self, records: DataFrame) -> None:
@@ -41,7 +42,7 @@ class CurrentReviews:
         together(
             self._spark,
             lambda: self._table.merge(versions, ["store_review_id"], self._combine),
-            lambda: strays.write.parquet(self._unidentified_path, mode="append"),
+            lambda: self._unidentified.append(strays),
         )
 
     def read(self) -> DataFrame:
@@ -49,7 +50,7 @@ class CurrentReviews:
 
     def unidentified(self) -> DataFrame:
         """The feed records that had no store id."""
-        return read_if_present(self._spark, self._unidentified_path, schemas.REVIEW_FEED)
+        return self._unidentified.rows()
 
     @staticmethod
     def _combine(stored: DataFrame, versions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from starsift.operators.ranking import consecutive_slices
 from starsift.operators.sentiment import negative_reviews
 from starsift.operators.tfidf import Vocabulary, fit_vocabulary
 from starsift.operators.tokens import Tokenizer
-from starsift.sources.files import read_if_present, save_rows, write_rows
+from starsift.sources.files import BatchLog, save_rows, write_rows
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +35,12 @@ def score_reviews(reviews: DataFrame, scorer: Scorer, path: str, rows_per_commit
 
     The work is saved in id ranges of about ``rows_per_commit`` reviews, so a stop loses one at most.
     """
-    spark = reviews.sparkSession
+    scores = BatchLog(reviews.sparkSession, path, schemas.SENTIMENT_SCORES)
+    saved = scores.rows()
     commits = max(1, math.ceil(reviews.count() / rows_per_commit))
-    saved = read_if_present(spark, path, schemas.SENTIMENT_SCORES)
     for part in consecutive_slices(reviews.select("review_id", "review"), "review_id", commits):
-        pending = part.join(saved, "review_id", "left_anti")
-        scorer.score(pending).select(*schemas.SENTIMENT_SCORES.names).write.parquet(path, mode="append")
-    return read_if_present(spark, path, schemas.SENTIMENT_SCORES)
+        scores.append(scorer.score(part.join(saved, "review_id", "left_anti")))
+    return scores.rows()
 
 
 def split_by_date(

@@ -81,10 +81,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     columns = [aliases.get(name, name) for name in header]
     _require_columns(path, schema.names, columns)
 
-    types = {field.name: field.dataType for field in schema}
+    # Tools that turn integers with gaps into floats write a rating as 4.0.
+    types = {field.name: schemas.DOUBLE if field.dataType == schemas.INT else field.dataType for field in schema}
     layout = schemas.record(**{written: types.get(name, schemas.STRING) for written, name in zip(header, columns)})
     line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    return _reader(spark, layout, "csv").load(path, lineSep=line_end).toDF(*columns).select(*schema.names)
+    rows = _reader(spark, layout, "csv").load(path, lineSep=line_end).toDF(*columns)
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
 def write_rows(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -115,6 +117,17 @@ class BatchLog:
     def write(self, rows: DataFrame, batch: int | str) -> None:
         write_rows(rows.select(*self._schema.names), f"{self.path}/batch={batch}")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as a new batch.
+
+        Spark's own append would also commit the tasks that a killed job left behind, doubling their rows.
+        """
+        self.write(rows, uuid.uuid4().hex)
+
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self.read().drop("batch")
+
     def read(self) -> DataFrame:
         """All rows, with the name of their ``batch``."""
         return read_if_present(self._spark, self.path, schemas.record(self._schema, batch=schemas.STRING))
@@ -141,4 +154,7 @@ def _data_names(spark: SparkSession, path: str) -> list[str]:
     folder = Folder(spark, path)
     if not folder.exists():
         raise MissingInputError(f"Input {path} does not exist")
-    return [name for name in folder.names() if not name.startswith(("_", "."))]
+    names = folder.names()
+    if "_temporary" in names and "_SUCCESS" not in names:
+        raise InputError(f"Input {path} is still being written, or its job was stopped")
+    return [name for name in names if not name.startswith(("_", "."))]

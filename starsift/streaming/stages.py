@@ -55,7 +55,7 @@ class ResponseIngestion(StreamJob):
             )
 
     def result(self) -> DataFrame:
-        return self.reviews.read().drop("batch")
+        return self.reviews.rows()
 
 
 class ReviewCleaning(StreamJob):
@@ -105,7 +105,7 @@ class FeedAnalysis(StreamJob):
         self.complaints.write(self.analyzed.read_batch(batch_id).where("slow_complaint"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.analyzed.read().drop("review", "batch")
+        return self.analyzed.rows().drop("review")
 
 
 class WarehouseLoading(StreamJob):

@@ -36,7 +36,7 @@ PHRASES = [
     "𝓯𝓪𝓷𝓬𝔂 ｗｉｄｅ",
     "bad bad bad",
 ]
-ODD_TEXTS = [None, "", " \t ", "\x1c ", "​", "N/A", "null", '""', ' "a",\r\nb\\ ', "\r", "oes", "👍", "#"]
+ODD_TEXTS = [None, "", " \t\xa0", "\x1c\u2028", "\u200b", "N/A", "null", '""', ' "a",\r\nb\\ ', "\r", "oes", "👍", "#"]
 BODIES = [
     None,
     "",
@@ -90,7 +90,7 @@ def odd_tables(rows=400):
     def text():
         if chance.random() < 0.15:
             return pick(ODD_TEXTS)
-        return pick([". ", " ", "\n", " "]).join(chance.choices(PHRASES, k=pick([1, 1, 2, 3, 3, 4])))
+        return pick([". ", " ", "\n", "\xa0"]).join(chance.choices(PHRASES, k=pick([1, 1, 2, 3, 3, 4])))
 
     def time():
         base = pick([utc("2024-12-31T22:00"), utc("2025-01-30T05:00"), utc("2025-03-31T23:00")])

@@ -1,7 +1,9 @@
 """Reading and writing files."""
 
 import csv
+import datetime
 import random
+from unittest import mock
 
 import pytest
 
@@ -16,7 +18,7 @@ from tests.support import table, utc, values
 @pytest.fixture(scope="module")
 def awkward(spark):
     # Made-up texts, strung together from whatever troubles a CSV parser.
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "\0", "﻿", "\x85", "😀", "N/A", "null"]
+    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "\0", "\ufeff", "\x85", "😀", "N/A", "null"]
     chance = random.Random(1)
     texts = [None, "", *("".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(2000))]
     rows = [{"review_text": text, "bank": text} for text in texts]
@@ -39,9 +41,9 @@ def test_other_csv_readers_see_the_same_texts(awkward, tmp_path):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "cleaned.csv"
-    path.write_bytes(b'bank,review_id,note,review,rating,date,source\r\nAsh,0,x,"a\r\nb",5,2024-03-01,Store\r\n')
+    path.write_bytes(b'bank,review_id,note,review,rating,date,source\r\nAsh,0,x,"a\r\nb",5.0,2024-03-01,Store\r\n')
     row = read_rows(spark, str(path), schemas.CLEANED_REVIEWS).first()
-    assert (row.review, str(row.review_date), row.source, row.bank) == ("a\r\nb", "2024-03-01", "Store", "Ash")
+    assert row == (0, "a\r\nb", 5, datetime.date(2024, 3, 1), "Store", "Ash")
 
 
 def test_a_wrong_header_or_a_missing_folder_is_named(spark, tmp_path):
@@ -58,6 +60,12 @@ def test_a_parquet_input_must_have_the_declared_columns(spark, tmp_path):
         read_rows(spark, str(tmp_path), schemas.CLEANED_REVIEWS)
 
 
+def test_a_half_written_input_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(InputError, match="still being written"):
+        read_rows(spark, str(tmp_path), schemas.CLEANED_REVIEWS)
+
+
 def test_several_inputs_are_united(spark, tmp_path):
     paths = [str(tmp_path / file_format) for file_format in ("json", "parquet")]
     for path, file_format in zip(paths, ("json", "parquet")):
@@ -83,6 +91,14 @@ def test_writing_a_batch_again_replaces_it(spark, tmp_path):
     assert values(log.read_others(1)) == [(0,)]
 
 
+def test_an_append_ignores_the_tasks_that_a_killed_job_left_behind(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "_temporary" / "0" / "task_0_0000_m_000000"))
+    log = BatchLog(spark, str(tmp_path), schemas.record(id=schemas.BIGINT))
+    for _ in range(2):
+        log.append(spark.range(1))
+    assert values(log.rows()) == [(0,), (0,)]
+
+
 def test_summary_cells_may_use_single_quotes(spark, tmp_path):
     path = tmp_path / "summary.csv"
     path.write_text(
@@ -111,3 +127,9 @@ def test_a_missing_summary_is_a_warning(spark, tmp_path, caplog):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3), "test").inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(OutputError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

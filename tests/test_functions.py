@@ -3,11 +3,13 @@
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.functions import dates, ratings, sentiment, text
 from starsift.functions.expressions import dictionary
-from starsift.functions.themes import BANKING_THEMES, ThemeRules, is_speed_complaint, label_themes
+from starsift.functions.themes import BANKING_THEMES, MAX_THEMES, ThemeRules, is_speed_complaint, label_themes
 from starsift.operators.themes import tag
 from tests.support import settings, utc
 
@@ -20,7 +22,7 @@ def assert_cases(spark, schema, expression, cases):
 
 
 def test_blank_means_unicode_white_space(spark):
-    cases = [(None, False), ("", False), (" \t\xa0　", False), ("\x1c\x85", False), ("​", True), (" a", True)]
+    cases = [(None, False), ("", False), (" \t\xa0\u3000", False), ("\x1c\x85", False), ("\u200b", True), (" a", True)]
     assert_cases(spark, "t string", text.has_text("t"), cases)
 
 
@@ -31,7 +33,7 @@ def test_words(spark):
         ("slow,bad", ["slowbad"]),
         ("see http://x.example/a @team #fail now", ["see", "now"]),
         ("mail someone@host.example http #", ["mail", "someone", "http"]),
-        ("Très ጥሩነው ❤️ café a_1 ok", ["très", "ጥሩነው", "cafe", "a_1"]),
+        ("Très ጥሩነው ❤️ cafe\u0301 a_1 ok", ["très", "ጥሩነው", "cafe", "a_1"]),
         ("I cannot\xa0gonna wannabe can-not", ["can", "not", "gon", "wannabe", "can", "not"]),
         ("𝓪𝓫 𝓪𝓫𝓬 ΟΔΟΣ", ["𝓪𝓫𝓬", "οδος"]),
     ]
@@ -86,6 +88,17 @@ def test_themes_match_substrings_in_rule_order(spark):
     assert all(row.restored == row.themes for row in rows)
 
 
+def test_the_largest_rule_set_works_and_a_larger_one_is_refused(spark):
+    rules = spark.range(MAX_THEMES + 1).selectExpr(
+        "id AS theme_id", "'theme ' || id AS theme", "array('<' || id || '>', '[' || id || ']') AS keywords"
+    )
+    with pytest.raises(InputError, match="at most"):
+        ThemeRules.from_table(rules)
+    reviews = spark.createDataFrame([("[999] and <7>",)], "review string")
+    tagged = tag(reviews, ThemeRules.from_table(rules.where("theme_id > 0")))
+    assert tagged.first().identified_theme == "theme 7, theme 999"
+
+
 def test_a_rule_change_applied_twice_is_the_same_change():
     change = {"remove_keywords": ["ui"], "add": {"Fees": ["fee"], "Looks": ["font"]}}
     once = ThemeRules({"Looks": ("ui", "design")}).changed(**change)

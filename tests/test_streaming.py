@@ -94,3 +94,20 @@ def test_a_late_record_enters_the_window_only_if_it_is_new_enough(spark, tmp_pat
     job = monitors.NewestRating(spark, str(tmp_path), size=2)
     stored = job.replay([records(2, 5), records(1, 4)])
     assert values(stored) == [("a", 2, 4.5, NOON.replace(day=4), NOON.replace(day=5))]
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    day, landing = NOON.date(), tmp_path / "landing"
+    landing.mkdir()
+    job = monitors.DailySentiment(spark, str(tmp_path / "output"))
+    running = job.start(str(landing), every="100 milliseconds")
+    try:
+        for rating, expected in [(5, (0, 1, 0, 5.0)), (2, (0, 2, 0, 3.5))]:
+            review = table(spark, schemas.SCORED_REVIEWS, [{"rating": rating}], bank="A", review_date=day)
+            review.coalesce(1).write.parquet(str(landing), mode="append")
+            # The first wait may end with a look at the folder that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert values(job.result()) == [("A", day, *expected)]
+    finally:
+        running.stop()
