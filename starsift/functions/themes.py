@@ -21,6 +21,7 @@ SPEED_PHRASES = ("slow", "loading", "transfer", "takes time", "delay")
 
 # Rules travel inside the query plan, and every keyword is tried on every review.
 MAX_THEMES = 1_000
+MAX_KEYWORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,10 @@ class ThemeRules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> ThemeRules:
         """Read rules from the columns ``theme_id`` (the order), ``theme`` and ``keywords``."""
-        rows = rules.select("theme_id", "theme", "keywords").take(MAX_THEMES + 1)
-        if len(rows) > MAX_THEMES:
-            raise InputError(f"A rule set may hold at most {MAX_THEMES} themes")
+        bounded = rules.select("theme_id", "theme", F.slice("keywords", 1, MAX_KEYWORDS + 1).alias("keywords"))
+        rows = bounded.take(MAX_THEMES + 1)
+        if len(rows) > MAX_THEMES or sum(len(row.keywords) for row in rows) > MAX_KEYWORDS:
+            raise InputError(f"A rule set may hold at most {MAX_THEMES} themes and {MAX_KEYWORDS} keywords")
         keywords: dict[str, list[str]] = {}
         for _, theme, listed in sorted(rows, key=lambda row: row.theme_id):
             keywords.setdefault(theme, []).extend(word for word in listed if word is not None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import is_valid_rating
 from starsift.functions.text import with_phrases, words_and_symbols
+from starsift.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +82,9 @@ class RatingPredictor:
             log.warning("There are no rated reviews to learn from, so every prediction is three stars")
             examples = reviews.sparkSession.range(1).selectExpr("'' AS review", "3 AS rating")
         regression = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=penalty, maxIter=passes)
-        return cls(regression.fit(cls._features(examples, features)))
+        # The fit reads its input several times before it keeps a copy of its own.
+        with cached(cls._features(examples, features).select("rating", "features")) as hashed:
+            return cls(regression.fit(hashed))
 
     @classmethod
     def load(cls, path: str) -> RatingPredictor:

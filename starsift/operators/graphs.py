@@ -17,28 +17,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank from a uniform start, for distinct edges ``a``, ``b``, ``weight``.
 
     Gives each ``node`` its ``neighbours``, its ``strength`` (the sum of its weights) and its ``rank``.
-    A node's edges are split into parts by the other end, and its rank is sent once per part that has
-    any, so a hub's edges do not meet in one task.
+    In a large graph a node's edges are split into parts by the other end, and its rank is sent once
+    per part that has any, so a hub's edges do not meet in one task.
     """
     both_ways = "inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))"
     links = materialize(edges.selectExpr(both_ways, "weight"), "links")
-    parts = 1 if fits_broadcast(links) else _HUB_PARTS
-    links = links.selectExpr("*", f"pmod(hash(node, 1), {parts}) AS part")
+    split_hubs = not fits_broadcast(links)
+    links = links.selectExpr("*", f"pmod(hash(node, 1), {_HUB_PARTS}) AS part")
     nodes = max(links.select("node").distinct().count(), 1)
     shape = named(
         neighbours="count(*)",
         strength="sum(weight)",
-        parts=f"bit_or(shiftleft(1L, pmod(hash(neighbour, 1), {parts})))",
+        parts=f"bit_or(shiftleft(1L, pmod(hash(neighbour, 1), {_HUB_PARTS})))",
     )
-    message = named(neighbour="node", share="rank / strength", parts="parts", part=f"explode(sequence(0, {parts - 1}))")
     updated = ((1 - damping) / nodes + damping * F.expr("sum(share * weight)")).alias("rank")
 
+    def step(ranks: DataFrame) -> DataFrame:
+        sent, address = ranks.selectExpr("node AS neighbour", "rank / strength AS share", "parts"), ["neighbour"]
+        if split_hubs:
+            sent = sent.selectExpr("*", f"explode(sequence(0, {_HUB_PARTS - 1})) AS part")
+            sent, address = sent.where("bit_get(parts, part) = 1"), ["neighbour", "part"]
+        # A hash join spares every step a sort of all links.
+        return sent.hint("shuffle_hash").join(links, address).groupBy("node").agg(*shape, updated)
+
     ranks = links.groupBy("node").agg(*shape, F.lit(1 / nodes).alias("rank"))
     for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CUT == 0:
-            ranks = materialize(ranks, "ranks")
-        sent = ranks.select(*message).where("bit_get(parts, part) = 1")
-        ranks = sent.join(links, ["neighbour", "part"]).groupBy("node").agg(*shape, updated)
+        ranks = step(materialize(ranks, "ranks") if done and done % _ITERATIONS_PER_CUT == 0 else ranks)
     return ranks.drop("parts")
 
 
