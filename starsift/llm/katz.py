@@ -11,7 +11,7 @@ and score alike. A model fitted to nothing knows only the unknown word and gives
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
@@ -71,90 +71,91 @@ class KatzModel:
     unigram_total: int
     unknown: float
 
-    @classmethod
-    def fit(cls, docs: DataFrame, path: str, order: int = 2, common_words: int = COMMON_WORDS) -> "KatzModel":
-        """Count all texts and store the model under a new ``path``.
-
-        ``common_words`` bounds the broadcast list of words that get short codes; it changes no probability.
-        """
-        if order < 1:
-            raise InputError("The order of a model is at least 1")
-        spark = docs.sparkSession
-
-        def save(table: DataFrame, name: str) -> DataFrame:
-            with freeing_shuffles(spark):
-                table.write.parquet(f"{path}/{name}", compression="zstd")
-            return spark.read.schema(table.schema).parquet(f"{path}/{name}")
-
-        save(commonest(word_counts(docs, lambda texts: Words.of(texts, NOT_BLANK).strings()), common_words), "words")
-        counts, partial = {}, _block_counts(docs, _coder(spark, path), order)
-        for length in range(order, 0, -1):
-            counts[length] = save(partial.groupBy(*_names(length)).agg(F.sum("n").alias("n")), f"counts/order={length}")
-            partial = counts[length].drop("w1").toDF(*_names(length - 1), "n")
-
-        frequencies = [
-            dict(counts[length].groupBy(F.least("n", F.lit(DISCOUNT_UP_TO + 2))).count().collect())
-            for length in range(1, order + 1)
-        ]
-        discounts = [good_turing_discounts(level) for level in frequencies]
-        tokens = counts[1].agg(F.sum("n")).first()[0] or 0
-        freed = sum(taken * frequencies[0].get(count, 0) for count, taken in enumerate(discounts[0]))
-        total = tokens + (not freed)
-        shorter: DataFrame | int = total
-        for length in range(2, order + 1):
-            weights = _backoff_weights(counts[length], counts[length - 1], shorter, discounts[length - 2 : length])
-            shorter = save(weights, f"contexts/order={length}")
-        summary = [order, tokens, sum(frequencies[0].values()), discounts, total, (freed or 1) / total]
-        Folder(spark, path).publish_json(_SUMMARY, dict(zip(list(cls.__annotations__)[1:], summary)))
-        return cls(path, *summary)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
-        return cls(path, **Folder(spark, path).read_json(_SUMMARY))
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-        Both scores are log10 probabilities of the text: under add-0.1 single words, and under the model.
-        """
-        spark = docs.sparkSession
-        coder = _coder(spark, self.path)
-        # Each table, and which columns of a token's window of words are its key.
-        names = [f"counts/order={length}" for length in range(1, self.order + 1)]
-        names += [f"contexts/order={length}" for length in range(2, self.order + 1)]
-        keys = [slice(-length, None) for length in range(1, self.order + 1)]
-        keys += [slice(-length, -1) for length in range(2, self.order + 1)]
-        tables = [spark.read.parquet(f"{self.path}/{name}") for name in names]
-        docs = docs.select(F.col("doc_id").cast("long"), text())
-        shards = shard_count(docs, *tables)
-
-        def ask(texts: pa.Array) -> tuple[Sequence[np.ndarray], Iterator[Addressed]]:
-            notes = _encode(texts, coder.value)
-            return notes, (_distinct_keys(notes[0], _windows(*notes[1:], self.order)[key], shards)[0] for key in keys)
-
-        def conclude(_: int, notes: list[np.ndarray], replies: list[np.ndarray]) -> list[np.ndarray]:
-            codes, tokens, lengths = notes
-            windows = _windows(tokens, lengths, self.order)
-            found = [reply[_distinct_keys(codes, windows[key], shards)[1]] for key, reply in zip(keys, replies)]
-            counts = [reply["n"] for reply in found[: self.order]]
-            base = (counts[0] + BASE_SMOOTHING) / (self.tokens + BASE_SMOOTHING * (self.distinct_tokens + 1))
-            per_token = [np.sign(counts[0]), np.log10(base), np.log10(self._probability(counts, found[self.order :]))]
-            return [lengths, *(np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token)]
-
-        topics, facts = zip(*(_lookup_in(table, number, shards) for number, table in enumerate(tables)))
-        return consult(docs, ask, topics, conclude, "n_tokens long, n_known long, base_score double, score double", facts)
-
-    def _probability(self, counts: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
+        return cls(**Folder(spark, path).read_json(_SUMMARY) | {"path": path})
+
+    def probability(self, counts: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
         """Each token's probability, given the counts of its n-grams and its contexts, the shortest first."""
         seen = counts[-1]
         kept = seen - np.take(self.discounts[len(counts) - 1], seen, mode="clip")
         if not contexts:
             return np.where(seen > 0, kept / self.unigram_total, self.unknown)
         total = contexts[-1]["total"]
-        backed_off = np.where(total > 0, contexts[-1]["backoff"], 1) * self._probability(counts[:-1], contexts[:-1])
+        backed_off = np.where(total > 0, contexts[-1]["backoff"], 1) * self.probability(counts[:-1], contexts[:-1])
         return np.divide(kept, total, out=backed_off, where=seen > 0)
 
 
+def fit(docs: DataFrame, path: str, order: int = 2, common_words: int = COMMON_WORDS) -> KatzModel:
+    """Count all texts and store the model under a new ``path``.
+
+    ``common_words`` bounds the broadcast list of words that get short codes; it changes no probability.
+    """
+    if order < 1:
+        raise InputError("The order of a model is at least 1")
+    spark = docs.sparkSession
+
+    def save(table: DataFrame, name: str) -> DataFrame:
+        with freeing_shuffles(spark):
+            table.write.parquet(f"{path}/{name}", compression="zstd")
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    save(commonest(word_counts(docs, lambda texts: Words.of(texts, NOT_BLANK).strings()), common_words), "words")
+    counts, partial = {}, _block_counts(docs, _coder(spark, path), order)
+    for length in range(order, 0, -1):
+        counts[length] = save(partial.groupBy(*_names(length)).agg(F.sum("n").alias("n")), f"counts/order={length}")
+        partial = counts[length].drop("w1").toDF(*_names(length - 1), "n")
+
+    frequencies = [
+        dict(counts[length].groupBy(F.least("n", F.lit(DISCOUNT_UP_TO + 2))).count().collect())
+        for length in range(1, order + 1)
+    ]
+    discounts = [good_turing_discounts(level) for level in frequencies]
+    tokens = counts[1].agg(F.sum("n")).first()[0] or 0
+    freed = sum(taken * frequencies[0].get(count, 0) for count, taken in enumerate(discounts[0]))
+    total = tokens + (not freed)
+    shorter: DataFrame | int = total
+    for length in range(2, order + 1):
+        weights = _backoff_weights(counts[length], counts[length - 1], shorter, discounts[length - 2 : length])
+        shorter = save(weights, f"contexts/order={length}")
+    model = KatzModel(path, order, tokens, sum(frequencies[0].values()), discounts, total, (freed or 1) / total)
+    Folder(spark, path).publish_json(_SUMMARY, asdict(model))
+    return model
+
+
+def score(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    Both scores are log10 probabilities of the text: under add-0.1 single words, and under the model.
+    """
+    spark = docs.sparkSession
+    coder = _coder(spark, model.path)
+    # Each table, and which columns of a token's window of words are its key.
+    names = [f"counts/order={length}" for length in range(1, model.order + 1)]
+    names += [f"contexts/order={length}" for length in range(2, model.order + 1)]
+    keys = [slice(-length, None) for length in range(1, model.order + 1)]
+    keys += [slice(-length, -1) for length in range(2, model.order + 1)]
+    tables = [spark.read.parquet(f"{model.path}/{name}") for name in names]
+    docs = docs.select(F.col("doc_id").cast("long"), text())
+    shards = shard_count(docs, *tables)
+
+    def ask(texts: pa.Array) -> tuple[Sequence[np.ndarray], Iterator[Addressed]]:
+        notes = _encode(texts, coder.value)
+        return notes, (_distinct_keys(notes[0], _windows(*notes[1:], model.order)[key], shards)[0] for key in keys)
+
+    def conclude(_: int, notes: list[np.ndarray], replies: list[np.ndarray]) -> list[np.ndarray]:
+        codes, tokens, lengths = notes
+        windows = _windows(tokens, lengths, model.order)
+        found = [reply[_distinct_keys(codes, windows[key], shards)[1]] for key, reply in zip(keys, replies)]
+        counts = [reply["n"] for reply in found[: model.order]]
+        base = (counts[0] + BASE_SMOOTHING) / (model.tokens + BASE_SMOOTHING * (model.distinct_tokens + 1))
+        per_token = [np.sign(counts[0]), np.log10(base), np.log10(model.probability(counts, found[model.order :]))]
+        return [lengths, *(np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token)]
+
+    topics, facts = zip(*(_lookup_in(table, number, shards) for number, table in enumerate(tables)))
+    return consult(docs, ask, topics, conclude, "n_tokens long, n_known long, base_score double, score double", facts)
+
+
 def _names(length: int) -> list[str]:
     return [f"w{place}" for place in range(1, length + 1)]
 

@@ -7,8 +7,18 @@ constant states its query's result naively for DuckDB, and the tests compare the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import decontamination, jaccard, language, licenses, quality, secrets, sentence_pieces, sharding, warc
-from starsift.llm.katz import KatzModel
+from starsift.llm import (
+    decontamination,
+    jaccard,
+    katz,
+    language,
+    licenses,
+    quality,
+    secrets,
+    sentence_pieces,
+    sharding,
+    warc,
+)
 from starsift.llm.license_templates import PHRASES, TEMPLATES
 from starsift.llm.piece_model import PieceModel
 from starsift.llm.tasks import stored, text
@@ -136,8 +146,8 @@ FROM sizes
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz bigram model, fitted to all but a held-out tenth."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
-    model = KatzModel.fit(docs.where(~_in_fold(0, of=10)), _run_folder(spark, "katz"))
-    return model.score(docs).select(
+    model = katz.fit(docs.where(~_in_fold(0, of=10)), _run_folder(spark, "katz"))
+    return katz.score(docs, model).select(
         "doc_id", _in_fold(0, of=10).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
         F.expr("pow(10, -score / n_tokens) AS perplexity"),
