@@ -16,7 +16,7 @@ from starsift.models.scorers import LexiconScorer, ModelScorer, Scorer
 from starsift.models.text_models import SentimentClassifier
 from starsift.models.transformer import TransformerModel
 from starsift.operators.feed import REVIEWS_PER_APP, Locale
-from starsift.operators.loading import constraint_checks
+from starsift.operators.loading import bank_dimension, constraint_checks, screen_registry
 from starsift.operators.quality import MIN_REVIEWS
 from starsift.operators.tokens import Tokenizer, default_stop_words
 from starsift.plans import analyze, check, collect, maintenance, modelling, publish, report, warehouse
@@ -25,7 +25,7 @@ from starsift.plans.warehouse import Warehouse
 from starsift.queries import catalog
 from starsift.session import build_session
 from starsift.sources.database import Database, read_properties
-from starsift.sources.files import FORMATS, read_rows, write_rows
+from starsift.sources.files import FORMATS, read_rows, save_rows, write_rows
 from starsift.streaming import monitors, stages
 from starsift.streaming.job import StreamJob
 
@@ -36,8 +36,10 @@ _SHOWN_ROWS = 50
 # Every option once; a command names those that it takes.
 OPTIONS = {
     "--input": {"required": True, "help": "file or folder of Parquet, CSV or JSON Lines"},
-    "--feed": {"required": True, "nargs": "+", "help": "files or folders of feed records"},
+    "--feed": {"required": True, "nargs": "+", "help": "files, folders or wildcard paths of feed records"},
+    "--feed-format": {"choices": FORMATS, "help": "format of the feed (default: by file ending)"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--save": {"help": "save the whole result here as Parquet; only its first rows are shown"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "format of the results (default: csv)"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--registry": {"help": "table of the apps to collect: entry_id, bank, app_id"},
@@ -52,6 +54,7 @@ OPTIONS = {
     "--transformer": {"help": "score with the model exported to ONNX in this folder"},
     "--classifier": {"help": "score with the saved sentiment classifier in this folder"},
     "--lexicon": {"help": "score with this table of word, polarity"},
+    "--scores": {"help": "folder of saved verdicts; only reviews without one are scored, and added there"},
     "--threshold": {"type": float, "default": NEUTRAL_THRESHOLD, "help": "largest Neutral sentiment"},
     "--summary": {"help": "summary CSV to add as an appendix"},
     "--staged": {"action": "store_true", "help": "the input is staged reviews, not the output of analyze"},
@@ -71,11 +74,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     collect.ingest_responses(spark, args.input, _registry(spark, args), args.output, _locale(args))
 
 
+def ingest_feed(spark: SparkSession, args: Namespace) -> None:
+    """Turn landed feed files into raw reviews, setting corrupt lines aside."""
+    collect.ingest_feed(spark, args.feed, _registry(spark, args), args.output, _locale(args), args.feed_format)
+
+
 def collect_reviews(spark: SparkSession, args: Namespace) -> None:
-    """Stage one: snapshot, clean and number each registered app's newest reviews."""
-    collect.collect_and_clean(
-        spark, args.feed, _registry(spark, args), args.output, _locale(args), args.per_app or None, args.format
-    )
+    """Stage one: snapshot, clean and number each registered app's newest reviews (400 by default)."""
+    settings = _locale(args), args.per_app or None, args.format, args.feed_format
+    collect.collect_and_clean(spark, args.feed, _registry(spark, args), args.output, *settings)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -95,13 +102,16 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def analyze_reviews(spark: SparkSession, args: Namespace) -> None:
     """Stage two: score and tag cleaned reviews, and summarise each bank."""
-    tools = _scorer(spark, args), _rules(spark, args), _tokenizer(spark, args)
-    analyze.analyze(spark, args.input, args.output, *tools, args.threshold, args.format)
+    tools = _scorer(spark, args), _rules(spark, args), _tokenizer(spark, args), args.threshold, args.format
+    if args.scores:
+        analyze.analyze_with_saved_scores(spark, args.input, args.scores, args.output, *tools)
+    else:
+        analyze.analyze(spark, args.input, args.output, *tools)
 
 
 def create_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Start the warehouse afresh with the registry's banks, and show the refused entries."""
-    Warehouse(spark, args.warehouse).create(_registry(spark, args)).show(_SHOWN_ROWS, truncate=False)
+    _present(Warehouse(spark, args.warehouse).create(_registry(spark, args)), args)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -111,13 +121,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
         loaded = warehouse.load_staged(target, args.input, _rules(spark, args))
     else:
         loaded = warehouse.load_analyzed(target, args.input)
-    loaded.verification.show(_SHOWN_ROWS, truncate=False)
+    _present(loaded.verification, args)
 
 
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Show each bank's review count and mean rating; the exit status is 1 if a constraint is broken."""
     stored = Warehouse.open(spark, args.warehouse)
-    stored.verify().orderBy("bank_name").show(_SHOWN_ROWS, truncate=False)
+    _present(stored.verify(), args)
     return _print_checks(constraint_checks(stored.reviews.read(), stored.banks.read()))
 
 
@@ -129,22 +139,37 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def retag(spark: SparkSession, args: Namespace) -> None:
     """Apply new theme rules to the stored reviews, and show changed labels."""
     changes = maintenance.retag(Warehouse.open(spark, args.warehouse).reviews, _rules(spark, args))
-    changes.show(_SHOWN_ROWS, truncate=False)
+    _present(changes, args)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Write the stored reviews into monthly folders, and show the manifest."""
     months = maintenance.MonthlyArchive(spark, args.output)
     months.write(Warehouse.open(spark, args.warehouse).reviews.read())
-    months.manifest().orderBy("review_month").show(_SHOWN_ROWS)
+    _present(months.manifest(), args)
 
 
 def publish_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Copy the banks and reviews that a relational database lacks into it."""
-    source = Warehouse.open(spark, args.warehouse)
-    database = Database(spark, args.url, read_properties(args.properties) if args.properties else None)
+    """Copy the banks and reviews that a relational database lacks into it, and verify it."""
+    source, database = Warehouse.open(spark, args.warehouse), _database(spark, args)
     refused = publish.publish(database, source.banks.read(), source.reviews.read()).refused
-    print(f"{refused.count()} reviews were refused for naming an unknown bank")
+    path = source.derived_path("unpublished")
+    print(f"{save_rows(refused, path).count()} reviews name an unknown bank; they are saved at {path}")
+    _present(publish.verify_database(database), args)
+
+
+def create_database(spark: SparkSession, args: Namespace) -> None:
+    """Create the tables in a relational database, add the registry's banks, and show the refused entries."""
+    database, entries = _database(spark, args), screen_registry(_registry(spark, args))
+    publish.create_tables(database)
+    publish.add_banks(database, bank_dimension(entries))
+    _present(entries.where("reason IS NOT NULL"), args)
+
+
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load staged reviews straight into a relational database and verify it; refused rows go to the output."""
+    staged = read_rows(spark, args.input, schemas.STAGED_REVIEWS)
+    _present(publish.load_database(_database(spark, args), staged, _rules(spark, args), args.output).verification, args)
 
 
 def write_report(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +184,7 @@ def write_outline(spark: SparkSession, args: Namespace) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Run all four stages, or resume them after a stop."""
+    """Run all four stages on the whole feed, or resume them after a stop."""
     FullRun(
         spark,
         feed_paths=args.feed,
@@ -172,6 +197,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         locale=_locale(args),
         per_app=args.per_app or None,
         threshold=args.threshold,
+        feed_format=args.feed_format,
     ).run(args.stage)
 
 
@@ -217,20 +243,24 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(option, **OPTIONS[option])
         return sub
 
-    add("run", run, f"--feed --registry --output --banks --stage --per-app {LOCALE} {ANALYSIS}")
+    feed = f"--feed --feed-format --registry --output {LOCALE}"
+    add("run", run, f"{feed} --banks --stage --per-app {ANALYSIS}").set_defaults(per_app=0)
     add("ingest", ingest, f"--input --registry --output {LOCALE}")
-    add("collect", collect_reviews, f"--feed --registry --output --per-app {LOCALE} --format")
+    add("ingest-feed", ingest_feed, feed)
+    add("collect", collect_reviews, f"{feed} --per-app --format")
     add("clean", clean, "--input --output --format")
     add("check", check_quality, "--input --min-rows")
     add("score", score, f"--input --output {SCORER}")
-    add("analyze", analyze_reviews, f"--input --output {ANALYSIS} --format")
-    add("create-warehouse", create_warehouse, "--registry --warehouse")
-    add("load", load, "--input --warehouse --staged --rules")
-    add("verify", verify, "--warehouse")
+    add("analyze", analyze_reviews, f"--input --output --scores {ANALYSIS} --format")
+    add("create-warehouse", create_warehouse, "--registry --warehouse --save")
+    add("load", load, "--input --warehouse --staged --rules --save")
+    add("verify", verify, "--warehouse --save")
     add("backfill", backfill, "--warehouse --rules --threshold")
-    add("retag", retag, "--warehouse --rules")
-    add("archive", archive, "--warehouse --output")
-    add("publish", publish_warehouse, "--warehouse --url --properties")
+    add("retag", retag, "--warehouse --rules --save")
+    add("archive", archive, "--warehouse --output --save")
+    add("publish", publish_warehouse, "--warehouse --url --properties --save")
+    add("create-database", create_database, "--registry --url --properties --save")
+    add("load-database", load_database, "--input --output --url --properties --rules --save")
     add("report", write_report, "--input --output --rules --summary --format")
     add("outline", write_outline, "--input --output --rules")
     streams = add("stream", stream, f"--input --output --every --max-files --registry --rules {SCORER} {LOCALE}")
@@ -256,6 +286,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _present(result: DataFrame, args: Namespace) -> None:
+    """Show the first rows of a result, after saving all of them if asked to."""
+    shown = save_rows(result, args.save) if args.save else result
+    shown.orderBy(shown.columns[0]).show(_SHOWN_ROWS, truncate=False)
+
+
 def _print_checks(checks: DataFrame) -> int:
     results = checks.collect()
     for name, observed, passed in results:
@@ -263,6 +299,10 @@ def _print_checks(checks: DataFrame) -> int:
     return 0 if all(result.passed for result in results) else 1
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, args.url, read_properties(args.properties) if args.properties else None)
+
+
 def _locale(args: Namespace) -> Locale:
     return Locale(args.lang, args.country)
 

@@ -6,13 +6,17 @@ class StarsiftError(Exception):
 
 
 class InputError(StarsiftError):
-    """An input cannot be used: wrong columns, no banks, too many rules."""
+    """An input cannot be used: wrong columns, no banks, an impossible setting."""
 
 
 class MissingInputError(InputError):
     """An input path does not exist."""
 
 
+class MissingColumnsError(InputError):
+    """An input lacks declared columns."""
+
+
 class OutputError(StarsiftError):
     """An output location cannot be written safely."""
 

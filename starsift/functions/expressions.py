@@ -47,13 +47,23 @@ def each(values: ColumnOrName) -> Column:
     return F.explode(F.concat(values))
 
 
+def count_up_to(ascending: ColumnOrName, value: ColumnOrName) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) <= column(value), further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:
     """A constant-time lookup of string keys, giving null for an unknown key.
 
     Spark searches a map literal entry by entry, so the entries are dealt into many tiny maps by a
     checksum that Python and Spark compute alike.
     """
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) + 1)]
+    buckets: list[dict[str, Any]] = [{} for _ in range(min(len(entries), 1024) + len(entries) // 8 + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     maps = constant(buckets, f"array<map<string,{value_type}>>")

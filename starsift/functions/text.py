@@ -44,12 +44,12 @@ def strip_noise(lowered: ColumnOrName) -> Column:
     return F.regexp_replace(lowered, _NOISE, "")
 
 
-def words(text: ColumnOrName) -> Column:
-    """The lower-cased words of three or more characters, in order, without links and punctuation."""
+def words(text: ColumnOrName, shortest: int = 3) -> Column:
+    """The lower-cased words of ``shortest`` or more characters, in order, without links and punctuation."""
     fused = constant(FUSED_WORDS, "array<string>")
 
     def extract(plain: Column) -> Column:
-        return F.regexp_extract_all(plain, F.lit(f"[{WORD_CHARACTERS}]{{3,}}"), 0)
+        return F.regexp_extract_all(plain, F.lit(f"[{WORD_CHARACTERS}]{{{shortest:d},}}"), 0)
 
     def unfuse(found: Column) -> Column:
         opening = f"(?<![^ ])(?=(?:{'|'.join(FUSED_WORDS)})(?![^ ]))..."
@@ -59,6 +59,11 @@ def words(text: ColumnOrName) -> Column:
     return bind(extract(strip_noise(lowercase(text))), unfuse)
 
 
+def sentences(text: ColumnOrName) -> Column:
+    """The parts between full stops, exclamation and question marks and line breaks, even inside links."""
+    return F.split(text, r"[.!?\r\n]+")
+
+
 def letter_runs(text: ColumnOrName) -> Column:
     """Every run of the letters a to z in the lower-cased text."""
     return F.regexp_extract_all(lowercase(text), F.lit("[a-z]+"), 0)

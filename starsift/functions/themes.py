@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError
 from starsift.functions.expressions import ColumnOrName, column, constant, sql_text
 from starsift.functions.ratings import is_low_rating
 
@@ -19,12 +19,11 @@ NO_THEME = "General/Other"
 # Phrases that make a low rating a complaint about speed.
 SPEED_PHRASES = ("slow", "loading", "transfer", "takes time", "delay")
 
-# Rules travel inside the query plan, and every keyword is tried on every review.
-MAX_THEMES = 1_000
-MAX_KEYWORDS = 10_000
+# Up to this many keywords are written into the query plan and all tried on every review.
+INLINE_KEYWORDS = 300
 
 
-@dataclass(frozen=True)
+@dataclass
 class ThemeRules:
     """Themes in label order, each with the lower-case keywords that indicate it.
 
@@ -36,19 +35,25 @@ class ThemeRules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> ThemeRules:
         """Read rules from the columns ``theme_id`` (the order), ``theme`` and ``keywords``."""
-        bounded = rules.select("theme_id", "theme", F.slice("keywords", 1, MAX_KEYWORDS + 1).alias("keywords"))
-        rows = bounded.take(MAX_THEMES + 1)
-        if len(rows) > MAX_THEMES or sum(len(row.keywords) for row in rows) > MAX_KEYWORDS:
-            raise InputError(f"A rule set may hold at most {MAX_THEMES} themes and {MAX_KEYWORDS} keywords")
-        keywords: dict[str, list[str]] = {}
-        for _, theme, listed in sorted(rows, key=lambda row: row.theme_id):
-            keywords.setdefault(theme, []).extend(word for word in listed if word is not None)
-        return cls({theme: tuple(dict.fromkeys(listed)) for theme, listed in keywords.items()})
+        bounded = rules.select("theme_id", "theme", F.slice("keywords", 1, INLINE_KEYWORDS + 1).alias("keywords"))
+        rows = bounded.take(INLINE_KEYWORDS + 1)
+        if sum(max(len(row.keywords), 1) for row in rows) > INLINE_KEYWORDS:
+            return _RuleTable(rules)
+        return cls(_by_theme(rows))
 
     @property
     def names(self) -> list[str]:
         return list(self.keywords)
 
+    @property
+    def are_few(self) -> bool:
+        """Whether trying every keyword on every text is cheaper than an index."""
+        return sum(max(len(listed), 1) for listed in self.keywords.values()) <= INLINE_KEYWORDS
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The rules as rows of ``theme_id``, ``theme`` and ``keywords``."""
+        return spark.tvf.posexplode(self.as_column()).selectExpr("pos AS theme_id", "col.*")
+
     def only(self, *themes: str) -> ThemeRules:
         """The rules of just these themes."""
         return ThemeRules({theme: listed for theme, listed in self.keywords.items() if theme in themes})
@@ -81,6 +86,29 @@ class ThemeRules:
         return F.expr(f"concat({', '.join(parts)})")
 
 
+class _RuleTable(ThemeRules):
+    """Rules that stay in their table for tagging. Only reports about the rules themselves fetch them."""
+
+    are_few = False
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    @cached_property
+    def keywords(self) -> Mapping[str, Sequence[str]]:
+        return _by_theme(self._table.select("theme_id", "theme", "keywords").collect())
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return self._table.selectExpr("min(theme_id) OVER (PARTITION BY theme) AS theme_id", "theme", "keywords")
+
+
+def _by_theme(rows: Iterable[tuple[int, str, list[str | None]]]) -> dict[str, tuple[str, ...]]:
+    keywords: dict[str, list[str]] = {}
+    for _, theme, listed in sorted(rows, key=lambda row: row[0]):
+        keywords.setdefault(theme, []).extend(word for word in listed if word is not None)
+    return {theme: tuple(dict.fromkeys(listed)) for theme, listed in keywords.items()}
+
+
 # The standard themes of banking-app reviews, in label order, with their keywords.
 BANKING_THEMES = ThemeRules(
     {

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.errors import InputError
 from starsift.functions.expressions import named
 from starsift.functions.text import letter_runs
 from starsift.operators.ranking import top_per_group
 from starsift.operators.sentiment import classify
-from starsift.operators.word_lists import INLINE_WORDS, WordList
+from starsift.operators.word_lists import INLINE_BYTES, WordList
 
 BatchModel = Callable[[list[str]], Iterable[tuple[str, float]]]
 
@@ -33,8 +32,8 @@ class LexiconScorer:
     A net of 0 or more is ``POSITIVE``. The confidence, ``1 - 0.5 / (|net| + 1)``, starts at 0.5.
     """
 
-    def __init__(self, lexicon: DataFrame, inline_limit: int = INLINE_WORDS):
-        self._polarities = WordList(lexicon, "polarity", inline_limit)
+    def __init__(self, lexicon: DataFrame, inline_bytes: int = INLINE_BYTES):
+        self._polarities = WordList(lexicon, "polarity", inline_bytes)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         words = reviews.withColumn("_net", letter_runs("review"))
@@ -46,6 +45,11 @@ class LexiconScorer:
         summed = weighed.withColumn("_net", F.expr("aggregate(_net, 0L, (net, polarity) -> net + polarity)"))
         return summed.withColumns(verdict).drop("_net")
 
+    def in_batches(self, batch_size: int = 1024) -> Scorer:
+        """The same rule as a batch model in Python, unless the lexicon is too large to send to every task."""
+        entries = self._polarities.entries
+        return self if entries is None else ModelScorer(LexiconModel(entries), batch_size)
+
 
 @dataclass(frozen=True)
 class LexiconModel:
@@ -53,13 +57,6 @@ class LexiconModel:
 
     polarities: Mapping[str, int]
 
-    @classmethod
-    def from_table(cls, lexicon: DataFrame) -> LexiconModel:
-        rows = lexicon.select("word", "polarity").take(INLINE_WORDS + 1)
-        if len(rows) > INLINE_WORDS:
-            raise InputError(f"Use LexiconScorer for a lexicon of more than {INLINE_WORDS} words")
-        return cls(dict(rows))
-
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, float]]:
         for text in texts:
             net = sum(self.polarities.get(word, 0) for word in re.findall("[a-z]+", text.lower()))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import constant
 from starsift.functions.themes import ThemeRules
 from starsift.models.vectors import dense_sums, inner_products
-from starsift.operators.relational import where_once
-from starsift.operators.tfidf import Vocabulary
-from starsift.operators.themes import mentions, tag, untagged
+from starsift.operators.tfidf import Vocabulary, store_tokens
+from starsift.operators.themes import mentions, tag
 from starsift.operators.tokens import Tokenizer
 
 
@@ -18,13 +17,13 @@ def suggest_themes(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer)
 
     Ties go by rule order. A review that shares no term with any theme gets no suggestion.
     """
-    vocabulary = Vocabulary.fit(tokenizer.tokenize(reviews))
-    tagged = where_once(tag(reviews, rules), F.size("themes") > 0)
-    sums = dense_sums(mentions(vocabulary.vectorize(tokenizer.tokenize(tagged))), "theme", len(vocabulary))
+    prepared = store_tokens(tokenizer.tokenize(tag(reviews, rules)), "review_id", "bank", "themes")
+    vocabulary = Vocabulary.fit(prepared)
+    sums = dense_sums(mentions(vocabulary.vectorize(prepared.where("size(themes) > 0"))), "theme", len(vocabulary))
     names = [theme for theme in rules.names if theme in sums]
     profiles = [sums[theme] / np.linalg.norm(sums[theme]) for theme in names]
 
-    candidates = vocabulary.vectorize(tokenizer.tokenize(untagged(reviews, rules)))
+    candidates = vocabulary.vectorize(prepared.where("size(themes) = 0"))
     nearest = "array_min(transform(products, (cosine, i) -> struct(-round(cosine, 6), i AS i))).i"
     return (
         inner_products(candidates, ["review_id", "bank"], profiles)

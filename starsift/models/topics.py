@@ -1,44 +1,51 @@
 """Topics in the reviews that no rule tags, as candidates for new themes."""
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, named
 from starsift.functions.themes import ThemeRules
-from starsift.operators.tfidf import Vocabulary, cells
+from starsift.operators.tfidf import cells, store_tokens
 from starsift.operators.themes import untagged
 from starsift.operators.tokens import Tokenizer
-from starsift.sources.scratch import materialize
 
 LEADING_TERMS = 10
 # The online fit takes this many mini-batches, which together make this many passes over the reviews.
 _STEPS, _PASSES = 20, 3
+# Words are hashed into four times as many features as there are words, within these powers of two.
+_MIN_BITS, _MAX_BITS = 12, 18
 
 
 def discover_topics(
-    reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, topics: int = 10, min_words: int = 3, seed: int = 0
+    reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, topics: int = 10, seed: int = 0
 ) -> DataFrame:
     """Fit an LDA model to the untagged reviews and return one row per bank and topic.
 
     ``reviews`` counts the bank's untagged reviews in which the topic is the heaviest, and ``share_pct``
-    is its part of all their weight. Reviews with fewer than ``min_words`` known words, such as "great",
-    are about nothing in particular; they get a row with a null topic, so a bank's shares add up to 100.
+    is its part of all their weight. Every review with a word is fitted and assigned, and every word counts:
+    hashing bounds the model instead of a vocabulary cut. Reviews without any word get a row with a null
+    topic, so a bank's shares add up to 100.
     """
-    tokenized = tokenizer.tokenize(untagged(reviews, rules))
-    vocabulary = Vocabulary.fit(tokenized, phrases=False)
-    counted = materialize(vocabulary.count(tokenized).selectExpr("bank", "counts AS features"), "untagged")
-    is_wordy = F.size(cells("features")) >= min_words
-    documents = counted.where(is_wordy)
+    tokenized = store_tokens(tokenizer.tokenize(untagged(reviews, rules)), "bank")
+    words = tokenized.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    bits = min(max(words.count().bit_length() + 2, _MIN_BITS), _MAX_BITS)
+    hashing = HashingTF(numFeatures=2**bits, inputCol="tokens", outputCol="features")
+    documents = hashing.transform(tokenized.where("size(tokens) > 0"))
 
     names: list[list[str]] = []
-    weights = counted.where(~is_wordy).selectExpr("bank", "int(NULL) AS topic_id", "1D AS weight", "true AS heaviest")
+    wordless = tokenized.where("size(tokens) = 0")
+    weights = wordless.selectExpr("bank", "int(NULL) AS topic_id", "1D AS weight", "true AS heaviest")
     if not documents.isEmpty():
         lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_PASSES / _STEPS, learningOffset=2.0, seed=seed)
         model = lda.fit(documents)
-        described = sorted(model.describeTopics(LEADING_TERMS).collect())
-        names = [[vocabulary.terms[index] for index in topic.termIndices] for topic in described]
+        leading = [topic.termIndices for topic in sorted(model.describeTopics(LEADING_TERMS).collect())]
+        hashed = hashing.transform(words.withColumn("tokens", F.array("word"))).select("*", F.inline(cells("features")))
+        shown = hashed.where(F.col("index").isin([index for indices in leading for index in indices]))
+        commonest = dict(shown.groupBy("index").agg(F.expr("max(struct(count, word)).word")).collect())
+        names = [[commonest[index] for index in indices if index in commonest] for indices in leading]
         weights = weights.union(
             model.transform(documents)
             .withColumn("mix", vector_to_array(F.col("topicDistribution")))

@@ -1,14 +1,18 @@
-"""Proposing keywords for the theme rules, from the company that words keep.
+"""Proposing keywords for the theme rules, from the company that words keep and from their spelling.
 
 A word's meaning is its vector of positive pointwise mutual information with the words around it
-(Levy, Goldberg and Dagan, 2015). Unlike word2vec this needs only counts and joins, gives the same
-answer on every run, and holds no vocabulary in one process.
+(Levy, Goldberg and Dagan, 2015). Each context names its position, so two words are similar if they can
+stand in each other's place, not if they merely stand side by side. Unlike word2vec this needs only counts
+and joins, gives the same answer on every run, and holds no vocabulary in one process.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant, named
+from starsift.functions.expressions import named
+from starsift.functions.text import lowercase, words
 from starsift.functions.themes import ThemeRules
 from starsift.operators.ranking import top_per_group
 from starsift.operators.relational import lookup
@@ -21,94 +25,117 @@ CONTEXT_SMOOTHING = 0.75
 
 # A word this many times rarer than a keyword may be its misspelling, but is too rare for a synonym.
 RARITY = 10
-MIN_SYNONYM_SIMILARITY = 0.15
-
-# Whether `word` is worth comparing with `seed`. A rare one must be one slip of the finger away,
-# or have two letters swapped.
-_IS_CANDIDATE = f"""
-    occurrences * {RARITY} > seed.occurrences
-    OR length(seed.word) >= 4 AND CASE levenshtein(word, seed.word, 2)
-        WHEN 1 THEN true
-        WHEN 2 THEN sort_array(split(word, '')) = sort_array(split(seed.word, '')) END"""
-
-
-def word_vectors(tokenized: DataFrame, window: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Sparse word vectors (``word``, ``context``, ``weight``), and each word's ``occurrences``."""
-    # The empty context counts the word itself.
-    around = ", ".join(f"get(tokens, i + {step})" if step else "''" for step in range(-window, window + 1))
-    pairs = (
-        tokenized.selectExpr("tokens", "posexplode(concat(tokens)) AS (i, word)")
-        .selectExpr("word", f"explode(array({around})) AS context")
-        .where("context IS NOT NULL")
-        .groupBy("word", "context")
-        .agg(F.count("*").alias("n"))
+MIN_SYNONYM_SIMILARITY = 0.45
+# Among words this short nearly every slip gives another real word, so it must also share a context.
+SHORT_WORD = 3
+
+# Whether `word` is one slip of the finger away from `meant`, or has two of its letters swapped.
+_IS_SLIP = """
+    CASE levenshtein(word, meant, 2) WHEN 1 THEN true
+    WHEN 2 THEN sort_array(split(word, '')) = sort_array(split(meant, '')) END"""
+
+
+def context_counts(tokenized: DataFrame, window: int = 2) -> DataFrame:
+    """How often each ``word`` has each ``context``, such as ``-1 my``; the empty context counts the word itself."""
+    steps = range(-window, window + 1)
+    around = ", ".join(f"'{step} ' || get(tokens, i + {step})" if step else "''" for step in steps)
+    pairs = tokenized.selectExpr("tokens", "posexplode(concat(tokens)) AS (i, word)").selectExpr(
+        "word", f"explode(array({around})) AS context"
     )
-    pairs = materialize(pairs, "contexts")
-    words = pairs.groupBy("word").agg(
-        *named(occurrences="sum(IF(context = '', n, 0))", contexts="sum(IF(context = '', 0, n))")
+    return materialize(pairs.dropna().groupBy("word", "context").agg(F.count("*").alias("n")), "contexts")
+
+
+def word_vectors(counts: DataFrame) -> DataFrame:
+    """Sparse word vectors of unit length: ``word``, ``context`` and ``weight``."""
+    cells = counts.where("context != ''")
+    contexts = cells.groupBy("context").agg(F.pow(F.sum("n"), CONTEXT_SMOOTHING).alias("pull"))
+    contexts = materialize(contexts, "context-totals")
+    mass = contexts.agg(F.sum("pull")).first()[0] or 1.0
+    totals = materialize(cells.groupBy("word").agg(F.sum("n").alias("total")), "word-totals")
+    cells = lookup(lookup(cells, totals, "word", spread_by="context"), contexts, "context", spread_by="word")
+    cells = cells.selectExpr("word", "context", f"ln(n / total / pull * {mass!r}D) AS weight").where("weight > 0")
+    cells = materialize(cells, "word-vectors")
+    lengths = materialize(cells.groupBy("word").agg(*named(length="sqrt(sum(weight * weight))")), "lengths")
+    return lookup(cells, lengths, "word", spread_by="context").selectExpr(
+        "word", "context", "weight / length AS weight"
     )
-    words = materialize(words, "words")
-    mass = words.agg(F.sum(F.pow("contexts", CONTEXT_SMOOTHING))).first()[0] or 1.0
-
-    shares = words.selectExpr("word AS context", f"pow(contexts, {CONTEXT_SMOOTHING}) / {mass!r}D AS chance")
-    cells = lookup(pairs.where("context != ''"), words.select("word", "contexts"), "word", spread_by="context")
-    cells = lookup(cells, shares, "context", spread_by="word")
-    vectors = cells.selectExpr("word", "context", "ln(n / contexts / chance) AS weight").where("weight > 0")
-    return materialize(vectors, "word-vectors"), words.drop("contexts")
 
 
 def propose_keywords(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, per_keyword: int = 10) -> DataFrame:
-    """The likeliest misspellings and synonyms of each keyword, among the words that no rule matches yet.
+    """The likeliest misspellings and synonyms of each keyword, among the wordings that no rule matches yet.
 
-    A word is proposed once, for the keyword that it resembles most; a phrase stands by its last word.
-    Misspellings are ranked by how often they occur, synonyms by the cosine of their vectors.
+    Keywords of any length are searched. A phrase has a meaning as a whole, and a slip in any of its words.
+    A wording is proposed once, for the keyword that it resembles most. Misspellings are ranked by how often
+    they occur, synonyms by the cosine of their vectors, which is 0 without a shared context.
     """
-    vectors, words = word_vectors(tokenizer.tokenize(reviews))
-    words = words.join(vectors.groupBy("word").agg(*named(norm="sqrt(sum(weight * weight))")), "word")
-    words = materialize(words, "words")
-
-    candidates = (
-        untagged(words, rules, text="word")
-        .withColumn("seeds", _seeds(rules, tokenizer, words))
-        .selectExpr("word", "occurrences", "norm", f"explode(filter(seeds, seed -> {_IS_CANDIDATE})) AS seed")
-        .where("NOT array_contains(split(seed.keyword, ' '), word)")
-        .selectExpr(
-            "word",
-            "occurrences",
-            "seed.theme",
-            "seed.keyword",
-            "seed.word AS seed",
-            "norm * seed.norm AS norms",
-            f"occurrences * {RARITY} <= seed.occurrences AS rare",
-        )
+
+    def tokenize(rows: DataFrame, text: str) -> DataFrame:
+        return tokenizer.lemmatize(rows.withColumn("tokens", words(_fuse_phrases(text, rules), shortest=1)))
+
+    counts = context_counts(tokenize(reviews, "review"))
+    occurrences = counts.where("context = ''").selectExpr("word", "n AS occurrences")
+    keywords = rules.as_table(reviews.sparkSession).selectExpr("theme", "explode(keywords) AS keyword")
+    seeds = tokenize(keywords, "keyword").selectExpr("theme", "keyword", "array_join(tokens, '_') AS seed")
+    seeds = materialize(seeds.join(occurrences.toDF("seed", "seed_occurrences"), "seed"), "seeds")
+    similarities = materialize(_similarities(word_vectors(counts), seeds), "similarities")
+
+    slips = _slips(counts, seeds).join(similarities, ["seed", "word"], "left").fillna(0.0, ["similarity"])
+    slips = slips.where(f"length(keyword) > {SHORT_WORD} OR similarity > 0")
+    synonyms = (
+        similarities.where((F.col("similarity") >= MIN_SYNONYM_SIMILARITY) & F.col("word").rlike(r"^\p{L}{2,}$"))
+        .join(seeds, "seed")
+        .join(occurrences, "word")
+        .where(f"occurrences * {RARITY} > seed_occurrences")
+        .selectExpr("*", "'synonym' AS kind", "word AS proposal")
     )
-    compared = _with_similarity(materialize(candidates, "candidates"), vectors).where(
-        f"rare OR similarity >= {MIN_SYNONYM_SIMILARITY}"
+    candidates = synonyms.unionByName(slips.select(*synonyms.columns)).withColumn("tokens", F.array("proposal"))
+    candidates = untagged(
+        tokenizer.stop_words.remove(candidates, "tokens").where("size(tokens) > 0"), rules, "proposal"
     )
-    best = compared.groupBy("word", "occurrences").agg(*named(best="max(struct(similarity, rare, theme, keyword))"))
-    proposals = best.selectExpr(
-        "best.theme",
-        "best.keyword",
-        "IF(best.rare, 'misspelling', 'synonym') AS kind",
-        "IF(best.rare, regexp_replace(best.keyword, '[^ ]+$', '') || word, word) AS proposal",
-        "best.similarity",
-        "occurrences",
+    best = candidates.groupBy("proposal").agg(*named(best="max(struct(similarity, kind, theme, keyword, occurrences))"))
+    proposals = best.select(
+        "best.theme", "best.keyword", "best.kind", "proposal", "best.similarity", "best.occurrences"
     )
     order = [F.expr("IF(kind = 'synonym', similarity, occurrences)").desc(), "proposal"]
     return top_per_group(proposals, ["theme", "keyword", "kind"], order, per_keyword, "proposal_rank")
 
 
-def _seeds(rules: ThemeRules, tokenizer: Tokenizer, words: DataFrame) -> Column:
-    """A constant array of the keywords whose last word occurs, each with that word's row of ``words``."""
-    keywords = words.sparkSession.tvf.inline(rules.as_column()).selectExpr("theme", "explode(keywords) AS keyword")
-    tokenized = tokenizer.tokenize(keywords, "keyword")
-    seeds = tokenized.selectExpr("theme", "keyword", "try_element_at(tokens, -1) AS word").join(words, "word")
-    return constant([seed.asDict() for seed in seeds.collect()], f"array<{seeds.schema.simpleString()}>")
+def _fuse_phrases(text: str, rules: ThemeRules) -> Column:
+    """The lower-cased text with an underscore for each space inside a keyword."""
+    spaces = [
+        f"(?<={re.escape(keyword[: space.end()])})(?={re.escape(keyword[space.end() :])})"
+        for listed in rules.keywords.values()
+        for keyword in listed
+        for space in re.finditer(r"(?<=\w) (?=\w)", keyword)
+    ]
+    return F.regexp_replace(lowercase(text), f" (?:{'|'.join(spaces)})", "_") if spaces else lowercase(text)
+
+
+def _similarities(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The cosine of each ``seed`` with every ``word`` that shares a context with it."""
+    pulls = sized(vectors.toDF("seed", "context", "pull").join(seeds, "seed", "left_semi"), "seed-vectors")
+    shared = lookup(vectors, pulls, "context", spread_by="word")
+    return shared.groupBy("seed", "word").agg(*named(similarity="round(sum(weight * pull), 6)"))
 
 
-def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the cosine of ``word`` and ``seed``; pairs without a common context drop out."""
-    pulls = vectors.toDF("seed", "context", "pull").join(candidates.select("seed").distinct(), "seed")
-    cells = lookup(vectors, candidates, "word", spread_by="context")
-    shared = lookup(cells, sized(pulls, "seed-vectors"), ["seed", "context"], spread_by="word")
-    return shared.groupBy(*candidates.columns).agg(*named(similarity="round(sum(weight * pull) / norms, 6)"))
+def _slips(counts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rare words one slip away from a keyword's word, and beside its neighbour if the keyword is a phrase.
+
+    Such words become equal when at most one letter is left out of each, so they meet in an equi-join.
+    """
+
+    def shortened(name: str) -> str:
+        without = f"transform(sequence(1, length({name}) + 1), at -> overlay({name}, '', at, 1))"
+        return f"explode(array_distinct({without})) AS shortened"
+
+    parts = seeds.selectExpr("*", "split(seed, '_') AS parts").selectExpr("*", "posexplode(parts) AS (i, meant)")
+    beside = "coalesce('-1 ' || get(parts, i - 1), '1 ' || get(parts, i + 1), '') AS context"
+    parts = materialize(parts.selectExpr("*", beside, shortened("meant")), "seed-words")
+    seen = counts.join(parts, "context", "left_semi").selectExpr("*", shortened("word"))
+    slips = lookup(seen, parts, ["context", "shortened"], spread_by="word")
+    return slips.where(f"n * {RARITY} <= seed_occurrences AND {_IS_SLIP}").selectExpr(
+        "*",
+        "n AS occurrences",
+        "'misspelling' AS kind",
+        "array_join(transform(parts, (part, j) -> IF(j = i, word, part)), ' ') AS proposal",
+    )

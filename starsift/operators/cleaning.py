@@ -11,7 +11,7 @@ from starsift.functions.expressions import ColumnOrName, named
 from starsift.functions.text import has_text
 from starsift.operators.feed import REVIEWS_PER_APP
 from starsift.operators.ranking import number_rows
-from starsift.operators.relational import lookup, within_range_of
+from starsift.operators.relational import lookup
 from starsift.sources.scratch import materialize
 
 # Rows equal in these columns, nulls included, are copies of one review. The time is compared in full.
@@ -42,19 +42,21 @@ def surviving_reviews(raw: DataFrame, arrival: Sequence[str] = ("ingest_seq",))
 def clean(
     raw: DataFrame,
     arrival: Sequence[str] = ("ingest_seq",),
-    order: Sequence[ColumnOrName] = ("ingest_seq",),
+    order: Sequence[ColumnOrName] = ("ingest_seq", "bank"),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The surviving reviews with gap-free ids in ``order``. Missing or odd ratings and dates stay."""
+    """The surviving reviews with gap-free ids in ``order``, and any ``arrival`` columns to ``keep``.
+
+    Missing or odd ratings and dates stay.
+    """
     numbered = number_rows(surviving_reviews(raw, arrival).drop("copies"), order, "review_id")
-    return numbered.withColumnRenamed("review_text", "review").select(*schemas.CLEANED_REVIEWS.names)
+    return numbered.withColumnRenamed("review_text", "review").select(*schemas.CLEANED_REVIEWS.names, *keep)
 
 
 def unseen_reviews(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """The surviving reviews, keyed by content, whose ``review_key`` is not among the stored ones."""
     keyed = surviving_reviews(raw).withColumn("review_key", review_key())
-    days = raw.select(utc_day("posted_at").alias("review_date"))
-    seen = within_range_of(stored.select("review_key", "review_date"), days, "review_date")
-    unseen = keyed.join(seen.select("review_key"), "review_key", "left_anti")
+    unseen = keyed.join(stored.select("review_key"), "review_key", "left_anti")
     return unseen.withColumnRenamed("review_text", "review").select(*schemas.KEYED_REVIEWS.names)
 
 
@@ -64,7 +66,7 @@ def cleaning_kpis(raw: DataFrame, registry: DataFrame, per_app: int = REVIEWS_PE
     ``loss_rate`` is the share of all raw rows that is lost. ``blank_rate`` is the share of blank texts
     among the rows that remain once copies and null texts are gone.
     """
-    counts = first_copies(raw).agg(
+    counts = first_copies(raw, arrival=()).agg(
         *named(raw_count="coalesce(sum(copies), 0)", reviews="count(*)", texts="count(review_text)"),
         F.count_if(has_text("review_text")).alias("clean_count"),
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.expressions import named
-from starsift.operators.ranking import top_per_group
+from starsift.functions.ratings import is_valid_rating
+from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.relational import lookup
 
 # The store that feeds come from, and how many of each app's newest reviews a collection aims for.
@@ -54,6 +55,47 @@ def collect_reviews(
     )
 
 
+def lines_by_app(landed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per app that is ``registered`` or has landed: its intact and corrupt lines. Both are 0 if nothing landed."""
+    counts = named(intact_lines="count_if(corrupt_line IS NULL)", corrupt_lines="count(corrupt_line)")
+    apps = registry.selectExpr("app_id", "true AS registered").distinct()
+    return apps.join(landed.groupBy("app_id").agg(*counts), "app_id", "full").fillna(False).fillna(0)
+
+
+def rating_changes(records: DataFrame) -> DataFrame:
+    """Per app: its reviews, their edits, and how many of those raised, lowered or kept a valid rating.
+
+    Records of one review that are equal in text, stars and time are one version. Versions are numbered
+    across the whole table and joined to their predecessors, so no task has to hold a review's history.
+    """
+    review = ["app_id", "store_review_id"]
+    text = F.unhex(F.sha2("content", 256)).alias("text")
+    versions = records.where("store_review_id IS NOT NULL").groupBy(*review, text, "score", "posted_at")
+    versions = versions.agg(F.min("ingest_seq").alias("ingest_seq")).drop("text")
+    numbered = number_rows(versions, [*review, "posted_at", "ingest_seq"], "place")
+    # Each version stands at its own place, and as one and two steps back at the next two.
+    windows = numbered.selectExpr("*", "explode(array(0, 1, 2)) AS back").groupBy(*review, F.expr("place + back"))
+    valid = F.when(is_valid_rating("score"), F.col("score"))
+    new, old = (F.max(F.when(F.col("back") == back, valid)) for back in (0, 1))
+    steps = windows.agg(*named(nearest="min(back)", earlier="max(back)"), (new - old).alias("change"))
+    return (
+        steps.where("nearest = 0")
+        .groupBy("app_id")
+        .agg(
+            *named(
+                reviews="count_if(earlier = 0)",
+                edited_reviews="count_if(earlier = 1)",
+                edits="count_if(earlier > 0)",
+                raised="count_if(change > 0)",
+                lowered="count_if(change < 0)",
+                unchanged="count_if(change = 0)",
+                unrated="count_if(earlier > 0) - count(change)",
+                avg_change="avg(change)",
+            )
+        )
+    )
+
+
 def latest_versions(records: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
     """Each store review once: the ``columns`` of its latest edit, beside ``totals`` over all its records.
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_start
+from starsift.functions.expressions import named
 from starsift.functions.themes import NO_THEME
+from starsift.operators import tfidf
 from starsift.operators.ranking import top_of_small_groups, top_per_group
 from starsift.operators.relational import lookup
-from starsift.operators.tfidf import ANY_TERM, Vocabulary, sum_vectors, term_counts
+from starsift.operators.tfidf import ANY_TERM, term_counts
 from starsift.sources.scratch import materialize, sized
 
 KEYWORDS_PER_GROUP = 15
@@ -17,25 +19,30 @@ MIN_REVIEWS = 3
 
 
 def top_keywords(
-    vectorized: DataFrame, vocabulary: Vocabulary, by: Sequence[str], limit: int = KEYWORDS_PER_GROUP
+    weights: DataFrame, by: Sequence[str], limit: int = KEYWORDS_PER_GROUP, vocabulary_size: int = tfidf.VOCABULARY_SIZE
 ) -> DataFrame:
-    """Each group's terms with the largest summed TF-IDF weight."""
-    scores = sum_vectors(vectorized, by).withColumn("term", vocabulary.term_at("index"))
-    ranked = top_of_small_groups(scores, by, _largest_first("score"), limit, "keyword_rank")
+    """Each group's terms with the largest sum of TF-IDF ``weights``."""
+    scores = weights.groupBy(*by, "term").agg(*named(score="sum(weight)", reviews="count(*)"))
+    top = top_of_small_groups if vocabulary_size <= tfidf.MAX_VOCABULARY_SIZE else top_per_group
+    ranked = top(scores, by, _largest_first("score"), limit, "keyword_rank")
     return ranked.select(*by, "term", "keyword_rank", "score", "reviews")
 
 
-def bank_keywords(tokenized: DataFrame, limit: int = KEYWORDS_PER_GROUP) -> DataFrame:
+def bank_keywords(
+    tokenized: DataFrame, limit: int = KEYWORDS_PER_GROUP, vocabulary_size: int = tfidf.VOCABULARY_SIZE
+) -> DataFrame:
     """Each bank's strongest keywords, from one vocabulary fitted over all banks."""
-    vocabulary = Vocabulary.fit(tokenized)
-    return top_keywords(vocabulary.vectorize(tokenized), vocabulary, ["bank"], limit).drop("reviews")
+    weights = tfidf.term_weights(tfidf.store_tokens(tokenized, "bank"), ["bank"], vocabulary_size)
+    return top_keywords(weights, ["bank"], limit, vocabulary_size).drop("reviews")
 
 
 def theme_keywords(analyzed: DataFrame, limit: int = KEYWORDS_PER_GROUP) -> DataFrame:
     """The strongest keywords per theme and sentiment class; untagged reviews form a theme of their own."""
-    vocabulary = Vocabulary.fit(analyzed)
-    themed = vocabulary.vectorize(analyzed).withColumn("theme", F.explode_outer("themes"))
-    return top_keywords(themed.fillna(NO_THEME, ["theme"]), vocabulary, ["theme", "final_sentiment"], limit)
+    keep = ["themes", "final_sentiment"]
+    weights = tfidf.term_weights(tfidf.store_tokens(analyzed, *keep), keep).withColumn(
+        "theme", F.explode_outer("themes")
+    )
+    return top_keywords(weights.fillna(NO_THEME, ["theme"]), ["theme", "final_sentiment"], limit)
 
 
 def distinctive_keywords(

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import ColumnOrName, constant
 from starsift.sources.scratch import materialize
 
+# Spark thins a window's rows out before its shuffle only up to this limit.
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SAMPLE_PER_SLICE = 100
+
 
 def top_of_small_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
@@ -24,10 +28,17 @@ def top_per_group(
 
     Every input partition nominates its own best rows, and a first shuffle thins the nominees out over
     all reducers. The task that ranks a hot group thus hears from the reducers, not from every split.
+    For a limit too high for Spark to do that, the nominees pass through 1,024 and then 32 heats.
     """
-    by_partition = rows.withColumn("_part", F.spark_partition_id())
-    nominees = top_of_small_groups(by_partition, [*group, "_part"], order, limit, rank).drop("_part", rank)
-    return top_of_small_groups(nominees, group, order, limit, rank)
+    heats = ["_part"]
+    if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        heats += ["_part % 1024", "_part % 32"]
+    nominees = rows.withColumn("_part", F.spark_partition_id())
+    for heat in heats:
+        nominees = top_of_small_groups(
+            nominees.withColumn("_part", F.expr(heat)), [*group, "_part"], order, limit, rank
+        )
+    return top_of_small_groups(nominees.drop("_part", rank), group, order, limit, rank)
 
 
 def top_rows(rows: DataFrame, ascending: Sequence[str], limit: int, rank: str) -> DataFrame:
@@ -56,12 +67,20 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     return placed.withColumn(name, F.col("_tick") + shift).drop("_slice", "_tick")
 
 
+def even_cuts(rows: DataFrame, key: str, count: int) -> list[int]:
+    """The values of a non-null integer at which all but the last of ``count`` about equal slices end.
+
+    They come from the values that hash lowest, so a job that is run again cuts at the same places.
+    """
+    sample = sorted(value for (value,) in rows.select(key).orderBy(F.xxhash64(key)).take(_SAMPLE_PER_SLICE * count))
+    return [sample[(len(sample) - 1) * number // count] if sample else 0 for number in range(1, count)]
+
+
 def consecutive_slices(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """Cut all rows into ``count`` slices of about equal size, by ascending values of a non-null integer."""
     if count == 1:
         return [rows]
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0] or [0] * len(shares)
+    cuts = even_cuts(rows, key, count)
     value = F.col(key)
     between = [(value > low) & (value <= high) for low, high in zip(cuts, cuts[1:])]
     return [rows.where(part) for part in (value <= cuts[0], *between, value > cuts[-1])]

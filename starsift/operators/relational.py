@@ -38,14 +38,3 @@ def where_once(rows: DataFrame, condition: Column) -> DataFrame:
     Spark pushes a plain filter below the projection by copying the column's expression into it.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
-
-
-def within_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """At least those stored rows whose value in a column, or null, also occurs in the batch.
-
-    A large table is cut to the batch's range of values, so Parquet statistics skip most of its files.
-    """
-    if fits_broadcast(stored):
-        return stored
-    lowest, highest = batch.agg(F.min(name), F.max(name)).first()
-    return stored.where(F.col(name).isNull() | F.col(name).between(lowest, highest))

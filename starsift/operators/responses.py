@@ -38,9 +38,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def extract_reviews(parsed: DataFrame, registry: DataFrame) -> DataFrame:
     """One raw review per record, for every registry entry of the response's app."""
     usable = parsed.select("app_id", "response_id", "records")
-    registered = lookup(usable, registry.select("app_id", "bank"), "app_id", spread_by="response_id")
-    records = registered.select("bank", "response_id", F.posexplode("records").alias("record_no", "record"))
-    return records.selectExpr("bank", "response_id", "record_no", "record.*", f"'{STORE}' AS source")
+    registered = lookup(usable, registry.select("app_id", "entry_id", "bank"), "app_id", spread_by="response_id")
+    records = registered.select("*", F.posexplode("records").alias("record_no", "record"))
+    return records.selectExpr("entry_id", "bank", "response_id", "record_no", "record.*", f"'{STORE}' AS source")
 
 
 def refused_responses(parsed: DataFrame) -> DataFrame:

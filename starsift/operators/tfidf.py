@@ -18,14 +18,22 @@ from pyspark.sql import functions as F
 from starsift.errors import InputError
 from starsift.functions.expressions import ColumnOrName, column, constant, named
 from starsift.functions.text import term_tokens, with_phrases
+from starsift.operators.ranking import number_rows
+from starsift.operators.relational import lookup
+from starsift.sources.scratch import materialize
 
 VOCABULARY_SIZE = 1000
-# A vocabulary is sent to every task.
+# A ``Vocabulary`` is sent to every task; more terms than this stay in a table and are joined.
 MAX_VOCABULARY_SIZE = 200_000
 # A pseudo-term that every review holds, so that the pass which counts terms also counts reviews.
 ANY_TERM = ""
 
 
+def store_tokens(tokenized: DataFrame, *keep: str) -> DataFrame:
+    """The ``tokens`` and these columns as a table, so that fitting and weighing split each text only once."""
+    return materialize(tokenized.select(*keep, "tokens"), "tokens")
+
+
 def term_occurrences(tokenized: DataFrame) -> DataFrame:
     """One row per occurrence of a ``term``."""
     return (
@@ -41,59 +49,74 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
 
     ``with_any_term`` adds ``ANY_TERM`` for every review with a token, occurring once per one-word term.
 
-    Sorting a review's pairs of token and next token puts equal words side by side, and equal phrases
-    too; the last of each run reports its length. Unlike array lambdas, all of this is compiled.
+    Sorting a review's terms puts equal ones side by side, and the last of each run reports its length.
     """
-    counts = [f"pair.token, {_run_length('.token')}", f"concat(pair.token, ' ', pair.next), {_run_length('')}"]
+    counts = [f"found, {_run_length()}"]
     if with_any_term:
-        counts.append(f"'{ANY_TERM}', IF(has_tokens AND coalesce(i, 0) = 0, bigint(size(pairs)), NULL)")
-    pairs = "CAST(arrays_zip(kept, slice(kept, 2, size(kept))) AS ARRAY<STRUCT<token: STRING, next: STRING>>)"
+        counts.append(f"'{ANY_TERM}', IF(has_tokens AND coalesce(i, 0) = 0, (size(terms) + 1) DIV 2, NULL)")
+    terms = F.sort_array(with_phrases(term_tokens("tokens"))).alias("terms")
     return (
-        tokenized.select(*keep, "tokens", term_tokens("tokens").alias("kept"))
-        .selectExpr(*keep, "size(tokens) > 0 AS has_tokens", f"sort_array({pairs}) AS pairs")
-        .selectExpr("*", "posexplode_outer(pairs) AS (i, pair)")
+        tokenized.select(*keep, F.expr("size(tokens) > 0 AS has_tokens"), terms)
+        .selectExpr("*", "posexplode_outer(terms) AS (i, found)")
         .selectExpr(*keep, f"stack({len(counts)}, {', '.join(counts)}) AS (term, occurrences)")
         .where("term IS NOT NULL AND occurrences IS NOT NULL")
     )
 
 
-def _run_length(field: str, nearby: int = 64) -> str:
-    """SQL for how many sorted ``pairs`` share a field with the one at ``i``; null unless that is their last."""
+def _run_length(nearby: int = 64) -> str:
+    """SQL for how many of the sorted ``terms`` equal the one ``found`` at ``i``; null unless that is their last."""
     # A run's beginning is sought only nearby, unless the run is longer, so that huge reviews stay cheap.
-    start = f"IF(pair{field} = get(pairs, i - {nearby}){field}, 0, greatest(i - {nearby}, 0))"
-    behind = f"slice(pairs, {start} + 1, i - {start} + 1){field}"
-    return f"""CASE WHEN pair{field} = get(pairs, i + 1){field} THEN NULL
-                    WHEN pair{field} = get(pairs, i - 1){field}
-                         THEN i - {start} + 2 - array_position({behind}, pair{field})
+    start = f"IF(found = get(terms, i - {nearby}), 0, greatest(i - {nearby}, 0))"
+    return f"""CASE WHEN found = get(terms, i + 1) THEN NULL
+                    WHEN found = get(terms, i - 1)
+                         THEN i - {start} + 2 - array_position(slice(terms, {start} + 1, i - {start} + 1), found)
                     ELSE 1L END"""
 
 
-def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: bool = True) -> DataFrame:
+def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with most occurrences, ties in code point order, with their ``idf``.
 
     ``idf`` is ``ln((1 + N) / (1 + reviews with the term)) + 1``, where N counts the reviews that have
     a token. MLlib's own fit would lack the final ``+ 1`` and the tie-break.
     """
     counts = term_counts(tokenized, with_any_term=True)
-    if not phrases:
-        counts = counts.where("NOT contains(term, ' ')")
     totals = counts.groupBy("term").agg(*named(occurrences="sum(occurrences)", review_count="count(*)"))
     # No term occurs more often than the pseudo-term, so that comes first and brings N along.
-    top = totals.orderBy(F.desc("occurrences"), "term").limit(size + 1)
-    return (
-        top.selectExpr("sort_array(collect_list(struct(-occurrences, term, occurrences, review_count))) AS top")
-        .selectExpr("get(top, 0).review_count AS reviews", "posexplode(top) AS (term_rank, entry)")
-        .where("term_rank > 0")
-        .selectExpr(
-            "entry.term",
-            "term_rank",
-            "entry.occurrences",
-            "entry.review_count",
-            "ln((1 + reviews) / (1 + entry.review_count)) + 1 AS idf",
+    order = [F.desc("occurrences"), "term"]
+    if size <= MAX_VOCABULARY_SIZE:
+        ranked = (
+            totals.orderBy(*order)
+            .limit(size + 1)
+            .selectExpr("sort_array(collect_list(struct(-occurrences, term, occurrences, review_count))) AS top")
+            .selectExpr("get(top, 0).review_count AS reviews", "posexplode(top) AS (term_rank, entry)")
+            .select("*", "entry.*")
         )
+    else:
+        ranked = number_rows(totals, order, "term_rank")
+        ranked = ranked.withColumn("reviews", F.lit(ranked.agg(F.max("review_count")).first()[0]))
+    return ranked.where(f"term_rank BETWEEN 1 AND {size:d}").selectExpr(
+        "term",
+        "int(term_rank) AS term_rank",
+        "occurrences",
+        "review_count",
+        "ln((1 + reviews) / (1 + review_count)) + 1 AS idf",
     )
 
 
+def term_weights(tokenized: DataFrame, keep: Sequence[str], size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Fit a vocabulary and give the sparse TF-IDF matrix in long form: the ``keep`` columns, ``term`` and ``weight``.
+
+    The reviews are read twice; see ``store_tokens``.
+    """
+    fitted = fit_vocabulary(tokenized, size)
+    if size <= MAX_VOCABULARY_SIZE:
+        return Vocabulary.from_table(fitted).weights(tokenized, keep)
+    numbered = store_tokens(tokenized.withColumn("_row", F.monotonically_increasing_id()), *keep, "_row")
+    known = lookup(term_counts(numbered, [*keep, "_row"]), fitted.select("term", "idf"), "term", spread_by="_row")
+    length = "sqrt(sum(pow(occurrences * idf, 2)) OVER (PARTITION BY _row))"
+    return known.selectExpr(*keep, "term", f"occurrences * idf / {length} AS weight")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Fitted terms in code point order, with their inverse document frequencies."""
@@ -102,15 +125,15 @@ class Vocabulary:
     idf: Sequence[float]
 
     @classmethod
-    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE, phrases: bool = True) -> Vocabulary:
-        return cls.from_table(fit_vocabulary(tokenized, size, phrases))
+    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
+        return cls.from_table(fit_vocabulary(tokenized, size))
 
     @classmethod
     def from_table(cls, fitted: DataFrame) -> Vocabulary:
         """Load the result of ``fit_vocabulary``, fresh or saved."""
         rows = sorted(fitted.select("term", "idf").take(MAX_VOCABULARY_SIZE + 1))
         if len(rows) > MAX_VOCABULARY_SIZE:
-            raise InputError(f"A vocabulary may hold at most {MAX_VOCABULARY_SIZE} terms")
+            raise InputError(f"Vectors have at most {MAX_VOCABULARY_SIZE} terms; term_weights takes any number")
         return cls([term for term, _ in rows], [idf for _, idf in rows])
 
     def __len__(self) -> int:
@@ -129,10 +152,10 @@ class Vocabulary:
         scale = Normalizer(inputCol="_raw", outputCol="features")
         return scale.transform(weigh.transform(self.count(tokenized))).drop("_raw")
 
-    def weights(self, tokenized: DataFrame) -> DataFrame:
-        """The sparse matrix in long form: ``review_id``, ``term`` and ``weight``."""
-        matrix = self.vectorize(tokenized).select("review_id", F.inline(cells("features")))
-        return matrix.select("review_id", self.term_at("index").alias("term"), "weight")
+    def weights(self, tokenized: DataFrame, keep: Sequence[str] = ("review_id",)) -> DataFrame:
+        """The sparse matrix in long form: the ``keep`` columns, ``term`` and ``weight``."""
+        matrix = self.vectorize(tokenized).select(*keep, F.inline(cells("features")))
+        return matrix.select(*keep, self.term_at("index").alias("term"), "weight")
 
     def coverage(self, tokenized: DataFrame) -> DataFrame:
         """Per review: its distinct terms in and outside the vocabulary, and the heaviest known one."""

@@ -9,15 +9,44 @@ from starsift.functions.expressions import bind, constant, each, named
 from starsift.functions.ratings import rounded_share
 from starsift.functions.themes import ThemeRules, theme_label
 from starsift.operators.ranking import number_rows
-from starsift.operators.relational import where_once
+from starsift.operators.relational import lookup, where_once
+from starsift.operators.word_lists import WordList
+
+_ANCHOR_LENGTH = 4
 
 
 def tag(reviews: DataFrame, rules: ThemeRules, text: str = "review") -> DataFrame:
     """Add the list of ``themes`` and its stored label, ``identified_theme``."""
-    tagged = reviews.withColumn("_lowered", F.lower(text)).withColumn("themes", rules.themes_in("_lowered"))
+    lowered = reviews.withColumn("_lowered", F.lower(text))
+    if rules.are_few:
+        tagged = lowered.withColumn("themes", rules.themes_in("_lowered"))
+    else:
+        tagged = _tag_by_index(lowered, rules)
     return tagged.drop("_lowered").withColumn("identified_theme", theme_label("themes"))
 
 
+def _tag_by_index(lowered: DataFrame, rules: ThemeRules) -> DataFrame:
+    """Add ``themes`` for any number of keywords, trying only those whose anchor the text holds.
+
+    A keyword's anchor is the run of four of its characters that the fewest other keywords have.
+    """
+    keywords = rules.as_table(lowered.sparkSession).selectExpr("theme_id", "theme", "explode(keywords) AS keyword")
+    starts = f"sequence(1, greatest(length(keyword) - {_ANCHOR_LENGTH - 1}, 1))"
+    runs = keywords.where("keyword IS NOT NULL").selectExpr(
+        "*", f"explode(transform({starts}, start -> substr(keyword, start, {_ANCHOR_LENGTH}))) AS word"
+    )
+    counted = lookup(runs, runs.groupBy("word").count(), "word", spread_by="keyword")
+    anchored = counted.groupBy("theme_id", "theme", "keyword").agg(*named(word="min(struct(count, word)).word"))
+    index = anchored.groupBy("word").agg(*named(rules="collect_list(struct(struct(theme_id, theme) AS tag, keyword))"))
+
+    lengths = [length for (length,) in runs.select(F.length("word")).distinct().collect()] or [_ANCHOR_LENGTH]
+    held = (F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths)
+    anchors = lowered.withColumn("themes", F.coalesce(F.array_distinct(F.concat(*held)), F.array()))
+    candidates = WordList(index, "rules").replace(anchors, "themes", default=lambda _: F.array())
+    found = "filter(flatten(themes), rule -> contains(_lowered, rule.keyword))"
+    return candidates.withColumn("themes", F.expr(f"sort_array(array_distinct({found}.tag)).theme"))
+
+
 def untagged(reviews: DataFrame, rules: ThemeRules, text: str = "review") -> DataFrame:
     """Only the rows that no rule matches."""
     return where_once(tag(reviews, rules, text), F.size("themes") == 0).select(*reviews.columns)

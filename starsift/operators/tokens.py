@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant
 from starsift.functions.text import words
-from starsift.operators.word_lists import INLINE_WORDS, WordList
+from starsift.operators.word_lists import INLINE_BYTES, WordList
 
 # Words that nearly every review of a banking app could hold. Add the short names of your own banks.
 DOMAIN_STOP_WORDS = "bank app mobile banking it use get can one would like good".split()
@@ -24,13 +24,15 @@ class Tokenizer:
     Lemmas are looked up last and are not filtered again, so ``banks`` survives as ``bank``.
     """
 
-    def __init__(self, stop_words: DataFrame, lemmas: DataFrame | None = None, inline_limit: int = INLINE_WORDS):
-        self._stop_words = WordList(stop_words, inline_limit=inline_limit)
-        self._lemmas = None if lemmas is None else WordList(lemmas, "lemma", inline_limit)
+    def __init__(self, stop_words: DataFrame, lemmas: DataFrame | None = None, inline_bytes: int = INLINE_BYTES):
+        self.stop_words = WordList(stop_words, inline_bytes=inline_bytes)
+        self._lemmas = None if lemmas is None else WordList(lemmas, "lemma", inline_bytes)
 
     def tokenize(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add ``tokens``, in order and never null, and ``processed_review``, the same joined by spaces."""
-        rows = self._stop_words.remove(reviews.withColumn("tokens", words(text)), "tokens")
-        if self._lemmas:
-            rows = self._lemmas.replace(rows, "tokens", default=lambda word: word)
+        rows = self.lemmatize(self.stop_words.remove(reviews.withColumn("tokens", words(text)), "tokens"))
         return rows.withColumn("processed_review", F.array_join("tokens", " "))
+
+    def lemmatize(self, rows: DataFrame) -> DataFrame:
+        """Reduce the words in ``tokens`` to their lemmas."""
+        return self._lemmas.replace(rows, "tokens", default=lambda word: word) if self._lemmas else rows

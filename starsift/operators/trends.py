@@ -113,3 +113,17 @@ def join_spans(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFr
         .agg(*named(first_at="min(first_at)", last_at="max(last_at)", reviews="sum(reviews)"))
         .drop("burst")
     )
+
+
+def extend_bursts(bursts: DataFrame, spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
+    """Join new spans into bursts. Only the bursts on the days that the spans can reach are sorted again."""
+
+    def days(rows: DataFrame, margin: int) -> DataFrame:
+        day = 24 * 60 * MICROS_PER_MINUTE
+        first, last = f"(unix_micros(first_at) - {margin}) DIV {day}", f"(unix_micros(last_at) + {margin}) DIV {day}"
+        return rows.selectExpr("bank", "first_at", f"explode(sequence({first}, {last})) AS day")
+
+    reached = days(spans, gap_minutes * MICROS_PER_MINUTE).drop("first_at")
+    near = days(bursts, 0).join(reached, ["bank", "day"], "left_semi").drop("day")
+    touched, others = (bursts.join(near, ["bank", "first_at"], how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(join_spans(touched.unionByName(spans), gap_minutes))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import named
+from starsift.functions.expressions import count_up_to, named
 from starsift.operators.graphs import connected_components, page_rank
 from starsift.operators.relational import lookup
 from starsift.operators.word_lists import WordList
 from starsift.operators.word_sets import word_baskets
 from starsift.sources.scratch import materialize, sized
 
+# The pairs of a basket with more words than this are formed by several tasks.
+_WORDS_PER_STRIPE = 32
+
 
 def word_centrality(tokenized: DataFrame, iterations: int = 20) -> DataFrame:
     """TextRank: the PageRank of words, linked as often as they stand next to each other."""
@@ -85,20 +88,7 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
         # The reviews that hold either word are the sum of both counts, less the shared ones.
         return f"{shared} >= {min_shared:d} AND ({shared}) * {one_in + 1:d} >= sum_of_counts"
 
-    pairs = (
-        baskets.selectExpr("reviews", "filter(words, word -> word.reach >= length) AS words")
-        .selectExpr("*", "posexplode(concat(words)) AS (i, x)")
-        .selectExpr("reviews", "x", "explode(slice(words, i + 2, size(words))) AS y")
-        .where(f"y.reviews <= {one_in:d} * x.reviews")
-    )
-    proposals = pairs.groupBy(
-        *named(
-            a="IF(x.reach <= y.reach, x.node, y.node)",
-            b="IF(x.reach <= y.reach, y.node, x.node)",
-            unseen="IF(x.reach <= y.reach, x.beyond, y.beyond)",
-            sum_of_counts="x.reviews + y.reviews",
-        )
-    ).agg(F.sum("reviews").alias("seen"))
+    proposals = _pairs(baskets, one_in).groupBy("a", "b", "unseen", "sum_of_counts").agg(F.sum("reviews").alias("seen"))
     candidates = materialize(proposals.where(is_link("seen + unseen")), "candidates")
 
     beyond_reach = baskets.selectExpr("*", "words.node AS held").selectExpr(
@@ -112,3 +102,24 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     )
     counted = candidates.join(confirmed, ["a", "b"], "left")
     return counted.where(is_link("seen + coalesce(found, 0)")).select("a", "b")
+
+
+def _pairs(baskets: DataFrame, one_in: int) -> DataFrame:
+    """Per basket, the words in reach of which one is at most ``one_in`` times as frequent; ``a`` reaches less far.
+
+    Words ascend by frequency, so each one's partners are a slice, which is cut before it is exploded.
+    """
+    usable = baskets.selectExpr("basket", "reviews", "explode(array(filter(words, word -> word.reach >= length))) AS w")
+    striped = usable.selectExpr(
+        "basket", "reviews", "w.node AS nodes", "w.reviews AS counts", "w.reach AS reach", "w.beyond AS beyond",
+        f"explode(sequence(0, size(w), {_WORDS_PER_STRIPE})) AS stripe",
+    )
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = striped.where("stripe < size(nodes) - 1").repartition(tasks, "basket", "stripe").selectExpr(
+        "*", f"explode(sequence(stripe, least(stripe + {_WORDS_PER_STRIPE}, size(nodes)) - 1)) AS i"
+    )
+    bounded = firsts.withColumn("bound", F.explode(F.array(count_up_to("counts", F.expr(f"{one_in:d} * counts[i]")))))
+    pairs = bounded.where("bound > i + 1").selectExpr("*", "explode(sequence(i + 1, bound - 1)) AS j")
+    return pairs.selectExpr("*", "IF(reach[i] <= reach[j], i, j) AS x").selectExpr(
+        "reviews", "nodes[x] AS a", "nodes[i + j - x] AS b", "beyond[x] AS unseen", "counts[i] + counts[j] AS sum_of_counts"
+    )

@@ -9,23 +9,30 @@ from starsift.functions.expressions import dictionary
 from starsift.operators.relational import lookup
 from starsift.sources.scratch import materialize
 
-INLINE_WORDS = 100_000
+INLINE_BYTES = 16 * 2**20
+# So few words are fetched at once, without asking for their size first.
+_SHORT_LIST = 10_000
 
 
 class WordList:
     """A table of ``word`` and, optionally, a value column: stop words, lemmas or polarities.
 
-    Up to ``inline_limit`` words become a constant in the plan, so applying them needs no shuffle.
-    A longer list is joined to the exploded arrays, which are then put together again.
+    A list of up to ``inline_bytes``, which is room for a full dictionary, becomes a constant in the plan,
+    so applying it needs no shuffle; ``entries`` then holds it. A larger one is joined to the exploded
+    arrays, which are then put together again.
     """
 
-    def __init__(self, table: DataFrame, value: str | None = None, inline_limit: int = INLINE_WORDS):
+    def __init__(self, table: DataFrame, value: str | None = None, inline_bytes: int = INLINE_BYTES):
         self._table = table.selectExpr("word", f"{value or 'true'} AS value")
-        head = self._table.take(inline_limit + 1)
-        self._find = None
-        if len(head) <= inline_limit:
-            entries = {row.word: row.asDict(recursive=True)["value"] for row in head}
-            self._find = dictionary(entries, self._table.schema["value"].dataType.simpleString())
+        measured = self._table.withColumn("size", F.expr("octet_length(word || to_json(array(value))) + 2"))
+        head = measured.take(_SHORT_LIST + 1)
+        is_short = len(head) <= _SHORT_LIST
+        size = sum(row.size for row in head) if is_short else measured.agg(F.sum("size")).first()[0]
+        self.entries = self._find = None
+        if size <= inline_bytes:
+            rows = [row.asDict(recursive=True) for row in head] if is_short else self._table.toArrow().to_pylist()
+            self.entries = {row["word"]: row["value"] for row in rows}
+            self._find = dictionary(self.entries, self._table.schema["value"].dataType.simpleString())
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Keep only the listed words in the array column ``name``, in order and with their repeats."""

@@ -6,10 +6,11 @@ from starsift import schemas
 from starsift.functions.sentiment import NEUTRAL_THRESHOLD
 from starsift.functions.themes import ThemeRules
 from starsift.models.scorers import Scorer
-from starsift.operators import keywords, sentiment, themes
+from starsift.operators import keywords, sentiment, tfidf, themes
 from starsift.operators.tokens import Tokenizer
 from starsift.plans.concurrency import together
-from starsift.sources.files import read_rows, save_rows
+from starsift.plans.modelling import score_reviews
+from starsift.sources.files import BatchLog, read_rows, save_rows
 from starsift.sources.sizes import spread
 from starsift.sources.summary_csv import write_summary_csv
 
@@ -25,7 +26,9 @@ def enrich(reviews: DataFrame, scorer: Scorer, rules: ThemeRules, threshold: flo
 
 def summarise(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer) -> DataFrame:
     """Each bank's theme distribution and strongest keywords."""
-    return themes.themes_summary(themes.tag(reviews, rules), keywords.bank_keywords(tokenizer.tokenize(reviews)))
+    prepared = tokenizer.tokenize(themes.tag(reviews, rules))
+    prepared = tfidf.store_tokens(prepared, "review_id", "bank", "identified_theme")
+    return themes.themes_summary(prepared, keywords.top_keywords(tfidf.term_weights(prepared, ["bank"]), ["bank"]))
 
 
 def save_summary(reviews: DataFrame, rules: ThemeRules, tokenizer: Tokenizer, output_dir: str) -> DataFrame:
@@ -45,15 +48,48 @@ def analyze(
 ) -> DataFrame:
     """Save the analyzed reviews, and return them, beside the per-bank summary.
 
-    The summary is stored with its types as Parquet; a CSV run also exports it with JSON cells.
+    The summary is stored with its types as Parquet; a CSV run also exports it with JSON cells. Parquet
+    also keeps each review's ``themes`` as a list, since a label cannot be split if a name holds a comma.
     """
     cleaned = spread(read_rows(spark, cleaned_path, schemas.CLEANED_REVIEWS), "review_id")
-    enriched = enrich(cleaned, scorer, rules, threshold).select(*schemas.ANALYZED_REVIEWS.names)
-    analyzed, summary = together(
-        spark,
-        lambda: save_rows(enriched, f"{output_dir}/{ANALYZED_REVIEWS}", file_format),
-        lambda: save_summary(cleaned, rules, tokenizer, output_dir),
+    enriched = enrich(cleaned, scorer, rules, threshold).select(*schemas.TAGGED_REVIEWS.names)
+    return _save_with_summary(enriched, tokenizer.tokenize(cleaned), output_dir, file_format)
+
+
+def analyze_with_saved_scores(
+    spark: SparkSession,
+    cleaned_path: str,
+    scores_path: str,
+    output_dir: str,
+    scorer: Scorer,
+    rules: ThemeRules,
+    tokenizer: Tokenizer,
+    threshold: float = NEUTRAL_THRESHOLD,
+    file_format: str = "csv",
+) -> DataFrame:
+    """As ``analyze``, but only the reviews without a verdict at ``scores_path`` are scored, and added there.
+
+    Each review's ``origin`` says whether its verdict was ``saved`` before, ``scored`` now, or is ``none``.
+    """
+    cleaned = read_rows(spark, cleaned_path, schemas.CLEANED_REVIEWS)
+    saved = BatchLog(spark, scores_path, schemas.SENTIMENT_SCORES).rows().selectExpr("review_id", "'saved' AS origin")
+    verdicts = score_reviews(cleaned, scorer, scores_path).join(saved, "review_id", "left")
+    cleaned = spread(cleaned, "review_id")
+    enriched = themes.tag(sentiment.classify(cleaned.join(verdicts, "review_id", "left"), threshold), rules).selectExpr(
+        *schemas.TAGGED_REVIEWS.names, "IF(sentiment_label IS NULL, 'none', coalesce(origin, 'scored')) AS origin"
+    )
+    return _save_with_summary(enriched, tokenizer.tokenize(cleaned), output_dir, file_format)
+
+
+def _save_with_summary(enriched: DataFrame, tokenized: DataFrame, output_dir: str, file_format: str) -> DataFrame:
+    """Save the reviews while the keywords are ranked; the theme shares then come from the saved labels."""
+    kept = enriched if file_format == "parquet" else enriched.drop("themes")
+    analyzed, ranked = together(
+        enriched.sparkSession,
+        lambda: save_rows(kept, f"{output_dir}/{ANALYZED_REVIEWS}", file_format),
+        lambda: keywords.bank_keywords(tokenized),
     )
+    summary = save_rows(themes.themes_summary(analyzed, ranked), f"{output_dir}/{THEMES_SUMMARY}")
     if file_format == "csv":
         write_summary_csv(summary, f"{output_dir}/{THEMES_SUMMARY_CSV}")
-    return analyzed
+    return analyzed.drop("themes")

@@ -1,15 +1,18 @@
 """Stage one: from what the store delivered to cleaned, numbered reviews."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.errors import MissingColumnsError
 from starsift.operators import cleaning, feed, responses
 from starsift.operators.feed import REVIEWS_PER_APP, Locale
+from starsift.operators.quality import quality_checks
 from starsift.plans.concurrency import together
+from starsift.sources.feed_files import read_feed
 from starsift.sources.files import read_rows, save_rows, write_rows
 from starsift.sources.scratch import cached
 
@@ -19,6 +22,9 @@ RAW_REVIEWS = "raw_reviews"
 CLEANED_REVIEWS = "cleaned_reviews"
 COLLECTION_KPIS = "collection_kpis"
 REFUSED_RESPONSES = "refused_responses"
+CORRUPT_LINES = "corrupt_lines"
+LINES_BY_APP = "lines_by_app"
+QUALITY_CHECKS = "quality_checks"
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,33 @@ def ingest_responses(
         return save_rows(responses.extract_reviews(parsed, registry), f"{output_dir}/{RAW_REVIEWS}")
 
 
+def ingest_feed(
+    spark: SparkSession,
+    feed_paths: str | Sequence[str],
+    registry: DataFrame,
+    output_dir: str,
+    locale: Locale = Locale(),
+    feed_format: str | None = None,
+    per_app: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Save the registered apps' raw reviews from landed feed files and return them.
+
+    Corrupt lines are set aside with their file, and a table of lines per app shows which downloads
+    were damaged or did not land.
+    """
+    landed = read_feed(spark, feed_paths, feed_format)
+    collected = feed.collect_reviews(landed.where("corrupt_line IS NULL"), registry, locale, per_app)
+    corrupt = landed.where("corrupt_line IS NOT NULL").select("app_id", "file", "corrupt_line")
+    raw, *_ = together(
+        spark,
+        lambda: save_rows(collected, f"{output_dir}/{RAW_REVIEWS}", file_format),
+        lambda: write_rows(corrupt, f"{output_dir}/{CORRUPT_LINES}"),
+        lambda: write_rows(feed.lines_by_app(landed, registry), f"{output_dir}/{LINES_BY_APP}"),
+    )
+    return raw
+
+
 def collect_and_clean(
     spark: SparkSession,
     feed_paths: str | Sequence[str],
@@ -47,33 +80,65 @@ def collect_and_clean(
     locale: Locale = Locale(),
     per_app: int | None = REVIEWS_PER_APP,
     file_format: str = "csv",
+    feed_format: str | None = None,
 ) -> Collection:
     """Snapshot each registered app's newest reviews, then clean them and save the result.
 
     Ids follow the registry's order, and within an app run from newest to oldest.
     """
-    records = read_rows(spark, feed_paths, schemas.REVIEW_FEED)
-    collected = feed.collect_reviews(records, registry, locale, per_app)
-    raw = save_rows(collected, f"{output_dir}/{RAW_REVIEWS}", file_format)
+    raw = ingest_feed(spark, feed_paths, registry, output_dir, locale, feed_format, per_app, file_format)
 
     def clean() -> DataFrame:
         cleaned = cleaning.clean(raw, arrival=["entry_id", "ingest_seq"], order=["entry_id", *feed.newest_first()])
         return save_rows(cleaned, f"{output_dir}/{CLEANED_REVIEWS}", file_format)
 
+    return _measured(clean, cleaning.cleaning_kpis(raw, registry, per_app or REVIEWS_PER_APP), output_dir)
+
+
+def ingest_and_clean(
+    spark: SparkSession, responses_path: str, registry: DataFrame, output_dir: str, locale: Locale = Locale()
+) -> Collection:
+    """Save the raw reviews in the store's answers, clean them, and record the quality checks of the result.
+
+    Ids follow the registry's order, then the responses and their records, which each review names.
+    """
+    raw = ingest_responses(spark, responses_path, registry, output_dir, locale)
+
+    def clean() -> DataFrame:
+        cleaned = clean_snapshot(spark, f"{output_dir}/{RAW_REVIEWS}", output_dir)
+        write_rows(quality_checks(cleaned), f"{output_dir}/{QUALITY_CHECKS}")
+        return cleaned
+
+    return _measured(clean, cleaning.cleaning_kpis(raw, registry), output_dir)
+
+
+def clean_snapshot(spark: SparkSession, raw_path: str, output_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Clean a whole raw snapshot and return the saved result.
+
+    It is numbered in landing order or, if it was ingested from responses, by entry, response and record.
+    """
+    try:
+        cleaned = cleaning.clean(read_rows(spark, raw_path, schemas.RAW_REVIEWS))
+    except MissingColumnsError as not_landed:
+        try:
+            ingested = read_rows(spark, raw_path, schemas.INGESTED_REVIEWS)
+        except MissingColumnsError:
+            raise not_landed from None
+        order = ["entry_id", "response_id", "record_no"]
+        cleaned = cleaning.clean(ingested, order, order, keep=order[1:])
+    return save_rows(cleaned, f"{output_dir}/{CLEANED_REVIEWS}", file_format)
+
+
+def _measured(clean: Callable[[], DataFrame], kpis: DataFrame, output_dir: str) -> Collection:
+    """Run the cleaning while its figures are computed and saved."""
+
     def measure() -> dict[str, float]:
-        kpis = cleaning.cleaning_kpis(raw, registry, REVIEWS_PER_APP if per_app is None else per_app)
         return save_rows(kpis, f"{output_dir}/{COLLECTION_KPIS}", "json").first().asDict()
 
-    collection = Collection(*together(spark, clean, measure))
+    collection = Collection(*together(kpis.sparkSession, clean, measure))
     log.info(
         "Collected %(raw_count)d reviews against a target of %(target_count)d; "
         "%(clean_count)d are clean, a loss rate of %(loss_rate).4f",
         collection.kpis,
     )
     return collection
-
-
-def clean_snapshot(spark: SparkSession, raw_path: str, output_dir: str, file_format: str = "parquet") -> DataFrame:
-    """Clean a whole raw snapshot, numbering it in landing order, and return the saved result."""
-    cleaned = cleaning.clean(read_rows(spark, raw_path, schemas.RAW_REVIEWS))
-    return save_rows(cleaned, f"{output_dir}/{CLEANED_REVIEWS}", file_format)

@@ -16,7 +16,7 @@ from starsift.operators.feed import Locale
 from starsift.operators.tokens import Tokenizer
 from starsift.plans.analyze import ANALYZED_REVIEWS, analyze
 from starsift.plans.check import check_reviews
-from starsift.plans.collect import CLEANED_REVIEWS, RAW_REVIEWS, collect_and_clean
+from starsift.plans.collect import CLEANED_REVIEWS, QUALITY_CHECKS, RAW_REVIEWS, collect_and_clean
 from starsift.plans.report import report
 from starsift.plans.warehouse import Warehouse, load_analyzed
 from starsift.sources.files import read_rows, write_rows
@@ -45,6 +45,7 @@ class FullRun:
     locale: Locale = Locale()
     per_app: int | None = None
     threshold: float = NEUTRAL_THRESHOLD
+    feed_format: str | None = None
 
     def run(self, stage: str | None = None) -> None:
         """Run the stages that are not finished, or just the named one, finished or not.
@@ -92,10 +93,9 @@ class FullRun:
         return Warehouse(self.spark, self._path("warehouse"))
 
     def _collect(self) -> None:
-        collect_and_clean(
-            self.spark, self.feed_paths, self.registry, self.output_dir, self.locale, self.per_app, "parquet"
-        )
-        write_rows(check_reviews(self.spark, self._path(CLEANED_REVIEWS)), self._path("quality_checks"))
+        settings = self.locale, self.per_app, "parquet", self.feed_format
+        collect_and_clean(self.spark, self.feed_paths, self.registry, self.output_dir, *settings)
+        write_rows(check_reviews(self.spark, self._path(CLEANED_REVIEWS)), self._path(QUALITY_CHECKS))
 
     def _analyze(self) -> None:
         settings = self.scorer, self.rules, self.tokenizer, self.threshold

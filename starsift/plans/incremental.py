@@ -3,28 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.functions.dates import utc_day
 from starsift.operators import cleaning, feed, loading
 from starsift.plans.concurrency import together
 from starsift.plans.warehouse import Warehouse
-from starsift.sources.files import BatchLog
-from starsift.sources.stored_table import StoredTable
+from starsift.sources.stored_table import StoredTable, by_range, by_week
 
 
 class CleanedReviews:
-    """A plain Parquet table of cleaned reviews, keyed by content instead of by position.
+    """A table of cleaned reviews, keyed by content instead of by position.
 
     Positional ids restart with every collection; content keys let any number of them share a table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchLog(spark, path, schemas.KEYED_REVIEWS)
+        self._table = StoredTable(spark, path, schemas.KEYED_REVIEWS, by_week("review_date"))
 
     def add(self, raw: DataFrame) -> None:
-        """Append the reviews that the table lacks. A stopped append is completed by the next one."""
-        self._table.append(cleaning.unseen_reviews(raw, self.read()))
+        """Append the reviews that the table lacks, looking for them only in the weeks of their dates."""
+        stored = self._table.read_beside(raw.select(utc_day("posted_at").alias("review_date")))
+        self._table.append(cleaning.unseen_reviews(raw, stored))
 
     def read(self) -> DataFrame:
-        return self._table.rows()
+        return self._table.read()
+
+
+class UnidentifiedRecords:
+    """The feed records that have no store id, each once however often it is delivered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path, schemas.REVIEW_FEED, by_range("ingest_seq", 2**26))
+
+    def set_aside(self, records: DataFrame) -> None:
+        strays = records.where("store_review_id IS NULL")
+        self._table.append(strays.join(self._table.read_beside(strays), "ingest_seq", "left_anti"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class CurrentReviews:
@@ -32,17 +47,16 @@ class CurrentReviews:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._unidentified = BatchLog(spark, f"{path}/unidentified", schemas.REVIEW_FEED)
+        self._unidentified = UnidentifiedRecords(spark, f"{path}/unidentified")
         self._table = StoredTable(spark, f"{path}/current", schemas.CURRENT_REVIEWS)
 
     def merge(self, records: DataFrame) -> None:
         """Upsert a delivery of feed records, setting aside those without a store id."""
         versions = feed.as_versions(records.where("store_review_id IS NOT NULL"))
-        strays = records.where("store_review_id IS NULL").join(self.unidentified(), "ingest_seq", "left_anti")
         together(
             self._spark,
             lambda: self._table.merge(versions, ["store_review_id"], self._combine),
-            lambda: self._unidentified.append(strays),
+            lambda: self._unidentified.set_aside(records),
         )
 
     def read(self) -> DataFrame:
@@ -50,7 +64,7 @@ class CurrentReviews:
 
     def unidentified(self) -> DataFrame:
         """The feed records that had no store id."""
-        return self._unidentified.rows()
+        return self._unidentified.read()
 
     @staticmethod
     def _combine(stored: DataFrame, versions: DataFrame) -> DataFrame:
@@ -63,7 +77,10 @@ class BankTotals:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = StoredTable(warehouse.spark, f"{warehouse.path}/bank_totals", schemas.BANK_TOTALS)
+
+    @property
+    def _table(self) -> StoredTable:
+        return StoredTable(self._warehouse.spark, self._warehouse.derived_path("bank_totals"), schemas.BANK_TOTALS)
 
     def refresh(self) -> None:
         """Add the fact files that are new since the last refresh, and take off those since retired.

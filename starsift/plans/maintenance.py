@@ -13,8 +13,7 @@ from starsift.functions.sentiment import NEUTRAL_THRESHOLD
 from starsift.functions.themes import ThemeRules
 from starsift.operators import loading, sentiment, themes
 from starsift.operators.relational import where_once
-from starsift.sources.files import read_if_present
-from starsift.sources.scratch import materialize
+from starsift.sources.files import no_rows, read_if_present, save_rows, write_rows
 from starsift.sources.sizes import spread
 from starsift.sources.stored_table import FILE_COLUMN, StoredTable
 
@@ -32,7 +31,10 @@ def backfill_analysis(facts: StoredTable, rules: ThemeRules, threshold: float =
 
 
 def retag(facts: StoredTable, rules: ThemeRules) -> DataFrame:
-    """Bring the stored labels in line with ``rules``; return the reviews whose label changed."""
+    """Bring the stored labels in line with ``rules``; return the reviews whose label changed.
+
+    That list is saved first, and for good, as ``retagged-<version it was made from>`` in the table's folder.
+    """
 
     def relabel(rows: DataFrame) -> DataFrame:
         return themes.tag(spread(rows, "review_id"), rules, text="review_text")
@@ -40,7 +42,8 @@ def retag(facts: StoredTable, rules: ThemeRules) -> DataFrame:
     compared = relabel(facts.read_located().withColumn("old_theme", F.col("identified_theme"))).selectExpr(
         "review_id", "bank_id", "old_theme", "identified_theme AS new_theme", FILE_COLUMN
     )
-    changes = materialize(where_once(compared, F.expr("NOT old_theme <=> new_theme")), "retagged")
+    changes = where_once(compared, F.expr("NOT old_theme <=> new_theme"))
+    changes = save_rows(changes, f"{facts.path}/retagged-{facts.version}")
     facts.rewrite(changes, relabel)
     return changes.drop(FILE_COLUMN)
 
@@ -60,9 +63,13 @@ class MonthlyArchive:
         writer.parquet(self._path, mode="overwrite", partitionBy="review_month")
 
     def replace_month(self, facts: DataFrame, day: datetime.date) -> None:
-        """Replace the month of ``day`` with its rows in ``facts``."""
-        first = F.lit(day.replace(day=1))
-        self.write(facts.where(F.col("review_date").between(first, F.last_day(first))))
+        """Replace the month of ``day`` with its rows in ``facts``, even if there are none."""
+        first = day.replace(day=1)
+        month = facts.where(F.col("review_date").between(first, F.last_day(F.lit(first))))
+        if month.isEmpty():
+            write_rows(no_rows(self._spark, self._schema), f"{self._path}/review_month={first}")
+        else:
+            self.write(month)
 
     def read(self, first: datetime.date | None = None, last: datetime.date | None = None) -> DataFrame:
         """The facts from ``first`` to ``last`` inclusive, with their month. Other months are not opened."""

@@ -15,12 +15,15 @@ from starsift.models.scorers import Scorer
 from starsift.models.text_models import RatingPredictor, SentimentClassifier
 from starsift.operators.ranking import consecutive_slices
 from starsift.operators.sentiment import negative_reviews
-from starsift.operators.tfidf import Vocabulary, fit_vocabulary
+from starsift.operators.tfidf import Vocabulary, fit_vocabulary, store_tokens
 from starsift.operators.tokens import Tokenizer
 from starsift.sources.files import BatchLog, save_rows, write_rows
+from starsift.sources.scratch import materialize, short_lived_tables
 
 log = logging.getLogger(__name__)
 
+MIN_COMMITS = 8
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -30,16 +33,24 @@ class Evaluation:
     metrics: dict[str, float | None]
 
 
-def score_reviews(reviews: DataFrame, scorer: Scorer, path: str, rows_per_commit: int = 50_000_000) -> DataFrame:
-    """Append a verdict for each review that has none at ``path``, and return all verdicts.
+def score_reviews(reviews: DataFrame, scorer: Scorer, path: str, rows_per_commit: int = 5_000_000) -> DataFrame:
+    """Append a verdict for each review that has none at ``path``, and return all verdicts. A null text gets nulls.
 
-    The work is saved in id ranges of about ``rows_per_commit`` reviews, so a stop loses one at most.
+    The work is saved in id ranges, so a stop loses at most an eighth of it or about ``rows_per_commit``
+    reviews, whichever is less. The saved ids are consulted once per run: the reviews that lack a verdict
+    are laid out by id, and each range then reads only its own files.
     """
-    scores = BatchLog(reviews.sparkSession, path, schemas.SENTIMENT_SCORES)
-    saved = scores.rows()
-    commits = max(1, math.ceil(reviews.count() / rows_per_commit))
-    for part in consecutive_slices(reviews.select("review_id", "review"), "review_id", commits):
-        scores.append(scorer.score(part.join(saved, "review_id", "left_anti")))
+    spark = reviews.sparkSession
+    scores = BatchLog(spark, path, schemas.SENTIMENT_SCORES)
+    pending = reviews.select("review_id", "review").join(scores.rows(), "review_id", "left_anti")
+    if count := pending.count():
+        commits = max(min(count, MIN_COMMITS), math.ceil(count / rows_per_commit))
+        files = commits * min(spark.sparkContext.defaultParallelism, math.ceil(count / commits / 1000))
+        only_texts = {name: F.when(F.isnotnull("review"), F.col(name)) for name in schemas.VERDICT.names}
+        with short_lived_tables():
+            laid_out = materialize(pending.repartitionByRange(files, "review_id"), "unscored")
+            for part in consecutive_slices(laid_out, "review_id", commits):
+                scores.append(scorer.score(part).withColumns(only_texts))
     return scores.rows()
 
 
@@ -90,8 +101,9 @@ def learn_ratings(reviews: DataFrame, cutoff: datetime.date, output_dir: str) ->
 
 def cluster_complaints(classified: DataFrame, tokenizer: Tokenizer, output_dir: str, k: int = 8) -> DataFrame:
     """Cluster the Negative reviews, weighed by a vocabulary of all reviews, and save what each cluster is."""
-    vocabulary = Vocabulary.fit(tokenizer.tokenize(classified))
-    complaints = vocabulary.vectorize(tokenizer.tokenize(negative_reviews(classified)))
+    tokenized = store_tokens(tokenizer.tokenize(classified), "review_id", "bank", "final_sentiment")
+    vocabulary = Vocabulary.fit(tokenized)
+    complaints = vocabulary.vectorize(negative_reviews(tokenized))
     clustering = cluster_reviews(complaints, vocabulary, k)
     write_rows(clustering.clusters, f"{output_dir}/clusters")
     return clustering.members

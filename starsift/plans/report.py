@@ -4,8 +4,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.errors import MissingColumnsError
 from starsift.functions.themes import ThemeRules, label_themes
 from starsift.operators import boxplot, insights, sentiment, themes
 from starsift.operators.outline import outline
@@ -28,9 +30,13 @@ TABLES = {
 
 def read_analyzed(spark: SparkSession, path: str, rules: ThemeRules | None = None) -> DataFrame:
     """The output of stage two or, given ``rules``, scored reviews that are classed and tagged here."""
-    if rules is None:
-        return read_rows(spark, path, schemas.ANALYZED_REVIEWS).withColumn("themes", label_themes("identified_theme"))
-    return themes.tag(sentiment.classify(read_rows(spark, path, schemas.SCORED_REVIEWS)), rules)
+    if rules is not None:
+        return themes.tag(sentiment.classify(read_rows(spark, path, schemas.SCORED_REVIEWS)), rules)
+    from_label = label_themes("identified_theme")
+    try:
+        return read_rows(spark, path, schemas.TAGGED_REVIEWS).withColumn("themes", F.coalesce("themes", from_label))
+    except MissingColumnsError:
+        return read_rows(spark, path, schemas.ANALYZED_REVIEWS).withColumn("themes", from_label)
 
 
 def report(

@@ -11,14 +11,15 @@ from starsift import schemas
 from starsift.errors import InputError, MissingInputError
 from starsift.functions.themes import ThemeRules
 from starsift.operators import loading, sentiment, themes
-from starsift.operators.relational import within_range_of
 from starsift.plans.concurrency import together
-from starsift.sources.files import BatchLog, constant_rows, no_rows, read_rows, save_rows
+from starsift.sources.files import BatchLog, constant_rows, no_rows, read_if_present, read_rows, save_rows
 from starsift.sources.scratch import cached
-from starsift.sources.stored_table import StoredTable
+from starsift.sources.stored_table import StoredTable, by_range
 
 log = logging.getLogger(__name__)
 
+IDS_PER_PARTITION = 2**22
+
 
 class Warehouse:
     """The tables under one path: ``banks``, ``reviews``, and per load its ``quarantine`` and ``load_counts``."""
@@ -26,20 +27,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self.banks = StoredTable(spark, f"{path}/banks", schemas.BANKS)
-        self.reviews = StoredTable(spark, f"{path}/reviews", schemas.FACTS)
+        self.reviews = StoredTable(spark, f"{path}/reviews", schemas.FACTS, by_range("review_id", IDS_PER_PARTITION))
 
     @property
     def quarantine(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self._loads_path}/quarantine", schemas.REFUSED_REVIEWS)
+        return BatchLog(self.spark, self.derived_path("quarantine"), schemas.REFUSED_REVIEWS)
 
     @property
     def load_counts(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self._loads_path}/counts", schemas.LOAD_COUNTS)
+        return BatchLog(self.spark, self.derived_path("load_counts"), schemas.LOAD_COUNTS)
 
-    @property
-    def _loads_path(self) -> str:
-        # A replaced warehouse starts without the records of earlier loads.
-        return f"{self.path}/loads-{self.banks.version}"
+    def derived_path(self, name: str) -> str:
+        """The place for anything that describes the present content. A replaced warehouse finds it empty."""
+        return f"{self.path}/generation-{self.banks.version}/{name}"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Warehouse:
@@ -80,7 +80,7 @@ class Warehouse:
         if self.reviews.last_batch == name:
             return self.load_counts.read_batch(name).first().asDict()
 
-        stored = within_range_of(self.reviews.read().select("review_id"), staged, "review_id")
+        stored = self.reviews.read_beside(staged)
         with cached(loading.decide_outcomes(staged, banks, stored)) as outcomes:
             counts = outcomes.agg(*loading.outcome_counts()).first().asDict()
             together(
@@ -97,6 +97,10 @@ class Warehouse:
         """The number of reviews and the mean rating of each bank."""
         return loading.verification(self.reviews.read(), self.banks.read())
 
+    def last_verification(self) -> DataFrame:
+        """The result of ``verify`` that the latest load saved; empty before the first."""
+        return read_if_present(self.spark, self.derived_path("verification"), self.verify().schema)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -120,4 +124,4 @@ def load_analyzed(warehouse: Warehouse, analyzed_path: str) -> LoadReport:
 
 def _load_and_verify(warehouse: Warehouse, staged: DataFrame, rules: ThemeRules | None = None) -> LoadReport:
     counts = warehouse.load(staged, rules)
-    return LoadReport(counts, save_rows(warehouse.verify(), f"{warehouse.path}/verification"))
+    return LoadReport(counts, save_rows(warehouse.verify(), warehouse.derived_path("verification")))

@@ -30,15 +30,16 @@ def ingest_fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return collect.ingest_responses(
         spark, tables.path("fetch_responses"), tables.read("app_registry"), new_folder(spark, "ingest")
-    )
+    ).drop("entry_id")
 
 
-INGEST_FETCH_RESPONSES_SQL = rf"""
+_INGESTED = rf"""
     WITH {_RESPONSES},
     records AS (
-        SELECT bank, response_id, (generate_subscripts(elements, 1) - 1)::INT AS record_no, unnest(elements) AS e
+        SELECT entry_id, bank, response_id,
+               (generate_subscripts(elements, 1) - 1)::INT AS record_no, unnest(elements) AS e
         FROM responses JOIN app_registry USING (app_id) WHERE outcome = 'filled')
-    SELECT bank, response_id, record_no,
+    SELECT entry_id, bank, response_id, record_no,
            if(json_type(e, '$.content') = 'VARCHAR', e ->> 'content', NULL) AS review_text,
            if(json_type(e, '$.score') IN ('BIGINT', 'UBIGINT'), try_cast(e ->> 'score' AS INT), NULL) AS rating,
            try_cast(CASE WHEN regexp_full_match(e ->> 'at',
@@ -47,6 +48,22 @@ INGEST_FETCH_RESPONSES_SQL = rf"""
                     AS TIMESTAMPTZ) AS posted_at,
            'Google Play' AS source
     FROM records"""
+INGEST_FETCH_RESPONSES_SQL = f"SELECT * EXCLUDE (entry_id) FROM ({_INGESTED})"
+
+
+def clean_fetched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one from the store's answers: their reviews cleaned, numbered and checked."""
+    tables, output_dir = Tables(spark, data_dir), new_folder(spark, "ingest")
+    stage = collect.ingest_and_clean(spark, tables.path("fetch_responses"), tables.read("app_registry"), output_dir)
+    return stage.cleaned
+
+
+CLEAN_FETCHED_REVIEWS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY entry_id, response_id, record_no) - 1 AS review_id, review_text AS review,
+           rating, {sql.utc_day("posted_at")} AS review_date, source, bank, response_id, record_no
+    FROM (FROM ({_INGESTED}) WHERE {sql.has_text("review_text")}
+          QUALIFY row_number() OVER (PARTITION BY review_text, bank, rating, posted_at
+                                     ORDER BY entry_id, response_id, record_no) = 1)"""
 
 
 def fetch_outcomes_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +229,27 @@ UPSERT_EDITED_REVIEWS_SQL = """
     QUALIFY row_number() OVER (PARTITION BY store_review_id ORDER BY posted_at DESC NULLS LAST, ingest_seq DESC) = 1"""
 
 
+def rating_changes_after_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: how often customers raise or lower their stars when they edit a review."""
+    return feed.rating_changes(Tables(spark, data_dir).read("review_feed"))
+
+
+RATING_CHANGES_AFTER_EDIT_SQL = """
+    WITH versions AS (
+        SELECT app_id, store_review_id, content, score, posted_at, min(ingest_seq) AS first_seq,
+               if(score BETWEEN 1 AND 5, score, NULL) AS stars
+        FROM review_feed WHERE store_review_id NOTNULL GROUP BY ALL),
+    steps AS (
+        SELECT app_id, row_number() OVER history AS number, stars - lag(stars) OVER history AS change
+        FROM versions
+        WINDOW history AS (PARTITION BY app_id, store_review_id ORDER BY posted_at NULLS FIRST, first_seq))
+    SELECT app_id, count(*) FILTER (number = 1) AS reviews, count(*) FILTER (number = 2) AS edited_reviews,
+           count(*) FILTER (number > 1) AS edits, count(*) FILTER (change > 0) AS raised,
+           count(*) FILTER (change < 0) AS lowered, count(*) FILTER (change = 0) AS unchanged,
+           count(*) FILTER (number > 1 AND change ISNULL) AS unrated, avg(change) AS avg_change
+    FROM steps GROUP BY app_id"""
+
+
 def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct store reviews that each app's fetches brought, per month and so far."""
     return sketches.approx_distinct_reviews(Tables(spark, data_dir).read("review_feed"))

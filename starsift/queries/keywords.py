@@ -4,9 +4,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import keywords, sketches, tfidf, word_graph, word_sets
+from starsift.operators import keywords, sentences, sketches, tfidf, word_graph, word_sets
 from starsift.operators.sentiment import classify, negative_reviews
-from starsift.operators.tfidf import Vocabulary
 from starsift.plans.modelling import save_vocabulary, split_by_date
 from starsift.queries import shared_sql as sql
 from starsift.queries.tables import TRAINING_CUTOFF, Tables
@@ -51,7 +50,7 @@ KEYWORD_VOCABULARY_SQL = f"WITH {sql.WEIGHTS} SELECT * FROM vocabulary"
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse review-by-term matrix of TF-IDF weights, each review of unit length."""
     tokenized = Tables(spark, data_dir).tokenized()
-    return Vocabulary.fit(tokenized).weights(tokenized)
+    return tfidf.term_weights(tfidf.store_tokens(tokenized, "review_id"), ["review_id"])
 
 
 TFIDF_WEIGHTS_SQL = f"WITH {sql.WEIGHTS} SELECT * FROM weights"
@@ -146,6 +145,26 @@ EMERGING_KEYWORDS_SQL = f"""
     FROM compared QUALIFY keyword_rank <= 15"""
 
 
+def feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that each bank's customers ask for, with how many reviews ask."""
+    tables = Tables(spark, data_dir)
+    return sentences.feature_requests(tables.texts(), tables.tokenizer)
+
+
+FEATURE_REQUESTS_SQL = f"""
+    WITH {sql.SENTENCES},
+    wishes AS MATERIALIZED (
+        SELECT row_number() OVER () AS review_id, review_id AS asker, bank,
+               regexp_extract(lower(review), '(?s)(?:^|[^a-z])(?:{"|".join(sentences.REQUEST_CUES)})($|[^a-z].*)', 1)
+                   AS review
+        FROM sentences),
+    {sql.tokens("wishes")},
+    requests AS (SELECT review_id, string_agg(token, ' ' ORDER BY place) AS request FROM tokens GROUP BY review_id)
+    SELECT bank, request, count(DISTINCT asker) AS reviews, min(asker) AS example_review_id,
+           (sum(count(DISTINCT asker)) OVER (PARTITION BY request))::BIGINT AS total_reviews
+    FROM requests JOIN wishes USING (review_id) WHERE request != '' GROUP BY bank, request"""
+
+
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up a thousandth of all occurrences, found in one pass with bounded memory."""
     return sketches.approx_frequent_terms(Tables(spark, data_dir).tokenized())

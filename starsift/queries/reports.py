@@ -6,6 +6,7 @@ from starsift.operators import insights
 from starsift.operators.sentiment import classify
 from starsift.plans.end_to_end import FullRun
 from starsift.plans.report import report, write_outline
+from starsift.plans.live_report import LiveReport
 from starsift.queries import shared_sql as sql
 from starsift.queries.sentiment import BOXES, SHARES
 from starsift.queries.tables import Tables
@@ -96,6 +97,29 @@ FEED_TO_REPORT_SQL = f"""
     FROM app_registry r LEFT JOIN judged USING (bank) GROUP BY entry_id, bank"""
 
 
+def refresh_report_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's counts, kept current over successive deliveries of the feed, of which the first comes twice."""
+    tables = Tables(spark, data_dir)
+    live = LiveReport(spark, new_folder(spark, "live-report"), tables.read("app_registry"), tables.scorer, tables.rules)
+    deliveries = tables.deliveries("review_feed")
+    for delivery in [*deliveries, deliveries[0]]:
+        live.refresh(delivery)
+    return live.counts()
+
+
+REFRESH_REPORT_FROM_FEED_SQL = f"""
+    WITH latest AS (
+        SELECT app_id, content AS review, score AS rating
+        FROM review_feed WHERE lang = 'en' AND country = 'us' AND store_review_id NOTNULL
+        QUALIFY row_number() OVER (PARTITION BY store_review_id
+                                   ORDER BY posted_at DESC NULLS LAST, ingest_seq DESC) = 1),
+    scored AS ({sql.lexicon_scored("latest")}), classified AS ({sql.classified("scored")})
+    SELECT bank, rating, final_sentiment, identified_theme, count(*) AS reviews,
+           count(*) FILTER ({sql.speed_complaint("review", "rating")}) AS slow_complaints
+    FROM ({sql.tagged("classified")}) JOIN (SELECT DISTINCT app_id, bank FROM app_registry) USING (app_id)
+    WHERE {sql.has_text("review")} GROUP BY ALL"""
+
+
 def bank_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All banks side by side on rating, sentiment, speed complaints and reliability complaints."""
     tables = Tables(spark, data_dir)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.errors import InputError
 from starsift.functions.sentiment import class_order
 from starsift.models.calibration import calibrate
-from starsift.models.scorers import LexiconModel, ModelScorer, sampled_negative_share
+from starsift.models.scorers import ModelScorer, sampled_negative_share
 from starsift.models.transformer import TransformerModel
-from starsift.operators import boxplot, sentiment, sketches
+from starsift.operators import boxplot, sentences, sentiment, sketches
 from starsift.plans.analyze import analyze
 from starsift.plans.modelling import score_reviews
 from starsift.queries import shared_sql as sql
@@ -58,8 +58,7 @@ ANALYZE_REVIEWS_SQL = f"""
 def score_sentiment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's verdict from a batch model, here the lexicon, saved so that a stopped run resumes."""
     tables = Tables(spark, data_dir)
-    scorer = ModelScorer(LexiconModel.from_table(tables.read("sentiment_lexicon")), batch_size=1024)
-    return score_reviews(tables.texts(), scorer, new_folder(spark, "scores"))
+    return score_reviews(tables.read("scored_reviews"), tables.scorer.in_batches(), new_folder(spark, "scores"))
 
 
 SCORE_SENTIMENT_BATCHES_SQL = f"""
@@ -196,3 +195,18 @@ def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's negative share, estimated by scoring a random 400 of its reviews."""
     tables = Tables(spark, data_dir)
     return sampled_negative_share(tables.read("scored_reviews"), tables.scorer)
+
+
+def theme_sentiment_by_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme of a review, judged by the sentences that mention it instead of by the whole text."""
+    tables = Tables(spark, data_dir)
+    return sentences.theme_sentiment(tables.texts(), tables.rules, tables.scorer.score)
+
+
+THEME_SENTIMENT_BY_SENTENCE_SQL = f"""
+    WITH {sql.SENTENCES}, scored AS ({sql.lexicon_scored("sentences")}), classified AS ({sql.classified("scored")})
+    SELECT review_id, theme, bank, count_if(final_sentiment = 'Negative')::INT AS negative,
+           count_if(final_sentiment = 'Neutral')::INT AS neutral,
+           count_if(final_sentiment = 'Positive')::INT AS positive,
+           ['Negative', 'Neutral', 'Positive'][2 + sign(positive - negative)] AS theme_sentiment
+    FROM (SELECT *, unnest(themes) AS theme FROM ({sql.tagged("classified")})) GROUP BY review_id, theme, bank"""

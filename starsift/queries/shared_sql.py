@@ -79,7 +79,14 @@ CLASSIFIED = f"classified AS ({classified('scored_reviews')})"
 ANALYZED = f"{CLASSIFIED}, analyzed AS ({tagged('classified')})"
 MENTIONS = f"{ANALYZED}, mentions AS (SELECT *, unnest(themes) AS theme FROM analyzed)"
 
-TOKENS = rf"""
+SENTENCES = r"""
+    sentences AS (
+        SELECT review_id, bank, unnest(regexp_split_to_array(review, '[.!?\r\n]')) AS review FROM scored_reviews)"""
+
+
+def tokens(source: str) -> str:
+    """Clauses up to ``tokens``: each token of the source's reviews, with its place."""
+    return rf"""
     split_reviews AS (
         SELECT review_id,
                regexp_extract_all(
@@ -88,13 +95,15 @@ TOKENS = rf"""
                    '[^{_SPACE}]+') AS whole,
                flatten([if(w IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna'), [w[:3], w[4:]], [w])
                         FOR w IN whole]) AS words
-        FROM scored_reviews),
+        FROM {source}),
     tokens AS (
         SELECT review_id, place, coalesce(lemma, word) AS token
         FROM (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split_reviews)
              LEFT JOIN word_lemmas USING (word)
         WHERE length(word) > 2 AND word NOT IN (SELECT word FROM stop_words))"""
 
+
+TOKENS = tokens("scored_reviews")
 TERMS = f"""{TOKENS},
     occurring AS (
         SELECT review_id, token AS term, 1 AS words FROM tokens WHERE length(token) > 1

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.operators import loading, themes
-from starsift.plans import maintenance
+from starsift.plans import maintenance, publish
 from starsift.plans.incremental import BankTotals
-from starsift.plans.publish import publish, published_reviews
 from starsift.plans.warehouse import Warehouse, load_staged
 from starsift.queries import shared_sql as sql
 from starsift.queries.tables import Tables
@@ -249,12 +248,10 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.starsift.database.url`` names the database. Without it, one is embedded in this process,
     which only a session in local mode can use.
     """
-    tables = Tables(spark, data_dir)
-    url = spark.conf.get(DATABASE_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark, new_folder(spark, "database"))
+    tables, database = Tables(spark, data_dir), _database(spark)
     for _ in range(2):
-        publish(database, tables.read("banks"), tables.read("warehouse_reviews"))
-    return published_reviews(database).select(
+        publish.publish(database, tables.read("banks"), tables.read("warehouse_reviews"), strict=False)
+    return publish.published_reviews(database).select(
         "review_id", "bank_name", "review_text", "rating", "review_date", "sentiment_label", "sentiment_score", "source"
     )
 
@@ -264,6 +261,32 @@ PUBLISH_TO_DATABASE_SQL = """
     FROM warehouse_reviews w LEFT JOIN banks USING (bank_id) WHERE w.bank_id ISNULL OR bank_name NOTNULL"""
 
 
+def load_and_verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage three in a relational database: each bank's reviews and mean rating after a load and its repeat.
+
+    The database is chosen as for ``publish_to_database``, and starts with the registry's banks.
+    """
+    tables, database = Tables(spark, data_dir), _database(spark)
+    publish.create_tables(database)
+    publish.add_banks(database, loading.bank_dimension(loading.screen_registry(tables.read("app_registry"))))
+    quarantine = new_folder(spark, "quarantine")
+    for _ in range(2):
+        loaded = publish.load_database(database, tables.read("staged_reviews"), tables.rules, quarantine)
+    return loaded.verification
+
+
+LOAD_AND_VERIFY_DATABASE_SQL = f"""
+    WITH banks AS ({CREATE_WAREHOUSE_SQL}), warehouse_reviews AS (SELECT 0 AS review_id WHERE false), {_OUTCOMES}
+    SELECT bank_id, bank AS bank_name, count(*) AS review_count,
+           {sql.rounded_mean("sum(trunc(rating)::INT)", "count(*)")} AS avg_rating
+    FROM inserted GROUP BY bank_id, bank"""
+
+
+def _database(spark: SparkSession) -> Database:
+    url = spark.conf.get(DATABASE_SETTING, None)
+    return Database(spark, url) if url else Database.embedded(spark, new_folder(spark, "database"))
+
+
 def _load_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     tables = Tables(spark, data_dir)
     return [tables.read(name) for name in ("staged_reviews", "banks", "warehouse_reviews")]

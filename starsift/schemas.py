@@ -32,6 +32,7 @@ FETCH_RESPONSES = record(
     body=STRING,
 )
 INGESTED_REVIEWS = record(
+    entry_id=BIGINT,
     bank=STRING,
     response_id=BIGINT,
     record_no=INT,
@@ -90,6 +91,7 @@ SCORED_REVIEWS = record(CLEANED_REVIEWS, VERDICT)
 ANALYZED_REVIEWS = record(
     SCORED_REVIEWS, normalized_sentiment=DOUBLE, final_sentiment=STRING, identified_theme=STRING
 )
+TAGGED_REVIEWS = record(ANALYZED_REVIEWS, themes=T.ArrayType(STRING))
 THEMES_SUMMARY = record(
     bank=STRING,
     bank_order=INT,

@@ -4,13 +4,14 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import schemas
-from starsift.errors import InputError, MissingInputError, OutputError
+from starsift.errors import InputError, MissingColumnsError, MissingInputError, OutputError
 from starsift.functions.expressions import constant
 from starsift.sources.filesystem import Folder
 
@@ -52,20 +53,53 @@ def constant_rows(spark: SparkSession, rows: list[dict], schema: StructType) ->
     return spark.tvf.inline(constant(rows, f"array<{schema.simpleString()}>"))
 
 
-def read_rows(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read files or folders as one table. File endings decide the format; the default is Parquet."""
+class DataFile(NamedTuple):
+    """A file of a data set, and whether it lies in subfolders other than ``column=value`` partitions."""
+
+    path: str
+    nested: bool
+
+    @property
+    def file_format(self) -> str:
+        name = self.path.rpartition("/")[2]
+        return "csv" if ".csv" in name else "json" if re.search(r"\.(nd)?json", name) else "parquet"
+
+
+def first_data_file(spark: SparkSession, path: str) -> DataFile | None:
+    """One data file under a file, a folder or a wildcard path; None if there is none."""
+    matches = Folder(spark, path).matches()
+    if not matches:
+        raise MissingInputError(f"Input {path} does not exist")
+    pending = [(match, 0, False) for match in reversed(matches) if match == path or not _is_hidden(match)]
+    while pending:
+        place, depth, nested = pending.pop()
+        folder = Folder(spark, place)
+        if folder.is_file():
+            return DataFile(place, nested)
+        names = folder.names()
+        if "_temporary" in names and "_SUCCESS" not in names:
+            raise InputError(f"Input {place} is still being written, or its job was stopped")
+        nested = nested or (depth > 0 and "=" not in place.rpartition("/")[2])
+        pending += [(f"{place}/{name}", depth + 1, nested) for name in reversed(names) if not _is_hidden(name)]
+    return None
+
+
+def read_rows(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, file_format: str | None = None
+) -> DataFrame:
+    """Read files, folders or wildcard paths as one table. Unless it is given, file endings tell the format."""
     if not isinstance(paths, str):
-        return reduce(DataFrame.unionByName, (read_rows(spark, path, schema) for path in paths))
-    names = _data_names(spark, paths)
-    if not names:
+        return reduce(DataFrame.unionByName, (read_rows(spark, path, schema, file_format) for path in paths))
+    sample = first_data_file(spark, paths)
+    if not sample:
         return no_rows(spark, schema)
-    if ".csv" in names[0]:
+    file_format = file_format or sample.file_format
+    if file_format == "csv":
         return read_csv(spark, paths, schema)
-    if ".json" in names[0]:
-        return _reader(spark, schema, "json").load(paths)
-    # Spark would read a column that the files lack as all null.
-    _require_columns(paths, schema.names, spark.read.parquet(paths).columns)
-    return _reader(spark, schema, "parquet").load(paths)
+    if file_format == "parquet":
+        # Spark would read a column that the files lack as all null.
+        _require_columns(paths, schema.names, spark.read.parquet(paths, recursiveFileLookup=sample.nested).columns)
+    return _reader(spark, schema, file_format).load(paths, recursiveFileLookup=sample.nested).select(*schema.names)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,10 +107,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     An empty cell is null and ``""`` is empty text. No word, such as ``N/A``, stands for null.
     """
-    if not _data_names(spark, path):
+    sample = first_data_file(spark, path)
+    if not sample:
         return no_rows(spark, schema)
-    first = spark.read.text(path, lineSep="\n").head()
+    first = spark.read.text(path, lineSep="\n", recursiveFileLookup=sample.nested).head()
     header = [name.strip('"') for name in first.value.strip("\ufeff\r").split(",")] if first else []
+    header += list(first.asDict())[1:] if first else []
     aliases = {alias: name for name, alias in _HEADER_ALIASES.items() if name in schema.names and name not in header}
     columns = [aliases.get(name, name) for name in header]
     _require_columns(path, schema.names, columns)
@@ -85,7 +121,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     types = {field.name: schemas.DOUBLE if field.dataType == schemas.INT else field.dataType for field in schema}
     layout = schemas.record(**{written: types.get(name, schemas.STRING) for written, name in zip(header, columns)})
     line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    rows = _reader(spark, layout, "csv").load(path, lineSep=line_end).toDF(*columns)
+    rows = _reader(spark, layout, "csv").load(path, lineSep=line_end, recursiveFileLookup=sample.nested).toDF(*columns)
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
@@ -147,14 +183,8 @@ def _reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFr
 def _require_columns(path: str, declared: Sequence[str], found: Sequence[str]) -> None:
     missing = [name for name in declared if name not in found]
     if missing:
-        raise InputError(f"{path} lacks the columns {missing}; it has {found}")
+        raise MissingColumnsError(f"{path} lacks the columns {missing}; it has {found}")
 
 
-def _data_names(spark: SparkSession, path: str) -> list[str]:
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise MissingInputError(f"Input {path} does not exist")
-    names = folder.names()
-    if "_temporary" in names and "_SUCCESS" not in names:
-        raise InputError(f"Input {path} is still being written, or its job was stopped")
-    return [name for name in names if not name.startswith(("_", "."))]
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("_", "."))

@@ -22,14 +22,20 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def matches(self) -> list[str]:
+        """The path itself if it exists, or else the paths that fit it as a wildcard pattern."""
+        return [self.path] if self.exists() else self._paths(self._fs.globStatus(self._root))
+
     def names(self) -> list[str]:
         """The sorted names directly inside; none if the folder is absent, its own if it is a file."""
-        if not self.exists():
-            return []
-        # The paths cross over from the JVM as one text, not with several calls per file.
-        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        listed = self._paths(self._fs.listStatus(self._root)) if self.exists() else []
+        return [path.rpartition("/")[2] for path in listed]
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._root).isFile()
+
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._new_path(self._root, name)).getLen()
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._new_path(self._root, name))
@@ -57,6 +63,18 @@ class Folder:
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+    def end_run(self) -> None:
+        """Remove the folder now, provided that ``create_for_this_run`` made it."""
+        if self._fs.cancelDeleteOnExit(self._root):
+            self._fs.delete(self._root, True)
+
+    def _paths(self, statuses: Any) -> list[str]:
+        if statuses is None:
+            return []
+        # The paths cross over from the JVM as one text, not with several calls per file.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        return sorted(filter(None, self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
+
     def _hadoop(self, name: str) -> Any:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from starsift.sources.sizes import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without."""
@@ -42,11 +45,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    Folder(spark, path).create_for_this_run()
+    folder = Folder(spark, path)
+    folder.create_for_this_run()
+    _short_lived.get([]).append(folder)
     rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends, as a stream must after each batch."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.get():
+            folder.end_run()
+        _short_lived.reset(token)
+
+
 def sized(rows: DataFrame, label: str) -> DataFrame:
     """Rows that are probably few, in a form that shows the planner whether it can broadcast them.
 

@@ -6,10 +6,11 @@ before that leaves the previous version whole. One job at a time may write to a
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,30 @@ from starsift.sources.sizes import fits_broadcast
 
 FILE_COLUMN = "_file"
 
+_SMALL_FILE_BYTES = 32 * 2**20
+_SMALL_FILES_PER_PARTITION = 8
+# Ranges take turns in this many partitions, so that scattered keys cannot each claim a folder.
+_PARTITIONS = 4096
+
+
+def by_range(key: str, width: int) -> Column:
+    """A partitioning by consecutive ranges of an integer SQL expression."""
+    return F.expr(f"coalesce(pmod({key} DIV {width:d}, {_PARTITIONS}), -1)")
+
+
+def by_week(day: str) -> Column:
+    return by_range(f"unix_date({day})", 7)
+
 
 class StoredTable:
-    """A table with all-or-nothing overwrites, appends and upserts, opened at its latest version."""
+    """A table with all-or-nothing overwrites, appends and upserts, opened at its latest version.
+
+    With a ``partitioning``, its files lie in Parquet partitions, of which a batch need only read its own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Column | None = None):
         self.spark, self.path, self.schema = spark, path, schema
+        self._partitioning = partitioning
         self._journal = Journal(spark, f"{path}/_versions")
         self.version = self._journal.latest()
         current = self._journal.read(self.version) if self.version else {}
@@ -36,9 +55,17 @@ class StoredTable:
         """The current rows. Later changes do not affect the returned DataFrame."""
         return self._scan(self.files)
 
+    def read_beside(self, batch: DataFrame) -> DataFrame:
+        """At least the rows of the partitions into which the batch's rows fall. No other partition is opened."""
+        if len(set(map(_partition_of, self.files))) <= 1:
+            return self.read()
+        touched = {f"part={number}" for (number,) in batch.select(self._partitioning).distinct().collect()}
+        return self._scan([file for file in self.files if _partition_of(file) in touched or not _partition_of(file)])
+
     def read_located(self) -> DataFrame:
         """The current rows, each with the name of its file in ``FILE_COLUMN``."""
-        return self.read().withColumn(FILE_COLUMN, F.col("_metadata.file_name") if self.files else F.lit(""))
+        name = F.substring_index("_metadata.file_path", "/", -2) if self.files else F.lit("")
+        return self.read().withColumn(FILE_COLUMN, name)
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that were added, and of those that were retired, after a version."""
@@ -50,8 +77,14 @@ class StoredTable:
         self._commit(rows, kept=[], batch=None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows; a ``batch`` name is recorded with them as ``last_batch``."""
-        self._commit(rows, kept=self.files, batch=batch or self.last_batch)
+        """Add rows; a ``batch`` name is recorded with them as ``last_batch``.
+
+        Where small files have piled up in a partition, they are merged in the same step.
+        """
+        piled_up = self._piled_up()
+        if piled_up:
+            rows = self._scan(piled_up).unionByName(rows, allowMissingColumns=True).hint("rebalance")
+        self._commit(rows, kept=self._others(piled_up), batch=batch or self.last_batch)
 
     def rewrite(self, located: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the files that hold the ``located`` rows through ``change``; other files stay as they are."""
@@ -96,7 +129,18 @@ class StoredTable:
 
     def _files_of(self, located: DataFrame) -> list[str]:
         names = {name for (name,) in located.select(FILE_COLUMN).distinct().collect()}
-        return [file for file in self.files if file.partition("/")[2] in names]
+        return [file for file in self.files if "/".join(file.split("/")[-2:]) in names]
+
+    def _piled_up(self) -> list[str]:
+        """The small files of each partition that the last change wrote to, if it has too many."""
+        partitions, folder, found = defaultdict(list), Folder(self.spark, self.path), []
+        for file in self.files:
+            partitions[_partition_of(file)].append(file)
+        for files in partitions.values():
+            if len(files) >= _SMALL_FILES_PER_PARTITION and any(f.startswith(f"data-{self.version}-") for f in files):
+                small = [file for file in files if folder.size_of(file) < _SMALL_FILE_BYTES]
+                found += small if len(small) >= _SMALL_FILES_PER_PARTITION else []
+        return found
 
     def _others(self, files: Sequence[str]) -> list[str]:
         return sorted(set(self.files) - set(files))
@@ -104,13 +148,22 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kept: Sequence[str], batch: str | None) -> None:
         folder = f"data-{self.version + 1}-{uuid.uuid4().hex[:12]}"
         present = set(rows.columns)
-        rows.select(*(name for name in self.schema.names if name in present)).write.parquet(f"{self.path}/{folder}")
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        files = [*kept, *(f"{folder}/{name}" for name in names if name.startswith("part-"))]
+        rows = rows.select(*(name for name in self.schema.names if name in present))
+        if self._partitioning is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+        else:
+            gathered = rows.withColumn("part", self._partitioning).hint("rebalance", "part")
+            gathered.write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").inputFiles()
+        files = [*kept, *sorted(file[file.rindex(folder) :] for file in written)]
         self._journal.write(self.version + 1, {"files": files, "last_batch": batch})
         self.version, self.files, self.last_batch = self.version + 1, files, batch
 
 
+def _partition_of(file: str) -> str:
+    return "/".join(file.split("/")[1:-1])
+
+
 def _replace_by_key(keys: Sequence[str], stored: DataFrame, updates: DataFrame) -> DataFrame:
     versions = stored.selectExpr(*keys, "struct(*) AS old").join(
         updates.select(*keys, F.struct(*stored.columns).alias("new")), list(keys), "full"

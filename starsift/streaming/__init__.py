@@ -2,5 +2,5 @@
 
 Reviews land weeks late and must still count, so no job sets a watermark. Spark's state store holds
 only figures per day. Whatever grows with the reviews, such as the keys seen so far, lives in Parquet
-tables, of which a batch reads only the range that it touches.
+tables, of which a batch reads only the partitions that it touches.
 """

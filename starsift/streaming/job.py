@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.errors import MissingInputError
+from starsift.sources.files import write_rows
 from starsift.sources.filesystem import Folder
+from starsift.sources.scratch import short_lived_tables
 
 
 class StreamJob(ABC):
@@ -35,23 +37,34 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start or resume. The job looks for files ``every`` so often, or else ends once it has caught up."""
-        if not Folder(self.spark, landing_dir).exists():
+        if not Folder(self.spark, landing_dir).matches():
             raise MissingInputError(f"Landing folder {landing_dir} does not exist")
         reader = self.spark.readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self.prepare(reader.parquet(landing_dir)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.output_dir}/_checkpoint")
+        store = short_lived_tables()(self.store)
+        return writer.foreachBatch(store).start(checkpointLocation=f"{self.output_dir}/_checkpoint")
 
     def catch_up(self, landing_dir: str, max_files: int | None = None) -> None:
         """Work off everything that has landed, then stop."""
         self.start(landing_dir, max_files=max_files).awaitTermination()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Backfill from history: land each delivery in turn and catch up with it; return the result."""
-        landing_dir = f"{self.output_dir}/replayed"
-        for delivery in deliveries:
-            delivery.write.parquet(landing_dir, mode="append")
-            self.catch_up(landing_dir)
+        """Backfill from history: land each delivery in turn and catch up with it; return the result.
+
+        A delivery is named after its position and content, so a replay that is run again, after a stop
+        or after its end, lands none of them twice.
+        """
+        landing_dir, behind = f"{self.output_dir}/replayed", False
+        for number, delivery in enumerate(deliveries):
+            rows, checksum = delivery.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+            folder = f"{landing_dir}/delivery-{number}-{rows}-{abs(checksum or 0):x}"
+            behind = "_SUCCESS" in Folder(self.spark, folder).names()
+            if not behind:
+                write_rows(delivery, folder)
+                self.catch_up(f"{landing_dir}/*")
+        if behind:
+            self.catch_up(f"{landing_dir}/*")
         return self.result()

@@ -14,10 +14,9 @@ from starsift.functions.themes import is_speed_complaint
 from starsift.operators import cleaning, feed, quality, sentiment, trends
 from starsift.operators.feed import REVIEWS_PER_APP, Locale
 from starsift.operators.ranking import top_per_group
-from starsift.operators.relational import within_range_of
 from starsift.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
-from starsift.sources.files import BatchLog
-from starsift.sources.stored_table import StoredTable
+from starsift.sources.scratch import materialize
+from starsift.sources.stored_table import StoredTable, by_week
 from starsift.streaming.job import StreamJob
 
 DAILY_SENTIMENT = record(
@@ -127,7 +126,7 @@ class EventMonitor(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, figures: StoredTable):
         super().__init__(spark, output_dir)
         self.figures = figures
-        self._events = BatchLog(spark, f"{output_dir}/events", EVENTS)
+        self._events = StoredTable(spark, f"{output_dir}/events", EVENTS, by_week("review_date"))
 
     @abstractmethod
     def is_event(self) -> Column:
@@ -144,9 +143,14 @@ class EventMonitor(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = within_range_of(self._events.read_others(batch_id), batch, "review_date")
-        self._events.write(batch.distinct().join(seen, "review_key", "left_anti"), batch_id)
-        self.add(self._events.read_batch(batch_id), str(batch_id))
+        # The events are committed last, so a second attempt finds the same ones new, or is not needed.
+        if self._events.last_batch == str(batch_id):
+            return
+        unseen = materialize(
+            batch.distinct().join(self._events.read_beside(batch), "review_key", "left_anti"), "events"
+        )
+        self.add(unseen, str(batch_id))
+        self._events.append(unseen, str(batch_id))
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -182,6 +186,6 @@ class ComplaintBursts(EventMonitor):
 
     def add(self, events: DataFrame, batch: str) -> None:
         def rejoin(bursts: DataFrame, spans: DataFrame) -> DataFrame:
-            return trends.join_spans(bursts.unionByName(spans), self._gap)
+            return trends.extend_bursts(bursts, spans, self._gap)
 
         self.figures.merge(trends.activity_spans(events, self._gap), ["bank"], rejoin, batch)

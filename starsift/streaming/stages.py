@@ -9,13 +9,12 @@ from starsift.functions.themes import ThemeRules, is_speed_complaint
 from starsift.models.scorers import Scorer
 from starsift.operators import feed, responses
 from starsift.operators.feed import Locale
-from starsift.operators.relational import within_range_of
 from starsift.plans.analyze import enrich
-from starsift.plans.concurrency import together
 from starsift.plans.incremental import CleanedReviews
 from starsift.plans.warehouse import Warehouse
 from starsift.sources.files import BatchLog
 from starsift.sources.scratch import cached
+from starsift.sources.stored_table import StoredTable, by_range
 from starsift.streaming.job import StreamJob
 
 ANALYZED_RECORDS = schemas.record(
@@ -41,21 +40,22 @@ class ResponseIngestion(StreamJob):
         self._registry, self._locale = registry, locale
         self.reviews = BatchLog(spark, f"{output_dir}/raw_reviews", schemas.INGESTED_REVIEWS)
         self.quarantine = BatchLog(spark, f"{output_dir}/refused_responses", schemas.REFUSED_RESPONSES)
-        self._seen = BatchLog(spark, f"{output_dir}/seen_responses", schemas.record(response_id=schemas.BIGINT))
+        ids = schemas.record(response_id=schemas.BIGINT)
+        self._seen = StoredTable(spark, f"{output_dir}/seen_responses", ids, by_range("response_id", 2**22))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = within_range_of(self._seen.read_others(batch_id), batch, "response_id")
+        # The ids are committed last, so a batch is either complete or done again against the same ids.
+        if self._seen.last_batch == str(batch_id):
+            return
+        seen = self._seen.read_beside(batch)
         unseen = responses.distinct_responses(batch, self._locale).join(seen, "response_id", "left_anti")
         with cached(responses.parse_responses(unseen)) as parsed:
             self.reviews.write(responses.extract_reviews(parsed, self._registry), batch_id)
-            together(
-                self.spark,
-                lambda: self.quarantine.write(responses.refused_responses(parsed), batch_id),
-                lambda: self._seen.write(parsed, batch_id),
-            )
+            self.quarantine.write(responses.refused_responses(parsed), batch_id)
+            self._seen.append(parsed, str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.reviews.rows()
+        return self.reviews.rows().drop("entry_id")
 
 
 class ReviewCleaning(StreamJob):
@@ -114,7 +114,7 @@ class WarehouseLoading(StreamJob):
     input_schema = schemas.STAGED_REVIEWS
 
     def __init__(self, warehouse: Warehouse, rules: ThemeRules, name: str = "stream"):
-        super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")
+        super().__init__(warehouse.spark, warehouse.derived_path(f"streams/{name}"))
         self._warehouse, self._rules, self._name = warehouse, rules, name
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

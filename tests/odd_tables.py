@@ -26,7 +26,7 @@ PHRASES = [
     "not working",
     "not-working",
     "hidden fees and charges",
-    "dark mode please",
+    "Please add dark mode! we need it",
     "best banks ever",
     "I cannot, gonna leave",
     "oes xes",

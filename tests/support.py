@@ -4,13 +4,13 @@ import datetime
 import math
 import sys
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
 
 from starsift.queries import catalog
-from starsift.queries.tables import SCHEMAS
 
 
 def utc(text):
@@ -32,8 +32,8 @@ def values(frame, *columns):
 def duck(data_dir):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -2,8 +2,11 @@
 
 import pytest
 
+from starsift import cli, schemas
 from starsift.cli import main
+from starsift.models.scorers import ModelScorer
 from starsift.plans.warehouse import Warehouse
+from tests.support import table, utc, values
 
 
 @pytest.fixture
@@ -49,7 +52,7 @@ def test_a_stream_works_off_its_folder_in_bounded_batches(spark, starsift, odd_d
     assert starsift(line) == 2
     spark.read.parquet(f"{odd_dir}/raw_reviews.parquet").repartition(2).write.parquet(str(tmp_path / "landing"))
     assert starsift(line) == 0
-    assert len(list((tmp_path / "alerts" / "events").iterdir())) == 2
+    assert len(list((tmp_path / "alerts" / "events").glob("data-*"))) == 2
 
 
 def test_the_quality_gate_sets_the_exit_status(starsift, tmp_path, capsys):
@@ -69,3 +72,42 @@ def test_an_error_is_one_line(starsift, capsys):
 def test_a_named_query_is_saved(spark, starsift, tmp_path):
     assert starsift("query verify_warehouse {data} --output {out}/result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+
+
+def test_a_run_takes_the_whole_feed_and_long_results_can_be_saved(spark, starsift, tmp_path):
+    apps = [{"bank": f"Bank {number}", "app_id": f"app{number}"} for number in range(60)]
+    table(spark, schemas.APP_REGISTRY, apps).write.parquet(str(tmp_path / "apps"))
+    records = [{"app_id": f"app{max(number - 450, 0)}", "content": f"fee {number}"} for number in range(510)]
+    feed = table(
+        spark, schemas.REVIEW_FEED, records, lang="en", country="us", score=3, posted_at=utc("2025-01-01T12:00")
+    )
+    feed.write.parquet(str(tmp_path / "feed"))
+    table(spark, schemas.THEME_RULES, [{"theme": "Fees", "keywords": ["fee"]}]).write.parquet(str(tmp_path / "rules"))
+    for line in (
+        "run --feed {out}/feed --registry {out}/apps --lexicon {data}/sentiment_lexicon.parquet --output {out}/run",
+        "verify --warehouse {out}/run/warehouse --save {out}/verified",
+        "retag --warehouse {out}/run/warehouse --rules {out}/rules --save {out}/retagged",
+    ):
+        assert starsift(line) == 0
+    assert values(spark.read.parquet(str(tmp_path / "verified")), "review_count") == [(1,)] * 59 + [(451,)]
+    assert spark.read.parquet(str(tmp_path / "retagged")).count() == 510
+
+
+def test_ingested_reviews_are_cleaned_checked_scored_once_and_analyzed(spark, starsift, tmp_path, monkeypatch):
+    # Made-up answers, of which the second repeats a review of the first.
+    record = '{{"content": "{}", "score": 4, "at": "2025-01-01T12:00:00Z"}}'.format
+    rows = [{"body": f"[{record('b')}, {record('a')}]"}, {"body": f"[{record('a')}, {record('c')}]"}]
+    landed = table(spark, schemas.FETCH_RESPONSES, rows, app_id="app.quiet", lang="en", country="us")
+    landed.write.parquet(str(tmp_path / "landed"))
+    scorers = iter([ModelScorer(lambda texts: [("NEGATIVE", 0.9)] * len(texts)), ModelScorer(lambda texts: 1 / 0)])
+    monkeypatch.setattr(cli, "_scorer", lambda *_: next(scorers))
+    for line in (
+        "ingest --input {out}/landed --registry {data}/app_registry.parquet --output {out}",
+        "clean --input {out}/raw_reviews --output {out}",
+        "check --input {out}/cleaned_reviews --min-rows 3",
+        "score --input {out}/cleaned_reviews --output {out}/scores",
+        "analyze --input {out}/cleaned_reviews --scores {out}/scores --output {out} --format parquet",
+    ):
+        assert starsift(line) == 0
+    analyzed = values(spark.read.parquet(str(tmp_path / "analyzed_reviews")), "review_id", "review", "final_sentiment")
+    assert analyzed == [(0, "b", "Negative"), (1, "a", "Negative"), (2, "c", "Negative")]

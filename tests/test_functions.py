@@ -1,15 +1,16 @@
 """Column expressions against values worked out by hand."""
 
 import datetime
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError
+from starsift import schemas
 from starsift.functions import dates, ratings, sentiment, text
 from starsift.functions.expressions import dictionary
-from starsift.functions.themes import BANKING_THEMES, MAX_THEMES, ThemeRules, is_speed_complaint, label_themes
+from starsift.functions.themes import BANKING_THEMES, ThemeRules, is_speed_complaint, label_themes
 from starsift.operators.themes import tag
 from tests.support import settings, utc
 
@@ -88,15 +89,23 @@ def test_themes_match_substrings_in_rule_order(spark):
     assert all(row.restored == row.themes for row in rows)
 
 
-def test_the_largest_rule_set_works_and_a_larger_one_is_refused(spark):
-    rules = spark.range(MAX_THEMES + 1).selectExpr(
-        "id AS theme_id", "'theme ' || id AS theme", "array('<' || id || '>', '[' || id || ']') AS keywords"
-    )
-    with pytest.raises(InputError, match="at most"):
-        ThemeRules.from_table(rules)
-    reviews = spark.createDataFrame([("[999] and <7>",)], "review string")
-    tagged = tag(reviews, ThemeRules.from_table(rules.where("theme_id > 0")))
-    assert tagged.first().identified_theme == "theme 7, theme 999"
+def test_twenty_thousand_keywords_tag_like_a_plain_search(spark):
+    chance = random.Random(0)
+
+    def jumble(shortest, longest):
+        return "".join(chance.choices("abcdefgé👍 .\n", k=chance.randint(shortest, longest)))
+
+    listed = {f"theme {number}": [jumble(4, 9) for _ in range(10)] for number in range(2000)}
+    listed |= {"short": ["é", "ab", "👍.g"], "always": [""], "never": []}
+    rows = [(-number, theme, [*keywords, None]) for number, (theme, keywords) in enumerate(reversed(listed.items()))]
+    stored = ThemeRules.from_table(spark.createDataFrame(rows, schemas.THEME_RULES))
+    reviews = spark.createDataFrame([(None,), ("",), *((jumble(1, 300).upper(),) for _ in range(60))], "review string")
+    for rules in (stored, ThemeRules(listed)):
+        for review, themes in tag(reviews, rules).select("review", "themes").collect():
+            lowered = (review or "").lower()
+            found = [theme for theme, keywords in listed.items() if any(word in lowered for word in keywords)]
+            assert themes == ([] if review is None else found)
+    assert stored.names == list(listed)
 
 
 def test_a_rule_change_applied_twice_is_the_same_change():

@@ -7,15 +7,18 @@ import pytest
 
 from starsift import schemas
 from starsift.errors import InputError, MissingInputError
-from starsift.functions.themes import BANKING_THEMES
+from starsift.functions.themes import BANKING_THEMES, ThemeRules
+from starsift.models.scorers import ModelScorer
 from starsift.operators.cleaning import cleaning_kpis
 from starsift.plans import analyze, collect, end_to_end, maintenance, report
 from starsift.plans.incremental import BankTotals, CleanedReviews, CurrentReviews
-from starsift.plans.warehouse import Warehouse, load_staged
+from starsift.plans.live_report import LiveReport
+from starsift.plans.warehouse import IDS_PER_PARTITION, Warehouse, load_staged
 from starsift.queries import collection, reports
 from starsift.queries.tables import Tables
 from starsift.sources.files import write_rows
 from starsift.sources.filesystem import Journal
+from starsift.sources.stored_table import StoredTable, by_range
 from tests.support import assert_matches_sql, stopped_at, table, utc, values
 
 
@@ -177,6 +180,97 @@ def test_one_archived_month_is_replaced_or_read_without_the_others(spark, tables
     assert values(read) == values(facts.where("rating = 5 AND review_date = '2025-01-30'")) != []
 
 
+def test_an_archived_month_can_be_replaced_by_nothing(spark, tables, tmp_path):
+    facts = tables.read("warehouse_reviews")
+    archive = maintenance.MonthlyArchive(spark, str(tmp_path), schemas.BASE_FACTS)
+    archive.write(facts)
+    archive.replace_month(facts.limit(0), datetime.date(2025, 1, 15))
+    assert archive.read().count() == facts.where("trunc(review_date, 'month') != '2025-01-01'").count() < facts.count()
+
+
+def test_a_theme_with_a_comma_in_its_name_stays_one_theme(spark, tables, tmp_path):
+    rules = ThemeRules({"Fees, Charges": ("fee",), "Speed": ("slow",)})
+    write_rows(table(spark, schemas.CLEANED_REVIEWS, [{"review": "fee"}, {"review": "slow fee"}], bank="A"), str(tmp_path / "in"))
+    scorer = ModelScorer(lambda texts: [("NEGATIVE", 0.9)] * len(texts))
+    analyze.analyze(spark, str(tmp_path / "in"), str(tmp_path), scorer, rules, tables.tokenizer, file_format="parquet")
+    pain_points = report.TABLES["pain_points"](report.read_analyzed(spark, str(tmp_path / analyze.ANALYZED_REVIEWS)))
+    assert values(pain_points, "theme", "mentions") == [("Fees, Charges", 1), ("Speed", 1)]
+
+
+@pytest.mark.parametrize("folder, pattern", [("{}", ""), ("app_id={}", ""), ("app_id={}", "*/*.jsonl")])
+def test_corrupt_feed_lines_are_set_aside_and_counted(spark, tmp_path, folder, pattern):
+    # Made-up downloads. All but the first and last line of the first one are deliberately broken.
+    def line(app, number):
+        named = "" if "=" in folder else f'"app_id": "{app}", '
+        return f'{{{named}"ingest_seq": {number}, "lang": "en", "country": "us", "score": "x", "content": " a\\n"}}'
+
+    broken = [
+        line("a+b c", 2)[:-9], line("a+b c", 3) + "x", f"[{line('a+b c', 4)}]", f"{line('a+b c', 5)},{{}}", "null", "7"
+    ]
+    for app, lines in {"a+b c": [line("a+b c", 1), *broken, line("a+b c", 6)], "other": [line("other", 7)]}.items():
+        (tmp_path / "feed" / folder.format(app)).mkdir(parents=True)
+        (tmp_path / "feed" / folder.format(app) / "day.jsonl").write_text("\n".join(lines))
+    registry = table(spark, schemas.APP_REGISTRY, [{"app_id": "a+b c", "bank": "A"}, {"app_id": "silent", "bank": "B"}])
+    raw = collect.ingest_feed(spark, str(tmp_path / "feed" / pattern), registry, str(tmp_path))
+    assert values(raw, "ingest_seq", "review_text", "rating") == [(1, " a\n", None), (6, " a\n", None)]
+    quarantine = spark.read.parquet(str(tmp_path / collect.CORRUPT_LINES)).where("file LIKE '%/day.jsonl'")
+    assert values(quarantine, "corrupt_line") == sorted((text,) for text in broken)
+    by_app = values(spark.read.parquet(str(tmp_path / collect.LINES_BY_APP)))
+    assert by_app == [("a+b c", True, 2, 6), ("other", False, 1, 0), ("silent", True, 0, 0)]
+    assert collect.clean_snapshot(spark, str(tmp_path / collect.RAW_REVIEWS), str(tmp_path)).count() == 1
+
+
+def test_a_late_row_opens_only_its_own_partition(spark, warehouse, tmp_path):
+    def raw(*days):
+        return table(spark, schemas.RAW_REVIEWS, [{"posted_at": utc(f"{day}T12:00")} for day in days], review_text="r")
+
+    cleaned = CleanedReviews(spark, str(tmp_path / "cleaned"))
+    cleaned.add(raw("1970-01-02", "1970-01-09", "2025-06-01"))
+    warehouse.load(staged(spark, {"review_id": IDS_PER_PARTITION}, {"review_id": 2 * IDS_PER_PARTITION}))
+    # Reading the partition in the middle of either table would now fail.
+    middle = list(tmp_path.rglob("part=1/part-*"))
+    for path in middle:
+        path.write_bytes(b"made-up damage")
+    cleaned.add(raw("1970-01-02", "2025-06-01", "2025-06-02"))
+    counts = warehouse.load(staged(spark, {"review_id": 0}, {"review_id": 2 * IDS_PER_PARTITION + 1}))
+    assert (len(middle), counts["conflicting"], counts["inserted"]) == (2, 1, 1)
+
+
+def test_files_stay_few_over_fifty_appends(spark, tmp_path):
+    numbers = StoredTable(spark, str(tmp_path), schemas.record(id=schemas.BIGINT), by_range("id", 1000))
+    for batch in range(50):
+        numbers.append(spark.range(batch, 2000, 1000, numPartitions=1))
+        assert len(numbers.files) <= 16
+    assert values(numbers.read()) == [(start + batch,) for start in (0, 1000) for batch in range(50)]
+
+
+def test_an_edit_withdraws_its_old_counts_and_only_new_texts_are_scored(spark, tmp_path):
+    def report_that_knows(*texts):
+        verdicts = dict.fromkeys(texts, ("NEGATIVE", 0.9))
+        scorer = ModelScorer(lambda batch: [verdicts[text] for text in batch])
+        registry = table(spark, schemas.APP_REGISTRY, [{"app_id": "a", "bank": "A"}] * 2)
+        return LiveReport(spark, str(tmp_path), registry, scorer, BANKING_THEMES)
+
+    def delivery(day, *records):
+        rows = [dict(zip(("store_review_id", "content", "score"), record)) for record in records]
+        return table(
+            spark, schemas.REVIEW_FEED, rows, app_id="a", lang="en", country="us", posted_at=utc(f"{day}T12:00")
+        )
+
+    first = delivery("2025-01-01", ("x", "slow", 1), ("y", "bad", 1), ("z", "bad", 1), (None, "no id", 1))
+    second = delivery("2025-01-02", ("x", "slow", 5), ("y", "worse", 1), ("z", " ", 1))
+    report_that_knows("slow", "bad").refresh(first)
+    live = report_that_knows("worse")
+    with stopped_at(live.versions, "changes_since"):
+        live.refresh(second)
+    live = report_that_knows()
+    assert values(live.counts(), "rating", "reviews", "slow_complaints") == [(1, 1, 1), (1, 2, 0)]
+    for repeated in (second, first):
+        live.refresh(repeated)
+    assert values(live.counts(), "rating", "reviews", "slow_complaints") == [(1, 1, 0), (5, 1, 0)]
+    assert values(live.unidentified.read(), "content") == [("no id",)]
+
+
 def test_a_half_appended_delivery_is_completed(spark, tables, tmp_path):
     raw, cleaned = tables.read("raw_reviews"), CleanedReviews(spark, str(tmp_path / "cleaned"))
     cleaned.add(raw.where("bank = 'Ash Bank'"))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.themes import BANKING_THEMES
 from starsift.models.scorers import LexiconScorer
+from starsift.operators import tfidf
 from starsift.operators.keywords import bank_keywords
 from starsift.operators.tfidf import fit_vocabulary, term_counts
 from starsift.operators.tokens import Tokenizer, default_stop_words
 from starsift.operators.word_graph import word_groups
 from starsift.plans.analyze import summarise
 from starsift.queries.tables import Tables
-from tests.support import table, values
+from tests.support import assert_same_rows, table, values
 
 
 def tokenized(spark, token_lists):
@@ -56,12 +57,34 @@ def test_the_vocabulary_cut_breaks_ties_by_code_point(spark):
 def test_long_word_lists_are_joined_with_the_same_result(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     reviews = tables.read("scored_reviews").select("review_id", "review")
-    joining = Tokenizer(tables.read("stop_words"), tables.read("word_lemmas"), inline_limit=2)
+    joining = Tokenizer(tables.read("stop_words"), tables.read("word_lemmas"), inline_bytes=2)
     assert values(joining.tokenize(reviews)) == values(tables.tokenizer.tokenize(reviews))
-    scorer = LexiconScorer(tables.read("sentiment_lexicon"), inline_limit=2)
+    scorer = LexiconScorer(tables.read("sentiment_lexicon"), inline_bytes=2)
     assert values(scorer.score(reviews)) == values(tables.scorer.score(reviews))
 
 
+def test_a_full_dictionary_of_lemmas_is_applied_inside_the_row(spark, capsys):
+    lemmas = spark.range(200_000).selectExpr("'form' || id AS word", "'lemma' || id AS lemma")
+    reviews = table(spark, schemas.CLEANED_REVIEWS, [{"review": "Form0 the form199999 form200000"}]).coalesce(1)
+    tokens = Tokenizer(default_stop_words(spark), lemmas).tokenize(reviews).select("tokens")
+    tokens.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tokens.first().tokens == ["lemma0", "lemma199999", "form200000"]
+
+
+def test_a_two_word_lemma_and_the_equal_phrase_are_one_term(spark):
+    reviews = tokenized(spark, [["log in", "log", "in"]])
+    assert values(term_counts(reviews).where("term = 'log in'")) == [("log in", 2)]
+    assert values(fit_vocabulary(reviews, size=1)) == [("log in", 1, 2, 1, 1.0)]
+
+
+def test_a_vocabulary_too_large_to_send_is_joined_with_the_same_result(spark, odd_dir, monkeypatch):
+    reviews = Tables(spark, odd_dir).tokenized()
+    sent = values(bank_keywords(reviews, vocabulary_size=50))
+    monkeypatch.setattr(tfidf, "MAX_VOCABULARY_SIZE", 10)
+    assert_same_rows(values(bank_keywords(reviews, vocabulary_size=50)), sent)
+
+
 def test_a_corpus_without_tokens_still_has_a_summary(spark):
     reviews = table(spark, schemas.CLEANED_REVIEWS, [{"bank": "B", "review": "good app"}, {"bank": "A"}])
     shares = [{"identified_theme": "General/Other", "share_pct": 100.0}]
@@ -73,7 +96,7 @@ def test_word_groups_equal_those_from_all_pairs(spark):
     chance = random.Random(4)
     topics = [[f"t{topic}w{word}" for word in range(6)] for topic in range(40)]
     lists = [
-        [word for topic in chance.sample(topics, chance.choice([1, 1, 2, 6])) for word in chance.sample(topic, 2)]
+        [word for topic in chance.sample(topics, chance.choice([1, 1, 2, 6] * 9 + [35])) for word in chance.sample(topic, 2)]
         for _ in range(400)
     ]
     held = Counter(word for words in lists for word in words)

@@ -113,10 +113,12 @@ def test_planted_topics_are_found(spark, tokenizer):
     chance = random.Random(6)
     planted = {"A": "fee charge price costly rate".split(), "B": "dark mode colour font theme".split()}
     rows = [{"bank": bank, "review": " ".join(chance.sample(planted[bank], 4))} for bank in "AB" * 150]
-    others = [{"bank": "C", "review": "login fee price rate"}, {"bank": "C", "review": "fee 👍"}, {"bank": "C"}]
+    others = [{"bank": "C", "review": "login fee price rate"}, {"bank": "C", "review": "fee 👍"}, {"bank": "D"}]
     shares = discover_topics(table(spark, schemas.CLEANED_REVIEWS, rows + others), BANKING_THEMES, tokenizer, topics=2)
     main = values(shares.where("share_pct > 80"), "bank", "reviews", F.sort_array(F.slice("leading_terms", 1, 5)))
-    assert main == [*((bank, 150, sorted(words)) for bank, words in planted.items()), ("C", 2, None)]
+    assert main == [
+        *((bank, 150, sorted(words)) for bank, words in planted.items()), ("C", 1, sorted(planted["A"])), ("D", 1, None)
+    ]
 
 
 def test_topics_account_for_every_untagged_review(spark, odd_dir):
@@ -138,17 +140,31 @@ def test_planted_synonyms_and_misspellings_are_proposed(spark, tokenizer):
         "lovely green colours": 40,
         "rude call center staff": 20,
         "rude call cneter staff": 2,
+        "rude hotline staff": 10,
+        "rude cal center staff": 1,
+        "my cneter": 1,
+        "no otp came today": 20,
+        "no opt came today": 2,
+        "nice ui overall": 20,
+        "nice layout overall": 5,
+        "trasnfer": 1,
+        "us": 1,
         None: 1,
     }
     reviews = table(spark, schemas.CLEANED_REVIEWS, [{"review": text} for text, n in counts.items() for _ in range(n)])
-    rules = ThemeRules({"Access": ("password", "never seen"), "Other": ("transfer", "call center")})
-    proposals = propose_keywords(reviews, rules, tokenizer).where("similarity > 0.9")
+    rules = ThemeRules({"Access": ("password", "never seen", "otp"), "Other": ("transfer", "call center", "ui")})
+    proposals = propose_keywords(reviews, rules, tokenizer)
     assert values(proposals, "keyword", "kind", "proposal_rank", "proposal") == [
         ("call center", "misspelling", 1, "call cneter"),
+        ("call center", "misspelling", 2, "cal center"),
+        ("call center", "synonym", 1, "hotline"),
+        ("otp", "misspelling", 1, "opt"),
         ("password", "misspelling", 1, "pasword"),
         ("password", "misspelling", 2, "passwrod"),
         ("password", "synonym", 1, "passcode"),
+        ("transfer", "misspelling", 1, "trasnfer"),
         ("transfer", "synonym", 1, "payment"),
+        ("ui", "synonym", 1, "layout"),
     ]
 
 

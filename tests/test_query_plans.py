@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starsift.queries import catalog
+from starsift.queries.tables import Tables
 
 
 @pytest.fixture
@@ -16,11 +17,38 @@ def plan(spark, odd_dir, capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def split_dir(spark, medium_dir, tmp_path_factory):
+    """Reviews enough to be worth spreading over the cores, but already in a file per core, as at scale."""
+    folder, tables = tmp_path_factory.mktemp("split"), Tables(spark, medium_dir)
+    for name in ("scored_reviews", "theme_rules", "stop_words", "word_lemmas"):
+        tables.read(name).repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     "name", ["classify_sentiment", "tag_themes", "theme_mentions", "review_term_counts", "tfidf_weights"]
 )
-def test_per_review_results_need_no_shuffle_and_no_python(plan, name):
-    assert not re.search("Exchange|Python|InPandas|InArrow", plan(name))
+def test_per_review_results_of_a_well_split_table_need_no_shuffle_and_no_python(spark, split_dir, capsys, name):
+    catalog()[name](spark, split_dir).explain("formatted")
+    assert not re.search("Exchange|Python|InPandas|InArrow", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "name", ["analyze_reviews", "themes_summary", "top_keywords_by_theme", "suggest_themes_for_untagged"]
+)
+def test_a_job_tokenises_and_tags_each_text_once(spark, odd_dir, name):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = last_execution()
+    catalog()[name](spark, odd_dir).collect()
+    plans = [history.execution(n).get().physicalPlanDescription() for n in range(before + 1, last_execution() + 1)]
+    assert [sum(bool(re.search(step, plan)) for plan in plans) for step in ("gimme", r"Contains\(")] == [1, 1]
 
 
 @pytest.mark.parametrize(

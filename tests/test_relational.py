@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.operators.boxplot import box_stats
 from starsift.operators.graphs import connected_components
 from starsift.operators.ranking import consecutive_slices, number_rows, top_per_group
-from starsift.operators.relational import lookup, within_range_of
+from starsift.operators.relational import lookup
 from starsift.sources.sizes import spread
 from tests.support import settings, values
 
@@ -45,10 +45,20 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, row_group
         assert (spread(scan, "id") is not scan) == shuffled
 
 
-def test_a_batch_meets_only_its_range_and_nulls(spark):
-    stored = spark.createDataFrame([(1,), (5,), (7,), (9,), (None,)], "day int")
-    assert values(within_range_of(stored, stored.where("day IN (5, 7)"), "day")) == [(None,), (5,), (7,)]
-    assert values(within_range_of(stored, stored.where("day IS NULL"), "day")) == [(None,)]
+def test_a_high_limit_is_thinned_out_in_heats(spark, capsys):
+    rows = spark.range(0, 60_000, numPartitions=40).selectExpr("id", "IF(id % 10 = 0, id % 7, 7) AS app")
+    top = top_per_group(rows, ["app"], [F.desc("id")], 1200, "place")
+    top.explain()
+    assert "% 32" in capsys.readouterr().out
+    highest = [number for number in reversed(range(60_000)) if number % 10][:1200]
+    assert values(top.where("app = 7"), "place", "id") == list(enumerate(highest, 1))
+    assert top.where("app < 7").count() == 6000
+
+
+def test_slices_are_cut_alike_under_any_partitioning(spark):
+    rows = spark.range(5000).selectExpr("id * id AS id")
+    sizes = [[part.count() for part in consecutive_slices(rows.repartition(tasks), "id", 3)] for tasks in (1, 7)]
+    assert sizes[0] == sizes[1] and sum(sizes[0]) == 5000
 
 
 @pytest.mark.parametrize("partitions", [1, 13])

@@ -35,11 +35,11 @@ def test_a_stopped_run_resumes_without_scoring_saved_reviews(spark, tmp_path):
 
     reviews, path = spark.range(90).selectExpr("id AS review_id", "string(id) AS review"), str(tmp_path / "scores")
     with pytest.raises(Exception, match="out of memory"):
-        score_reviews(reviews, ModelScorer(failing_model), path, rows_per_commit=30)
+        score_reviews(reviews, ModelScorer(failing_model), path)
     second = ModelScorer(lambda texts: [("second run", 1.0)] * len(texts))
-    rows = values(score_reviews(reviews, second, path, rows_per_commit=30))
+    rows = values(score_reviews(reviews, second, path))
     assert [row[0] for row in rows] == list(range(90))
-    assert {row[1] for row in rows[:55]} == {"first run"} and {row[1] for row in rows[65:]} == {"second run"}
+    assert {row[1] for row in rows[:75]} == {"first run"} and {row[1] for row in rows[80:]} == {"second run"}
 
 
 def message(*fields):

@@ -1,12 +1,16 @@
 """Streams across late rows, copies, stops and restarts."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 
 from starsift import schemas
-from starsift.plans.warehouse import Warehouse
+from starsift.models.scorers import LexiconScorer
+from starsift.plans.incremental import BankTotals
+from starsift.plans.warehouse import Warehouse, load_staged
 from starsift.queries.tables import Tables
+from starsift.sources.scratch import shared_folder
 from starsift.streaming import monitors, stages
 from tests.support import assert_matches_sql, stated_sql, stopped_at, table, utc, values
 
@@ -59,6 +63,40 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, odd_dir
     assert_matches_sql(job.result(), stated_sql()[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stopped_replay_that_is_run_again_equals_a_clean_one(spark, odd_dir, tmp_path, name):
+    tables = Tables(spark, odd_dir)
+    source, make = JOBS[name]
+    job = make(tables, str(tmp_path))
+    with stopped_at(job, "catch_up", after=True):
+        job.replay(tables.deliveries(source, 2))
+    assert_matches_sql(make(tables, str(tmp_path)).replay(tables.deliveries(source, 2)), stated_sql()[name], odd_dir)
+
+
+def test_a_recreated_warehouse_has_no_old_figures_and_takes_the_same_files_again(spark, odd_dir, tmp_path):
+    tables, landing = Tables(spark, odd_dir), str(tmp_path / "landing")
+    tables.read("staged_reviews").write.parquet(landing)
+    warehouse, loaded = Warehouse(spark, str(tmp_path / "warehouse")), []
+    totals = BankTotals(warehouse)
+    for _ in range(2):
+        warehouse.create(tables.read("app_registry"))
+        assert all(old.isEmpty() for old in (totals.read(), warehouse.last_verification(), warehouse.quarantine.rows()))
+        stages.WarehouseLoading(warehouse, tables.rules).catch_up(landing)
+        totals.refresh()
+        loaded.append(values(totals.read().drop("rating_sum")))
+        load_staged(warehouse, landing, tables.rules)
+    assert loaded[0] == loaded[1] == values(warehouse.last_verification()) != []
+
+
+def test_a_batch_leaves_no_working_tables_behind(spark, odd_dir, tmp_path):
+    tables, shared = Tables(spark, odd_dir), Path(shared_folder(spark))
+    joining = LexiconScorer(tables.read("sentiment_lexicon"), inline_bytes=0)
+    job = stages.FeedAnalysis(spark, str(tmp_path), tables.read("app_registry"), joining, tables.rules)
+    before = set(shared.iterdir())
+    assert job.replay([tables.read("review_feed")]).count() > 0
+    assert set(shared.iterdir()) == before
+
+
 def test_a_response_that_lands_again_later_counts_once(spark, tmp_path):
     # Made-up answers, the second one corrupt.
     rows = [{"body": '[{"content": "fine"}]'}, {"body": "<html>"}]
