@@ -1,4 +1,4 @@
-"""Looking up every n-gram of a corpus in tables that are as large as the corpus.
+"""Counting every n-gram of a corpus, and looking each up in tables that are as large as the corpus.
 
 A join would shuffle a row per n-gram, and a common n-gram would meet all its occurrences in one task.
 Here each block of documents asks once about each distinct n-gram. Its questions to one shard of the key
@@ -17,18 +17,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from starsift.llm.tasks import BLOCK_BYTES, arrow_schema, batch_of, blocks, shuffle_partitions
-from starsift.llm.words import cut_bytes, flat_bytes, offsets_of
+from starsift.llm.words import cut_bytes, flat_bytes, mix, offsets_of
 from starsift.sources.sizes import estimated_bytes
 
 MAX_SHARDS = 2**23
 
-_MESSAGES = "topic int, shard long, block long, records long, body binary"
+_MESSAGES = "topic int, shard int, block long, records long, body binary"
 _SCHEMA = pa.schema(
-    {"topic": pa.int32(), "shard": pa.int64(), "block": pa.int64(), "records": pa.int64(), "body": pa.binary()}
+    {"topic": pa.int32(), "shard": pa.int32(), "block": pa.int64(), "records": pa.int64(), "body": pa.binary()}
 )
 _NOTES_TOPIC = -1
 _NO_BLOCK = -1
@@ -55,11 +55,11 @@ class Topic(NamedTuple):
 
 
 def shard_count(*tables: DataFrame) -> int:
-    """Enough shards to keep each one small, and several for every reducer so that they even out."""
-    by_size = sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_SHARD
+    """The same number of shards for every reducer, and enough to keep each shard small."""
     reducers = shuffle_partitions(tables[0].sparkSession)
+    per_reducer = sum(map(estimated_bytes, tables)) // (reducers * _INPUT_BYTES_PER_SHARD) + 1
     # The planner's estimate for a join can be far too high.
-    return min(max(by_size, 3 * reducers), 256 * reducers, MAX_SHARDS)
+    return min(reducers * min(per_reducer, 256), MAX_SHARDS)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -67,6 +67,26 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.min_scalar_type(shards))
 
 
+def tally(
+    docs: DataFrame,
+    count: Callable[[pa.Array], Addressed],
+    record: np.dtype,
+    combine: Callable[[np.ndarray], Sequence[np.ndarray]],
+    fields: str,
+) -> DataFrame:
+    """Send the records that ``count`` gives for each block of texts to their shards, and ``combine`` them there."""
+    schema, block_bytes = arrow_schema(fields), BLOCK_BYTES
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches, block_bytes):
+            yield _messages(0, _NO_BLOCK, count(rows["text"]))
+
+    def gather(messages: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(combine(_unpack(messages, record)), schema)])
+
+    return _at_shards(docs.mapInArrow(send, _MESSAGES)).applyInArrow(gather, fields)
+
+
 def fact_messages(table: DataFrame, topic: int, address: Callable[[pa.Table], Addressed]) -> DataFrame:
     """A table's rows, packed for the shards that answer questions about them."""
 
@@ -102,7 +122,8 @@ def consult(
         for block, rows in enumerate(blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
             notes, questions = ask(rows["text"])
             body = pickle.dumps((rows.drop_columns("text"), [(note.dtype, _compress(note)) for note in notes]))
-            yield batch_of([[_NOTES_TOPIC], [block], [block], [len(rows)], [body]], _SCHEMA)
+            waiting_place = shard_of(mix(np.array([block])), MAX_SHARDS)
+            yield batch_of([[_NOTES_TOPIC], waiting_place, [block], [len(rows)], [body]], _SCHEMA)
             for topic, addressed in enumerate(questions):
                 yield _messages(topic, block, addressed)
 
@@ -130,12 +151,17 @@ def consult(
     messages = docs.sortWithinPartitions(*docs.columns).mapInArrow(send, _MESSAGES)
     for table in facts:
         messages = messages.union(table)
-    replies = messages.groupBy("topic", "shard").applyInArrow(serve, _MESSAGES)
+    replies = _at_shards(messages).applyInArrow(serve, _MESSAGES)
     return replies.groupBy("block").applyInArrow(
         receive, StructType([*docs.drop("text").schema, *StructType.fromDDL(fields)]).toNullable()
     )
 
 
+def _at_shards(messages: DataFrame) -> GroupedData:
+    """Shards are dealt out in turn; hashing so few keys would give some reducers several times their share."""
+    return messages.repartitionById(shuffle_partitions(messages.sparkSession), "shard").groupBy("shard", "topic")
+
+
 def _messages(topic: int, block: int, addressed: Addressed) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(addressed.shards, prepend=-1))
     counts = np.diff(firsts, append=len(addressed.shards))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.functions.expressions import constant
-from starsift.llm.exchange import Addressed, Topic, consult, fact_messages, shard_count, shard_of
-from starsift.llm.tasks import arrow_schema, batch_of, blocks, freeing_shuffles, ship, text
+from starsift.llm.exchange import Addressed, Topic, consult, fact_messages, shard_count, shard_of, tally
+from starsift.llm.tasks import freeing_shuffles, ship, text
 from starsift.llm.vocabulary import COMMON_WORDS, commonest, word_counts
 from starsift.llm.words import NOT_BLANK, StringIndex, Words, mix, offsets_of, runs, string_hashes
 from starsift.sources.filesystem import Folder
@@ -101,10 +101,10 @@ def fit(docs: DataFrame, path: str, order: int = 2, common_words: int = COMMON_W
         return spark.read.schema(table.schema).parquet(f"{path}/{name}")
 
     save(commonest(word_counts(docs, lambda texts: Words.of(texts, NOT_BLANK).strings()), common_words), "words")
-    counts, partial = {}, _block_counts(docs, _coder(spark, path), order)
-    for length in range(order, 0, -1):
-        counts[length] = save(partial.groupBy(*_names(length)).agg(F.sum("n").alias("n")), f"counts/order={length}")
-        partial = counts[length].drop("w1").toDF(*_names(length - 1), "n")
+    counts = {order: save(_ngram_counts(docs, _coder(spark, path), order), f"counts/order={order}")}
+    for length in range(order - 1, 0, -1):
+        endings = counts[length + 1].drop("w1").toDF(*_names(length), "n")
+        counts[length] = save(endings.groupBy(*_names(length)).agg(F.sum("n").alias("n")), f"counts/order={length}")
 
     frequencies = [
         dict(counts[length].groupBy(F.least("n", F.lit(DISCOUNT_UP_TO + 2))).count().collect())
@@ -227,18 +227,22 @@ def _distinct(codes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[list[np
     return distinct, numbers
 
 
-def _block_counts(docs: DataFrame, coder: Broadcast, order: int) -> DataFrame:
-    """The n-grams of each block of texts, counted before they leave the task."""
-    fields = ", ".join(f"{name} long" for name in [*_names(order), "n"])
-    schema = arrow_schema(fields)
+def _ngram_counts(docs: DataFrame, coder: Broadcast, order: int) -> DataFrame:
+    """Every n-gram with its count, shard by shard and sorted within each. Blocks are counted before they travel."""
+    names, shards = [*_names(order), "n"], shard_count(docs)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            codes, tokens, lengths = _encode(block["text"], coder.value)
-            ngrams, numbers = _distinct(codes, _windows(tokens, lengths, order))
-            yield batch_of([*ngrams, np.bincount(numbers)], schema)
+    def count(texts: pa.Array) -> Addressed:
+        codes, tokens, lengths = _encode(texts, coder.value)
+        ngrams, numbers = _distinct(codes, _windows(tokens, lengths, order))
+        return _by_shard(ngrams, [np.bincount(numbers)], shards)[0]
 
-    return docs.select(text()).mapInArrow(count, fields)
+    def add_up(records: np.ndarray) -> list[np.ndarray]:
+        codes, positions = np.unique([records[word] for word in names[:-1]], return_inverse=True)
+        ngrams, numbers = _distinct(codes, positions.reshape(order, -1))
+        return [*ngrams, np.bincount(numbers, records["n"]).astype(np.int64)]
+
+    record, fields = np.dtype([(name, np.int64) for name in names]), ", ".join(f"{name} long" for name in names)
+    return tally(docs.select(text()), count, record, add_up, fields)
 
 
 def _by_shard(keys: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int) -> tuple[Addressed, np.ndarray]:
@@ -268,7 +272,7 @@ def _lookup_in(table: DataFrame, topic: int, shards: int) -> tuple[Topic, DataFr
     question, reply = np.dtype(columns[: len(words)]), np.dtype(columns[len(words) :])
 
     def address(rows: pa.Table) -> Addressed:
-        order = np.argsort(rows[0].to_numpy())
+        order = np.argsort(rows[0].to_numpy(), kind="stable")
         values = [column.to_numpy()[order] for column in rows.columns]
         return _by_shard(values[: len(words)], values[len(words) :], shards)[0]
 
