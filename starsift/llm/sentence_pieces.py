@@ -25,7 +25,7 @@ from starsift.llm.tasks import ship, shuffle_partitions, spare_name, stored, tex
 from starsift.llm.vocabulary import COMMON_WORDS, commonest, word_counts
 from starsift.llm.words import StringIndex, lists, offsets_of
 
-# A lattice is some hundred times as large as its word, so a task gets only this many bytes of words.
+# A lattice is some hundred times as large as its word, so a task with more bytes of words may spill.
 _WORD_BYTES_PER_TASK = 2**18
 
 
@@ -44,7 +44,8 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     common_bytes = common.agg(F.sum(F.length("word"))).first()[0] or 0
 
     def tasks(word_bytes: int) -> int:
-        return max(word_bytes // _WORD_BYTES_PER_TASK, shuffle_partitions(spark))
+        usual = shuffle_partitions(spark)
+        return min(max(word_bytes // _WORD_BYTES_PER_TASK, usual), 8 * usual)
 
     common = common.selectExpr("string(word) AS word").repartition(tasks(common_bytes), "word")
     known = segment(common, ["word"], pieces, model).toArrow()
@@ -81,7 +82,7 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     key, encoded = spare_name(), spare_name()
     keyed = docs.withColumn(key, F.xxhash64("doc_id", text()))
     rare = keyed.select(key, text_function(rare_words, "words array<string>")(text())["words"].alias("words"))
-    rare = rare.distinct().repartition(tasks(rare_bytes), key).select(key, F.explode(F.concat("words")).alias("word"))
+    rare = rare.repartition(tasks(rare_bytes), key).distinct().select(key, F.explode(F.concat("words")).alias("word"))
     by_doc = segment(rare, [key, "word"], pieces, model).groupBy(key)
     by_doc = by_doc.agg(F.collect_list(F.struct("word", "ids")).alias(encoded))
     joined = keyed.join(by_doc.hint("shuffle_hash"), key, "left")
@@ -122,29 +123,28 @@ def segment(words: DataFrame, key: Sequence[str], pieces: DataFrame, model: Piec
 
 
 def _best_edges(model: PieceModel) -> str:
-    """SQL for the best edge into each position from 1, folded over edges that ascend by stop and length.
+    """SQL for the number of the best edge into each position, from the word's end back to its start.
 
-    The state holds the ``settled`` edges by position and the ``best`` so far into the current one. A
-    position's first edge is its single character.
+    Edges ascend by stop and length, so a position's first edge is its single character, which longer ones
+    may then displace. ``best[n]`` belongs to the position ``n`` characters before the current one.
     """
     if model.is_bpe:
-        start, step = "edges[0]", "edge"
-        better = """edge.tail = state.best.length
-            AND edge.rank < get(state.settled[edge.stop - edge.tail].open_until, edge.length - edge.tail - 1)"""
+        kind, step, result = "INT", "i", "best"
+        better = """edges[i].tail = edges[best[0]].length
+            AND edges[i].rank < get(edges[best[edges[i].tail]].open_until, edges[i].length - edges[i].tail - 1)"""
     else:
-        before = "IF(edge.length = 1, state.best, state.settled[edge.stop - edge.length]).score"
-        total = f"{before} + coalesce(edge.score, {model.unknown_score}D)"
-        start = "struct(0 AS stop, 0 AS length, 0 AS id, 0D AS score)"
-        step = f"struct(edge.stop AS stop, edge.length AS length, edge.id AS id, {total} AS score)"
-        better = f"{total} >= state.best.score"
+        before = "coalesce(get(best, IF(edges[i].length = 1, 0, edges[i].length)).total, 0)"
+        total = f"{before} + coalesce(edges[i].score, {model.unknown_score}D)"
+        kind, step, result = "STRUCT<i: INT, total: DOUBLE>", f"struct(i AS i, {total} AS total)", "best.i"
+        better = f"{total} >= best[0].total"
     return f"""aggregate(
-        edges,
-        struct(slice(edges, 1, 0) AS settled, {start} AS best),
-        (state, edge) -> CASE
-            WHEN edge.length = 1 THEN struct(concat(state.settled, array(state.best)) AS settled, {step} AS best)
-            WHEN {better} THEN struct(state.settled AS settled, {step} AS best)
-            ELSE state END,
-        state -> concat(slice(state.settled, 2, size(state.settled)), array(state.best)))"""
+        sequence(0, size(edges) - 1),
+        CAST(array() AS ARRAY<{kind}>),
+        (best, i) -> CASE
+            WHEN edges[i].length = 1 THEN array_prepend(best, {step})
+            WHEN {better} THEN array_prepend(slice(best, 2, size(best)), {step})
+            ELSE best END,
+        best -> {result})"""
 
 
 def _path_ids(best_edges: Column, model: PieceModel) -> Column:
@@ -157,11 +157,13 @@ def _path_ids(best_edges: Column, model: PieceModel) -> Column:
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         return F.transform(digits, lambda pair: by_value[F.conv(pair, 16, 10).cast("int")])
 
-    def step_back(path: Column, edge: Column) -> Column:
+    def step_back(path: Column, number: Column) -> Column:
+        edge = F.col("edges")[number]
         character = F.substr("word", edge["stop"], F.lit(1))
-        ids = F.when(edge["id"].isNull(), spelt_out(character)).otherwise(F.array(edge["id"]))
-        longer = F.struct((edge["stop"] - edge["length"]).alias("start"), F.concat(ids, path["ids"]).alias("ids"))
+        ids = F.when(edge["id"].isNull(), F.concat(spelt_out(character), path["ids"]))
+        ids = ids.otherwise(F.array_prepend(path["ids"], edge["id"]))
+        longer = F.struct((edge["stop"] - edge["length"]).alias("start"), ids.alias("ids"))
         return F.when(edge["stop"] == path["start"], longer).otherwise(path)
 
     empty = F.struct(F.length("word").alias("start"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(F.reverse(best_edges), empty, step_back)["ids"]
+    return F.aggregate(best_edges, empty, step_back)["ids"]

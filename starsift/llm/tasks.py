@@ -2,6 +2,7 @@
 
 import pickle
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -107,19 +108,23 @@ def with_text(docs: DataFrame, rewritten: Column) -> DataFrame:
     return using(docs, rewritten, rewrite)
 
 
-class _ByValue:
-    """Pickles as the object that it wraps, classes included, so executors need no copy of the package."""
+class _Call:
+    """Unpickles as the result of a call."""
 
-    def __init__(self, value: Any):
-        self._value = value
+    def __init__(self, function: Callable[[Any], Any], argument: Any):
+        self._call = function, (argument,)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        return self._call
 
 
 def ship(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast an object whose size the caller has bounded."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+    """Broadcast an object whose size the caller has bounded.
+
+    It travels compressed and with its classes, so executors need no copy of the package.
+    """
+    packed = zlib.compress(cloudpickle.dumps(value), 1)
+    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zlib.decompress, packed)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -127,13 +127,18 @@ class Words:
 
 
 class StringIndex:
-    """Exact positions of distinct byte strings, in flat arrays that are cheap to broadcast."""
+    """Exact positions of distinct byte strings. Only they are broadcast; a worker hashes them on first use."""
 
     def __init__(self, strings: pa.Array):
         self.strings = strings.cast(pa.large_binary())
-        hashes = string_hashes(self.strings)
-        self._order = np.argsort(hashes).astype(np.int32)
-        self._hashes = hashes[self._order]
+
+    @cached_property
+    def _order(self) -> np.ndarray:
+        return np.argsort(string_hashes(self.strings)).astype(np.int32)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return string_hashes(self.strings)[self._order]
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The position of each string, or -1."""
