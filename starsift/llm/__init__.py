@@ -13,5 +13,6 @@
 
 Documents are rows with a ``text`` and, where an operator needs one, an integer ``doc_id``. An operator
 that adds columns replaces input columns of the same names and passes all others through untouched.
+Every operator turns an empty table into an empty result with the usual columns.
 Nothing else in the library imports this package.
 """

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import named
 from starsift.sources.scratch import materialize
 
 # Thresholds are tried between histogram cells, which are this many to each doubling of a value.
@@ -27,6 +28,9 @@ class Condition(NamedTuple):
     operator: str
     threshold: float
 
+    def __str__(self) -> str:
+        return f"{self.feature} {self.operator} {self.threshold}"
+
     def sql(self) -> str:
         return f"`{self.feature}` {self.operator} {self.threshold!r}D"
 
@@ -50,7 +54,7 @@ class DecisionList:
 
     def reason(self) -> Column:
         """The first rule that applies, as text; null if none does."""
-        texts = [F.when(F.expr(_all_of(rule)), _all_of(rule).replace("`", "")) for rule in self.rules]
+        texts = [F.when(F.expr(_all_of(rule)), " and ".join(map(str, rule))) for rule in self.rules]
         return F.coalesce(*texts, F.lit(None).cast("string"))
 
 
@@ -109,9 +113,8 @@ def _options(rows: DataFrame, features: Sequence[str], min_covered: int) -> Iter
     value = F.col("value")
     cell = F.signum(value) * F.ceil(_CELLS_PER_DOUBLING * F.log2(1 + F.abs(value) / _SMALLEST_VALUE))
     stacked = rows.select("_target", F.posexplode(F.array(*features)).alias("feature", "value"))
-    histogram = stacked.groupBy("feature", cell).agg(
-        F.min(value).alias("low"), F.max(value).alias("high"), F.count_if("_target").alias("hits"), F.count("*").alias("n")
-    )
+    totals = named(low="min(value)", high="max(value)", hits="count_if(_target)", n="count(*)")
+    histogram = stacked.groupBy("feature", cell).agg(*totals)
     for number, group in groupby(sorted(histogram.collect(), key=lambda row: row.feature), lambda row: row.feature):
         cells = list(group)
         precision = sum(cell.hits for cell in cells) / sum(cell.n for cell in cells)
@@ -142,7 +145,8 @@ def _prune(rows: DataFrame, rule: tuple[Condition, ...]) -> tuple[Condition, ...
     worth = F.when(F.col("_target"), 1).otherwise(-1)
     margins = [F.sum(F.when(F.expr(_all_of(rule[:length])), worth)) for length in range(1, len(rule) + 1)]
     by_side = {held: found for held, *found in rows.groupBy("_held_back").agg(*margins).collect()}
-    held_back = by_side.get(True, [None])
-    judged = by_side[False] if held_back[-1] is None and not any((margin or 0) > 0 for margin in held_back) else held_back
-    best = max(range(len(rule)), key=lambda index: judged[index] or 0)
-    return rule[: best + 1] if (judged[best] or 0) > 0 else ()
+    held_back = by_side.get(True, [None] * len(rule))
+    best = max(range(len(rule)), key=lambda index: held_back[index] or 0)
+    if (held_back[best] or 0) > 0:
+        return rule[: best + 1]
+    return rule if held_back[-1] is None and by_side[False][-1] > 0 else ()

@@ -80,5 +80,6 @@ class InvertedIndex:
         found = merge_skip(short, weights[long:].tolist(), required - int(weights[:long].sum()))
         ids, overlaps = np.fromiter(found, int), np.fromiter(found.values(), int)
         probes = numbers[:long, None] * self._sets + ids
-        overlaps += weights[:long] @ (self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes)
+        present = self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes
+        overlaps += weights[:long] @ present
         return ids[overlaps >= required], overlaps[overlaps >= required]

@@ -119,7 +119,9 @@ class LanguageModel:
         if len(samples) > MAX_LANGUAGES:
             raise InputError(f"lang has over {MAX_LANGUAGES} different values; it should hold language codes")
         texts = normalise(samples["sample"]).to_pylist()
-        return cls({lang: sample.encode()[:reference_bytes] for lang, sample in zip(samples["lang"].to_pylist(), texts)})
+        return cls(
+            {lang: sample.encode()[:reference_bytes] for lang, sample in zip(samples["lang"].to_pylist(), texts)}
+        )
 
     @cached_property
     def _counters(self) -> list[PhraseCounter]:

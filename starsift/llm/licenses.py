@@ -12,7 +12,7 @@ A null or empty text has no words and no match, and texts of any length are read
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa

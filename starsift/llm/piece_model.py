@@ -1,5 +1,6 @@
 """A SentencePiece model file as a table of pieces, and the words between which no piece can reach."""
 
+import io
 import os
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from starsift.errors import InputError
 from starsift.llm.words import cut_bytes, flat_bytes, runs
@@ -20,7 +20,12 @@ LONGEST_WORD_BYTES = 1024
 
 _SPACE_MARK = "▁"
 _NEVER = 2**31 - 1
-_Kind = ModelProto.SentencePiece
+# Field numbers and values of the model file, a protocol buffer, for settings that the library does not expose.
+_PIECE, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECE_KIND, _USER_DEFINED, _UNUSED = 3, 4, 5
+_MODEL_KIND, _UNIGRAM, _BPE = 3, 1, 2
+_SPACE_AS_SUFFIX = 24
+_CHARACTER_MAP, _ADDS_PREFIX, _SQUEEZES_SPACES = 2, 3, 4
 
 
 @dataclass(frozen=True)
@@ -66,27 +71,29 @@ class PieceModel:
     """A unigram or BPE vocabulary. Spaces are written as spaces, not as the model's mark."""
 
     def __init__(self, content: bytes):
-        model = ModelProto.FromString(content)
-        trainer, normaliser = model.trainer_spec, model.normalizer_spec
-        unusual = {_Kind.USER_DEFINED, _Kind.UNUSED} & {piece.type for piece in model.pieces}
-        if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or trainer.treat_whitespace_as_suffix or unusual:
-            raise InputError("Only unigram and BPE models with leading spaces and no user-defined pieces are supported")
-        self.is_bpe = trainer.model_type == TrainerSpec.BPE
-        self.prefix = " " if normaliser.add_dummy_prefix else ""
-        self._rules = content if normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces else None
+        library, sections = SentencePieceProcessor(model_proto=content), _fields(content)
+        trainer, normaliser = (dict(_fields(dict(sections).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+        piece_kinds = {dict(_fields(entry)).get(_PIECE_KIND) for part, entry in sections if part == _PIECE}
+        if trainer.get(_MODEL_KIND, _UNIGRAM) not in (_UNIGRAM, _BPE):
+            raise InputError("Only unigram and BPE models are supported")
+        if trainer.get(_SPACE_AS_SUFFIX) or piece_kinds & {_USER_DEFINED, _UNUSED}:
+            raise InputError("Models with trailing space marks, or user-defined or unused pieces, are not supported")
+        self.is_bpe = trainer.get(_MODEL_KIND) == _BPE
+        self.prefix = " " if normaliser.get(_ADDS_PREFIX, True) else ""
+        self.unknown_id = library.unk_id()
+        self._rules = content if normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZES_SPACES, True) else None
         self.surfaces: list[bytes] = []
         self.byte_ids: dict[int, int] = {}
         self._pieces: dict[str, tuple[int, float]] = {}
-        for number, piece in enumerate(model.pieces):
-            surface = b""
-            if piece.type == _Kind.NORMAL:
-                surface = piece.piece.replace(_SPACE_MARK, " ").encode()
-                self._pieces[surface.decode()] = number, piece.score
-            elif piece.type == _Kind.BYTE:
-                surface = bytes.fromhex(piece.piece[3:-1])
+        for number in range(library.get_piece_size()):
+            if library.is_byte(number):
+                surface = bytes.fromhex(library.id_to_piece(number)[3:-1])
                 self.byte_ids[surface[0]] = number
-            elif piece.type == _Kind.UNKNOWN:
-                surface, self.unknown_id = trainer.unk_surface.encode(), number
+            elif library.is_control(number) or library.is_unknown(number):
+                surface = library.decode([number]).encode()
+            else:
+                surface = library.id_to_piece(number).replace(_SPACE_MARK, " ").encode()
+                self._pieces[surface.decode()] = number, library.get_score(number)
             self.surfaces.append(surface)
         self.longest = max(map(len, self._pieces), default=1)
         self.unknown_score = min((score for _, score in self._pieces.values()), default=0.0) - 10
@@ -138,7 +145,9 @@ def _last_merge(piece: str, ranks: dict[str, int]) -> Merge | None:
     open_until = [0] * (len(piece) - 1) + [_NEVER]
     tail = due = 0
     while len(symbols) > 1:
-        rank, place = min((ranks.get(left + right, _NEVER), i) for i, (left, right) in enumerate(zip(symbols, symbols[1:])))
+        rank, place = min(
+            (ranks.get(left + right, _NEVER), i) for i, (left, right) in enumerate(zip(symbols, symbols[1:]))
+        )
         if rank == _NEVER:
             return None
         tail = len(symbols[-1])
@@ -150,5 +159,19 @@ def _last_merge(piece: str, ranks: dict[str, int]) -> Merge | None:
     return Merge(tail, due, open_until)
 
 
+def _fields(message: bytes) -> list[tuple[int, int | bytes]]:
+    """The field numbers and raw values of a protocol buffer message."""
+    stream, found = io.BytesIO(message), []
+
+    def integer() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + 128 * integer()
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(integer(), 8)
+        found.append((number, stream.read({1: 8, 5: 4}.get(wire_type) or integer()) if wire_type else integer()))
+    return found
+
+
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80

@@ -77,7 +77,9 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> DecisionLis
 def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     """Add ``base_failed`` (too short or too repetitive), ``kept`` and the learnt ``rule`` that applied, if any."""
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    verdict = F.struct(failed.alias("base_failed"), (~failed & rules.verdict()).alias("kept"), rules.reason().alias("rule"))
+    verdict = F.struct(
+        failed.alias("base_failed"), (~failed & rules.verdict()).alias("kept"), rules.reason().alias("rule")
+    )
     return with_fields(statistics, verdict)
 
 
@@ -103,8 +105,6 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key, the leading part of their sort order, another value has too."""
 
     def neighbours_match(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda value, i: (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
-        )
+        return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + by)) for by in (-1, 1))))
 
     return bind(F.sort_array(values), neighbours_match)

@@ -60,7 +60,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of nearly equal bytes, with a checksum of its text."""
     placed = sharding.assign_shards(read_table(spark, data_dir).withColumn("text_crc32", _checksum()), shards=40)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,9 @@ links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE a != b AND 100 * shared.n >= 90 * (x.n + y.n - shared.n)
 ),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
 SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes
@@ -182,12 +186,17 @@ windows AS (
     SELECT item_id, unnest([w[i:i + 9] FOR i IN range(1, greatest(len(w) - 8, 2))]) AS words FROM items WHERE len(w) > 0
 ),
 places AS (
-    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS i, unnest([w[i:i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS words
+    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS i,
+           unnest([w[i:i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS words
     FROM docs, (SELECT DISTINCT len(words) AS n FROM windows)
 ),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(i, i + len(words))) AS place FROM places JOIN windows USING (words))
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(i, i + len(words))) AS place
+    FROM places JOIN windows USING (words)
+)
 SELECT doc_id, len(any_value(w)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
-       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(place) > 0 AS contaminated
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """

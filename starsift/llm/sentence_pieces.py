@@ -100,7 +100,9 @@ def decode(ids: ColumnOrName, model: PieceModel) -> Column:
     joined = F.make_valid_utf8(F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), ""))
     if not model.prefix:
         return joined
-    return bind(joined, lambda whole: F.when(whole.startswith(model.prefix), F.substr(whole, F.lit(2))).otherwise(whole))
+    return bind(
+        joined, lambda whole: F.when(whole.startswith(model.prefix), F.substr(whole, F.lit(2))).otherwise(whole)
+    )
 
 
 def segment(words: DataFrame, key: Sequence[str], pieces: DataFrame, model: PieceModel) -> DataFrame:

@@ -3,7 +3,16 @@ import random
 import pytest
 
 from starsift.llm import decontamination
-from tests.llm.corpus import ODD_TEXTS, assert_only_adds, documents, in_order, plain_words, plan_of, prose, unruly_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_only_adds,
+    documents,
+    in_order,
+    plain_words,
+    plan_of,
+    prose,
+    unruly_documents,
+)
 
 
 def benchmark(spark, items):
@@ -46,7 +55,9 @@ def test_documents_or_just_their_spans_are_removed_without_a_shuffle(spark):
     items = benchmark(spark, [(1, item)])
     clean, cut = decontamination.drop_contaminated(docs, items), decontamination.cut_contamination(docs, items)
     assert clean.columns == cut.columns == docs.columns
-    assert (plan_of(clean).count("Exchange"), plan_of(clean).count("EvalPython")) == (plan_of(docs).count("Exchange"), 1)
+    assert (plan_of(clean).count("Exchange"), plan_of(clean).count("EvalPython")) == (
+        plan_of(docs).count("Exchange"), 1
+    )
     assert in_order(clean, "text") == [nine, "ten eleven", None]
     assert in_order(cut, "text") == ["Voilà: [removed]! Fin [removed]", nine, "ten eleven", None]
 

@@ -26,7 +26,9 @@ class TextbookKatz:
                 for start in range(order):
                     self.followers[context[start:]][word] += 1
         self.discounts = [
-            good_turing_discounts(Counter(n for c, seen in self.followers.items() if len(c) == k for n in seen.values()))
+            good_turing_discounts(
+                Counter(n for c, seen in self.followers.items() if len(c) == k for n in seen.values())
+            )
             for k in range(order)
         ]
         self.shares = cache(self.shares)
@@ -64,7 +66,9 @@ def test_discounts_follow_the_formula_and_free_the_mass_of_the_singletons():
 
 
 @pytest.mark.parametrize("order, common_words", [(1, 0), (2, 10**6), (3, 20)])
-def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(spark, tmp_path, monkeypatch, order, common_words):
+def test_scores_equal_a_textbook_model_whose_probabilities_sum_to_one(
+    spark, tmp_path, monkeypatch, order, common_words
+):
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 8000)
     training = [*zipf_texts(0, 300), *["always these words"] * 9, *ODD_TEXTS[:8]]
     texts = [*training[::5], *zipf_texts(1, 60), "always other words", *ODD_TEXTS]
@@ -92,4 +96,6 @@ def test_held_out_texts_are_likelier_than_under_single_words(spark, medium_dir):
 def test_unruly_rows_are_all_scored_even_by_a_model_of_nothing(spark, tmp_path):
     docs = unruly_documents(spark)
     scored = katz.score(docs, katz.fit(docs.limit(0), str(tmp_path / "model"))).collect()
-    assert Counter((row.doc_id, row.n_known, row.score) for row in scored) == Counter((row.doc_id, 0, 0) for row in docs.collect())
+    assert Counter((row.doc_id, row.n_known, row.score) for row in scored) == Counter(
+        (row.doc_id, 0, 0) for row in docs.collect()
+    )

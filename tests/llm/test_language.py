@@ -18,7 +18,9 @@ def greedy_phrases(data, reference):
     return phrases
 
 
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), min_size=1, max_size=4), st.integers(1, 40))
+@given(
+    st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), min_size=1, max_size=4), st.integers(1, 40)
+)
 @settings(deadline=None, database=None, max_examples=60)
 def test_the_automaton_counts_the_phrases_of_a_naive_longest_match(reference, texts, repeats):
     texts = [texts[0] * repeats, *texts[1:]]
@@ -62,7 +64,9 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
-    found = queries.language_id(spark, medium_dir).where("held_out").join(queries.read_table(spark, medium_dir), "doc_id")
+    found = queries.language_id(spark, medium_dir).where("held_out").join(
+        queries.read_table(spark, medium_dir), "doc_id"
+    )
     assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
 
 

@@ -8,7 +8,15 @@ from starsift.llm import queries
 from starsift.llm.license_templates import TEMPLATES
 from starsift.llm.licenses import TemplateSet, find_licenses
 from starsift.llm.words import NOT_PUNCTUATION, Words
-from tests.llm.corpus import ODD_TEXTS, assert_only_adds, document_table, in_order, plain_words, save_tables, unruly_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_only_adds,
+    document_table,
+    in_order,
+    plain_words,
+    save_tables,
+    unruly_documents,
+)
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -63,7 +71,9 @@ def test_a_faulty_template_is_refused(template):
 
 
 def test_the_query_counts_every_place_of_a_phrase(spark, tmp_path):
-    parts = ["Under the", "MIT", "License,", "apache", "Version", "2.0", "20", "CC", "BY-NC", "by_nc", "é", "mit-license"]
+    parts = [
+        "Under the", "MIT", "License,", "apache", "Version", "2.0", "20", "CC", "BY-NC", "by_nc", "é", "mit-license"
+    ]
     texts = [*ODD_TEXTS, *(" ".join(random.Random(seed).choices(parts, k=seed * 5)) for seed in range(150))]
     found = queries.license_scan(spark, save_tables(tmp_path, documents=document_table(texts)))
     for text, (*base, labels, score) in zip(texts, in_order(found, *found.columns[1:]), strict=True):

@@ -4,7 +4,7 @@ from collections import Counter
 
 from starsift.llm import quality, queries
 from starsift.llm.decision_list import DecisionList, learn_decision_list
-from tests.llm.corpus import ODD_TEXTS, assert_only_adds, blank_words, documents, in_order, plan_of, prose, unruly_documents
+from tests.llm.corpus import ODD_TEXTS, assert_only_adds, blank_words, documents, in_order, plan_of, unruly_documents
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -41,7 +41,9 @@ def test_the_fixed_rules_fail_only_beyond_their_limits(spark):
 def test_planted_rules_are_recovered_from_noisy_labels(spark):
     def examples(seed, noise):
         rng = random.Random(seed)
-        points = [(rng.random(), rng.uniform(-50, 50), rng.randrange(1000), rng.choice([None, 1.0])) for _ in range(3000)]
+        points = [
+            (rng.random(), rng.uniform(-50, 50), rng.randrange(1000), rng.choice([None, 1.0])) for _ in range(3000)
+        ]
         rows = [(x, y, z, gap, (x > 0.6 and y <= -10 or z > 900) == (rng.random() < noise)) for x, y, z, gap in points]
         return spark.createDataFrame(rows, "x double, y double, z int, gap double, good boolean")
 

@@ -37,7 +37,9 @@ def odd_tables():
     return {
         "documents": docs,
         "pages": pa.table({"page_id": docs["doc_id"], "url": docs["source"], "html": docs["text"]}),
-        "benchmark": pa.table({"item_id": [2, 10, None, 4], "text": [prose("twin", 12), prose("twin", 3), "one", None]}),
+        "benchmark": pa.table(
+            {"item_id": [2, 10, None, 4], "text": [prose("twin", 12), prose("twin", 3), "one", None]}
+        ),
         "labels": pa.table({"doc_id": [0, 1], "quality": [1, None]}),
     }
 

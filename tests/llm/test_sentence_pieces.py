@@ -1,11 +1,11 @@
 import itertools
 import os
 import random
+import struct
 from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from starsift.errors import InputError
 from starsift.llm import queries
@@ -13,6 +13,8 @@ from starsift.llm.piece_model import DEFAULT_FILE, PieceModel
 from starsift.llm.sentence_pieces import decode, encode
 from tests.llm.corpus import ODD_TEXTS, assert_only_adds, documents, in_order, unruly_documents
 
+UNIGRAM, BPE, WORD = 1, 2, 3
+
 
 @pytest.fixture(scope="module")
 def model_file():
@@ -20,13 +22,14 @@ def model_file():
 
 
 def invented_model(kind, scores, squeeze_spaces=False):
-    model = ModelProto()
-    model.trainer_spec.model_type = kind
-    model.normalizer_spec.remove_extra_whitespaces = squeeze_spaces
-    model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    for piece, score in scores.items():
-        model.pieces.add(piece=piece, score=score)
-    return model.SerializeToString()
+    """A model file, written out as a protocol buffer: the unknown piece, these pieces, and two settings."""
+
+    def nested(number, content):
+        return bytes([number * 8 + 2, len(content)]) + content
+
+    pieces = [nested(1, piece.encode()) + struct.pack("<Bf", 2 * 8 + 5, score) for piece, score in scores.items()]
+    listed = b"".join(nested(1, piece) for piece in [nested(1, b"<unk>") + bytes([3 * 8, 2]), *pieces])
+    return listed + nested(2, bytes([3 * 8, kind])) + nested(3, bytes([4 * 8, squeeze_spaces]))
 
 
 def assert_encodes_like_the_library(spark, content, texts, common_words):
@@ -50,7 +53,7 @@ def test_merges_in_any_order_and_with_ties_come_out_as_in_the_library(spark, see
     pieces = ["".join(letters) for length in range(1, 7) for letters in itertools.product("ab▁", repeat=length)]
     scores = {piece: -rng.randrange(8 + 500 * seed) for piece in pieces if len(piece) == 1 or rng.random() < 0.6}
     texts = ["".join(rng.choices("aaabbb  ?", k=rng.randrange(40))) for _ in range(2000)]
-    assert_encodes_like_the_library(spark, invented_model(TrainerSpec.BPE, scores), texts, common_words=100 * seed)
+    assert_encodes_like_the_library(spark, invented_model(BPE, scores), texts, common_words=100 * seed)
 
 
 def test_a_unigram_model_gets_the_path_with_the_highest_score(spark):
@@ -58,7 +61,7 @@ def test_a_unigram_model_gets_the_path_with_the_highest_score(spark):
     pieces = ["".join(letters) for length in range(1, 4) for letters in itertools.permutations("abcdefé▁", length)]
     scores = {piece: -rng.uniform(1, 9) for piece in pieces if len(piece) == 1 or rng.random() < 0.5}
     texts = [f"  {''.join(rng.sample('abcdefé', 7))}{'??' * (number % 2)} " for number in range(500)]
-    content = invented_model(TrainerSpec.UNIGRAM, scores, squeeze_spaces=True)
+    content = invented_model(UNIGRAM, scores, squeeze_spaces=True)
     assert_encodes_like_the_library(spark, content, texts, common_words=50)
 
 
@@ -72,10 +75,12 @@ def test_unruly_rows_and_unbroken_runs_decode_to_their_text(spark, model_file):
 def test_decoding_skips_control_and_foreign_ids_and_mends_broken_bytes(spark, model_file):
     model = PieceModel(model_file)
     hello = SentencePieceProcessor(model_proto=model_file).encode("hello")
-    rows = spark.createDataFrame([([1, *hello, None, -1, 10**6, model.byte_ids[0xC3], 2],), ([],), (None,)], "ids array<int>")
+    rows = spark.createDataFrame(
+        [([1, *hello, None, -1, 10**6, model.byte_ids[0xC3], 2],), ([],), (None,)], "ids array<int>"
+    )
     assert [text for (text,) in rows.select(decode("ids", model)).collect()] == ["hello�", "", None]
 
 
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(InputError):
-        PieceModel(invented_model(TrainerSpec.WORD, {"▁a": -1}))
+        PieceModel(invented_model(WORD, {"▁a": -1}))

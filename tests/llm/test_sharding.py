@@ -25,7 +25,9 @@ def test_shards_end_within_tolerance_although_a_third_of_the_texts_are_equal(spa
         placed = assign_shards(docs, 12, tolerance=0.005)
         assert plan_of(placed).count("Exchange") == plan_of(docs).count("Exchange") + 1
         rows = laid_out(placed)
-    assert sorted((row.doc_id, row.size) for row in rows) == [(i, len(text.encode()) + 16) for i, text in enumerate(texts)]
+    assert sorted((row.doc_id, row.size) for row in rows) == [
+        (i, len(text.encode()) + 16) for i, text in enumerate(texts)
+    ]
     ends = list(accumulate(sum(row.size for row in shard) for _, shard in groupby(rows, lambda row: row.shard)))
     assert len(ends) == 12
     assert all(abs(end - number * ends[-1] / 12) <= 0.005 * ends[-1] / 12 for number, end in enumerate(ends, 1))
@@ -39,7 +41,9 @@ def test_without_tolerance_every_cut_is_the_best_possible(spark):
     gaps = [0, *accumulate(row.size for row in rows)]
     for shard in range(1, 7):
         target = gaps[-1] * shard / 7
-        assert abs(sum(row.size for row in rows if row.shard < shard) - target) == min(abs(gap - target) for gap in gaps)
+        assert abs(sum(row.size for row in rows if row.shard < shard) - target) == min(
+            abs(gap - target) for gap in gaps
+        )
 
 
 def test_a_text_key_sorts_nulls_first_and_ties_by_id(spark, tmp_path):

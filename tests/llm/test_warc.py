@@ -32,8 +32,12 @@ def test_chunked_framing_round_trips_and_a_cut_is_noticed(payload, size):
 def test_pages_survive_segments_and_revisits(spark, tmp_path, broadcast_limit):
     # Made-up payloads that imitate the archive's own framing.
     parts = ["\r\n", "\r", "\n", "\r\n\r\n", "WARC/1.1\r\n", "Content-Length: 3", "0\r\n\r\n", "\0", "é", "﻿"]
-    htmls = [*ODD_TEXTS, *("".join(random.Random(seed).choices(parts, k=seed * 60)) for seed in range(40)), *["hot"] * 30]
-    pages = [(len(htmls) - i, [None, "http://a.example/ä b\r\nWARC-Type: x"][i % 2], html) for i, html in enumerate(htmls)]
+    htmls = [
+        *ODD_TEXTS, *("".join(random.Random(seed).choices(parts, k=seed * 60)) for seed in range(40)), *["hot"] * 30
+    ]
+    pages = [
+        (len(htmls) - i, [None, "http://a.example/ä b\r\nWARC-Type: x"][i % 2], html) for i, html in enumerate(htmls)
+    ]
     path = str(tmp_path / "crawl")
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         extended = spark.createDataFrame(pages, PAGES).selectExpr("*", "1 AS payload", "2 AS original")
@@ -43,10 +47,9 @@ def test_pages_survive_segments_and_revisits(spark, tmp_path, broadcast_limit):
 
     payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
     first = {payload: page_id for page_id, payload in sorted(payloads.items(), reverse=True)}
-    assert index == sorted(
-        (page_id, len(payload), sha1(payload), *(("response", None) if first[payload] == page_id else ("revisit", first[payload])))
-        for page_id, payload in payloads.items()
-    )
+    kinds = {page_id: ("revisit", first[payload]) for page_id, payload in payloads.items()}
+    kinds |= dict.fromkeys(first.values(), ("response", None))
+    assert index == sorted((page_id, len(data), sha1(data), *kinds[page_id]) for page_id, data in payloads.items())
     read = values(records.where("record_type = 'response'"), "page_id", "payload", "fault")
     assert read == sorted((page_id, payload, None) for payload, page_id in first.items())
     archive = max((tmp_path / "crawl").glob("*.warc.gz"), key=lambda file: file.stat().st_size).read_bytes()
@@ -55,7 +58,9 @@ def test_pages_survive_segments_and_revisits(spark, tmp_path, broadcast_limit):
 
 
 def test_small_payloads_null_ids_and_repeated_rows(spark, tmp_path):
-    pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (3, "u", "abc"), (None, "u", "abc"), (None, None, "alone")]
+    pages = [
+        (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (3, "u", "abc"), (None, "u", "abc"), (None, None, "alone")
+    ]
     warc.write_archives(spark.createDataFrame(pages, PAGES), str(tmp_path / "crawl"), min_revisit_bytes=3)
     index = warc.page_index(warc.read_archives(spark, str(tmp_path / "crawl")))
     assert values(index, "page_id", "payload_bytes", "refers_to") == [
