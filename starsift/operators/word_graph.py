@@ -121,5 +121,9 @@ def _pairs(baskets: DataFrame, one_in: int) -> DataFrame:
     bounded = firsts.withColumn("bound", F.explode(F.array(count_up_to("counts", F.expr(f"{one_in:d} * counts[i]")))))
     pairs = bounded.where("bound > i + 1").selectExpr("*", "explode(sequence(i + 1, bound - 1)) AS j")
     return pairs.selectExpr("*", "IF(reach[i] <= reach[j], i, j) AS x").selectExpr(
-        "reviews", "nodes[x] AS a", "nodes[i + j - x] AS b", "beyond[x] AS unseen", "counts[i] + counts[j] AS sum_of_counts"
+        "reviews",
+        "nodes[x] AS a",
+        "nodes[i + j - x] AS b",
+        "beyond[x] AS unseen",
+        "counts[i] + counts[j] AS sum_of_counts",
     )

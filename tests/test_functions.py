@@ -4,7 +4,6 @@ import datetime
 import random
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas

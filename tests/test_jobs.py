@@ -190,7 +190,8 @@ def test_an_archived_month_can_be_replaced_by_nothing(spark, tables, tmp_path):
 
 def test_a_theme_with_a_comma_in_its_name_stays_one_theme(spark, tables, tmp_path):
     rules = ThemeRules({"Fees, Charges": ("fee",), "Speed": ("slow",)})
-    write_rows(table(spark, schemas.CLEANED_REVIEWS, [{"review": "fee"}, {"review": "slow fee"}], bank="A"), str(tmp_path / "in"))
+    cleaned = table(spark, schemas.CLEANED_REVIEWS, [{"review": "fee"}, {"review": "slow fee"}], bank="A")
+    write_rows(cleaned, str(tmp_path / "in"))
     scorer = ModelScorer(lambda texts: [("NEGATIVE", 0.9)] * len(texts))
     analyze.analyze(spark, str(tmp_path / "in"), str(tmp_path), scorer, rules, tables.tokenizer, file_format="parquet")
     pain_points = report.TABLES["pain_points"](report.read_analyzed(spark, str(tmp_path / analyze.ANALYZED_REVIEWS)))

@@ -95,8 +95,9 @@ def test_a_corpus_without_tokens_still_has_a_summary(spark):
 def test_word_groups_equal_those_from_all_pairs(spark):
     chance = random.Random(4)
     topics = [[f"t{topic}w{word}" for word in range(6)] for topic in range(40)]
+    breadths = [1, 1, 2, 6] * 9 + [35]
     lists = [
-        [word for topic in chance.sample(topics, chance.choice([1, 1, 2, 6] * 9 + [35])) for word in chance.sample(topic, 2)]
+        [word for topic in chance.sample(topics, chance.choice(breadths)) for word in chance.sample(topic, 2)]
         for _ in range(400)
     ]
     held = Counter(word for words in lists for word in words)
