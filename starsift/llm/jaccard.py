@@ -9,6 +9,9 @@
    spanning forest of the links, so the pairs within a group of near copies are never written.
 5. The forests are merged into connected components.
 
+Counting links takes time in proportion to their number. Where only the groups are wanted, a large one
+is first connected through neighbouring cells, and its members then need not meet each other at all.
+
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with fewer words
 than a shingle is one shingle. A null or wordless text has none and links with nothing. Repeated rows are
 documents like any other and link with each other. A similarity equal to the threshold is a link.
@@ -35,6 +38,8 @@ from starsift.operators.relational import lookup
 # A cell holds about this many tokens, and a task searches it for twice as many of its visitors' tokens.
 CELL_TOKENS = 2**18
 _MAX_SETS_PER_CELL = 256
+# Connecting a group first pays off once a token is among the rarest in this many cells.
+CROWDED_CELLS = 16
 
 
 def link_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -44,7 +49,7 @@ def link_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     of at least ``threshold`` with its own. ``component_id`` is the smallest id that links lead to, its own
     included; null ids are passed over.
     """
-    return _grouped(docs, width, threshold).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _grouped(docs, width, threshold, count_links=True).drop("row", "first_row")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -53,9 +58,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of rows equal in id and text one stays, even if they have no words.
     """
     key, copy = spare_name(), spare_name()
-    dropped = _grouped(docs, width, threshold).where("row != first_row").select(F.col("row").alias(key))
-    numbered = docs.withColumn(key, _row_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(stored(dropped.distinct(), "dropped"), key, "left_anti").drop(key, copy)
+    dropped = _grouped(docs, width, threshold, count_links=False).where("row != first_row")
+    dropped = stored(dropped.select(F.col("row").alias(key)).distinct(), "dropped")
+    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    distinct = docs.withColumn(key, _row_key()).withColumn(copy, repeat).where(F.col(copy) == 1)
+    return distinct.join(dropped, key, "left_anti").drop(key, copy)
 
 
 def _row_key() -> Column:
@@ -63,15 +70,18 @@ def _row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(text()))
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The result of ``link_similar``, with the key of each ``row`` and of the ``first_row`` of its group."""
+def _grouped(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
+    """The result of ``link_similar``, with the key of each ``row`` and of the ``first_row`` of its group.
+
+    Without ``count_links`` the groups are the same, but ``n_links`` only tells whether there is any.
+    """
     ratio = Fraction(threshold).limit_denominator(10**6)
     if width < 1 or not 0 < ratio <= 1:
         raise InputError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     keyed = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), text())
     profiles = stored(shingle_profiles(keyed, width, ratio), "profiles")
     sets = stored(_in_cells(_distinct_sets(profiles)), "sets")
-    links = _linked_sets(_searches(sets, ratio), ratio)
+    links = _linked_sets(sets, ratio, count_links)
 
     # Texts with one profile overlap in just its tokens, so they link with each other only if those suffice.
     alike = f"shared * {ratio.denominator} >= (2 * size - shared) * {ratio.numerator}"
@@ -105,7 +115,9 @@ def _in_cells(sets: DataFrame) -> DataFrame:
             before = totals[-1]
             yield pa.array(totals[:-1])
 
-    signature = F.expr("transform(array(1, 2, 3), seed -> array_min(transform(tokens, token -> xxhash64(token, seed))))")
+    signature = F.expr(
+        "transform(array(1, 2, 3), seed -> array_min(transform(tokens, token -> xxhash64(token, seed))))"
+    )
     weight = F.greatest("shared", F.lit(CELL_TOKENS // _MAX_SETS_PER_CELL))
     ordered = sets.withColumns({"signature": signature, "weight": weight}).orderBy("signature", "profile")
     within_partition = F.floor(running_total.asNondeterministic()("weight") / CELL_TOKENS)
@@ -113,38 +125,66 @@ def _in_cells(sets: DataFrame) -> DataFrame:
     return ordered.withColumn("cell", cell).withColumn("node", F.monotonically_increasing_id()).drop("signature")
 
 
-def _searches(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The sets that each task, a ``part`` of the searches in a ``cell``, needs: the cell's own and its visitors."""
+def _linked_sets(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
+    """Each ``node`` that links with another set, the documents of its ``partners``, and its ``component``."""
     # A partner holds one of a set's first size - ceil(threshold * size) + 1 shingles, the unshared ones included.
     rarest = f"slice(tokens, 1, int(shared - (size * {ratio.numerator} - 1) DIV {ratio.denominator}))"
-    directory = sets.selectExpr("cell", "node", "size", "weight", f"explode({rarest}) AS token").groupBy("token", "cell")
-    directory = directory.agg(*named(holders="collect_list(struct(node, weight))", least="min(size)", most="max(size)"))
-    directory = stored(directory, "directory")
+    postings = sets.selectExpr("cell", "node", "size", "weight", f"explode({rarest}) AS token")
+    directory = _directory(postings, "token", "cell")
+    if count_links or directory.groupBy("token").count().where(F.col("count") >= CROWDED_CELLS).isEmpty():
+        return _merged(_forests(sets, _visits(directory, directory, ratio), ratio))
+
+    previous = "lag(cell) OVER (PARTITION BY token ORDER BY cell) AS target"
+    nearby = stored(_forests(sets, directory.selectExpr("cell", previous, "holders").dropna(), ratio), "forests")
+    # The holders of a token that are in its largest component so far have nothing to learn from each other.
+    placed = stored(postings.join(_merged(nearby).drop("partners"), "node", "left"), "postings")
+    shares = placed.dropna().groupBy("token", "component").count()
+    largest = stored(shares.groupBy("token").agg(F.max_by("component", "count").alias("largest")), "largest")
+    marked = lookup(placed, largest, "token", spread_by="node", how="left")
+    directory = _directory(marked.selectExpr("*", "(component = largest) IS TRUE AS joined"), "token", "cell", "joined")
+    joined, apart = directory.where("joined"), directory.where("NOT joined")
+    remaining = _visits(apart, directory, ratio).union(_visits(joined, apart, ratio))
+    return _merged(nearby.union(_forests(sets, remaining, ratio)))
+
+
+def _directory(postings: DataFrame, *by: str) -> DataFrame:
+    """The ``holders`` of each token in each cell, and the range of their sizes."""
+    entry = named(holders="collect_list(struct(node, weight))", least="min(size)", most="max(size)")
+    return stored(postings.groupBy(*by).agg(*entry), "directory")
+
+
+def _visits(home: DataFrame, away: DataFrame, ratio: Fraction) -> DataFrame:
+    """For each entry at ``home``, every earlier cell that has its token in sets of a fitting size, as ``target``."""
     comparable = " AND ".join(
         f"{larger}.least * {ratio.numerator} <= {smaller}.most * {ratio.denominator}"
         for larger, smaller in (("home", "away"), ("away", "home"))
     )
     meets = F.expr(f"home.token = away.token AND away.cell < home.cell AND {comparable}")
-    parties = directory.alias("home").join(directory.alias("away"), meets)
-    parties = parties.groupBy(F.col("away.cell").alias("cell"), F.col("home.cell").alias("origin"))
-    parties = parties.agg(*named(party="array_distinct(flatten(collect_set(home.holders)))"))
-    load = "sum(aggregate(party.weight, 0L, (sum, weight) -> sum + weight)) OVER (PARTITION BY cell ORDER BY origin)"
-    parties = stored(parties.selectExpr("cell", f"{load} DIV {2 * CELL_TOKENS} AS part", "party.node AS nodes"), "visits")
+    met = home.alias("home").join(away.alias("away"), meets)
+    return met.selectExpr("home.cell", "away.cell AS target", "home.holders")
+
+
+def _forests(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
+    """Search every cell for its own sets and its visitors, in ``part``s of bounded load."""
+    parties = visits.groupBy("target", "cell").agg(*named(party="array_distinct(flatten(collect_set(holders)))"))
+    load = "sum(aggregate(party.weight, 0L, (sum, weight) -> sum + weight)) OVER (PARTITION BY target ORDER BY cell)"
+    parties = parties.selectExpr("target", f"{load} DIV {2 * CELL_TOKENS}", "party.node").toDF("cell", "part", "nodes")
+    parties = stored(parties, "visits")
 
     content = ["node", "size", "copies", "tokens"]
     visitors = parties.selectExpr("cell", "part", "explode(nodes) AS node").join(sets.select(*content), "node")
     members = sets.join(parties.groupBy("cell").agg(F.max("part").alias("last")), "cell", "left")
     members = members.selectExpr("cell", "explode(sequence(0L, coalesce(last, 0L))) AS part", *content)
-    return members.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+    present = members.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
 
+    def search(group: pa.Table) -> pa.Table:
+        return _search_cell(group, ratio)
 
-def _linked_sets(searches: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``node`` that links with another set, the documents of all its ``partners``, and its ``component``."""
+    return present.groupBy("cell", "part").applyInArrow(search, "node long, root long, partners long")
 
-    def search(sets: pa.Table) -> pa.Table:
-        return _search_cell(sets, ratio)
 
-    forests = searches.groupBy("cell", "part").applyInArrow(search, "node long, root long, partners long")
+def _merged(forests: DataFrame) -> DataFrame:
+    """Each node once. It follows its lowest root, so only the roots that it bridges make up the graph."""
     found = forests.groupBy("node").agg(*named(partners="sum(partners)", root="min(root)", roots="collect_set(root)"))
     found = stored(found, "links")
     bridges = found.selectExpr("root AS a", "explode(array_remove(roots, root)) AS b").distinct()
@@ -163,7 +203,9 @@ def _search_cell(sets: pa.Table, ratio: Fraction) -> pa.Table:
     index = InvertedIndex(tokens[: offsets[members]], lengths[:members])
     roots, partners = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for query in range(members if sets["part"][0].as_py() else 0, len(sets)):
-        found, overlaps = index.search(tokens[offsets[query] : offsets[query + 1]], math.ceil(int(sizes[query]) * ratio))
+        found, overlaps = index.search(
+            tokens[offsets[query] : offsets[query + 1]], math.ceil(int(sizes[query]) * ratio)
+        )
         unions = sizes[query] + sizes[found] - overlaps
         found = found[(found < query) & (overlaps * ratio.denominator >= unions * ratio.numerator)]
         if len(found):

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -37,10 +38,12 @@ def test_divide_skip_finds_every_set_with_enough_overlap(sets, query, required):
 def compared_pairwise(texts, width, threshold):
     split = [blank_words(ascii_lower(text)) for text in texts]
     sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))} for words in split]
-    links = [
-        [j for j, b in enumerate(sets) if i != j and (both := len(a & b)) and both >= threshold * (len(a) + len(b) - both)]
-        for i, a in enumerate(sets)
-    ]
+
+    def similar(a, b):
+        both = len(a & b)
+        return both and both >= threshold * (len(a) + len(b) - both)
+
+    links = [[j for j, b in enumerate(sets) if i != j and similar(a, b)] for i, a in enumerate(sets)]
     components = {}
     for first in range(len(texts)):
         pending = [first]
@@ -84,6 +87,18 @@ def test_links_and_components_equal_a_comparison_of_all_pairs(spark, monkeypatch
     assert found == compared_pairwise(texts, width, Fraction(threshold))
 
 
+def test_groups_are_the_same_if_connected_sets_skip_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CELL_TOKENS", 40)
+    # Subsets of a few words share their rarest ones with many sets, but link only rarely and far apart.
+    texts = [*tangled_texts(), *(" ".join(random.Random(seed).sample("defghijklmnopqrstu", 9)) for seed in range(500))]
+    firsts = sorted({component for _, component, _ in compared_pairwise(texts, 1, Fraction("0.8"))})
+    with mock.patch.object(jaccard, "_forests", wraps=jaccard._forests) as searches:
+        assert in_order(jaccard.drop_near_duplicates(documents(spark, texts), 1, 0.8), "text") == [
+            texts[i] for i in firsts
+        ]
+    assert searches.call_count == 2
+
+
 def test_the_threshold_itself_links_and_lookalikes_may_be_linked_only_through_a_third(spark):
     core = "a b c d e f g h i"
     linked = jaccard.link_similar(documents(spark, [f"{core} x", f"{core} y", core, f"{core} v w"]), 1, 0.9)
