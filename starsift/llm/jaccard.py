@@ -30,12 +30,12 @@ from starsift.errors import InputError
 from starsift.functions.expressions import named
 from starsift.llm.divide_skip import InvertedIndex
 from starsift.llm.shingle_profiles import shingle_profiles
-from starsift.llm.tasks import spare_name, stored, text
+from starsift.llm.tasks import shuffle_partitions, spare_name, stored, text
 from starsift.llm.words import offsets_of
 from starsift.operators.graphs import connected_components
 from starsift.operators.relational import lookup
 
-# A cell holds about this many tokens, and a task searches it for twice as many of its visitors' tokens.
+# A cell holds about this many tokens, and a task searches it for about as many of its visitors' tokens.
 CELL_TOKENS = 2**18
 _MAX_SETS_PER_CELL = 256
 # Connecting a group first pays off once a token is among the rarest in this many cells.
@@ -168,7 +168,7 @@ def _forests(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
     """Search every cell for its own sets and its visitors, in ``part``s of bounded load."""
     parties = visits.groupBy("target", "cell").agg(*named(party="array_distinct(flatten(collect_set(holders)))"))
     load = "sum(aggregate(party.weight, 0L, (sum, weight) -> sum + weight)) OVER (PARTITION BY target ORDER BY cell)"
-    parties = parties.selectExpr("target", f"{load} DIV {2 * CELL_TOKENS}", "party.node").toDF("cell", "part", "nodes")
+    parties = parties.selectExpr("target", f"{load} DIV {CELL_TOKENS}", "party.node").toDF("cell", "part", "nodes")
     parties = stored(parties, "visits")
 
     content = ["node", "size", "copies", "tokens"]
@@ -180,7 +180,9 @@ def _forests(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
     def search(group: pa.Table) -> pa.Table:
         return _search_cell(group, ratio)
 
-    return present.groupBy("cell", "part").applyInArrow(search, "node long, root long, partners long")
+    # Searching costs far more than its bytes suggest, so Spark must not merge these tasks by size.
+    tasks = present.repartition(shuffle_partitions(sets.sparkSession), "cell", "part")
+    return tasks.groupBy("cell", "part").applyInArrow(search, "node long, root long, partners long")
 
 
 def _merged(forests: DataFrame) -> DataFrame:
