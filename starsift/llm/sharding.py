@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starsift.errors import InputError
-from starsift.functions.expressions import constant
+from starsift.functions.expressions import constant, count_up_to
 from starsift.llm.tasks import shuffle_partitions, spare_name, stored, text, with_fields
 
 ROW_OVERHEAD = 16
@@ -48,10 +48,10 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str | None = None, tol
     """
     if shards < 1:
         raise InputError("There must be at least one shard")
-    key, part = spare_name(), spare_name()
-    size = F.coalesce(F.octet_length(text()), F.lit(0)).cast("long") + ROW_OVERHEAD
+    key, size, part = spare_name(), spare_name(), spare_name()
+    in_bytes = F.coalesce(F.octet_length(text()), F.lit(0)).cast("long") + ROW_OVERHEAD
     leading = _sortable(docs, order_by) if order_by else _digits(F.xxhash64(text()))
-    keyed = docs.withColumn(key, F.concat(leading, F.lit("."), _sortable(docs, "doc_id")))
+    keyed = docs.withColumns({key: F.concat(leading, F.lit("."), _sortable(docs, "doc_id")), size: in_bytes})
 
     # A shard is sorted in several parts, so that the number of shards does not limit the number of tasks.
     per_shard = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
@@ -61,10 +61,11 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str | None = None, tol
     rows_below = [0, *rows_below]
     first_slots = [rows - rows_below[number - number % per_shard] for number, rows in enumerate(rows_below)]
 
-    exchanged = keyed.withColumn(part, _count_up_to(splitters, F.col(key))).repartitionById(parts, part)
+    assigned = keyed.withColumn(part, count_up_to(constant(splitters, "array<string>"), key))
+    exchanged = assigned.repartitionById(parts, part)
     ranked = exchanged.withColumn(key, F.row_number().over(Window.partitionBy(part).orderBy(key)))
     placed = F.struct(
-        size.alias("size"),
+        F.col(size).alias("size"),
         F.floor(F.col(part) / per_shard).cast("int").alias("shard"),
         (constant(first_slots, "array<bigint>")[F.col(part)] + F.col(key) - 1).alias("slot"),
     )
@@ -109,7 +110,8 @@ def _histogram(keys: DataFrame, prefixes: list[str]) -> list[Bucket]:
     wanted = keys.sparkSession.range(1).select(F.explode(constant(prefixes, "array<string>")).alias("prefix"))
     inside = keys.join(F.broadcast(wanted), F.substring("key", 1, known) == F.col("prefix"), "left_semi")
     probed = inside.groupBy(F.substring("key", 1, known + digits))
-    return sorted(Bucket(*row[1:]) for row in probed.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).collect())
+    counted = probed.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
+    return sorted(Bucket(*row[1:]) for row in counted.collect())
 
 
 def _sortable(docs: DataFrame, name: str) -> Column:
@@ -122,12 +124,3 @@ def _sortable(docs: DataFrame, name: str) -> Column:
 
 def _digits(number: Column) -> Column:
     return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
-
-
-def _count_up_to(ascending: list[str], key: Column) -> Column:
-    """How many of the values are at most the key, by binary search."""
-    values = constant(ascending, "array<string>")
-    steps = constant([2**power for power in reversed(range(len(ascending).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(values, count + step - 1) <= key, count + step).otherwise(count)
-    )
