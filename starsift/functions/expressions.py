@@ -57,6 +57,18 @@ def count_up_to(ascending: ColumnOrName, value: ColumnOrName) -> Column:
     return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
 
 
+def run_length(ordered: str, value: str, nearby: int = 64) -> str:
+    """SQL for how often the ``value`` at position ``i`` occurs in a sorted array; null unless this is its last.
+
+    Unlike an array lambda, it is compiled. A run's start is sought only nearby, unless the run is longer.
+    """
+    start = f"IF({value} = get({ordered}, i - {nearby}), 0, greatest(i - {nearby}, 0))"
+    behind = f"slice({ordered}, {start} + 1, i - {start} + 1)"
+    return f"""CASE WHEN {value} = get({ordered}, i + 1) THEN NULL
+                    WHEN {value} = get({ordered}, i - 1) THEN i - {start} + 2 - array_position({behind}, {value})
+                    ELSE 1L END"""
+
+
 def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:
     """A constant-time lookup of string keys, giving null for an unknown key.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.functions.expressions import ColumnOrName, column, constant, named
+from starsift.functions.expressions import ColumnOrName, column, constant, named, run_length
 from starsift.functions.text import term_tokens, with_phrases
 from starsift.operators.ranking import number_rows
 from starsift.operators.relational import lookup
@@ -51,7 +51,7 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
 
     Sorting a review's terms puts equal ones side by side, and the last of each run reports its length.
     """
-    counts = [f"found, {_run_length()}"]
+    counts = [f"found, {run_length('terms', 'found')}"]
     if with_any_term:
         counts.append(f"'{ANY_TERM}', IF(has_tokens AND coalesce(i, 0) = 0, (size(terms) + 1) DIV 2, NULL)")
     terms = F.sort_array(with_phrases(term_tokens("tokens"))).alias("terms")
@@ -63,16 +63,6 @@ def term_counts(tokenized: DataFrame, keep: Sequence[str] = (), with_any_term: b
     )
 
 
-def _run_length(nearby: int = 64) -> str:
-    """SQL for how many of the sorted ``terms`` equal the one ``found`` at ``i``; null unless that is their last."""
-    # A run's beginning is sought only nearby, unless the run is longer, so that huge reviews stay cheap.
-    start = f"IF(found = get(terms, i - {nearby}), 0, greatest(i - {nearby}, 0))"
-    return f"""CASE WHEN found = get(terms, i + 1) THEN NULL
-                    WHEN found = get(terms, i - 1)
-                         THEN i - {start} + 2 - array_position(slice(terms, {start} + 1, i - {start} + 1), found)
-                    ELSE 1L END"""
-
-
 def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with most occurrences, ties in code point order, with their ``idf``.
 

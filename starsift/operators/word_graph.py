@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import count_up_to, named
+from starsift.functions.expressions import count_up_to, named, run_length
 from starsift.operators.graphs import connected_components, page_rank
 from starsift.operators.relational import lookup
 from starsift.operators.word_lists import WordList
@@ -12,6 +12,8 @@ from starsift.sources.scratch import materialize, sized
 
 # The pairs of a basket with more words than this are formed by several tasks.
 _WORDS_PER_STRIPE = 32
+# A word that can have at most this many partners, repeats included, has them counted in one row.
+GATHERED_PARTNERS = 2**18
 
 
 def word_centrality(tokenized: DataFrame, iterations: int = 20) -> DataFrame:
@@ -79,8 +81,8 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     A basket proposes only words of similar frequency that both reach its length. Proposals that the
     reviews beyond reach could still turn into links are then looked up in those reviews.
     """
-    profiles = WordList(nodes.selectExpr("word", "struct(reviews, node, reach, beyond) AS profile"), "profile")
-    described = profiles.replace(baskets, "words", default=lambda _: F.lit(None))
+    profiles = nodes.selectExpr("word", "struct(reviews, node, reach, beyond) AS y")
+    described = WordList(profiles, "y").replace(baskets, "words", default=lambda _: F.lit(None))
     rarest_first = F.sort_array(F.array_compact("words"))
     baskets = materialize(described.withColumn("words", rarest_first), "baskets")
 
@@ -88,7 +90,13 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
         # The reviews that hold either word are the sum of both counts, less the shared ones.
         return f"{shared} >= {min_shared:d} AND ({shared}) * {one_in + 1:d} >= sum_of_counts"
 
-    proposals = _pairs(baskets, one_in).groupBy("a", "b", "unseen", "sum_of_counts").agg(F.sum("reviews").alias("seen"))
+    proposals = _pair_counts(baskets, one_in).join(profiles.select("y.node", "y"), "node").selectExpr(
+        "IF(x.reach <= y.reach, x.node, y.node) AS a",
+        "IF(x.reach <= y.reach, y.node, x.node) AS b",
+        "IF(x.reach <= y.reach, x.beyond, y.beyond) AS unseen",
+        "x.reviews + y.reviews AS sum_of_counts",
+        "seen",
+    )
     candidates = materialize(proposals.where(is_link("seen + unseen")), "candidates")
 
     beyond_reach = baskets.selectExpr("*", "words.node AS held").selectExpr(
@@ -104,26 +112,30 @@ def _links(baskets: DataFrame, nodes: DataFrame, min_shared: int, one_in: int) -
     return counted.where(is_link("seen + coalesce(found, 0)")).select("a", "b")
 
 
-def _pairs(baskets: DataFrame, one_in: int) -> DataFrame:
-    """Per basket, the words in reach of which one is at most ``one_in`` times as frequent; ``a`` reaches less far.
+def _pair_counts(baskets: DataFrame, one_in: int) -> DataFrame:
+    """How often a word ``x`` was ``seen`` in reach with each ``node`` up to ``one_in`` times as frequent.
 
-    Words ascend by frequency, so each one's partners are a slice, which is cut before it is exploded.
+    Words ascend by frequency, so each one's partners in a basket are a slice of ids. Those of a word with
+    few partners are gathered and sorted, which is much cheaper than aggregating a row per pair.
     """
     usable = baskets.selectExpr("basket", "reviews", "explode(array(filter(words, word -> word.reach >= length))) AS w")
-    striped = usable.selectExpr(
-        "basket", "reviews", "w.node AS nodes", "w.reviews AS counts", "w.reach AS reach", "w.beyond AS beyond",
-        f"explode(sequence(0, size(w), {_WORDS_PER_STRIPE})) AS stripe",
-    )
+    stripes = usable.selectExpr("*", f"explode(sequence(0, size(w), {_WORDS_PER_STRIPE})) AS stripe")
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = striped.where("stripe < size(nodes) - 1").repartition(tasks, "basket", "stripe").selectExpr(
-        "*", f"explode(sequence(stripe, least(stripe + {_WORDS_PER_STRIPE}, size(nodes)) - 1)) AS i"
+    firsts = (
+        stripes.where("stripe < size(w) - 1")
+        .repartition(tasks, "basket", "stripe")
+        .selectExpr("*", "explode(array(struct(w.node AS nodes, w.reviews AS counts))) AS held")
+        .selectExpr("reviews", "held", "stripe", f"posexplode(slice(w, stripe + 1, {_WORDS_PER_STRIPE})) AS (i, x)")
+        .withColumn("bound", count_up_to("held.counts", F.col("x.reviews") * one_in))
+        .selectExpr("x", "reviews", "slice(held.nodes, stripe + i + 2, bound - stripe - i - 1) AS partners")
     )
-    bounded = firsts.withColumn("bound", F.explode(F.array(count_up_to("counts", F.expr(f"{one_in:d} * counts[i]")))))
-    pairs = bounded.where("bound > i + 1").selectExpr("*", "explode(sequence(i + 1, bound - 1)) AS j")
-    return pairs.selectExpr("*", "IF(reach[i] <= reach[j], i, j) AS x").selectExpr(
-        "reviews",
-        "nodes[x] AS a",
-        "nodes[i + j - x] AS b",
-        "beyond[x] AS unseen",
-        "counts[i] + counts[j] AS sum_of_counts",
+    has_few = F.col("x.reviews") * F.col("x.reach") <= GATHERED_PARTNERS
+    gathered = (
+        firsts.where(has_few)
+        .groupBy("x")
+        .agg(*named(partners="sort_array(flatten(collect_list(flatten(array_repeat(partners, int(reviews))))))"))
+        .selectExpr("*", "posexplode_outer(partners) AS (i, node)")
+        .selectExpr("x", "node", f"explode(array({run_length('partners', 'node')})) AS seen")
     )
+    singly = firsts.where(~has_few).selectExpr("x", "explode(concat(partners)) AS node", "reviews")
+    return gathered.dropna().union(singly.groupBy("x", "node").agg(F.sum("reviews")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.themes import BANKING_THEMES
 from starsift.models.scorers import LexiconScorer
-from starsift.operators import tfidf
+from starsift.operators import tfidf, word_graph
 from starsift.operators.keywords import bank_keywords
 from starsift.operators.tfidf import fit_vocabulary, term_counts
 from starsift.operators.tokens import Tokenizer, default_stop_words
@@ -92,7 +92,8 @@ def test_a_corpus_without_tokens_still_has_a_summary(spark):
     assert values(summary) == [("A", 2, shares, []), ("B", 1, shares, [])]
 
 
-def test_word_groups_equal_those_from_all_pairs(spark):
+def test_word_groups_equal_those_from_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(word_graph, "GATHERED_PARTNERS", 600)
     chance = random.Random(4)
     topics = [[f"t{topic}w{word}" for word in range(6)] for topic in range(40)]
     breadths = [1, 1, 2, 6] * 9 + [35]
