@@ -36,10 +36,12 @@ _INPUT_BYTES_PER_SHARD = 8 * 2**20
 _FACTS_PER_SEND = 2**20
 # A message with fewer records is not worth a call to the compressor.
 _COMPRESS_FROM = 64
+# Numbers from this one on are stored apart from the small ones.
+_WIDE = 0xFF0000
 
 
 class Addressed(NamedTuple):
-    """Records, and in ascending order the shard that each goes to."""
+    """Records of eight-byte numbers, and in ascending order the shard that each goes to."""
 
     records: np.ndarray
     shards: np.ndarray
@@ -51,7 +53,7 @@ class Topic(NamedTuple):
     question: np.dtype
     reply: np.dtype
     answer: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-    fact: np.dtype = np.dtype(np.uint8)
+    fact: np.dtype = np.dtype(np.int64)
 
 
 def shard_count(*tables: DataFrame) -> int:
@@ -113,15 +115,15 @@ def consult(
 ) -> DataFrame:
     """The columns of ``docs`` other than ``text``, followed by ``fields``.
 
-    ``ask(texts)`` gives a block's notes and its questions on each topic. ``conclude(rows, notes, replies)``
-    gets those notes back with the replies on each topic, and gives one column per field.
+    ``ask(texts)`` gives a block's notes, arrays of integers, and its questions on each topic.
+    ``conclude(rows, notes, replies)`` gets the notes back with each topic's replies, and gives a column per field.
     """
     schema, block_bytes = arrow_schema(fields), BLOCK_BYTES
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in enumerate(blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
             notes, questions = ask(rows["text"])
-            body = pickle.dumps((rows.drop_columns("text"), [(note.dtype, _compress(note)) for note in notes]))
+            body = pickle.dumps((rows.drop_columns("text"), [_compress(note.astype(np.int64)) for note in notes]))
             waiting_place = shard_of(mix(np.array([block])), MAX_SHARDS)
             yield batch_of([[_NOTES_TOPIC], waiting_place, [block], [len(rows)], [body]], _SCHEMA)
             for topic, addressed in enumerate(questions):
@@ -143,7 +145,7 @@ def consult(
             _unpack(messages.filter(pc.field("topic") == number).sort_by("shard"), topic.reply)
             for number, topic in enumerate(topics)
         ]
-        notes = [np.frombuffer(_decompress(note, kind.itemsize), kind) for kind, note in notes]
+        notes = [np.frombuffer(_decompress(note), np.int64) for note in notes]
         found = batch_of(conclude(own["records"], notes, replies), schema)
         return pa.table([*carried.columns, *found.columns], names=[*carried.schema.names, *schema.names])
 
@@ -170,12 +172,28 @@ def _messages(topic: int, block: int, addressed: Addressed) -> pa.RecordBatch:
 
 
 def _compress(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: sorted and small numbers become long runs."""
-    return zstandard.compress(np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize).T.tobytes(), 1)
+    """Field by field, all first bytes, then all second bytes and so on, so that small numbers become long runs.
 
-
-def _decompress(body: bytes, width: int) -> bytes:
-    return np.frombuffer(zstandard.decompress(body), np.uint8).reshape(width, -1).T.tobytes()
+    An ascending first field is stored as steps. Wide numbers are set apart, as they would break up the runs.
+    """
+    numbers = np.frombuffer(records.tobytes(), np.uint64).reshape(-1, records.itemsize // 8).T.copy()
+    if ascending := bool((numbers[0, 1:] >= numbers[0, :-1]).all()):
+        numbers[0, 1:] = np.diff(numbers[0])
+    narrow = np.minimum(numbers, _WIDE).astype(np.uint32).view(np.uint8).reshape(*numbers.shape, 4)
+    wide = numbers[numbers >= _WIDE].view(np.uint8).reshape(-1, 8)
+    planes = narrow.transpose(0, 2, 1)[:, :3].tobytes(), wide.T.tobytes()
+    return pickle.dumps((*numbers.shape, ascending, *(zstandard.compress(part, 1) for part in planes)))
+
+
+def _decompress(body: bytes) -> bytes:
+    fields, count, ascending, *planes = pickle.loads(body)
+    narrow, wide = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in planes)
+    low, middle, high = narrow.reshape(fields, 3, count).transpose(1, 0, 2).astype(np.uint32)
+    numbers = (low | middle << 8 | high << 16).astype(np.uint64)
+    numbers[numbers == _WIDE] = np.frombuffer(wide.reshape(8, -1).T.tobytes(), np.uint64)
+    if ascending:
+        numbers[0] = np.cumsum(numbers[0])
+    return numbers.T.tobytes()
 
 
 def _pack(records: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -187,5 +205,5 @@ def _pack(records: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def _unpack(messages: pa.Table, kind: np.dtype) -> np.ndarray:
     bodies, large = messages["body"].combine_chunks(), messages["records"].to_numpy() >= _COMPRESS_FROM
-    restored = [_decompress(body, kind.itemsize) for body in bodies.filter(large).to_pylist()]
+    restored = [_decompress(body) for body in bodies.filter(large).to_pylist()]
     return flat_bytes(pc.replace_with_mask(bodies, large, pa.array(restored, bodies.type)))[0].view(kind)

@@ -10,7 +10,7 @@ A null or empty text is that mark alone. Texts of any length are read whole. Rep
 and score alike. A model fitted to nothing knows only the unknown word and gives every text the score 0.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -25,7 +25,7 @@ from starsift.functions.expressions import constant
 from starsift.llm.exchange import Addressed, Topic, consult, fact_messages, shard_count, shard_of, tally
 from starsift.llm.tasks import freeing_shuffles, ship, text
 from starsift.llm.vocabulary import COMMON_WORDS, commonest, word_counts
-from starsift.llm.words import NOT_BLANK, StringIndex, Words, mix, offsets_of, runs, string_hashes
+from starsift.llm.words import NOT_BLANK, StringIndex, Words, mix, number_distinct, offsets_of, string_hashes
 from starsift.sources.filesystem import Folder
 
 # Counts above this are trusted as they stand.
@@ -146,7 +146,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     def conclude(_: int, notes: list[np.ndarray], replies: list[np.ndarray]) -> list[np.ndarray]:
         codes, tokens, lengths = notes
         windows = _windows(tokens, lengths, model.order)
-        found = [reply[_distinct_keys(codes, windows[key], shards)[1]] for key, reply in zip(keys, replies)]
+        found = [reply.take(_distinct_keys(codes, windows[key], shards)[1]) for key, reply in zip(keys, replies)]
         counts = [reply["n"] for reply in found[: model.order]]
         base = (counts[0] + BASE_SMOOTHING) / (model.tokens + BASE_SMOOTHING * (model.distinct_tokens + 1))
         per_token = [np.sign(counts[0]), np.log10(base), np.log10(model.probability(counts, found[model.order :]))]
@@ -221,7 +221,7 @@ def _distinct(codes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[list[np
     """The distinct n-grams in ascending order, as columns of codes, and which of them each token has."""
     distinct, numbers = [codes], columns[0]
     for column in columns[1:]:
-        pairs, numbers = np.unique(numbers.astype(np.int64) * len(codes) + column, return_inverse=True)
+        pairs, numbers = number_distinct(numbers.astype(np.int64) * len(codes) + column)
         earlier, last = np.divmod(pairs, len(codes))
         distinct = [*(values[earlier] for values in distinct), codes[last]]
     return distinct, numbers
@@ -247,7 +247,7 @@ def _ngram_counts(docs: DataFrame, coder: Broadcast, order: int) -> DataFrame:
 
 def _by_shard(keys: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int) -> tuple[Addressed, np.ndarray]:
     """Records in the order of their keys' shards, and where each came from."""
-    targets = shard_of(_key_hash(keys, seed=1), shards)
+    targets = shard_of(reduce(lambda hashes, key: mix(hashes + key.view(np.uint64)), keys, np.uint64(0)), shards)
     order = np.argsort(targets, kind="stable")
     return Addressed(np.rec.fromarrays([column[order] for column in (*keys, *values)]), targets[order]), order
 
@@ -261,10 +261,6 @@ def _distinct_keys(codes: np.ndarray, columns: Sequence[np.ndarray], shards: int
     return questions, places[numbers]
 
 
-def _key_hash(columns: Iterable[np.ndarray], seed: int) -> np.ndarray:
-    return reduce(lambda hashes, column: mix(hashes + mix(column)), columns, np.uint64(seed))
-
-
 def _lookup_in(table: DataFrame, topic: int, shards: int) -> tuple[Topic, DataFrame]:
     """Questions that give a table's words and get its other columns, or zeros; and the table as facts."""
     columns = [(name, np.float64 if kind == "double" else np.int64) for name, kind in table.dtypes]

@@ -2,8 +2,11 @@
 
 import io
 import os
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -111,52 +114,76 @@ class PieceModel:
         return WordSplitter(may_cut, self.prefix, self._rules)
 
     def table(self) -> pa.Table:
-        """``piece`` and ``id``, then ``score`` for a unigram model or the fields of ``Merge`` for BPE."""
+        """``piece`` and ``id``, then ``score`` for a unigram model or the columns of ``_merge_rules`` for BPE."""
         if not self.is_bpe:
             rows = [(piece, *entry) for piece, entry in self._pieces.items()]
             types = {"score": pa.float64()}
         else:
             scores = sorted({score for _, score in self._pieces.values()}, reverse=True)
             rank_of = {score: rank for rank, score in enumerate(scores, 1)}
-            ranks = {piece: rank_of[score] for piece, (_, score) in self._pieces.items()}
-            merges = ((piece, number, _last_merge(piece, ranks)) for piece, (number, _) in self._pieces.items())
-            rows = [(piece, number, *merge) for piece, number, merge in merges if merge]
-            types = {"tail": pa.int32(), "rank": pa.int32(), "open_until": pa.list_(pa.int32())}
+            rules = _merge_rules({piece: rank_of[score] for piece, (_, score) in self._pieces.items()})
+            rows = [(piece, number, *rules[piece]) for piece, (number, _) in self._pieces.items() if piece in rules]
+            types = dict.fromkeys(("tail", "place", "first", "last"), pa.int32())
         schema = pa.schema({"piece": pa.string(), "id": pa.int32(), **types})
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 class Merge(NamedTuple):
-    """How BPE builds a piece, which is the same wherever the piece arises. Lower ranks merge first.
+    """The last of the merges that build a piece, which are the same wherever it arises. Lower ranks go first.
 
-    The last merge attaches the final ``tail`` characters and can happen from ``rank`` on.
-    ``open_until[n - 1]`` is the rank up to which the final ``n`` characters stand as one symbol, free to
-    merge with what follows the piece instead; it is 0 if they never do.
+    It joins ``head`` and ``tail`` and is ``due`` at some rank. Up to rank ``tail_free`` the tail stands as a
+    symbol of its own, and could merge with what follows the piece instead.
     """
 
-    tail: int
-    rank: int
-    open_until: list[int]
+    head: str
+    tail: str
+    due: int
+    tail_free: int
 
 
 def _last_merge(piece: str, ranks: dict[str, int]) -> Merge | None:
-    """Run BPE on a piece's own characters; None if they do not end up as that piece."""
-    symbols, ready = list(piece), [0] * len(piece)
-    open_until = [0] * (len(piece) - 1) + [_NEVER]
-    tail = due = 0
+    """Run BPE on a piece's own characters; None if there is only one or they do not end up as that piece."""
+    symbols, ready, free_until, merge = list(piece), [0] * len(piece), {}, None
     while len(symbols) > 1:
-        rank, place = min(
-            (ranks.get(left + right, _NEVER), i) for i, (left, right) in enumerate(zip(symbols, symbols[1:]))
-        )
+        rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in enumerate(pairwise(symbols)))
         if rank == _NEVER:
             return None
-        tail = len(symbols[-1])
-        open_until[tail - 1] = max(open_until[tail - 1], rank)
-        # A merge may outrank the ones that build its parts, and then has to wait for the right part.
-        due = max(rank, ready[place + 1]) if ready[place + 1] >= ready[place] else rank
-        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        ready[place : place + 2] = [max(rank, *ready[place : place + 2])]
-    return Merge(tail, due, open_until)
+        free_until[symbols[-1]] = max(free_until.get(symbols[-1], 0), rank)
+        # A merge may outrank the ones that build its parts, and then has to wait for its tail.
+        due = max(rank, ready[at + 1]) if ready[at + 1] >= ready[at] else rank
+        merge = Merge(symbols[at], symbols[at + 1], due, free_until[symbols[-1]])
+        symbols[at : at + 2] = [merge.head + merge.tail]
+        ready[at : at + 2] = [max(rank, *ready[at : at + 2])]
+    return merge
+
+
+def _merge_rules(ranks: dict[str, int]) -> dict[str, tuple[int, int, int, int]]:
+    """For each piece that BPE can build: the length of its ``tail``, its ``place``, and a range of places.
+
+    A piece forms where the text before its tail, taken alone, ends in a piece whose place is from ``first`` to
+    ``last``: its head, or one that would swallow the head too late. Listing each piece before those that
+    have it as their tail, the latest first, makes that set a range.
+    """
+    merges = {piece: merge for piece in ranks if (merge := _last_merge(piece, ranks))}
+    longer = defaultdict(list)
+    for piece in sorted(merges, key=lambda piece: -merges[piece].tail_free):
+        longer[merges[piece].tail].append(piece)
+    places, ends = {}, {}
+
+    def enlist(piece: str) -> None:
+        places[piece] = len(places)
+        for built_on in longer[piece]:
+            enlist(built_on)
+        ends[piece] = len(places) - 1
+
+    for character in sorted(set("".join(ranks))):
+        enlist(character)
+    rules = {piece: (0, place, 0, 0) for piece, place in places.items()}
+    for piece, (head, tail, due, _) in merges.items():
+        too_late = bisect_left(longer[head], -due, key=lambda rival: -merges[rival].tail_free)
+        last = ends[longer[head][too_late - 1]] if too_late else places[head]
+        rules[piece] = len(tail), places[piece], places[head], last
+    return rules
 
 
 def _fields(message: bytes) -> list[tuple[int, int | bytes]]:

@@ -133,7 +133,8 @@ def _best_edges(model: PieceModel) -> str:
     if model.is_bpe:
         kind, step, result = "INT", "i", "best"
         better = """edges[i].tail = edges[best[0]].length
-            AND edges[i].rank < get(edges[best[edges[i].tail]].open_until, edges[i].length - edges[i].tail - 1)"""
+            AND edges[best[edges[i].tail]].place >= edges[i].first
+            AND edges[best[edges[i].tail]].place <= edges[i].last"""
     else:
         before = "coalesce(get(best, IF(edges[i].length = 1, 0, edges[i].length)).total, 0)"
         total = f"{before} + coalesce(edges[i].score, {model.unknown_score}D)"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from starsift.llm.exchange import MAX_SHARDS, Addressed, Topic, consult, shard_count, shard_of
 from starsift.llm.words import NOT_BLANK, Words, lists, offsets_of
 
-_CENSUS = np.dtype([("shingle", np.uint64), ("texts", np.uint32)])
+_CENSUS = np.dtype([("shingle", np.uint64), ("texts", np.int64)])
 _TOKEN = np.dtype(np.int64)
 
 
@@ -34,7 +34,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         postings = np.sort(numbers * len(texts) + rows)
         numbers, holders = np.divmod(postings[np.diff(postings, prepend=-1) > 0], len(texts))
         census = np.rec.fromarrays([distinct, np.bincount(numbers)], dtype=_CENSUS)
-        return [census["texts"], holders.astype(np.uint32)], [Addressed(census, shard_of(distinct, shards))]
+        return [census["texts"], holders], [Addressed(census, shard_of(distinct, shards))]
 
     def conclude(rows: int, notes: list[np.ndarray], replies: list[np.ndarray]) -> tuple:
         counts, holders = notes

@@ -35,6 +35,22 @@ def runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(lengths)[owners]
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative integers in ascending order, and which of them each value is.
+
+    Sorting values with their positions in the low bits is several times faster than an indirect sort.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    tagged = np.sort(values << bits | np.arange(len(values)))
+    ordered = tagged >> bits
+    is_first = np.diff(ordered, prepend=-1) > 0
+    numbers = np.empty_like(values)
+    numbers[tagged & (2**bits - 1)] = np.cumsum(is_first) - 1
+    return ordered[is_first], numbers
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
