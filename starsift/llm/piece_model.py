@@ -113,6 +113,7 @@ class PieceModel:
         may_cut[list({left << 8 | right for data in spellings for left, right in zip(data, data[1:])})] = False
         return WordSplitter(may_cut, self.prefix, self._rules)
 
+    @cached_property
     def table(self) -> pa.Table:
         """``piece`` and ``id``, then ``score`` for a unigram model or the columns of ``_merge_rules`` for BPE."""
         if not self.is_bpe:

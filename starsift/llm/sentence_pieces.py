@@ -11,7 +11,7 @@ the lattice beside that document, so no join has a hot key.
 """
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from starsift.llm.tasks import ship, shuffle_partitions, spare_name, stored, tex
 from starsift.llm.vocabulary import COMMON_WORDS, commonest, word_counts
 from starsift.llm.words import StringIndex, lists, offsets_of
 
-# A lattice is some hundred times as large as its word, so a task with more bytes of words may spill.
+# A lattice is about a hundred times as large as its word, so a task with more bytes of words may spill.
 _WORD_BYTES_PER_TASK = 2**18
+# An edge is one number, which is far cheaper to gather and sort than a struct: its stop, its length, its piece's id.
+_LENGTH_BITS, _ID_BITS = 16, 31
 
 
 def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -36,7 +38,7 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     an unbroken run of over 1,024 bytes may the ids differ from the library's; they decode to the same text.
     """
     spark, splitter = docs.sparkSession, model.splitter()
-    pieces = stored(spark.createDataFrame(model.table()), "pieces")
+    pieces = stored(spark.createDataFrame(model.table.select(["piece", "id"])), "pieces")
     counts = word_counts(docs, lambda texts: splitter.split(texts)[0])
     common = stored(commonest(counts, common_words), "common")
     volume = F.coalesce(F.sum(F.length("word") * F.col("n")), F.lit(0))
@@ -117,37 +119,76 @@ def segment(words: DataFrame, key: Sequence[str], pieces: DataFrame, model: Piec
         .selectExpr("*", f"explode(sequence(1, least(stop, {model.longest}))) AS length")
         .selectExpr("*", "substr(word, stop - length + 1, length) AS piece")
     )
-    # A character that is no piece keeps its edge, so that every position can be reached.
-    edges = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR length = 1")
-    edge = F.struct("stop", "length", *pieces.columns[1:])
-    lattices = edges.groupBy("number", *key).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*key, _path_ids(F.expr(_best_edges(model)), model).alias("ids"))
+    # A character that is no piece keeps its edge, as the unknown piece, so that every position can be reached.
+    matches = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR length = 1")
+    edge = f"shiftleft(shiftleft(bigint(stop), {_LENGTH_BITS}) + length, {_ID_BITS}) + coalesce(id, {model.unknown_id})"
+    edges = matches.selectExpr("number", *key, f"{edge} AS edge")
+    lattices = edges.groupBy("number", *key).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    best_edges = _merged_edges if model.is_bpe else _likeliest_edges
+    return lattices.select(*key, _path_ids(best_edges(model), model).alias("ids"))
 
 
-def _best_edges(model: PieceModel) -> str:
-    """SQL for the number of the best edge into each position, from the word's end back to its start.
+def _stop(edge: Column) -> Column:
+    return F.shiftright(edge, _LENGTH_BITS + _ID_BITS)
 
-    Edges ascend by stop and length, so a position's first edge is its single character, which longer ones
-    may then displace. ``best[n]`` belongs to the position ``n`` characters before the current one.
+
+def _length(edge: Column) -> Column:
+    return F.shiftright(edge, _ID_BITS).bitwiseAND(2**_LENGTH_BITS - 1)
+
+
+def _id(edge: Column) -> Column:
+    return edge.bitwiseAND(2**_ID_BITS - 1)
+
+
+def _by_id(model: PieceModel, column: str, kind: str, unknown: float) -> Column:
+    """A column of the piece table as an array with an entry for every id."""
+    values = np.full(len(model.surfaces), unknown)
+    values[model.table["id"].to_numpy()] = model.table[column].to_numpy()
+    return constant(values.tolist(), f"array<{kind}>")
+
+
+def _viterbi(kind: str, entry: Callable[[Column, Column], Column], wins: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``edges`` into the ``entry`` of the best edge into each position, from the word's end back to its start.
+
+    Edges ascend by stop and length, so a position's first edge is its single character, which a longer one
+    displaces if it ``wins``. Then ``best[n]`` belongs to the position ``n`` characters before the current one.
     """
-    if model.is_bpe:
-        kind, step, result = "INT", "i", "best"
-        better = """edges[i].tail = edges[best[0]].length
-            AND edges[best[edges[i].tail]].place >= edges[i].first
-            AND edges[best[edges[i].tail]].place <= edges[i].last"""
-    else:
-        before = "coalesce(get(best, IF(edges[i].length = 1, 0, edges[i].length)).total, 0)"
-        total = f"{before} + coalesce(edges[i].score, {model.unknown_score}D)"
-        kind, step, result = "STRUCT<i: INT, total: DOUBLE>", f"struct(i AS i, {total} AS total)", "best.i"
-        better = f"{total} >= best[0].total"
-    return f"""aggregate(
-        sequence(0, size(edges) - 1),
-        CAST(array() AS ARRAY<{kind}>),
-        (best, i) -> CASE
-            WHEN edges[i].length = 1 THEN array_prepend(best, {step})
-            WHEN {better} THEN array_prepend(slice(best, 2, size(best)), {step})
-            ELSE best END,
-        best -> {result})"""
+
+    def step(best: Column, edge: Column) -> Column:
+        opened = F.when(_length(edge) == 1, F.array_prepend(best, entry(best, edge)))
+        displaced = F.array_prepend(F.slice(best, 2, F.size(best)), entry(best, edge))
+        return opened.when(wins(best, edge), displaced).otherwise(best)
+
+    return F.aggregate("edges", F.array().cast(f"array<{kind}>"), step)
+
+
+def _merged_edges(model: PieceModel) -> Column:
+    """For BPE: a piece wins if its tail stands at its end, and what stands before the tail leaves its head free."""
+    tail, place, first, last = (_by_id(model, column, "long", -1) for column in ("tail", "place", "first", "last"))
+
+    def wins(best: Column, edge: Column) -> Column:
+        piece = _id(edge)
+        before = place[_id(best[tail[piece]])]
+        return (tail[piece] == _length(best[0])) & (before >= first[piece]) & (before <= last[piece])
+
+    return _viterbi("long", lambda _, edge: edge, wins)
+
+
+def _likeliest_edges(model: PieceModel) -> Column:
+    """For a unigram model: the highest total score wins, and of equal ones the longer piece."""
+    score = _by_id(model, "score", "double", model.unknown_score)
+
+    def total(best: Column, edge: Column) -> Column:
+        start = F.when(_length(edge) > 1, _length(edge)).otherwise(0).cast("int")
+        return F.coalesce(F.get(best, start)["total"], F.lit(0)) + score[_id(edge)]
+
+    def entry(best: Column, edge: Column) -> Column:
+        return F.struct(edge.alias("edge"), total(best, edge).alias("total"))
+
+    def wins(best: Column, edge: Column) -> Column:
+        return total(best, edge) >= best[0]["total"]
+
+    return _viterbi("struct<edge: long, total: double>", entry, wins)["edge"]
 
 
 def _path_ids(best_edges: Column, model: PieceModel) -> Column:
@@ -160,13 +201,12 @@ def _path_ids(best_edges: Column, model: PieceModel) -> Column:
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         return F.transform(digits, lambda pair: by_value[F.conv(pair, 16, 10).cast("int")])
 
-    def step_back(path: Column, number: Column) -> Column:
-        edge = F.col("edges")[number]
-        character = F.substr("word", edge["stop"], F.lit(1))
-        ids = F.when(edge["id"].isNull(), F.concat(spelt_out(character), path["ids"]))
-        ids = ids.otherwise(F.array_prepend(path["ids"], edge["id"]))
-        longer = F.struct((edge["stop"] - edge["length"]).alias("start"), ids.alias("ids"))
-        return F.when(edge["stop"] == path["start"], longer).otherwise(path)
+    def step_back(path: Column, edge: Column) -> Column:
+        character = F.substr("word", _stop(edge).cast("int"), F.lit(1))
+        ids = F.when(_id(edge) == model.unknown_id, F.concat(spelt_out(character), path["ids"]))
+        ids = ids.otherwise(F.array_prepend(path["ids"], _id(edge).cast("int")))
+        longer = F.struct((_stop(edge) - _length(edge)).alias("start"), ids.alias("ids"))
+        return F.when(_stop(edge) == path["start"], longer).otherwise(path)
 
-    empty = F.struct(F.length("word").alias("start"), F.array().cast("array<int>").alias("ids"))
+    empty = F.struct(F.length("word").cast("long").alias("start"), F.array().cast("array<int>").alias("ids"))
     return F.aggregate(best_edges, empty, step_back)["ids"]
