@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from starsift.llm import words as word_arrays
 from starsift.llm.tasks import blocks
-from starsift.llm.words import NOT_BLANK, NOT_PUNCTUATION, StringIndex, Words
+from starsift.llm.words import NOT_BLANK, NOT_PUNCTUATION, StringIndex, Words, number_distinct
 from tests.llm.corpus import ascii_lower, blank_words, plain_words
 
 TEXTS = st.lists(st.none() | st.text("abAB1é😀\0 \n.", max_size=40), max_size=8)
@@ -33,6 +33,13 @@ def test_windows_hash_alike_exactly_if_their_words_are_equal(texts, width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 62).map(lambda power: 2**power)))
+@settings(deadline=None, database=None)
+def test_distinct_values_are_numbered_in_ascending_order(values):
+    distinct, numbers = number_distinct(np.array(values, np.int64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[numbers].tolist() == values
+
+
 def test_a_string_index_is_exact_even_if_all_hashes_collide():
     with mock.patch.object(word_arrays, "string_hashes", lambda strings: np.zeros(len(strings), np.uint64)):
         assert StringIndex(pa.array(["a", "", "bc"])).find(pa.array(["bc", "x", "", "a"])).tolist() == [2, -1, 1, 0]
