@@ -69,7 +69,7 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str | None = None, tol
         F.floor(F.col(part) / per_shard).cast("int").alias("shard"),
         (constant(first_slots, "array<bigint>")[F.col(part)] + F.col(key) - 1).alias("slot"),
     )
-    return with_fields(ranked, placed).drop(key, part)
+    return with_fields(ranked, placed).drop(key, size, part)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, order_by: str | None = None) -> None:
