@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
-from starsift.llm.tasks import BLOCK_BYTES, arrow_schema, batch_of, blocks, shuffle_partitions
+from starsift.llm.tasks import BLOCK_BYTES, arrow_schema, batch_of, blocks, releasing, shuffle_partitions
 from starsift.llm.words import cut_bytes, flat_bytes, mix, offsets_of
 from starsift.sources.sizes import estimated_bytes
 
@@ -129,6 +129,7 @@ def consult(
             for topic, addressed in enumerate(questions):
                 yield _messages(topic, block, addressed)
 
+    @releasing
     def serve(messages: pa.Table) -> pa.Table:
         number, shard = messages["topic"][0].as_py(), messages["shard"][0].as_py()
         if number == _NOTES_TOPIC:
@@ -138,6 +139,7 @@ def consult(
         replies = topic.answer(shard, _unpack(asked, topic.question), _unpack(messages.filter(is_fact), topic.fact))
         return asked.drop_columns("body").append_column("body", _pack(replies, asked["records"].to_numpy()))
 
+    @releasing
     def receive(messages: pa.Table) -> pa.Table:
         own = messages.filter(pc.field("topic") == _NOTES_TOPIC).to_pylist()[0]
         carried, notes = pickle.loads(own["body"])

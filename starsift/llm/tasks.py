@@ -1,10 +1,13 @@
 """How Arrow code is run inside Spark tasks, with bounded memory, and joined to the caller's columns."""
 
+import ctypes
 import pickle
+import sys
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 import numpy as np
@@ -42,6 +45,28 @@ def batch_of(columns: Iterable[Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle workers for later tasks, and Arrow's and C's allocators would each hold on to their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(compute: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of a group that leaves none of its working memory with the worker."""
+
+    @wraps(compute)
+    def run(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        release_memory()
+        return result
+
+    return run
+
+
 def slices(texts: pa.Array, size: int) -> list[slice]:
     """Consecutive rows with about ``size`` bytes in all. No text is cut."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -61,6 +86,7 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
                 parts, held = [], 0
     if parts:
         yield pa.concat_batches(parts)
+    release_memory()
 
 
 def text_function(compute: Callable[..., Sequence[Any]], fields: str) -> Callable[..., Column]:
@@ -72,7 +98,9 @@ def text_function(compute: Callable[..., Sequence[Any]], fields: str) -> Callabl
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0], SLICE_BYTES))
-        return pa.concat_arrays([batch_of(part, schema).to_struct_array() for part in parts])
+        result = pa.concat_arrays([batch_of(part, schema).to_struct_array() for part in parts])
+        release_memory()
+        return result
 
     run.__name__ = compute.__name__.lstrip("_")
     return F.arrow_udf(run, StructType.fromDDL(fields))
@@ -124,6 +152,7 @@ def ship(spark: SparkSession, value: Any) -> Broadcast:
     It travels compressed and with its classes, so executors need no copy of the package.
     """
     packed = zlib.compress(cloudpickle.dumps(value), 1)
+    release_memory()
     return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zlib.decompress, packed)))
 
 
