@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError, OutputError
+from starsift.functions.expressions import named
 from starsift.llm import warc_format
 from starsift.llm.tasks import BLOCK_BYTES, arrow_schema, batch_of, freeing_shuffles, stored
 from starsift.operators.relational import lookup
@@ -55,31 +56,34 @@ def write_archives(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is the
     ``response`` and the others are ``revisit`` records. A null html is an empty payload, a null url is
-    ``about:blank``, and a null id counts as the largest. Rows equal in id and payload share one record id.
+    ``about:blank``, and a null id counts as the largest. Every row gets a record of its own, repeated ones
+    too, and all that tie for the smallest id are responses.
     """
     if min(segment_bytes, chunk_bytes) < 1:
         raise InputError("Segments and chunks need at least one byte")
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    pages = _with_unique_key(pages).withColumn("content", F.unhex(F.sha2("payload", 256)))
     copies = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    repeated = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    summary = named(original="min(struct(isnull(page_id) AS last, page_id, key))", copies="count(*)")
+    repeated = copies.agg(*summary).where("copies > 1")
     marked = lookup(pages, stored(repeated.drop("copies"), "originals"), "content", spread_by="page_id", how="left")
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.arrow_udf("binary")
-    def compressed_records(ids: pa.Array, urls: pa.Array, payloads: pa.Array, originals: pa.Array) -> pa.Array:
+    def compressed_records(*columns: pa.Array) -> pa.Array:
         lines = []
-        for page in zip(ids, urls, payloads, originals):
+        for page in zip(*columns):
             fields, block = _page_record(*(value.as_py() for value in page), now, chunk_bytes)
             members = b"".join(gzip.compress(part, 3, mtime=0) for part in _segments(fields, block, segment_bytes))
             lines.append((members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1])
         return pa.array(lines, pa.binary())
 
+    revisited = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original.key"))
     # Spark's text writer ends every row with a separator. A gzip member of under 16 MiB ends with a zero
     # byte, so each row leaves that byte to the writer.
-    lines = marked.select(compressed_records("page_id", "url", "payload", "original").cast("string"))
+    lines = marked.select(compressed_records("page_id", "key", "url", "payload", revisited).cast("string"))
     with freeing_shuffles(spark):
         lines.write.text(path, compression="none", lineSep="\0")
     _name_as_archives(spark, path)
@@ -131,24 +135,31 @@ def page_index(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_unique_key(pages: DataFrame) -> DataFrame:
+    """Add a ``key`` that no two rows share. Where ids repeat, rows are numbered and stored, which fixes the numbers."""
+    if pages.groupBy("page_id").count().where("count > 1").isEmpty():
+        return pages.withColumn("key", F.concat_ws(":", "page_id"))
+    return stored(pages.withColumn("key", F.concat_ws(":", "page_id", F.monotonically_increasing_id())), "pages")
+
+
 def _record_id(*parts: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr(parts))}>"
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str, chunk_bytes: int
+    page_id: int | None, key: str, url: str | None, payload: bytes, original: str | None, date: str, chunk_bytes: int
 ) -> tuple[dict[str, object], bytes]:
     digest = warc_format.digest(payload)
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": _record_id(key, digest),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", _URL_PUNCTUATION),
         "WARC-Page-ID": page_id,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    if original in (None, page_id):
+    if original is None:
         return fields, warc_format.HTTP_HEAD + warc_format.chunked(payload, chunk_bytes)
     revisit = {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(original, digest)}
     return fields | revisit, warc_format.HTTP_HEAD

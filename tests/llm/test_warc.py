@@ -64,7 +64,17 @@ def test_small_payloads_null_ids_and_repeated_rows(spark, tmp_path):
     warc.write_archives(spark.createDataFrame(pages, PAGES), str(tmp_path / "crawl"), min_revisit_bytes=3)
     index = warc.page_index(warc.read_archives(spark, str(tmp_path / "crawl")))
     assert values(index, "page_id", "payload_bytes", "refers_to") == [
-        (None, 3, 3), (None, 5, None), (1, 2, None), (2, 2, None), (3, 3, None)
+        (None, 3, 3), (None, 5, None), (1, 2, None), (2, 2, None), (3, 3, None), (3, 3, None)
+    ]
+
+
+def test_rows_equal_in_id_and_payload_keep_their_own_segments_and_urls(spark, tmp_path):
+    pages = [(page_id, url, "long" * 100) for page_id in (None, 1, 2) for url in "aab"]
+    warc.write_archives(spark.createDataFrame(pages, PAGES), str(tmp_path / "crawl"), segment_bytes=90)
+    records = warc.read_archives(spark, str(tmp_path / "crawl"))
+    assert values(records, "page_id", "url", "fault") == [(page_id, url, None) for page_id, url, _ in pages]
+    assert values(warc.page_index(records), "page_id", "payload_bytes", "refers_to") == [
+        (page_id, 400, None if page_id == 1 else 1) for page_id, _, _ in pages
     ]
 
 
