@@ -56,10 +56,10 @@ class Topic(NamedTuple):
     fact: np.dtype = np.dtype(np.int64)
 
 
-def shard_count(*tables: DataFrame) -> int:
-    """The same number of shards for every reducer, and enough to keep each shard small."""
+def shard_count(*tables: DataFrame, shard_bytes: int = _INPUT_BYTES_PER_SHARD) -> int:
+    """The same number of shards for every reducer, and at least one for each ``shard_bytes`` of input."""
     reducers = shuffle_partitions(tables[0].sparkSession)
-    per_reducer = sum(map(estimated_bytes, tables)) // (reducers * _INPUT_BYTES_PER_SHARD) + 1
+    per_reducer = sum(map(estimated_bytes, tables)) // (reducers * shard_bytes) + 1
     # The planner's estimate for a join can be far too high.
     return min(reducers * min(per_reducer, 256), MAX_SHARDS)
 
@@ -112,13 +112,14 @@ def consult(
     conclude: Callable[[int, list[np.ndarray], list[np.ndarray]], Sequence[Any]],
     fields: str,
     facts: Sequence[DataFrame] = (),
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """The columns of ``docs`` other than ``text``, followed by ``fields``.
 
     ``ask(texts)`` gives a block's notes, arrays of integers, and its questions on each topic.
     ``conclude(rows, notes, replies)`` gets the notes back with each topic's replies, and gives a column per field.
     """
-    schema, block_bytes = arrow_schema(fields), BLOCK_BYTES
+    schema, block_bytes = arrow_schema(fields), block_bytes or BLOCK_BYTES
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in enumerate(blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):

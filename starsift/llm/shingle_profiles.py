@@ -18,6 +18,8 @@ from starsift.llm.words import NOT_BLANK, Words, lists, offsets_of
 
 _CENSUS = np.dtype([("shingle", np.uint64), ("texts", np.int64)])
 _TOKEN = np.dtype(np.int64)
+# Nearly all shingles differ, so their census needs some twenty times the memory of the text and gains little from bulk.
+CENSUS_BYTES = 4 * 2**20
 
 
 def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -26,7 +28,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     Tokens ascend from the rarest shingle to the commonest. Profile and tokens are null and empty for a text
     that cannot reach the threshold with any other. Shingles are told apart by 64-bit hashes.
     """
-    shards = shard_count(docs)
+    shards = shard_count(docs, shard_bytes=CENSUS_BYTES)
 
     def ask(texts: pa.Array) -> tuple[list[np.ndarray], list[Addressed]]:
         rows, hashes = _shingles(texts, width)
@@ -51,7 +53,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         return sizes, profiles, lists(offsets, tokens)
 
     fields = "n_shingles long, profile binary, tokens array<long>"
-    return consult(docs, ask, [Topic(_CENSUS, _TOKEN, _tokens)], conclude, fields)
+    return consult(docs, ask, [Topic(_CENSUS, _TOKEN, _tokens)], conclude, fields, block_bytes=CENSUS_BYTES)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.errors import InputError
-from starsift.llm import exchange, jaccard
+from starsift.llm import jaccard, shingle_profiles
 from starsift.llm.divide_skip import InvertedIndex, merge_skip
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, blank_words, documents, in_order, prose, unruly_documents
 from tests.support import settings as spark_settings
@@ -79,7 +79,7 @@ def tangled_texts():
 def test_links_and_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, width, threshold, cramped):
     if cramped:
         monkeypatch.setattr(jaccard, "CELL_TOKENS", 700)
-        monkeypatch.setattr(exchange, "BLOCK_BYTES", 5000)
+        monkeypatch.setattr(shingle_profiles, "CENSUS_BYTES", 5000)
     texts = tangled_texts()
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1" if width == 5 else "10m"}):
         linked = jaccard.link_similar(documents(spark, texts), width, float(threshold))
@@ -87,7 +87,9 @@ def test_links_and_components_equal_a_comparison_of_all_pairs(spark, monkeypatch
     assert found == compared_pairwise(texts, width, Fraction(threshold))
 
 
-def test_groups_are_the_same_if_connected_sets_skip_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_cells", [2, jaccard.CROWDED_CELLS])
+def test_groups_are_the_same_if_connected_sets_skip_each_other(spark, monkeypatch, crowded_cells):
+    monkeypatch.setattr(jaccard, "CROWDED_CELLS", crowded_cells)
     monkeypatch.setattr(jaccard, "CELL_TOKENS", 40)
     # Subsets of a few words share their rarest ones with many sets, but link only rarely and far apart.
     texts = [*tangled_texts(), *(" ".join(random.Random(seed).sample("defghijklmnopqrstu", 9)) for seed in range(500))]
