@@ -130,27 +130,39 @@ def _linked_sets(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFra
     # A partner holds one of a set's first size - ceil(threshold * size) + 1 shingles, the unshared ones included.
     rarest = f"slice(tokens, 1, int(shared - (size * {ratio.numerator} - 1) DIV {ratio.denominator}))"
     postings = sets.selectExpr("cell", "node", "size", "weight", f"explode({rarest}) AS token")
-    directory = _directory(postings, "token", "cell")
-    if count_links or directory.groupBy("token").count().where(F.col("count") >= CROWDED_CELLS).isEmpty():
+    entry = named(holders="collect_list(struct(node, weight))", least="min(size)", most="max(size)")
+    directory = stored(postings.groupBy("token", "cell").agg(*entry), "directory")
+    crowded = directory.groupBy("token").count().where(F.col("count") >= CROWDED_CELLS).select("token")
+    if count_links or (crowded := stored(crowded, "crowded")).isEmpty():
         return _merged(_forests(sets, _visits(directory, directory, ratio), ratio))
 
-    previous = "lag(cell) OVER (PARTITION BY token ORDER BY cell) AS target"
-    nearby = stored(_forests(sets, directory.selectExpr("cell", previous, "holders").dropna(), ratio), "forests")
-    # The holders of a token that are in its largest component so far have nothing to learn from each other.
-    placed = stored(postings.join(_merged(nearby).drop("partners"), "node", "left"), "postings")
-    shares = placed.dropna().groupBy("token", "component").count()
-    largest = stored(shares.groupBy("token").agg(F.max_by("component", "count").alias("largest")), "largest")
-    marked = lookup(placed, largest, "token", spread_by="node", how="left")
-    directory = _directory(marked.selectExpr("*", "(component = largest) IS TRUE AS joined"), "token", "cell", "joined")
-    joined, apart = directory.where("joined"), directory.where("NOT joined")
-    remaining = _visits(apart, directory, ratio).union(_visits(joined, apart, ratio))
-    return _merged(nearby.union(_forests(sets, remaining, ratio)))
-
-
-def _directory(postings: DataFrame, *by: str) -> DataFrame:
-    """The ``holders`` of each token in each cell, and the range of their sizes."""
-    entry = named(holders="collect_list(struct(node, weight))", least="min(size)", most="max(size)")
-    return stored(postings.groupBy(*by).agg(*entry), "directory")
+    sparse = directory.join(crowded, "token", "left_anti")
+    dense = stored(directory.join(crowded, "token", "left_semi"), "directory")
+    neighbours = dense.selectExpr("cell", "lag(cell) OVER (PARTITION BY token ORDER BY cell) AS target", "holders")
+    nearby = stored(_forests(sets, _visits(sparse, sparse, ratio).union(neighbours.dropna()), ratio), "forests")
+    remaining = _open_visits(dense, sets.select("cell", "node").join(_merged(nearby), "node"), ratio)
+    return _merged(nearby.union(_forests(sets, remaining, ratio, visitors_only=True)))
+
+
+def _open_visits(directory: DataFrame, placed: DataFrame, ratio: Fraction) -> DataFrame:
+    """The visits that could still merge groups, given the ``cell`` and ``component`` of each linked ``node``.
+
+    The holders of a token that are in its largest component so far have nothing to learn from each other.
+    Entries are split in place, by a map of their cell's few sets, so single postings are never shuffled.
+    """
+    of_cell = placed.groupBy("cell").agg(*named(components="map_from_entries(collect_list(struct(node, component)))"))
+    components = F.expr("transform(holders.node, node -> try_element_at(components, node))")
+    entries = stored(directory.join(of_cell, "cell", "left").withColumn("components", components), "directory")
+    shares = entries.selectExpr("token", "explode(components) AS component").dropna().groupBy("token", "component")
+    largest = shares.count().groupBy("token").agg(*named(largest="max(struct(count, component)).component"))
+    marked = lookup(entries, stored(largest, "largest"), "token", spread_by="cell", how="left")
+
+    def holders_where(in_largest: str) -> DataFrame:
+        chosen = F.expr(f"filter(holders, (holder, place) -> (components[place] = largest) {in_largest})")
+        return marked.withColumn("holders", chosen).where("size(holders) > 0")
+
+    joined, apart = holders_where("IS TRUE"), stored(holders_where("IS NOT TRUE"), "directory")
+    return _visits(apart, directory, ratio).union(_visits(joined, apart, ratio))
 
 
 def _visits(home: DataFrame, away: DataFrame, ratio: Fraction) -> DataFrame:
@@ -164,17 +176,19 @@ def _visits(home: DataFrame, away: DataFrame, ratio: Fraction) -> DataFrame:
     return met.selectExpr("home.cell", "away.cell AS target", "home.holders")
 
 
-def _forests(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
-    """Search every cell for its own sets and its visitors, in ``part``s of bounded load."""
+def _forests(sets: DataFrame, visits: DataFrame, ratio: Fraction, visitors_only: bool = False) -> DataFrame:
+    """Search the cells for their visitors, in ``part``s of bounded load. Part 0 also compares a cell's own sets."""
+    first = int(visitors_only)
     parties = visits.groupBy("target", "cell").agg(*named(party="array_distinct(flatten(collect_set(holders)))"))
     load = "sum(aggregate(party.weight, 0L, (sum, weight) -> sum + weight)) OVER (PARTITION BY target ORDER BY cell)"
-    parties = parties.selectExpr("target", f"{load} DIV {CELL_TOKENS}", "party.node").toDF("cell", "part", "nodes")
-    parties = stored(parties, "visits")
+    parties = parties.selectExpr("target", f"{first} + {load} DIV {CELL_TOKENS}", "party.node")
+    parties = stored(parties.toDF("cell", "part", "nodes"), "visits")
 
     content = ["node", "size", "copies", "tokens"]
     visitors = parties.selectExpr("cell", "part", "explode(nodes) AS node").join(sets.select(*content), "node")
-    members = sets.join(parties.groupBy("cell").agg(F.max("part").alias("last")), "cell", "left")
-    members = members.selectExpr("cell", "explode(sequence(0L, coalesce(last, 0L))) AS part", *content)
+    visited = parties.groupBy("cell").agg(F.max("part").alias("last"))
+    members = sets.join(visited, "cell", "inner" if visitors_only else "left")
+    members = members.selectExpr("cell", f"explode(sequence({first}L, coalesce(last, 0L))) AS part", *content)
     present = members.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
 
     def search(group: pa.Table) -> pa.Table:
