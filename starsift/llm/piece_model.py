@@ -126,7 +126,7 @@ class PieceModel:
             rows = [(piece, number, *rules[piece]) for piece, (number, _) in self._pieces.items() if piece in rules]
             types = dict.fromkeys(("tail", "place", "first", "last"), pa.int32())
         schema = pa.schema({"piece": pa.string(), "id": pa.int32(), **types})
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        return pa.table([[row[place] for row in rows] for place in range(len(schema))], schema=schema)
 
 
 class Merge(NamedTuple):

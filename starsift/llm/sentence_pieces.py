@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import ColumnOrName, bind, constant
 from starsift.llm.piece_model import PieceModel
-from starsift.llm.tasks import ship, shuffle_partitions, spare_name, stored, text, text_function, with_fields
+from starsift.llm.tasks import ship_rows, shuffle_partitions, spare_name, stored, text, text_function, with_fields
 from starsift.llm.vocabulary import COMMON_WORDS, commonest, word_counts
 from starsift.llm.words import StringIndex, lists, offsets_of
 
@@ -50,8 +50,7 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
         return min(max(word_bytes // _WORD_BYTES_PER_TASK, usual), 8 * usual)
 
     common = common.selectExpr("string(word) AS word").repartition(tasks(common_bytes), "word")
-    known = segment(common, ["word"], pieces, model).toArrow()
-    shipped = ship(spark, (StringIndex(known["word"].combine_chunks()), known["ids"].combine_chunks()))
+    shipped = ship_rows(segment(common, ["word"], pieces, model), _indexed)
     unknown_id = model.unknown_id
 
     def rare_words(texts: pa.Array) -> list[pa.Array]:
@@ -125,7 +124,14 @@ def segment(words: DataFrame, key: Sequence[str], pieces: DataFrame, model: Piec
     edges = matches.selectExpr("number", *key, f"{edge} AS edge")
     lattices = edges.groupBy("number", *key).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     best_edges = _merged_edges if model.is_bpe else _likeliest_edges
-    return lattices.select(*key, _path_ids(best_edges(model), model).alias("ids"))
+    # A literal would be spelt out in every plan description that the session keeps. The subquery's column is
+    # used just once, so Spark reads it in place and copies it into no row.
+    lattices = lattices.withColumn("by_id", words.sparkSession.createDataFrame(_by_id(model)).scalar())
+    return lattices.select(*key, _path_ids(bind("by_id", best_edges), model).alias("ids"))
+
+
+def _indexed(known: pa.Table) -> tuple[StringIndex, pa.Array]:
+    return StringIndex(known["word"].combine_chunks()), known["ids"].combine_chunks()
 
 
 def _stop(edge: Column) -> Column:
@@ -140,11 +146,14 @@ def _id(edge: Column) -> Column:
     return edge.bitwiseAND(2**_ID_BITS - 1)
 
 
-def _by_id(model: PieceModel, column: str, kind: str, unknown: float) -> Column:
-    """A column of the piece table as an array with an entry for every id."""
-    values = np.full(len(model.surfaces), unknown)
-    values[model.table["id"].to_numpy()] = model.table[column].to_numpy()
-    return constant(values.tolist(), f"array<{kind}>")
+def _by_id(model: PieceModel) -> pa.Table:
+    """One struct that holds the piece table's scores or merge rules, as arrays with an entry for every id."""
+    arrays = {}
+    for column in model.table.drop_columns(["piece", "id"]).column_names:
+        values = np.full(len(model.surfaces), -1 if model.is_bpe else model.unknown_score)
+        values[model.table["id"].to_numpy()] = model.table[column].to_numpy()
+        arrays[column] = [values]
+    return pa.table({"by_id": pa.record_batch(arrays).to_struct_array()})
 
 
 def _viterbi(kind: str, entry: Callable[[Column, Column], Column], wins: Callable[[Column, Column], Column]) -> Column:
@@ -162,9 +171,9 @@ def _viterbi(kind: str, entry: Callable[[Column, Column], Column], wins: Callabl
     return F.aggregate("edges", F.array().cast(f"array<{kind}>"), step)
 
 
-def _merged_edges(model: PieceModel) -> Column:
+def _merged_edges(by_id: Column) -> Column:
     """For BPE: a piece wins if its tail stands at its end, and what stands before the tail leaves its head free."""
-    tail, place, first, last = (_by_id(model, column, "long", -1) for column in ("tail", "place", "first", "last"))
+    tail, place, first, last = (by_id[column] for column in ("tail", "place", "first", "last"))
 
     def wins(best: Column, edge: Column) -> Column:
         piece = _id(edge)
@@ -174,9 +183,9 @@ def _merged_edges(model: PieceModel) -> Column:
     return _viterbi("long", lambda _, edge: edge, wins)
 
 
-def _likeliest_edges(model: PieceModel) -> Column:
+def _likeliest_edges(by_id: Column) -> Column:
     """For a unigram model: the highest total score wins, and of equal ones the longer piece."""
-    score = _by_id(model, "score", "double", model.unknown_score)
+    score = by_id["score"]
 
     def total(best: Column, edge: Column) -> Column:
         start = F.when(_length(edge) > 1, _length(edge)).otherwise(0).cast("int")

@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import re
 import struct
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from starsift.errors import InputError
 from starsift.llm import queries
 from starsift.llm.piece_model import DEFAULT_FILE, PieceModel
-from starsift.llm.sentence_pieces import decode, encode
+from starsift.llm.sentence_pieces import decode, encode, segment
 from tests.llm.corpus import ODD_TEXTS, assert_only_adds, documents, in_order, unruly_documents
 
 UNIGRAM, BPE, WORD = 1, 2, 3
@@ -65,6 +66,14 @@ def test_a_unigram_model_gets_the_path_with_the_highest_score(spark):
     assert_encodes_like_the_library(spark, content, texts, common_words=50)
 
 
+def test_merge_rules_are_neither_spelt_out_in_the_plan_nor_copied_into_rows(spark, model_file, capsys):
+    model, words = PieceModel(model_file), spark.range(3).selectExpr("concat('word', id) AS word")
+    segment(words, ["word"], spark.createDataFrame(model.table.select(["piece", "id"])), model).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < len(model.surfaces)
+    assert not re.search(r"AS by_id#", plan)
+
+
 def test_unruly_rows_and_unbroken_runs_decode_to_their_text(spark, model_file):
     unbroken = documents(spark, ["é" * 3000 + "a" + "😀" * 900])
     docs, model = unruly_documents(spark).unionByName(unbroken, allowMissingColumns=True), PieceModel(model_file)
