@@ -1,13 +1,12 @@
 """Topics in the reviews that no rule tags, as candidates for new themes."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, named
 from starsift.functions.themes import ThemeRules
+from starsift.models.lda import TopicModel
 from starsift.operators.tfidf import cells, store_tokens
 from starsift.operators.themes import untagged
 from starsift.operators.tokens import Tokenizer
@@ -39,16 +38,14 @@ def discover_topics(
     wordless = tokenized.where("size(tokens) = 0")
     weights = wordless.selectExpr("bank", "int(NULL) AS topic_id", "1D AS weight", "true AS heaviest")
     if not documents.isEmpty():
-        lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_PASSES / _STEPS, learningOffset=2.0, seed=seed)
-        model = lda.fit(documents)
-        leading = [topic.termIndices for topic in sorted(model.describeTopics(LEADING_TERMS).collect())]
+        model = TopicModel.fit(documents, 2**bits, topics, _STEPS, _PASSES / _STEPS, offset=2.0, seed=seed)
+        leading = model.leading_features(LEADING_TERMS)
         hashed = hashing.transform(words.withColumn("tokens", F.array("word"))).select("*", F.inline(cells("features")))
         shown = hashed.where(F.col("index").isin([index for indices in leading for index in indices]))
         commonest = dict(shown.groupBy("index").agg(F.expr("max(struct(count, word)).word")).collect())
         names = [[commonest[index] for index in indices if index in commonest] for indices in leading]
         weights = weights.union(
-            model.transform(documents)
-            .withColumn("mix", vector_to_array(F.col("topicDistribution")))
+            model.mixes(documents, ["bank"])
             .selectExpr("bank", "mix", "posexplode_outer(mix) AS (topic_id, weight)")
             .selectExpr("bank", "topic_id", "weight", "topic_id + 1 = array_position(mix, array_max(mix))")
         )

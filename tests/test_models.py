@@ -6,10 +6,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.themes import BANKING_THEMES, ThemeRules
+from starsift.models.lda import TopicModel
 from starsift.models.text_models import SentimentClassifier
 from starsift.models.topics import discover_topics
 from starsift.models.word_meanings import propose_keywords
@@ -127,6 +131,33 @@ def test_topics_account_for_every_untagged_review(spark, odd_dir):
     assert values(banks) == [(*row, pytest.approx(100)) for row in values(untagged)]
 
 
+@pytest.mark.parametrize("count, longest, seed", [(3, 5, 1), (600, 30_000, 0)])
+def test_inference_in_blocks_gives_the_topics_and_mixes_of_mllib(spark, count, longest, seed):
+    # Three documents leave mini-batches and partitions empty; the longest of the 600 outgrows a block.
+    chance, width = random.Random(count), 2**15
+    texts = [[f"w{n % 3 * 8 + chance.randrange(12)}" for _ in range(chance.randint(1, 9))] for n in range(count)]
+    texts[1] = [f"w{n}" for n in range(longest)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(enumerate(texts), 4), "id int, tokens array<string>")
+    documents = HashingTF(numFeatures=width, inputCol="tokens", outputCol="features").transform(rows)
+
+    expected = LDA(k=3, maxIter=5, subsamplingRate=0.3, learningOffset=2.0, seed=seed).fit(documents)
+    model = TopicModel.fit(documents, width, topics=3, steps=5, fraction=0.3, offset=2.0, seed=seed)
+    np.testing.assert_allclose(model.word_weights.T, expected.topicsMatrix().toArray(), rtol=1e-6)
+    np.testing.assert_allclose(model.prior, expected.estimatedDocConcentration().toArray(), rtol=1e-6)
+    assert model.leading_features(10) == [topic.termIndices for topic in sorted(expected.describeTopics().collect())]
+    mixes = expected.transform(documents).select("id", vector_to_array(F.col("topicDistribution")))
+    assert values(model.mixes(documents, ["id"])) == [(n, pytest.approx(mix, abs=1e-7)) for n, mix in values(mixes)]
+
+
+def test_topics_are_not_inferred_one_review_at_a_time(spark, tokenizer, monkeypatch, capsys):
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("MLlib's fit infers one review at a time"))
+    reviews = table(spark, schemas.CLEANED_REVIEWS, [{"bank": "A", "review": "dark mode"}])
+    shares = discover_topics(reviews, BANKING_THEMES, tokenizer, topics=2)
+    shares.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+    assert values(shares.agg(F.sum("reviews"), F.sum("share_pct"))) == [(1, pytest.approx(100))]
+
+
 def test_planted_synonyms_and_misspellings_are_proposed(spark, tokenizer):
     # The misspellings are made up for the test.
     counts = {
